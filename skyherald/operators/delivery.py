@@ -1,0 +1,203 @@
+"""Building pushes: the JSON arrays of alerts that user subscriptions receive.
+
+A *fetch* is a listener at a time `push_ts` with a `cursor`. A *toggle* is a mute or an unmute. Both
+are co-partitioned with the alerts of their subscription, so the pairs of recipient and alert, by far
+the largest relation, are formed and folded into arrays within a task and never shuffled.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyherald.functions.json_text import json_array, json_object
+from skyherald.functions.literals import instant
+from skyherald.operators.fanout import CURSOR, TOPIC, Audience
+from skyherald.operators.joins import SHARD, shard_crowds
+from skyherald.operators.sequences import Sequences, latest
+from skyherald.session import shuffle_partitions
+
+# The keys of an alert in a push, in order.
+PUSH_KEYS = ("alert_id", "condition_id", "target_id", "target_type", "is_on", "payload", "updated_at")
+TOGGLE_KEYS = (*(key for key in PUSH_KEYS if key != "is_on"), "switched_on AS is_on")
+
+_IS_PENDING = """array_contains(conditions, condition_id) AND updated_at > cursor
+    AND nvl(valid_from <= push_ts, true) AND nvl(valid_to > push_ts, true)"""
+
+# A toggle takes effect before a batch with the same time.
+_IS_SEEN_BY_TOGGLE = "nvl(valid_from < push_ts, true) AND nvl(valid_to >= push_ts, true)"
+
+
+def fetches_at(listeners: DataFrame, now: datetime) -> DataFrame:
+    """One fetch per listener, from its stored cursor."""
+    return listeners.selectExpr("*", f"{instant(now)} AS push_ts", f"{CURSOR} AS cursor")
+
+
+def fetches_after_batches(affected: DataFrame, versions: DataFrame, audience: Audience) -> DataFrame:
+    """One fetch per listener and batch that affects it, each from the cursor the last one left.
+
+    A fetch after the stored cursor always finds the change that caused it, and so does each later
+    one, so their cursors are known beforehand. Only a fetch at or before the stored cursor, which
+    takes a clock that ran ahead, has to be tried to learn whether it moves the cursor.
+    """
+    fetches = affected.selectExpr("*", "batch_ts AS push_ts", f"{CURSOR} AS cursor")
+    moves_cursor = "push_ts > cursor"
+    early = fetches.where("push_ts <= cursor")
+    if not early.isEmpty():
+        fetch = ["user_subscription_id", "push_ts"]
+        fruitful = fetch_pushes(early, versions, audience).selectExpr(*fetch, "true AS is_fruitful")
+        fetches = fetches.join(fruitful, fetch, "left")
+        moves_cursor += " OR is_fruitful"
+    earlier = """OVER (PARTITION BY user_subscription_id ORDER BY push_ts
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    cursor = f"IF(bool_or({moves_cursor}) {earlier}, max(push_ts) {earlier}, cursor)"
+    return fetches.withColumn("cursor", F.expr(cursor))
+
+
+def fetches_on_request(requests: DataFrame, listeners: DataFrame) -> DataFrame:
+    """One fetch per request (user_subscription_id, push_ts) that starts where the last one ended."""
+    in_turn = Sequences.of(requests, ["user_subscription_id"], ["push_ts"])
+    return (
+        in_turn.look_back(previous_ts=latest("push_ts"))
+        .result()
+        .join(listeners, "user_subscription_id")
+        .selectExpr("*", f"greatest({CURSOR}, previous_ts) AS cursor")
+        .where("push_ts > cursor")
+    )
+
+
+def fetch_pushes(
+    fetches: DataFrame, versions: DataFrame, audience: Audience, *, up_to_fetch: bool = False
+) -> DataFrame:
+    """The non-empty pushes: for each fetch, the unmuted alerts that changed after its cursor.
+
+    Cleared alerts are sent too. `up_to_fetch` holds back alerts stamped later than the fetch.
+    """
+    oldest_cursors = fetches.groupBy("subscription_id").agg(F.expr("min(cursor) AS oldest_cursor"))
+    news = (
+        audience.watched(versions)
+        .join(oldest_cursors, "subscription_id")
+        .where("updated_at > oldest_cursor")
+        .selectExpr("*", f"{json_object(PUSH_KEYS)} AS json")
+    )
+    recipients = fetches.selectExpr(
+        "subscription_id", "user_subscription_id", "push_ts", "cursor", "conditions"
+    )
+    pending = _pair_in_place(
+        recipients, news, ["subscription_id"], "user_subscription_id, push_ts"
+    ).where(_IS_PENDING + (" AND updated_at <= push_ts" if up_to_fetch else ""))
+    return _fold(
+        pending,
+        ["subscription_id", SHARD, "user_subscription_id", "push_ts"],
+        sent_as_on="is_on",
+        cause=["'batch' AS kind", "0L AS seq", "bigint(NULL) AS preference_id"],
+        switch="boolean(NULL)",
+    )
+
+
+def toggled_alerts(toggles: DataFrame, alerts: DataFrame, audience: Audience) -> DataFrame:
+    """One row per toggle and alert that it retracts or replays, with the toggle's `is_on`."""
+    recipients, raised = shard_crowds(
+        _addressed(toggles, audience), audience.watched(alerts.where("is_on")), TOPIC, "seq"
+    )
+    return recipients.join(raised, [*TOPIC, SHARD]).selectExpr(
+        "seq", "preference_id", "user_subscription_id", *TOGGLE_KEYS
+    )
+
+
+def toggle_pushes(toggles: DataFrame, versions: DataFrame, audience: Audience) -> DataFrame:
+    """The non-empty pushes for toggles (seq, preference_id, user_subscription_id, is_on, changed_at).
+
+    Each lists the alerts that are on for its preference: as off after a mute, so that the client
+    drops them, and as on after an unmute. Cursors play no part.
+    """
+    raised = audience.watched(versions.where("is_on"))
+    sent = (
+        _pair_in_place(_addressed(toggles, audience), raised, TOPIC, "seq")
+        .where(_IS_SEEN_BY_TOGGLE)
+        .selectExpr("*", f"{json_object(TOGGLE_KEYS)} AS json")
+    )
+    return _fold(
+        sent,
+        ["seq", *TOPIC, SHARD, "user_subscription_id", "push_ts", "preference_id", "switched_on"],
+        sent_as_on="switched_on",
+        cause=["'toggle' AS kind", "seq", "preference_id"],
+        switch="switched_on",
+    )
+
+
+def advance_cursors(
+    user_subscriptions: DataFrame, pushes: DataFrame, *, keep_others: bool = False
+) -> DataFrame:
+    """The user subscriptions that were pushed to, with `pushed_at` moved to their last push."""
+    last_pushes = pushes.groupBy(F.expr("user_subscription_id AS id")).agg(
+        F.expr("max(push_ts) AS push_ts")
+    )
+    return user_subscriptions.join(last_pushes, "id", "left" if keep_others else "inner").selectExpr(
+        "id",
+        "user_id",
+        "subscription_id",
+        "nvl(push_ts, pushed_at) AS pushed_at",
+        "alerts_triggered_at",
+    )
+
+
+def with_empty_pushes(requests: DataFrame, pushes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `alert_ids` and `alerts_json` to every request; both are empty if nothing was pushed."""
+    answers = pushes.selectExpr(*keys, "alert_ids", "alerts_json")
+    return requests.join(answers, list(keys), "left").selectExpr(
+        *requests.columns,
+        "nvl(alert_ids, array()) AS alert_ids",
+        "nvl(alerts_json, '[]') AS alerts_json",
+    )
+
+
+def _addressed(toggles: DataFrame, audience: Audience) -> DataFrame:
+    """The toggles of known preferences, with the subscription and condition that they concern."""
+    topics = audience.switches().selectExpr("preference_id", *TOPIC)
+    return toggles.selectExpr(
+        "seq",
+        "preference_id",
+        "user_subscription_id",
+        "is_on AS switched_on",
+        "changed_at AS push_ts",
+    ).join(topics, "preference_id")
+
+
+def _pair_in_place(
+    recipients: DataFrame, alerts: DataFrame, keys: Sequence[str], recipient_id: str
+) -> DataFrame:
+    """Join on `keys` so that all pairs of a recipient arise in one task, ready to be grouped."""
+    place = [*keys, SHARD]
+    tasks = shuffle_partitions(recipients.sparkSession)
+    dealt, copied = (
+        side.repartition(tasks, *place)
+        for side in shard_crowds(recipients, alerts, keys, recipient_id)
+    )
+    return dealt.hint("merge").join(copied, place)
+
+
+def _fold(
+    pairs: DataFrame, groups: Sequence[str], *, sent_as_on: str, cause: Sequence[str], switch: str
+) -> DataFrame:
+    """One outbox row per group, with its alerts in ascending id order."""
+    folded = pairs.groupBy(*groups).agg(
+        F.expr("sort_array(collect_list(struct(alert_id, json))) AS sent"),
+        F.expr("count(*) AS alert_count"),
+        F.expr(f"count_if({sent_as_on}) AS on_count"),
+        F.expr("count_if(valid_from = push_ts) AS changed_count"),
+        F.expr("min(updated_at) AS oldest_updated_at"),
+    )
+    return folded.selectExpr(
+        "push_ts",
+        "user_subscription_id",
+        *cause,
+        f"{switch} AS is_on",
+        "alert_count",
+        "on_count",
+        "changed_count",
+        "oldest_updated_at",
+        "sent.alert_id AS alert_ids",
+        f"{json_array('sent.json')} AS alerts_json",
+    )

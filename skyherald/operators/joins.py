@@ -1,0 +1,50 @@
+"""Joins that stay balanced when one side is tiny or one key is crowded."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyherald.session import shuffle_partitions
+
+SHARD = "shard"
+
+MAX_BROADCAST_ROWS = 10_000
+RECIPIENTS_PER_SHARD = 256
+_MAX_CROWDED_KEYS = 10_000
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Pin a lookup table for broadcast if it has few rows; otherwise leave it to shuffle."""
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def shard_crowds(
+    recipients: DataFrame, items: DataFrame, keys: Sequence[str], recipient_id: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `SHARD` column to both sides of a many-to-many join on `keys`.
+
+    Adaptive execution splits a join by the size of its input, and so misses a key whose output is
+    the product of two modest sides. Here the recipients of a crowded key are dealt into shards and
+    its items copied to each. Joining on `keys` and `SHARD` gives exactly the rows of the plain join.
+    Only the most crowded keys are listed, which bounds the broadcast; the rest keep one shard.
+    """
+    keys = list(keys)
+    most = 4 * shuffle_partitions(recipients.sparkSession)
+    crowded = F.broadcast(
+        recipients.groupBy(*keys)
+        .agg(F.expr(f"least(ceil(count(*) / {RECIPIENTS_PER_SHARD}), {most}) AS _shards"))
+        .where("_shards > 1")
+        .orderBy(F.desc("_shards"), *keys)
+        .limit(_MAX_CROWDED_KEYS)
+    )
+    dealt = recipients.join(crowded, keys, "left").selectExpr(
+        *recipients.columns, f"pmod(xxhash64({recipient_id}), nvl(_shards, 1)) AS {SHARD}"
+    )
+    copied = items.join(crowded, keys, "left").selectExpr(
+        *items.columns, f"explode(sequence(0L, nvl(_shards, 1) - 1)) AS {SHARD}"
+    )
+    return dealt, copied
