@@ -6,14 +6,14 @@ its source airport and its destination airport.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.functions.literals import instant, text
-from skyherald.operators.flights import active_flights
+from skyherald.operators.flights import active_flights, is_active
 from skyherald.schemas import DESTINATION_AIRPORT, FLIGHT, SOURCE_AIRPORT, TARGET
 
 # The column of a scope that holds each type of target.
@@ -40,6 +40,17 @@ class Scope:
     view: str | DataFrame | None = None
 
 
+def airport_desk_scopes(as_of: datetime) -> list[Scope]:
+    """The scopes that an airport's operations desk follows besides its inbound flights."""
+    either_end = ["source_airport_id", "destination_airport_id"]
+    within_the_hour = f"arrival_time <= {instant(as_of + timedelta(hours=1))}"
+    return [
+        Scope("departures", is_active(as_of), watchers=["source_airport_id"]),
+        Scope("disrupted", "status IN ('delayed', 'cancelled')", watchers=either_end),
+        Scope("landing_soon", f"{is_active(as_of)} AND {within_the_hour}"),
+    ]
+
+
 def inbound_scopes(subscriptions: DataFrame, flights: DataFrame, as_of: datetime) -> DataFrame:
     """The standard scope of all subscriptions: the active flights bound for their airport."""
     inbound = active_flights(flights, as_of).selectExpr(

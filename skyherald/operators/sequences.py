@@ -19,7 +19,6 @@ from skyherald.sources.scratch import materialize
 
 SLICE = "_slice"
 
-# A key is hot if it has more rows than this, and more than an even share of a shuffle.
 HOT_KEY_ROWS = 50_000
 ROWS_PER_SLICE = 4_000_000
 MAX_SLICES = 100_000
@@ -48,12 +47,17 @@ def latest(value: str) -> Fold:
     return Fold(value, "last({value}, true)", of_slice, "coalesce({new}, {old})")
 
 
+def is_hot(key_rows: int, even_share: float) -> bool:
+    """Whether a key is large in itself and larger than a task's even share of the rows."""
+    return key_rows > max(HOT_KEY_ROWS, even_share)
+
+
 def slices_needed(rows: DataFrame, keys: Sequence[str]) -> int:
     """Into how many slices `rows` must be cut; 1 if no key is hot."""
     sizes = rows.groupBy(*keys).count()
     largest, row_count = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
     tasks = shuffle_partitions(rows.sparkSession)
-    if largest <= max(HOT_KEY_ROWS, row_count // tasks):
+    if not is_hot(largest, row_count / tasks):
         return 1
     return min(MAX_SLICES, max(tasks, math.ceil(row_count / ROWS_PER_SLICE)))
 

@@ -1,12 +1,11 @@
 """Rules, subscriptions, their followers and the targets that they watch."""
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyherald.functions.literals import instant
 from skyherald.jobs import names, setup, upkeep
 from skyherald.operators import flights, scopes
 from skyherald.operators.catalog import STOCK_RULES, Rule, read_catalog
@@ -117,18 +116,6 @@ def target_checks(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPS
     return scopes.target_checks(scopes_of(tables, as_of), read_catalog(tables))
 
 
-def airport_desk_scopes(as_of: datetime) -> list[Scope]:
-    """The scopes that an airport's operations desk follows besides its inbound flights."""
-    is_active = flights.is_active(as_of)
-    either_end = ["source_airport_id", "destination_airport_id"]
-    within_the_hour = f"arrival_time <= {instant(as_of + timedelta(hours=1))}"
-    return [
-        Scope("departures", is_active, watchers=["source_airport_id"]),
-        Scope("disrupted", "status IN ('delayed', 'cancelled')", watchers=either_end),
-        Scope("landing_soon", f"{is_active} AND {within_the_hour}"),
-    ]
-
-
 def custom_scope_targets(
     spark: SparkSession,
     data_dir: str,
@@ -141,7 +128,7 @@ def custom_scope_targets(
     selected = scopes.custom_scopes(
         tables.read(names.SUBSCRIPTIONS),
         tables.read(names.FLIGHTS),
-        definitions or airport_desk_scopes(as_of),
+        definitions or scopes.airport_desk_scopes(as_of),
     )
     return scopes.subscription_targets(selected, "scope_name")
 

@@ -2,7 +2,10 @@ import os
 
 import pytest
 
+from skyherald.operators import joins, sequences
 from skyherald.session import start_session
+from tests.awkward_tables import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +24,20 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=0))
+
+
+@pytest.fixture
+def every_key_is_hot(monkeypatch):
+    """Take, on a few rows, the paths that are meant for hot keys and crowded subscriptions."""
+    monkeypatch.setattr(sequences, "is_hot", lambda key_rows, even_share: True)
+    monkeypatch.setattr(joins, "RECIPIENTS_PER_SHARD", 2)

@@ -4,12 +4,26 @@ import pytest
 
 from skyherald.plans.registry import PLANS
 from skyherald.plans.specs import spec_names
-from tests.support import assert_matches_spec
+from tests.support import assert_matches_spec, write_tables
 
 SPECIFIED = [name for name in spec_names() if name in PLANS]
 
+# The plans that report on nothing with rows of zeros.
+ROWS_WITHOUT_DATA = {"audit_table_constraints": 12, "load_reference_data": 6, "route_diagnostics": 1}
 
+
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_on_sample_tables(spark, sample_dir, name):
+    assert_matches_spec(PLANS[name](spark, sample_dir), name, sample_dir)
+
+
+@pytest.mark.usefixtures("every_key_is_hot")
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_spec(PLANS[name](spark, data_dir), name, data_dir)
+def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, name):
+    assert_matches_spec(PLANS[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_tables(spark, tmp_path, name):
+    result = PLANS[name](spark, write_tables(tmp_path, {}))
+    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
