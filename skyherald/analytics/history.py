@@ -135,10 +135,11 @@ def with_last_reading(changes: DataFrame, readings: DataFrame, max_age: timedelt
     ).selectExpr(*ALERT_KEY, "received_at", "false AS is_change", "seq", "value")
     changed = changes.selectExpr(*ALERT_KEY, "received_at", "true AS is_change", "batch_ts", "is_on")
     timeline = Sequences.of(
-        measured.distinct().unionByName(changed, allowMissingColumns=True),
+        measured.unionByName(changed, allowMissingColumns=True),
         ALERT_KEY,
         ["received_at", "is_change", "seq"],
         slices_needed(measured, ALERT_KEY),
+        distinct=True,
     )
     is_recent = f"last.received_at >= {shifted('received_at', -max_age)}"
     return (

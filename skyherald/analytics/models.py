@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from skyherald.analytics.sensors import reading_sequences
 from skyherald.functions.literals import instant, one_of
-from skyherald.operators.joins import broadcast_if_small
+from skyherald.operators.joins import pin_if_few
 from skyherald.operators.reports import usable_reports
 from skyherald.operators.scopes import flight_targets, sum_for
 from skyherald.operators.sequences import latest, total
+from skyherald.operators.thresholds import flag_readings
 from skyherald.schemas import AIRPORT_ROLES, TARGET, TARGET_TYPES
 from skyherald.sources.scratch import materialize, materialize_with_totals
 
@@ -24,6 +25,9 @@ _FOLDS = 5
 # A group's own labels count for as much as the general rate once it has this many of them.
 _PRIOR_WEIGHT = 5
 
+# Readings further than this many usual distances from the threshold all count as equally far.
+_FAR_OFF = 5
+
 _SEED = 7
 
 
@@ -32,8 +36,9 @@ def held_out_scores(examples: DataFrame, label: str, features: Sequence[str]) ->
 
     `features` are SQL expressions. If training lacks either label, every score is one half.
     """
+    inputs = [f"feature_{index}" for index in range(len(features))]
     examples, seen = materialize_with_totals(
-        examples.selectExpr("*", f"array({', '.join(f'double({f})' for f in features)}) AS features"),
+        examples.selectExpr("*", *(f"double({f}) AS {name}" for f, name in zip(features, inputs))),
         "examples",
         positives=f"count_if(is_training AND {label})",
         negatives=f"count_if(is_training AND NOT {label})",
@@ -41,53 +46,53 @@ def held_out_scores(examples: DataFrame, label: str, features: Sequence[str]) ->
     log_odds = "0D"
     if seen["positives"] and seen["negatives"]:
         training = examples.where("is_training").select(
-            F.expr(f"double({label}) AS label"), array_to_vector("features").alias("features")
+            F.expr(f"double({label}) AS label"), array_to_vector(F.array(*inputs)).alias("features")
         )
         model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
-        terms = [f"{weight}D * features[{index}]" for index, weight in enumerate(model.coefficients)]
+        terms = [f"{weight}D * {name}" for weight, name in zip(model.coefficients, inputs)]
         log_odds = " + ".join([f"{model.intercept}D", *terms])
-    return examples.where("NOT is_training").selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS score")
+    held_out = examples.where("NOT is_training")
+    return held_out.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS score")
 
 
 def next_breach(readings: DataFrame, catalog: DataFrame, split_at: datetime) -> DataFrame:
     """For each reading from `split_at` on that is off: the chance that its key's next one is on.
 
     The model is trained on the pairs of readings that end before `split_at`. A reading is described
-    by its distance from the threshold, the distance before it and its key's record so far.
+    by its distance from the threshold, in units of its condition's usual distance during training,
+    and by its key's record so far.
     """
-    # The margin is positive past the threshold; its logarithm keeps spikes from dominating a fit.
-    margin = "IF(direction = 'below', threshold - value, value - threshold)"
     split = instant(split_at)
-    pairs = materialize(
-        reading_sequences(readings, catalog, "is_on", f"{margin} AS margin")
-        .look_back(margin_before=latest("margin"), seen=total("1"), seen_on=total("int(is_on)"))
+    units = (
+        flag_readings(readings.where(f"received_at < {split}"), catalog)
+        .groupBy("condition_id")
+        .agg(F.expr("percentile_approx(abs(value - threshold), 0.5) AS unit"))
+    )
+    catalog = pin_if_few(catalog.join(units, "condition_id", "left"))
+    distance = f"least(abs(value - threshold) / nvl(nullif(unit, 0), 1), {_FAR_OFF})"
+    pairs = (
+        reading_sequences(readings, catalog, "is_on", f"{distance} AS distance")
         .look_back(
-            example=latest("struct(seq, received_at, is_on, margin, margin_before, seen, seen_on)")
+            example=latest("struct(seq, received_at, is_on, distance)"),
+            seen=total("1"),
+            seen_on=total("int(is_on)"),
+            headroom=total("IF(is_on, 0, distance)"),
         )
         .result()
         .where(f"NOT example.is_on AND (received_at < {split} OR example.received_at >= {split})")
         .selectExpr(
+            "example.seq",
             "condition_id",
             "target_id",
             "is_on AS breached",
             f"received_at < {split} AS is_training",
-            "example.*",
-        ),
-        "pairs",
-    )
-    scales = (
-        pairs.where("is_training")
-        .groupBy("condition_id")
-        .agg(F.expr("percentile_approx(-margin, 0.5) AS scale"))
-    )
-    unit = "greatest(nvl(scale, 1), 1e-9D)"
-    now, before = (
-        f"asinh(greatest(-1e6D, least({column} / {unit}, 1e6D)))"
-        for column in ("margin", "nvl(margin_before, margin)")
+            "example.distance",
+            "headroom / seen AS usual_headroom",
+            "seen_on / (seen + 1) AS on_share",
+        )
     )
-    features = [now, f"sqrt(-{now})", before, "(nvl(seen_on, 0) + 0.1) / (nvl(seen, 0) + 2)"]
-    examples = pairs.join(broadcast_if_small(scales), "condition_id", "left")
-    scored = held_out_scores(examples, "breached", features)
+    features = ["distance", "sqrt(distance)", "usual_headroom", "on_share"]
+    scored = held_out_scores(pairs, "breached", features)
     return scored.selectExpr("seq", "condition_id", "target_id", "breached", "score")
 
 
@@ -113,7 +118,7 @@ def muted_preferences(
         .agg(F.expr("(count_if(muted) + 1) / (count(*) + 2) AS rate"))
     )
     examples = rows = materialize(
-        labelled.join(broadcast_if_small(rates), "condition_id", "left")
+        labelled.join(pin_if_few(rates), "condition_id", "left")
         .join(catalog.selectExpr("condition_id", "template_id", "target_type"), "condition_id", "left")
         .join(owners, "user_subscription_id", "left")
         .selectExpr("*", "IF(is_training, int(muted) - rate, 0) AS surplus"),

@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyherald.functions.literals import one_of
 from skyherald.functions.times import micros
@@ -41,11 +40,9 @@ def incidents(alerts: DataFrame, flights: DataFrame) -> DataFrame:
         "least(source_airport_id, destination_airport_id) AS near",
         "greatest(source_airport_id, destination_airport_id) AS far",
     )
-    links = (
-        legs.distinct()
-        .join(raised.selectExpr("alert_id AS a", "condition_id", "airport_id AS near"), "near")
-        .join(raised.selectExpr("alert_id AS b", "condition_id", "airport_id AS far"), ["far", "condition_id"])
-    )
+    near = raised.selectExpr("alert_id AS a", "condition_id", "airport_id AS near")
+    far = raised.selectExpr("alert_id AS b", "condition_id", "airport_id AS far")
+    links = legs.distinct().join(near, "near").join(far, ["far", "condition_id"])
     members = connected_components(links).selectExpr("node AS alert_id", "root AS incident_id")
     return (
         raised.join(members, "alert_id", "left")

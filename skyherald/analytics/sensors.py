@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from skyherald.functions.literals import instant
 from skyherald.functions.times import shifted, window_start
-from skyherald.operators.joins import broadcast_if_small
+from skyherald.operators.joins import pin_if_few
 from skyherald.operators.medians import lower_medians
 from skyherald.operators.sequences import Sequences, latest, slices_needed
-from skyherald.operators.thresholds import breaches, evaluate_thresholds
+from skyherald.operators.thresholds import breaches, evaluate_thresholds, flag_readings
 from skyherald.schemas import ALERT_KEY
 from skyherald.sources.scratch import materialize
 
@@ -21,8 +21,8 @@ _KEY_SPANS = "PARTITION BY target_id, condition_id ORDER BY first_seen_at, last_
 def reading_sequences(readings: DataFrame, catalog: DataFrame, *columns: str) -> Sequences:
     """The evaluated readings of each key in time order, with only the extra `columns`."""
     order = ["received_at", "seq"]
-    evaluated = evaluate_thresholds(readings, catalog).selectExpr(*ALERT_KEY, *order, *columns)
-    return Sequences.of(evaluated, ALERT_KEY, order, slices_needed(readings, ALERT_KEY))
+    flagged = flag_readings(readings, catalog).selectExpr(*ALERT_KEY, *order, *columns)
+    return Sequences.of(flagged, ALERT_KEY, order, slices_needed(readings, ALERT_KEY), distinct=True)
 
 
 def threshold_trials(readings: DataFrame, catalog: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -57,7 +57,7 @@ def outliers(readings: DataFrame, catalog: DataFrame, deviations: float) -> Data
     distance = "abs(value - median_value)"
     for name, value in (("median_value", "value"), ("median_deviation", distance)):
         medians = lower_medians(rows, "condition_id", value, name)
-        rows = rows.join(broadcast_if_small(medians), "condition_id")
+        rows = rows.join(pin_if_few(medians), "condition_id")
     implausible = rows.where(f"{distance} > {deviations} * median_deviation")
     return implausible.select(*columns, "median_value", "median_deviation", "is_on")
 

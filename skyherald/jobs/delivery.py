@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyherald.functions.times import shifted
 from skyherald.jobs import names
+from skyherald.jobs.ingest import stored_audience
 from skyherald.operators import delivery, notifications
 from skyherald.operators.fanout import CURSOR, Audience
 from skyherald.operators.merge import current_versions
@@ -27,7 +28,7 @@ def recover_missed(tx: Transaction, audience: Audience, now: datetime) -> None:
     push_pending(tx, audience, now, IS_OWED_A_FETCH)
 
 
-def serve_alert_messages(tx: Transaction, messages: DataFrame, audience: Audience) -> None:
+def serve_alert_messages(tx: Transaction, messages: DataFrame) -> None:
     """Fetch once, at the end of each flush interval, for every user subscription named in it."""
     decoded = notifications.decode_alert_messages(messages)
     named = notifications.fetch_requests(decoded).selectExpr(
@@ -35,6 +36,7 @@ def serve_alert_messages(tx: Transaction, messages: DataFrame, audience: Audienc
     )
     requests = tx.append(FETCH_LOG, named)
     tx.append(names.quarantine("messages"), notifications.malformed_messages(decoded))
+    audience = stored_audience(tx)
     fetches = delivery.fetches_on_request(requests.result(), audience.listeners())
     _push(tx, fetches, audience, up_to_fetch=True)
 

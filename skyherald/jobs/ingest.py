@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from skyherald.jobs import names
 from skyherald.operators import delivery, fanout, merge, notifications
+from skyherald.operators.catalog import read_catalog
 from skyherald.operators.fanout import Audience
 from skyherald.operators.ids import fill_ids
 from skyherald.operators.reports import rejected_reports, winning_reports
@@ -41,25 +42,18 @@ def stage_reports(tx: Transaction, reports: DataFrame) -> None:
     tx.insert(names.STAGING, reports)
 
 
-def merge_staged(
-    tx: Transaction, catalog: DataFrame, now: datetime, *, refresh_payload: bool = False
-) -> Merged:
+def merge_staged(tx: Transaction, now: datetime, *, refresh_payload: bool = False) -> Merged:
     """Merge all staged reports as one burst and empty the staging table."""
     staged = tx.read(names.STAGING)
     tx.clear(names.STAGING)
-    return merge_burst(tx, staged, catalog, now, refresh_payload=refresh_payload)
+    return merge_burst(tx, staged, now, refresh_payload=refresh_payload)
 
 
 def merge_burst(
-    tx: Transaction,
-    reports: DataFrame,
-    catalog: DataFrame,
-    now: datetime,
-    *,
-    refresh_payload: bool = False,
+    tx: Transaction, reports: DataFrame, now: datetime, *, refresh_payload: bool = False
 ) -> Merged:
     """Merge `reports` as one batch at `now`, quarantining those that cannot be used."""
-    alerts = _stored_alerts(tx)
+    alerts, catalog = _stored_alerts(tx), read_catalog(tx)
     winners = winning_reports(reports, catalog, per_batch=False)
     judged = merge.judge_burst(winners, alerts, now, refresh_payload=refresh_payload)
     logged = tx.append(names.ALERT_CHANGES, _with_ids(tx, merge.changes_of(judged), alerts))
@@ -69,10 +63,9 @@ def merge_burst(
     return Merged(changes, merge.versions_after_burst(alerts, changes), now)
 
 
-def merge_batches(
-    tx: Transaction, reports: DataFrame, catalog: DataFrame, *, refresh_payload: bool = False
-) -> Merged:
+def merge_batches(tx: Transaction, reports: DataFrame, *, refresh_payload: bool = False) -> Merged:
     """Merge `reports` as one batch per `batch_ts`, in time order, yet all in a single pass."""
+    catalog = read_catalog(tx)
     tx.append(names.quarantine("reports"), rejected_reports(reports, catalog))
     return merge_winners(tx, winning_reports(reports, catalog), refresh_payload=refresh_payload)
 

@@ -1,8 +1,7 @@
 """Getting a store ready for ingest: reference data, flights, rules, subscriptions and users."""
 
 import logging
-from collections.abc import Iterable
-from concurrent.futures import Future
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -12,6 +11,7 @@ from skyherald.jobs import names
 from skyherald.operators import catalog, flights, scopes, subscribers
 from skyherald.operators.ids import number_rows
 from skyherald.operators.imports import ParsedFile, parse_file
+from skyherald.operators.scopes import Scope
 from skyherald.schemas import SCHEMAS
 from skyherald.session import side_by_side
 from skyherald.sources.delivered_files import FILE_ORDER, LAYOUTS, Layout, read_lines
@@ -187,7 +187,14 @@ def enroll_subscribers(tx: Transaction, user_subscriptions: DataFrame, now: date
     tx.upsert(names.PREFERENCES, missing, ["id"])
 
 
-def rebuild_targets(tx: Transaction, as_of: datetime) -> Future[DataFrame]:
-    """Replace the snapshot of what each subscription watches. Ingest uses it until the next call."""
-    inbound = scopes.inbound_scopes(tx.read(names.SUBSCRIPTIONS), tx.read(names.FLIGHTS), as_of)
-    return tx.replace(names.TARGETS, scopes.subscription_targets(inbound))
+def rebuild_targets(tx: Transaction, as_of: datetime, definitions: Sequence[Scope] = ()) -> None:
+    """Replace the snapshot of what each subscription watches. Ingest uses it until the next call.
+
+    A subscription watches its inbound active flights, unless there are scope `definitions`.
+    """
+    subscriptions, schedule = tx.read(names.SUBSCRIPTIONS), tx.read(names.FLIGHTS)
+    if definitions:
+        selected = scopes.custom_scopes(subscriptions, schedule, definitions)
+    else:
+        selected = scopes.inbound_scopes(subscriptions, schedule, as_of)
+    tx.replace(names.TARGETS, scopes.subscription_targets(selected))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from skyherald.jobs import names
+from skyherald.jobs.ingest import stored_audience
 from skyherald.operators import delivery, notifications, preferences
 from skyherald.operators.fanout import Audience
 from skyherald.operators.merge import current_versions
@@ -29,8 +30,15 @@ def push_toggles(
     tx.append(names.OUTBOX, delivery.toggle_pushes(toggles, versions, audience))
 
 
-def serve_toggle_messages(tx: Transaction, messages: DataFrame, audience: Audience) -> None:
+def apply_and_push(tx: Transaction, requests: DataFrame) -> None:
+    """`apply_requests` and push for each event, without waiting for a listener."""
+    audience = stored_audience(tx)
+    push_toggles(tx, apply_requests(tx, requests), audience)
+
+
+def serve_toggle_messages(tx: Transaction, messages: DataFrame) -> None:
     """Answer each toggle message on its own. Alerts, switches and cursors stay as they are."""
     decoded = notifications.decode_toggle_messages(messages)
     tx.append(names.quarantine("messages"), notifications.malformed_messages(decoded))
-    push_toggles(tx, decoded.where("is_valid").withColumnRenamed("sent_at", "changed_at"), audience)
+    toggles = decoded.where("is_valid").withColumnRenamed("sent_at", "changed_at")
+    push_toggles(tx, toggles, stored_audience(tx))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from skyherald.jobs import names
 from skyherald.operators import scopes
-from skyherald.operators.constraints import Audit, Constraint, OneOf, References
-from skyherald.schemas import FLIGHT, FLIGHT_STATUSES, TARGET_TYPES
+from skyherald.operators.constraints import Audit, Constraint, NotNull, OneOf, References, Unique
+from skyherald.schemas import FLIGHT, FLIGHT_STATUSES, STORED_TABLES, TARGET_TYPES
 from skyherald.sources.store import Transaction
 from skyherald.sources.tables import Tables
 
@@ -30,6 +30,18 @@ REFERENCES_AND_VALUE_LISTS = (
     OneOf("condition_templates", "target_type", TARGET_TYPES),
 )
 
+KEYS = (
+    *(Unique(table, "id") for table in STORED_TABLES),
+    Unique("condition_templates", "name"),
+    Unique("alerts", "condition_id", ["target_id"]),
+    Unique("user_subscriptions", "user_id", ["subscription_id"]),
+    Unique("user_subscription_conditions", "user_subscription_id", ["condition_id"]),
+    *(Unique(feed, "seq") for feed in ("alerts_staging", "readings", "preference_updates")),
+    NotNull("alerts_staging", "target_id"),
+    NotNull("readings", "target_id"),
+    NotNull("preference_updates", "preference_id"),
+)
+
 
 def expire_targets(tx: Transaction, built_at: datetime, now: datetime) -> None:
     """Remove from the snapshot of `built_at` the targets whose flights have all landed by `now`."""

@@ -101,8 +101,8 @@ def condition_catalog(
 
 def read_catalog(tables: Tables) -> DataFrame:
     """The catalog of `tables`, ready to join with a feed without shuffling the feed."""
-    catalog = condition_catalog(tables.read("conditions"), tables.read("condition_templates"))
-    return broadcast_if_small(catalog)
+    sources = tables.read("conditions"), tables.read("condition_templates")
+    return broadcast_if_small(condition_catalog(*sources), *sources)
 
 
 def for_each_condition(rows: DataFrame, conditions: DataFrame) -> DataFrame:

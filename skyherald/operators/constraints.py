@@ -69,6 +69,10 @@ class Unique(Constraint):
 
     together_with: Sequence[str] = ()
 
+    @property
+    def name(self) -> str:
+        return self.label or "+".join([super().name, *self.together_with])
+
     def checked_value(self) -> str:
         columns = [self.column, *self.together_with]
         is_filled = " AND ".join(f"{column} IS NOT NULL" for column in columns)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from skyherald.functions.json_text import json_array, json_object
 from skyherald.functions.literals import instant
+from skyherald.functions.times import seconds_between
 from skyherald.operators.fanout import CURSOR, TOPIC, Audience
-from skyherald.operators.joins import SHARD, shard_crowds
+from skyherald.operators.ids import number_rows
+from skyherald.operators.joins import SHARD, shard_count, shard_crowds
 from skyherald.operators.sequences import Sequences, latest
 from skyherald.session import shuffle_partitions
 
@@ -22,6 +24,13 @@ from skyherald.session import shuffle_partitions
 PUSH_KEYS = ("alert_id", "condition_id", "target_id", "target_type", "is_on", "payload", "updated_at")
 TOGGLE_KEYS = (*(key for key in PUSH_KEYS if key != "is_on"), "switched_on AS is_on")
 
+_SENT_IN_ORDER = "sort_array(collect_list(struct(alert_id, json))) AS sent"
+_PUSH_CONTENT = ("sent.alert_id AS alert_ids", f"{json_array('sent.json')} AS alerts_json")
+
+# Fetches fall into tiers by their lag: under 8 seconds, under 64, and so on up to three days or more.
+_TIER_STEP = 8
+_TIERS = 7
+
 _IS_PENDING = """array_contains(conditions, condition_id) AND updated_at > cursor
     AND nvl(valid_from <= push_ts, true) AND nvl(valid_to > push_ts, true)"""
 
@@ -74,28 +83,36 @@ def fetch_pushes(
 
     Cleared alerts are sent too. `up_to_fetch` holds back alerts stamped later than the fetch.
     """
-    oldest_cursors = fetches.groupBy("subscription_id").agg(F.expr("min(cursor) AS oldest_cursor"))
-    news = (
-        audience.watched(versions)
-        .join(oldest_cursors, "subscription_id")
-        .where("updated_at > oldest_cursor")
-        .selectExpr("*", f"{json_object(PUSH_KEYS)} AS json")
-    )
     recipients = fetches.selectExpr(
         "subscription_id", "user_subscription_id", "push_ts", "cursor", "conditions"
     )
-    pending = _pair_in_place(
-        recipients, news, ["subscription_id"], "user_subscription_id, push_ts"
-    ).where(_IS_PENDING + (" AND updated_at <= push_ts" if up_to_fetch else ""))
+    pairs = _pair_in_place(*_shard_by_lag(recipients, audience.watched(versions)), ["subscription_id"])
+    pending = pairs.where(_IS_PENDING + (" AND updated_at <= push_ts" if up_to_fetch else ""))
     return _fold(
         pending,
-        ["subscription_id", SHARD, "user_subscription_id", "push_ts"],
+        ["user_subscription_id", "push_ts", "subscription_id", SHARD],
         sent_as_on="is_on",
         cause=["'batch' AS kind", "0L AS seq", "bigint(NULL) AS preference_id"],
         switch="boolean(NULL)",
     )
 
 
+def paged_pushes(pending: DataFrame, page_size: int) -> DataFrame:
+    """Pack `fanout.pending_alerts` into JSON arrays of `page_size` alerts at most, by ascending id.
+
+    Unlike a whole push, a page is bounded however far behind its user subscription is.
+    """
+    if page_size < 1:
+        raise ValueError("a page must hold at least one alert")
+    elements = pending.selectExpr("user_subscription_id", "alert_id", f"{json_object(PUSH_KEYS)} AS json")
+    return (
+        number_rows(elements, ["user_subscription_id"], ["alert_id"], "place", start=0)
+        .groupBy("user_subscription_id", F.expr(f"place DIV {page_size} + 1 AS page"))
+        .agg(F.expr(_SENT_IN_ORDER))
+        .selectExpr("user_subscription_id", "page", *_PUSH_CONTENT)
+    )
+
+
 def toggled_alerts(toggles: DataFrame, alerts: DataFrame, audience: Audience) -> DataFrame:
     """One row per toggle and alert that it retracts or replays, with the toggle's `is_on`."""
     recipients, raised = shard_crowds(
@@ -114,7 +131,7 @@ def toggle_pushes(toggles: DataFrame, versions: DataFrame, audience: Audience) -
     """
     raised = audience.watched(versions.where("is_on"))
     sent = (
-        _pair_in_place(_addressed(toggles, audience), raised, TOPIC, "seq")
+        _pair_in_place(*shard_crowds(_addressed(toggles, audience), raised, TOPIC, "seq"), TOPIC)
         .where(_IS_SEEN_BY_TOGGLE)
         .selectExpr("*", f"{json_object(TOGGLE_KEYS)} AS json")
     )
@@ -143,14 +160,15 @@ def advance_cursors(
     )
 
 
-def with_empty_pushes(requests: DataFrame, pushes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `alert_ids` and `alerts_json` to every request; both are empty if nothing was pushed."""
-    answers = pushes.selectExpr(*keys, "alert_ids", "alerts_json")
-    return requests.join(answers, list(keys), "left").selectExpr(
-        *requests.columns,
-        "nvl(alert_ids, array()) AS alert_ids",
-        "nvl(alerts_json, '[]') AS alerts_json",
+def with_empty_pushes(pushes: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`pushes`, and an empty one for each request that has none. Their JSON is not shuffled."""
+    empty = requests.join(pushes, list(keys), "left_anti").selectExpr(
+        "*",
+        *(f"0L AS {count}" for count in ("alert_count", "on_count", "changed_count")),
+        "CAST(array() AS array<bigint>) AS alert_ids",
+        "'[]' AS alerts_json",
     )
+    return pushes.unionByName(empty, allowMissingColumns=True)
 
 
 def _addressed(toggles: DataFrame, audience: Audience) -> DataFrame:
@@ -165,17 +183,38 @@ def _addressed(toggles: DataFrame, audience: Audience) -> DataFrame:
     ).join(topics, "preference_id")
 
 
-def _pair_in_place(
-    recipients: DataFrame, alerts: DataFrame, keys: Sequence[str], recipient_id: str
-) -> DataFrame:
-    """Join on `keys` so that all pairs of a recipient arise in one task, ready to be grouped."""
+def _shard_by_lag(fetches: DataFrame, alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shard each subscription's fetches, and give a shard just the alerts newer than its cursors.
+
+    A crowded subscription is first split into tiers by how far behind each fetch is. One follower
+    who has been away for a year then does not make a million others sift through a year of alerts.
+    """
+    lag = f"greatest({seconds_between('cursor', 'push_ts')}, 1)"
+    tiered = fetches.selectExpr("*", f"least(floor(log({_TIER_STEP}, {lag})), {_TIERS - 1}) AS tier")
+    cursors = ", ".join(f"min(IF(tier = {tier}, cursor, NULL))" for tier in range(_TIERS))
+    crowds = tiered.groupBy("subscription_id").agg(
+        shard_count(fetches).alias("shards"), F.expr(f"array({cursors}) AS oldest")
+    )
+    own_shard = "tier * shards + pmod(xxhash64(user_subscription_id, push_ts), shards)"
+    dealt = tiered.join(crowds.where("shards > 1"), "subscription_id", "left").selectExpr(
+        *fetches.columns, f"nvl({own_shard}, 0) AS {SHARD}"
+    )
+    in_need = f"filter(sequence(0, {_TIERS} * shards - 1), n -> updated_at > oldest[n DIV shards])"
+    copied = (
+        alerts.join(crowds, "subscription_id")
+        .where("updated_at > array_min(oldest)")
+        .selectExpr("*", f"{json_object(PUSH_KEYS)} AS json")
+        .selectExpr("*", f"explode(IF(shards > 1, {in_need}, array(0L))) AS {SHARD}")
+    )
+    return dealt, copied
+
+
+def _pair_in_place(recipients: DataFrame, alerts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join sharded sides so that all pairs of a recipient arise in one task, ready to be grouped."""
     place = [*keys, SHARD]
     tasks = shuffle_partitions(recipients.sparkSession)
-    dealt, copied = (
-        side.repartition(tasks, *place)
-        for side in shard_crowds(recipients, alerts, keys, recipient_id)
-    )
-    return dealt.hint("merge").join(copied, place)
+    placed = recipients.repartition(tasks, *place).hint("merge")
+    return placed.join(alerts.repartition(tasks, *place), place)
 
 
 def _fold(
@@ -183,7 +222,7 @@ def _fold(
 ) -> DataFrame:
     """One outbox row per group, with its alerts in ascending id order."""
     folded = pairs.groupBy(*groups).agg(
-        F.expr("sort_array(collect_list(struct(alert_id, json))) AS sent"),
+        F.expr(_SENT_IN_ORDER),
         F.expr("count(*) AS alert_count"),
         F.expr(f"count_if({sent_as_on}) AS on_count"),
         F.expr("count_if(valid_from = push_ts) AS changed_count"),
@@ -198,6 +237,5 @@ def _fold(
         "on_count",
         "changed_count",
         "oldest_updated_at",
-        "sent.alert_id AS alert_ids",
-        f"{json_array('sent.json')} AS alerts_json",
+        *_PUSH_CONTENT,
     )

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.functions.times import micros
-from skyherald.operators.sequences import SLICE, Sequences
+from skyherald.operators.sequences import SLICE, Sequences, slices_needed
 from skyherald.schemas import ALERT_KEY
-from skyherald.session import shuffle_partitions
 from skyherald.sources.tables import literal_table
 
 DEFAULT_HOLD = timedelta(minutes=3)
@@ -44,7 +43,7 @@ def apply_holds(
     order: Sequence[str] = IN_TIME_ORDER,
     state: DataFrame | None = None,
 ) -> DataFrame:
-    """Each report with its own flag as `raw_on`, the held flag as `is_on`, and `held_until`.
+    """Each distinct report with its flag as `raw_on`, the held flag as `is_on`, and `held_until`.
 
     A report received strictly before its key's hold expires is on. Any other keeps its flag, and
     starts a hold if that is on. `state`, from `state_after`, is where earlier reports left off.
@@ -52,20 +51,22 @@ def apply_holds(
     if hold <= timedelta(0):
         raise ValueError("a hold must be longer than zero")
     rows = reports.selectExpr(*ALERT_KEY, "seq", "unix_micros(received_at) AS at", "is_on")
+    slices = slices_needed(rows, ALERT_KEY)
     if state is None:
         rows = rows.selectExpr("*", f"{_NO_HOLD} AS expiry")
     else:
         rows = (
-            rows.join(state, ALERT_KEY, "left")
+            rows.distinct()
+            .join(state, ALERT_KEY, "left")
             .where("nvl(seq > last_seq, true)")
             .selectExpr(*rows.columns, f"nvl(unix_micros(held_until), {_NO_HOLD}) AS expiry")
         )
 
-    sequences = Sequences.of(rows, ALERT_KEY, order)
+    sequences = Sequences.of(rows, ALERT_KEY, order, slices, distinct=state is None)
     if sequences.is_sliced:
         rows = _inheriting(sequences.rows, _settle_runs(sequences, hold), "left")
     else:
-        rows = rows.selectExpr("*", f"0 AS {SLICE}")
+        rows = sequences.rows.selectExpr("*", f"0 AS {SLICE}")
     return _scan(rows, order, hold).selectExpr(
         "seq",
         "condition_id",
@@ -86,24 +87,27 @@ def state_after(held: DataFrame) -> DataFrame:
 def _scan(rows: DataFrame, order: Sequence[str], hold: timedelta) -> DataFrame:
     """Turn `expiry` from what each run inherits into the expiry in force after each row."""
     length = micros(hold)
-    inputs = [*_RUN, "at", "is_on", "expiry"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_run, expiry = None, _NO_HOLD
+        expiry = _NO_HOLD
         for batch in batches:
             expiries = []
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs)
-            for *run, at, is_on, inherited in zip(*columns):
-                if run != current_run:
-                    current_run, expiry = run, inherited
+            columns = (
+                batch[name].to_numpy(zero_copy_only=False).tolist()
+                for name in ("starts_run", "expiry", "at", "is_on")
+            )
+            for starts_run, inherited, at, is_on in zip(*columns):
+                if starts_run:
+                    expiry = inherited
                 if at >= expiry:
                     expiry = at + length if is_on else _NO_HOLD
                 expiries.append(expiry)
             place = batch.schema.get_field_index("expiry")
             yield batch.set_column(place, batch.field(place), pa.array(expiries, pa.int64()))
 
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *_RUN)
-    return spread.sortWithinPartitions(*_RUN, *order).mapInArrow(scan, rows.schema)
+    turn = f"row_number() OVER (PARTITION BY {', '.join(_RUN)} ORDER BY {', '.join(order)})"
+    marked = rows.selectExpr("*", f"{turn} = 1 AS starts_run")
+    return marked.sortWithinPartitions(*_RUN, *order).mapInArrow(scan, marked.schema)
 
 
 def _settle_runs(sequences: Sequences, hold: timedelta) -> dict[_Run, int]:

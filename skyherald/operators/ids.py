@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyherald.operators.sequences import Sequences, total
 
@@ -25,9 +26,9 @@ def fill_ids(rows: DataFrame, key: Sequence[str], taken: DataFrame) -> DataFrame
     """
     columns = ", ".join(key)
     turn = f"dense_rank() OVER (PARTITION BY _lane ORDER BY id NULLS FIRST, {columns})"
-    fresh = f"_highest + 1 + _lane + ({turn} - 1) * {_ID_LANES}L"
+    fresh = f"greatest(_highest, 0) + 1 + _lane + ({turn} - 1) * {_ID_LANES}L"
     return (
-        rows.withColumn("_highest", taken.selectExpr("greatest(max(id), 0)").scalar())
+        rows.withColumn("_highest", taken.select("id").orderBy(F.desc("id")).limit(1).scalar())
         .selectExpr("*", f"pmod(xxhash64({columns}), {_ID_LANES}) AS _lane")
         .selectExpr(*(f"nvl(id, {fresh}) AS id" if c == "id" else c for c in rows.columns))
     )

@@ -2,26 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyherald.session import shuffle_partitions
+from skyherald.session import estimated_bytes, shuffle_partitions
 
 SHARD = "shard"
 
-MAX_BROADCAST_ROWS = 10_000
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_PINNED_ROWS = 10_000
 RECIPIENTS_PER_SHARD = 256
 _MAX_CROWDED_KEYS = 10_000
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Pin a lookup table for broadcast if it has few rows; otherwise leave it to shuffle."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
+def broadcast_if_small(rows: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Broadcast a lookup table if the `sources` that bound its size are small; else let it shuffle.
+
+    Left alone, Spark sizes a join as the product of its sides, and would shuffle a whole feed to
+    meet a few rules.
+    """
+    is_small = sum(map(estimated_bytes, sources)) <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows
+
+
+def pin_if_few(rows: DataFrame) -> DataFrame:
+    """Compute a summary once and broadcast it if it has few rows; otherwise leave it as it is."""
+    head = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
+    if head.num_rows > MAX_PINNED_ROWS:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def shard_count(recipients: DataFrame) -> Column:
+    """An aggregate: into how many shards a group of `recipients` is dealt."""
+    most = 4 * shuffle_partitions(recipients.sparkSession)
+    return F.expr(f"least(ceil(count(*) / {RECIPIENTS_PER_SHARD}), {most})")
+
+
 def shard_crowds(
     recipients: DataFrame, items: DataFrame, keys: Sequence[str], recipient_id: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -33,10 +50,9 @@ def shard_crowds(
     Only the most crowded keys are listed, which bounds the broadcast; the rest keep one shard.
     """
     keys = list(keys)
-    most = 4 * shuffle_partitions(recipients.sparkSession)
     crowded = F.broadcast(
         recipients.groupBy(*keys)
-        .agg(F.expr(f"least(ceil(count(*) / {RECIPIENTS_PER_SHARD}), {most}) AS _shards"))
+        .agg(shard_count(recipients).alias("_shards"))
         .where("_shards > 1")
         .orderBy(F.desc("_shards"), *keys)
         .limit(_MAX_CROWDED_KEYS)

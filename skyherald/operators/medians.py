@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyherald.operators.joins import broadcast_if_small
+from skyherald.operators.joins import pin_if_few
 from skyherald.operators.sequences import Sequences, total
 
 # The sketch errs by one rank in _ACCURACY at most; the bracket allows for five times that.
@@ -23,7 +23,7 @@ def lower_medians(rows: DataFrame, key: str, value: str, name: str) -> DataFrame
         F.expr(f"{bounds} AS bounds"), F.expr("(count(*) + 1) DIV 2 AS middle")
     )
     tallies = (
-        values.join(broadcast_if_small(brackets), key)
+        values.join(pin_if_few(brackets), key)
         .selectExpr("*", "int(value > bounds[1]) - int(value < bounds[0]) AS side")
         .groupBy(key, "middle", "side", F.expr("IF(side = 0, value, NULL) AS value"))
         .count()

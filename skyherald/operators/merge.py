@@ -74,6 +74,14 @@ def as_alerts(changes: DataFrame, *more_columns: str) -> DataFrame:
     return changes.selectExpr(*columns, *more_columns)
 
 
+def state_after(alerts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The whole alerts table once `changes` are applied."""
+    columns = columns_of("alerts")
+    changed = as_alerts(last_changes(changes)).selectExpr(*ALERT_KEY, "struct(*) AS changed")
+    merged = alerts.join(changed, ALERT_KEY, "full")
+    return merged.selectExpr(*(f"nvl(changed.{column}, {column}) AS {column}" for column in columns))
+
+
 def current_versions(alerts: DataFrame) -> DataFrame:
     """Alerts as versions that hold at any time."""
     return alerts.selectExpr("*", "timestamp(NULL) AS valid_from", "timestamp(NULL) AS valid_to")

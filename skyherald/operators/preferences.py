@@ -26,11 +26,12 @@ def preference_events(requests: DataFrame, preferences: DataFrame) -> DataFrame:
         "last_seq",
     )
     new = usable.distinct().join(stored, "preference_id").where("nvl(seq > last_seq, true)")
+    slices = slices_needed(usable, ["preference_id"])
 
     is_negated = "(nvl(flips, 0) % 2 = 1)"
     value_without_flips = f"IF(request = 'flip', NULL, (request = 'on') != {is_negated})"
     return (
-        Sequences.of(new, ["preference_id"], ["seq"], slices_needed(usable, ["preference_id"]))
+        Sequences.of(new, ["preference_id"], ["seq"], slices)
         .look_back(flips=total("int(request = 'flip')"))
         .look_back(last_set=latest(value_without_flips))
         .result()
@@ -68,6 +69,6 @@ def rejected_requests(requests: DataFrame, preferences: DataFrame) -> DataFrame:
 
 def clock_follows_seq(requests: DataFrame) -> bool:
     """Whether no preference has a request with an earlier time than the request before it."""
-    in_turn = Sequences.of(requests.where(_IS_WELL_FORMED).distinct(), ["preference_id"], ["seq"])
+    in_turn = Sequences.of(requests.where(_IS_WELL_FORMED), ["preference_id"], ["seq"], distinct=True)
     compared = in_turn.look_back(previous_at=latest("changed_at")).result()
     return compared.where("changed_at < previous_at").isEmpty()

@@ -19,7 +19,9 @@ from skyherald.sources.scratch import materialize
 
 SLICE = "_slice"
 
+# A key is hot if it has more than so many rows, and more than so many even shares of a shuffle.
 HOT_KEY_ROWS = 50_000
+HOT_KEY_SHARES = 1
 ROWS_PER_SLICE = 4_000_000
 MAX_SLICES = 100_000
 
@@ -47,17 +49,13 @@ def latest(value: str) -> Fold:
     return Fold(value, "last({value}, true)", of_slice, "coalesce({new}, {old})")
 
 
-def is_hot(key_rows: int, even_share: float) -> bool:
-    """Whether a key is large in itself and larger than a task's even share of the rows."""
-    return key_rows > max(HOT_KEY_ROWS, even_share)
-
-
 def slices_needed(rows: DataFrame, keys: Sequence[str]) -> int:
     """Into how many slices `rows` must be cut; 1 if no key is hot."""
-    sizes = rows.groupBy(*keys).count()
-    largest, row_count = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
-    tasks = shuffle_partitions(rows.sparkSession)
-    if not is_hot(largest, row_count / tasks):
+    busiest = rows.groupBy(*keys).count().orderBy(F.desc("count")).first()
+    if busiest is None or busiest["count"] <= HOT_KEY_ROWS:
+        return 1
+    row_count, tasks = rows.count(), shuffle_partitions(rows.sparkSession)
+    if busiest["count"] <= HOT_KEY_SHARES * row_count / tasks:
         return 1
     return min(MAX_SLICES, max(tasks, math.ceil(row_count / ROWS_PER_SLICE)))
 
@@ -75,14 +73,24 @@ class Sequences:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        slices: int | None = None,
+        *,
+        distinct: bool = False,
     ) -> Self:
-        """Pass `slices` if `slices_needed` is known already, or cheaper to take from a superset."""
+        """Spread `rows` over the tasks, leaving out copies if they are to be `distinct`.
+
+        Pass `slices` if `slices_needed` is known already, or is cheaper to take from a superset.
+        """
         slices = slices or slices_needed(rows, keys)
-        if slices > 1:
-            ranges = rows.repartitionByRange(slices, *keys, *order)
-            rows = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
-        return cls(rows, keys, order)
+        if slices == 1:
+            return cls(rows.repartition(*keys).distinct() if distinct else rows, keys, order)
+        ranges = (rows.distinct() if distinct else rows).repartitionByRange(slices, *keys, *order)
+        sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
+        return cls(sliced.repartitionById(slices, SLICE), keys, order)
 
     @property
     def is_sliced(self) -> bool:

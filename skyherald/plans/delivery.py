@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from skyherald.functions.literals import instant
 from skyherald.jobs import delivery, ingest, names, setup
 from skyherald.operators import fanout, notifications
-from skyherald.operators.catalog import read_catalog
-from skyherald.operators.delivery import with_empty_pushes
+from skyherald.operators.delivery import paged_pushes, with_empty_pushes
 from skyherald.plans.common import (
     FEEDS_END_AT,
     SNAPSHOT_AT,
@@ -36,14 +35,23 @@ def pending_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAP
     return fanout.pending_alerts(tables.read(names.ALERTS), audience_of(tables, as_of))
 
 
+def page_pending_pushes(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_AT, page_size: int = 50
+) -> DataFrame:
+    """Pack undelivered alerts into numbered JSON pages, for transports that limit a message's size."""
+    return paged_pushes(pending_alerts(spark, data_dir, as_of=as_of), page_size)
+
+
 def fetch_pending_pushes(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_AT, out_dir: str | None = None
 ) -> DataFrame:
     """Push every follower's undelivered alerts as a JSON array, then advance the cursors."""
     store = open_copy(TableFolder(spark, data_dir), out_dir)
     store.run(lambda tx: delivery.push_pending(tx, audience_of(tx, now), now), Step.at("fetch", now))
-    answered = _followers_with_pushes(store, now)
-    return answered.selectExpr("user_subscription_id", "alert_ids", "alerts_json", "pushed_at")
+    everyone = store.read(names.USER_SUBSCRIPTIONS).withColumnRenamed("id", "user_subscription_id")
+    return with_empty_pushes(_pushes_at(store, now), everyone, ["user_subscription_id"]).selectExpr(
+        "user_subscription_id", "alert_ids", "alerts_json", "nvl(push_ts, pushed_at) AS pushed_at"
+    )
 
 
 def recover_missed_pushes(
@@ -57,9 +65,14 @@ def recover_missed_pushes(
     )
     owed = tables.read(names.USER_SUBSCRIPTIONS).where(delivery.IS_OWED_A_FETCH)
     return (
-        _followers_with_pushes(store, now)
-        .join(owed.selectExpr("id AS user_subscription_id"), "user_subscription_id")
-        .selectExpr("user_subscription_id", "alerts_triggered_at", "alert_ids", "pushed_at")
+        owed.withColumnRenamed("id", "user_subscription_id")
+        .join(_pushes_at(store, now), "user_subscription_id", "left")
+        .selectExpr(
+            "user_subscription_id",
+            "alerts_triggered_at",
+            "nvl(alert_ids, array()) AS alert_ids",
+            "nvl(push_ts, pushed_at) AS pushed_at",
+        )
     )
 
 
@@ -75,15 +88,13 @@ def burst_to_pushes(
 
     def merge_and_push(tx: Transaction) -> DataFrame:
         setup.rebuild_targets(tx, as_of)
-        merged = ingest.merge_staged(tx, read_catalog(tx), now)
+        merged = ingest.merge_staged(tx, now)
         return ingest.announce_and_push(tx, merged, ingest.stored_audience(tx))
 
     store = open_copy(TableFolder(spark, data_dir), out_dir, only=[*STORED_TABLES, names.STAGING])
     served = store.run(merge_and_push).selectExpr("user_subscription_id")
-    return served.join(_pushes_at(store, now), "user_subscription_id", "left").selectExpr(
-        "user_subscription_id",
-        *(f"nvl({count}, 0) AS {count}" for count in ("alert_count", "on_count", "changed_count")),
-        "nvl(alerts_json, '[]') AS alerts_json",
+    return with_empty_pushes(_pushes_at(store, now), served, served.columns).selectExpr(
+        "user_subscription_id", "alert_count", "on_count", "changed_count", "alerts_json"
     )
 
 
@@ -126,8 +137,3 @@ def _affected(tables: TableFolder, as_of: datetime) -> DataFrame:
 
 def _pushes_at(store: Store, now: datetime) -> DataFrame:
     return store.read(names.OUTBOX).where(f"kind = 'batch' AND push_ts = {instant(now)}")
-
-
-def _followers_with_pushes(store: Store, now: datetime) -> DataFrame:
-    followers = store.read(names.USER_SUBSCRIPTIONS).withColumnRenamed("id", "user_subscription_id")
-    return with_empty_pushes(followers, _pushes_at(store, now), ["user_subscription_id"])

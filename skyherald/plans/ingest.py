@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyherald.functions.literals import instant
 from skyherald.functions.times import shifted
 from skyherald.jobs import ingest, names, setup, upkeep
 from skyherald.operators import holds, merge, reports, thresholds
@@ -42,7 +43,7 @@ def hold_alerts(
 ) -> DataFrame:
     """Suppress flapping: once a reading fires, keep its key on for `hold`, in measurement order."""
     tables = TableFolder(spark, data_dir)
-    flagged = thresholds.evaluate_thresholds(tables.read("readings"), read_catalog(tables))
+    flagged = thresholds.flag_readings(tables.read("readings"), read_catalog(tables))
     return holds.apply_holds(flagged, hold).selectExpr(
         "* EXCEPT (held_until)", f"{shifted('held_until', -hold)} AS held_since"
     )
@@ -121,7 +122,7 @@ def merge_staged_alerts(
 
     def merge_and_announce(tx: Transaction) -> None:
         setup.rebuild_targets(tx, as_of)
-        ingest.announce(tx, ingest.merge_staged(tx, read_catalog(tx), now))
+        ingest.announce(tx, ingest.merge_staged(tx, now))
 
     store = open_copy(tables, out_dir, only=[*STORED_TABLES, names.STAGING])
     store.run(merge_and_announce)
@@ -136,6 +137,17 @@ def replay_alert_changes(
     return saved("replayed_changes", changes, out_dir, by_batch=True)
 
 
+def alerts_as_of(
+    spark: SparkSession, data_dir: str, *, moment: datetime = SNAPSHOT_AT + timedelta(hours=1)
+) -> DataFrame:
+    """Reconstruct the alerts as they stood after the batches up to `moment`, to review an incident."""
+    tables = TableFolder(spark, data_dir)
+    alerts = tables.read(names.ALERTS)
+    staged = tables.read(names.STAGING).where(f"batch_ts <= {instant(moment)}")
+    judged = merge.judge_batches(reports.winning_reports(staged, read_catalog(tables)), alerts)
+    return merge.state_after(alerts, merge.changes_of(judged)).drop("id")
+
+
 def backfill_alerts_fresh_payload(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -143,7 +155,7 @@ def backfill_alerts_fresh_payload(
     tables = TableFolder(spark, data_dir)
 
     def backfill(tx: Transaction) -> None:
-        ingest.merge_batches(tx, tables.read(names.STAGING), read_catalog(tx), refresh_payload=True)
+        ingest.merge_batches(tx, tables.read(names.STAGING), refresh_payload=True)
         tx.compact(names.ALERTS)
 
     store = open_copy(tables, out_dir)
@@ -175,3 +187,8 @@ def audit_table_constraints(
     """Check references and value lists across the tables and feeds, and write out the offenders."""
     tables = TableFolder(spark, data_dir)
     return open_store(spark, out_dir).run(lambda tx: upkeep.audit_constraints(tx, tables, rules))
+
+
+def audit_table_keys(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Check the unique keys that joins and upserts rely on, and the repeats and gaps in the feeds."""
+    return audit_table_constraints(spark, data_dir, rules=upkeep.KEYS, out_dir=out_dir)

@@ -16,10 +16,11 @@ from skyherald.operators.delivery import with_empty_pushes
 from skyherald.operators.merge import CHANGE_COLUMNS
 from skyherald.operators.preferences import clock_follows_seq
 from skyherald.plans.common import FEEDS_END_AT, SNAPSHOT_AT, open_copy, open_store
+from skyherald.plans.ingest import merge_staged_alerts
 from skyherald.sources.store import Store
 from skyherald.sources.tables import TableFolder
 from skyherald.streaming import ingest, listeners, monitors
-from skyherald.streaming.runner import DELIVERIES, Recording, Replay, drain, inbox_of
+from skyherald.streaming.runner import DELIVERIES, Recording, Replay, channel_of, drain, inbox_of
 from skyherald.streaming.service import IngestService
 
 # The order in which each feed was recorded.
@@ -167,8 +168,26 @@ def serve_alert_notifications(
     messages = _recording(store, data_dir, "notifications")
     Replay([messages], deliveries).play(listeners.listen_for_alerts(messages.stream(), store))
     fetches = store.read(FETCH_LOG).distinct()
-    answered = with_empty_pushes(fetches, store.read(names.OUTBOX), fetches.columns)
-    return answered.withColumnRenamed("push_ts", "fetch_at")
+    return with_empty_pushes(store.read(names.OUTBOX), fetches, fetches.columns).selectExpr(
+        "push_ts AS fetch_at", "user_subscription_id", "alert_ids", "alerts_json"
+    )
+
+
+def relay_burst_to_listener(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = FEEDS_END_AT,
+    as_of: datetime = SNAPSHOT_AT,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Merge a burst in one job, and let a separate listener follow its messages and do the pushing."""
+    store = open_store(spark, out_dir)
+    merge_staged_alerts(spark, data_dir, now=now, as_of=as_of, out_dir=store.root)
+    drain(listeners.listen_for_alerts(channel_of(store, names.ALERT_MESSAGES), store))
+    return store.read(names.OUTBOX).selectExpr(
+        "push_ts AS fetch_at", "user_subscription_id", "alert_count", "on_count"
+    )
 
 
 def serve_toggle_notifications(

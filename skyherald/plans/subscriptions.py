@@ -79,6 +79,13 @@ def split_active_flights(
     return schedule.selectExpr("*", f"{flights.is_active(as_of)} AS is_active")
 
 
+def subscription_flights(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_AT
+) -> DataFrame:
+    """List every subscription's standard scope: the active flights bound for its airport."""
+    return scopes_of(TableFolder(spark, data_dir), as_of).drop("arrival_time")
+
+
 def rebuild_subscription_targets(
     spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_AT, out_dir: str | None = None
 ) -> DataFrame:

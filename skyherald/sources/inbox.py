@@ -32,24 +32,29 @@ class Inbox:
 
     def deliver(self, rows: DataFrame) -> None:
         """Add `rows` as one delivery."""
-        parcel = self._hidden_folder()
+        parcel = self._draft_folder()
         write_folder(rows, parcel)
         self.release(parcel)
 
-    def pack(self, rows: DataFrame, position: str, cuts: Sequence[int]) -> list[str]:
-        """Prepare one parcel per range of `position`, each up to and including a cut, in one pass."""
-        folder = self._hidden_folder()
-        if not cuts:
-            write_folder(rows, folder)
-            return [folder]
-        number = " + ".join(f"int({position} > {cut})" for cut in cuts)
-        write_folder(rows.selectExpr("*", f"{number} AS parcel"), folder, "parcel")
-        return [f"{folder}/parcel={index}" for index in range(len(cuts) + 1)]
-
-    def release(self, parcel: str) -> None:
-        """Deliver a parcel from `pack`. One without rows has no folder and is passed over."""
-        if self._files.exists(parcel):
-            self._files.move(parcel, f"{self.folder}/{uuid.uuid4().hex}")
-
-    def _hidden_folder(self) -> str:
-        return f"{self.folder}/_packing/{uuid.uuid4().hex}"
+    def pack(self, name: str, rows: DataFrame, position: str, cuts: Sequence[int]) -> list[str]:
+        """Prepare one parcel per range of `position`, each up to and including a cut.
+
+        This happens in one pass, and once per `name`, so that an interrupted caller can go on.
+        """
+        packed, draft = f"{self.folder}/_packed/{name}", self._draft_folder()
+        if not self._files.exists(packed):
+            if cuts:
+                number = " + ".join(f"int({position} > {cut})" for cut in cuts)
+                write_folder(rows.selectExpr("*", f"{number} AS parcel"), draft, "parcel")
+            else:
+                write_folder(rows, f"{draft}/parcel=0")
+            self._files.move(draft, packed)
+        return [f"{packed}/parcel={index}" for index in range(len(cuts) + 1)]
+
+    def release(self, parcel: str) -> bool:
+        """Deliver a parcel. False if it was delivered before, or has no rows and so no folder."""
+        destination = f"{self.folder}/{uuid.uuid4().hex}"
+        return self._files.exists(parcel) and self._files.move(parcel, destination)
+
+    def _draft_folder(self) -> str:
+        return f"{self.folder}/_drafts/{uuid.uuid4().hex}"

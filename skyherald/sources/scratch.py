@@ -7,13 +7,15 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyherald.session import is_local
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path under `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skyherald-"))
         root = context.getCheckpointDir()

@@ -44,18 +44,14 @@ def landed_reports(store: Store) -> DataFrame:
 
 def merge_reports(reports: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the alerts merged and log their changes. State never expires and late rows apply."""
-    catalog = read_catalog(store)
-    return transactional(
-        reports, store, "merge_reports", lambda tx, rows: ingest.merge_batches(tx, rows, catalog)
-    )
+    return transactional(reports, store, "merge_reports", ingest.merge_batches)
 
 
 def merge_and_push(reports: DataFrame, store: Store) -> DataStreamWriter:
     """Merge each batch of reports, then stamp, notify and push to those whom it affects."""
-    catalog = read_catalog(store)
 
     def step(tx: Transaction, rows: DataFrame) -> None:
-        merged = ingest.merge_batches(tx, rows, catalog)
+        merged = ingest.merge_batches(tx, rows)
         ingest.announce_and_push(tx, merged, ingest.stored_audience(tx))
 
     return transactional(reports, store, "merge_and_push", step)
@@ -69,14 +65,13 @@ def merge_and_push_with_toggles(
     Within a micro-batch, report batches and switch changes take effect in time order: a toggle sends
     the alerts that are on at its moment, and a batch uses the switches as they then stand.
     """
-    catalog = read_catalog(store)
 
     def step(tx: Transaction, rows: DataFrame) -> None:
         audience = ingest.stored_audience(tx)
         merged, events = side_by_side(
             tx.spark,
-            lambda: ingest.merge_batches(tx, part_of(rows, "report"), catalog),
-            lambda: toggles.apply_requests(tx, part_of(rows, "request")),
+            lambda: ingest.merge_batches(tx, part_of(rows, "report")),
+            lambda: toggles.apply_requests(tx, materialize(part_of(rows, "request"), "requests")),
         )
         toggles.push_toggles(tx, events, audience, merged.versions)
         ingest.announce_and_push(tx, merged, audience, events)
@@ -93,10 +88,10 @@ def merge_readings(
     The newest window may still grow, so its winners wait until a later one begins or until
     `close_reading_window` is called. How the stream is cut therefore does not matter.
     """
-    catalog = read_catalog(store)
     report_columns = columns_of(names.STAGING)
 
     def step(tx: Transaction, rows: DataFrame) -> None:
+        catalog = read_catalog(tx)
         rejected = thresholds.rejected_readings(rows, catalog, need_payload=True)
         tx.append(names.quarantine("readings"), rejected)
         reports = (
@@ -128,11 +123,10 @@ def hold_readings(
 
     Each key's last seq is kept beside its hold, so a reading that is sent again is passed over.
     """
-    catalog = read_catalog(store)
 
     def step(tx: Transaction, rows: DataFrame) -> None:
         tx.create(HOLDS, holds.STATE_SCHEMA)
-        reports = thresholds.evaluate_thresholds(rows, catalog)
+        reports = thresholds.flag_readings(rows, read_catalog(tx))
         held = holds.apply_holds(reports, hold, holds.IN_ARRIVAL_ORDER, tx.read(HOLDS))
         held = tx.append(HELD_REPORTS, held).result()
         tx.upsert(HOLDS, holds.state_after(held), ALERT_KEY)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyherald.jobs import delivery, toggles
-from skyherald.jobs.ingest import stored_audience
 from skyherald.operators import notifications
 from skyherald.sources.store import Store, Transaction
 from skyherald.streaming.runner import transactional
@@ -14,30 +13,17 @@ FETCH_REQUESTS = "fetch_requests"
 
 def listen_for_alerts(messages: DataFrame, store: Store) -> DataStreamWriter:
     """Push the undelivered alerts of each user subscription that the alert channel names."""
-
-    def step(tx: Transaction, rows: DataFrame) -> None:
-        delivery.serve_alert_messages(tx, rows, stored_audience(tx))
-
-    return transactional(messages, store, "listen_for_alerts", step)
+    return transactional(messages, store, "listen_for_alerts", delivery.serve_alert_messages)
 
 
 def listen_for_toggles(messages: DataFrame, store: Store) -> DataStreamWriter:
     """Retract or replay alerts for each mute or unmute on the toggle channel."""
-
-    def step(tx: Transaction, rows: DataFrame) -> None:
-        toggles.serve_toggle_messages(tx, rows, stored_audience(tx))
-
-    return transactional(messages, store, "listen_for_toggles", step)
+    return transactional(messages, store, "listen_for_toggles", toggles.serve_toggle_messages)
 
 
 def apply_and_push_toggles(requests: DataFrame, store: Store) -> DataStreamWriter:
-    """Apply switch requests and push for each real change, without a message in between."""
-
-    def step(tx: Transaction, rows: DataFrame) -> None:
-        audience = stored_audience(tx)
-        toggles.push_toggles(tx, toggles.apply_requests(tx, rows), audience)
-
-    return transactional(requests, store, "apply_and_push_toggles", step)
+    """Apply switch requests, and push for each real change in the same step."""
+    return transactional(requests, store, "apply_and_push_toggles", toggles.apply_and_push)
 
 
 def coalesce_notifications(messages: DataFrame, store: Store) -> DataStreamWriter:

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyherald.analytics import history, sensors
 from skyherald.functions.times import micros, shifted, window_start
 from skyherald.jobs import ingest, names, toggles
-from skyherald.operators.catalog import read_catalog
 from skyherald.operators.fanout import TOPIC
 from skyherald.session import side_by_side
+from skyherald.sources.scratch import materialize
 from skyherald.sources.store import Store, Transaction
 from skyherald.streaming.runner import combined, part_of, transactional
 
@@ -59,11 +59,10 @@ def track_condition_rates(
 
 def track_open_alerts(reports: DataFrame, store: Store) -> DataStreamWriter:
     """Merge reports and log, after every batch, how many alerts of each condition are on."""
-    catalog = read_catalog(store)
 
     def step(tx: Transaction, rows: DataFrame) -> None:
         before = tx.read(names.ALERTS)
-        changes = ingest.merge_batches(tx, rows, catalog).changes
+        changes = ingest.merge_batches(tx, rows).changes
         counts = history.open_alert_counts(rows, changes, before, tx.read("conditions"))
         tx.append(OPEN_ALERT_COUNTS, counts)
 
@@ -94,19 +93,18 @@ def track_mutes_after_alerts(
     New mutes meet all raises, and new raises the earlier mutes, so each pair meets exactly once,
     whichever stream runs ahead and by however much.
     """
-    catalog = read_catalog(store)
 
     def step(tx: Transaction, rows: DataFrame) -> None:
         audience = ingest.stored_audience(tx)
         earlier = [tx.read(name) for name in (RAISES, MUTES) if tx.has(name)]
 
         def log_raises() -> DataFrame:
-            changes = ingest.merge_batches(tx, part_of(rows, "report"), catalog).changes
+            changes = ingest.merge_batches(tx, part_of(rows, "report")).changes
             per_topic = audience.watched(changes.where("is_on")).groupBy(*TOPIC, "batch_ts")
             return tx.append(RAISES, per_topic.agg(F.expr("count(*) AS raises"))).result()
 
         def log_mutes() -> DataFrame:
-            events = toggles.apply_requests(tx, part_of(rows, "request"))
+            events = toggles.apply_requests(tx, materialize(part_of(rows, "request"), "requests"))
             followers = audience.followers().select("user_subscription_id", "subscription_id")
             mutes = events.where("NOT is_on").join(followers, "user_subscription_id", "left")
             return tx.append(MUTES, mutes).result()

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -48,6 +49,11 @@ def inbox_of(store: Store, feed: str) -> Inbox:
     return Inbox(store.spark, f"{store.root}/inbox/{feed}", feed)
 
 
+def channel_of(store: Store, log: str) -> DataFrame:
+    """One of the store's own message logs as a stream of notifications."""
+    return Inbox(store.spark, store.folder_of(log), "notifications").stream()
+
+
 def combined(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that a single step sees what is new in each. See `part_of`."""
     tagged = (stream.selectExpr(f"struct(*) AS {name}") for name, stream in streams.items())
@@ -71,18 +77,18 @@ class Recording:
         return self.inbox.stream()
 
     def cuts(self, deliveries: int) -> list[int]:
-        """Positions that part the rows into about equal deliveries."""
-        if deliveries < 2:
+        """The positions that part the recording into stretches of equal length."""
+        first, last = self.rows.selectExpr(f"min({self.position})", f"max({self.position})").first()
+        if first is None:
             return []
-        shares = ", ".join(f"{part / deliveries}D" for part in range(1, deliveries))
-        quantiles = f"percentile_approx({self.position}, array({shares}), 100)"
-        return self.rows.selectExpr(quantiles).first()[0] or []
+        return [first + (last - first) * part // deliveries for part in range(1, deliveries)]
 
 
 class Replay:
     """Hands recordings to their inboxes in several deliveries. Rows at one position stay together.
 
-    Recordings `in_step` are all cut where the first one is; otherwise each goes at its own pace.
+    Recordings `in_step` are all cut where the first one is; otherwise each goes at its own pace. An
+    inbox takes one replay: making it again goes on with the deliveries that are still due.
     """
 
     def __init__(
@@ -90,26 +96,29 @@ class Replay:
     ):
         shared_cuts = recordings[0].cuts(deliveries) if in_step else None
 
-        def pack(recording: Recording) -> list[Callable[[], None]]:
+        def pack(recording: Recording) -> list[Callable[[], bool]]:
             cuts = shared_cuts if in_step else recording.cuts(deliveries)
-            parcels = recording.inbox.pack(recording.rows, recording.position, cuts)
+            parcels = recording.inbox.pack("replay", recording.rows, recording.position, cuts)
             return [partial(recording.inbox.release, parcel) for parcel in parcels]
 
         spark = recordings[0].rows.sparkSession
-        self._releases = side_by_side(spark, *(partial(pack, each) for each in recordings))
+        releases = side_by_side(spark, *(partial(pack, each) for each in recordings))
+        self._deliveries = zip_longest(*releases, fillvalue=lambda: False)
 
     def deliver_next(self) -> bool:
         """Release each recording's next delivery. False if none was left."""
-        due = [releases.pop(0) for releases in self._releases if releases]
-        for release in due:
-            release()
-        return bool(due)
+        for releases in self._deliveries:
+            if sum(release() for release in releases):
+                return True
+        return False
 
     def deliver_rest(self) -> None:
         while self.deliver_next():
             pass
 
     def play(self, writer: DataStreamWriter) -> None:
-        """Run `writer` on each remaining delivery in turn, stopping and restarting it in between."""
+        """Run `writer` on each delivery in turn, stopping and restarting it in between."""
+        self.deliver_next()
+        drain(writer)
         while self.deliver_next():
             drain(writer)

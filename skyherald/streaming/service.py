@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Self
 
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyherald.functions.times import EPOCH, micros
 from skyherald.jobs import ingest, names, setup
-from skyherald.operators.catalog import read_catalog
+from skyherald.operators.scopes import Scope
 from skyherald.sources.store import Step, Store, Transaction
 from skyherald.streaming.runner import inbox_of, transactional
 
@@ -34,12 +34,14 @@ class IngestService:
         store: Store,
         *,
         targets_as_of: datetime | None = None,
+        scopes: Sequence[Scope] = (),
         interval: timedelta = MERGE_INTERVAL,
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     ):
         self.inbox = inbox_of(store, names.STAGING)
         self._store = store
         self._targets_as_of = targets_as_of
+        self._scopes = scopes
         self._interval = interval
         self._clock = clock
         self._query: StreamingQuery | None = None
@@ -58,12 +60,11 @@ class IngestService:
     def start(self) -> None:
         """Rebuild the subscription targets and begin merging, from the stored progress if any."""
         as_of = self._targets_as_of or self._clock()
-        self._store.run(lambda tx: setup.rebuild_targets(tx, as_of))
-        catalog = read_catalog(self._store)
+        self._store.run(lambda tx: setup.rebuild_targets(tx, as_of, self._scopes))
 
         def step(tx: Transaction, reports: DataFrame) -> None:
             started, now = time.monotonic(), self._next_instant(tx)
-            merged = ingest.merge_burst(tx, reports, catalog, now)
+            merged = ingest.merge_burst(tx, reports, now)
             ingest.announce_and_push(tx, merged, ingest.stored_audience(tx))
             log.info("merged and pushed the burst of %s in %.2f s", now, time.monotonic() - started)
 
