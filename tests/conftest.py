@@ -4,6 +4,7 @@ import pytest
 
 from skyherald.operators import joins, sequences
 from skyherald.session import start_session
+from skyherald.sources.store import Store
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -36,8 +37,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=0))
 
 
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def every_key_is_hot(monkeypatch):
     """Take, on a few rows, the paths that are meant for hot keys and crowded subscriptions."""
-    monkeypatch.setattr(sequences, "is_hot", lambda key_rows, even_share: True)
+    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 0)
+    monkeypatch.setattr(sequences, "HOT_KEY_SHARES", 0)
     monkeypatch.setattr(joins, "RECIPIENTS_PER_SHARD", 2)

@@ -9,7 +9,12 @@ from tests.support import assert_matches_spec, write_tables
 SPECIFIED = [name for name in spec_names() if name in PLANS]
 
 # The plans that report on nothing with rows of zeros.
-ROWS_WITHOUT_DATA = {"audit_table_constraints": 12, "load_reference_data": 6, "route_diagnostics": 1}
+ROWS_WITHOUT_DATA = {
+    "audit_table_constraints": 12,
+    "audit_table_keys": 17,
+    "load_reference_data": 6,
+    "route_diagnostics": 1,
+}
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
