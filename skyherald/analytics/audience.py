@@ -1,15 +1,15 @@
-"""Reports on who is alerted. None of them builds the fan-out that it describes.
+"""Reports on who is alerted, made without building the whole fan-out that they describe.
 
-Alerts and switches are each summed up per topic, a pair of subscription and condition, and only the
-sums meet. The cost is therefore that of the inputs, not of their product.
+Alerts and switches are each summed up per topic, a pair of subscription and condition, and as far as
+possible only the sums meet.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.operators.fanout import CURSOR, TOPIC, Audience
-from skyherald.operators.joins import SHARD, shard_crowds
 from skyherald.operators.sequences import Sequences, lowest, total
+from skyherald.operators.shards import SHARD, shard_evenly
 from skyherald.sources.scratch import materialize
 
 
@@ -113,7 +113,7 @@ def user_digests(
     listed = leading.union(raised.where("is_shared").selectExpr("*", "1"))
 
     listening = audience.switches().where("is_listening")
-    dealt, copied = shard_crowds(listening, listed, TOPIC, "user_id")
+    dealt, copied = shard_evenly(listening, listed, audience.targets, "user_id")
     heard = materialize(
         dealt.join(copied, [*TOPIC, SHARD])
         .selectExpr("user_id", "alert_id", "severity", "updated_at", "stands_for")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyherald.analytics.sensors import reading_sequences
 from skyherald.functions.literals import instant, one_of
-from skyherald.operators.joins import pin_if_few
+from skyherald.operators.broadcasts import pin_if_few
 from skyherald.operators.reports import usable_reports
 from skyherald.operators.scopes import flight_targets, sum_for
 from skyherald.operators.sequences import latest, total

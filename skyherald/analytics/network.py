@@ -68,7 +68,8 @@ def knock_on_flights(flights: DataFrame, max_layover: timedelta) -> DataFrame:
 
     def connect(frontier: DataFrame) -> DataFrame:
         incoming = arrivals.join(frontier, "node")
-        movements = departures.unionByName(incoming, allowMissingColumns=True)
+        within_reach = departures.join(incoming, _GATE, "left_semi")
+        movements = within_reach.unionByName(incoming, allowMissingColumns=True)
         return (
             Sequences.of(movements, _GATE, ["turn", "node"], slices)
             .look_back(fed_by=lowest("origin"))

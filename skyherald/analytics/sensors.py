@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyherald.functions.literals import instant
 from skyherald.functions.times import shifted, window_start
-from skyherald.operators.joins import pin_if_few
+from skyherald.operators.broadcasts import pin_if_few
 from skyherald.operators.medians import lower_medians
 from skyherald.operators.sequences import Sequences, latest, slices_needed
 from skyherald.operators.thresholds import breaches, evaluate_thresholds, flag_readings

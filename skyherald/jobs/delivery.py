@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from skyherald.functions.times import shifted
 from skyherald.jobs import names
 from skyherald.jobs.ingest import stored_audience
-from skyherald.operators import delivery, notifications
+from skyherald.operators import notifications, pushes
 from skyherald.operators.fanout import CURSOR, Audience
 from skyherald.operators.merge import current_versions
 from skyherald.sources.store import Transaction
@@ -20,7 +20,7 @@ FETCH_LOG = "fetches"
 
 def push_pending(tx: Transaction, audience: Audience, now: datetime, where: str = "true") -> None:
     """Push the undelivered alerts of the user subscriptions that pass the SQL filter `where`."""
-    _push(tx, delivery.fetches_at(audience.listeners().where(where), now), audience)
+    _push(tx, pushes.fetches_at(audience.listeners().where(where), now), audience)
 
 
 def recover_missed(tx: Transaction, audience: Audience, now: datetime) -> None:
@@ -37,7 +37,7 @@ def serve_alert_messages(tx: Transaction, messages: DataFrame) -> None:
     requests = tx.append(FETCH_LOG, named)
     tx.append(names.quarantine("messages"), notifications.malformed_messages(decoded))
     audience = stored_audience(tx)
-    fetches = delivery.fetches_on_request(requests.result(), audience.listeners())
+    fetches = pushes.fetches_on_request(requests.result(), audience.listeners())
     _push(tx, fetches, audience, up_to_fetch=True)
 
 
@@ -46,7 +46,7 @@ def _push(
 ) -> None:
     """Write the pushes, then move the cursors by what was written."""
     versions = current_versions(tx.read(names.ALERTS))
-    pushes = delivery.fetch_pushes(fetches, versions, audience, up_to_fetch=up_to_fetch)
-    written = tx.append(names.OUTBOX, pushes).result()
-    moved = delivery.advance_cursors(audience.user_subscriptions, written)
+    due = pushes.fetch_pushes(fetches, versions, audience, up_to_fetch=up_to_fetch)
+    written = tx.append(names.OUTBOX, due).result()
+    moved = pushes.advance_cursors(audience.user_subscriptions, written)
     tx.upsert(names.USER_SUBSCRIPTIONS, moved, ["id"])

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from skyherald.jobs import names
-from skyherald.operators import delivery, fanout, merge, notifications
+from skyherald.operators import fanout, merge, notifications, pushes
 from skyherald.operators.catalog import read_catalog
 from skyherald.operators.fanout import Audience
 from skyherald.operators.ids import fill_ids
@@ -19,14 +20,18 @@ from skyherald.sources.tables import Tables
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did: its changes, and the versions of all alerts that delivery may need.
+    """What a merge did: the alerts `before` it, and its `merge.linked` changes.
 
     `merged_at` is the time of a single burst, or None if each change brings its batch's time.
     """
 
+    before: DataFrame
     changes: DataFrame
-    versions: DataFrame
-    merged_at: datetime | None = None
+    merged_at: datetime | None
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        return merge.versions_under(self.before, self.changes)
 
 
 def stored_audience(stored: Tables) -> Audience:
@@ -56,11 +61,8 @@ def merge_burst(
     alerts, catalog = _stored_alerts(tx), read_catalog(tx)
     winners = winning_reports(reports, catalog, per_batch=False)
     judged = merge.judge_burst(winners, alerts, now, refresh_payload=refresh_payload)
-    logged = tx.append(names.ALERT_CHANGES, _with_ids(tx, merge.changes_of(judged), alerts))
     tx.append(names.quarantine("reports"), rejected_reports(reports, catalog))
-    changes = logged.result()
-    tx.upsert(names.ALERTS, merge.as_alerts(changes), ALERT_KEY)
-    return Merged(changes, merge.versions_after_burst(alerts, changes), now)
+    return _apply(tx, alerts, merge.linked_burst(merge.changes_of(judged)), now)
 
 
 def merge_batches(tx: Transaction, reports: DataFrame, *, refresh_payload: bool = False) -> Merged:
@@ -74,9 +76,7 @@ def merge_winners(tx: Transaction, winners: DataFrame, *, refresh_payload: bool
     """`merge_batches` for reports that are already reduced to one per key and batch."""
     alerts = _stored_alerts(tx)
     judged = merge.judge_batches(winners, alerts, refresh_payload=refresh_payload)
-    changes = tx.append(names.ALERT_CHANGES, _with_ids(tx, merge.changes_of(judged), alerts)).result()
-    tx.upsert(names.ALERTS, merge.as_alerts(merge.last_changes(changes)), ALERT_KEY)
-    return Merged(changes, merge.versions_across_batches(alerts, changes))
+    return _apply(tx, alerts, merge.linked(merge.changes_of(judged)))
 
 
 def stamp(tx: Transaction, affected: DataFrame) -> None:
@@ -107,12 +107,12 @@ def announce_and_push(
     affected = materialize(fanout.affected_listeners(merged.changes, audience, events), "affected")
     notify(tx, affected)
     if merged.merged_at is None:
-        fetches = delivery.fetches_after_batches(affected, merged.versions, audience)
+        fetches = pushes.fetches_after_batches(affected, merged.versions, audience)
     else:
-        fetches = delivery.fetches_at(affected, merged.merged_at)
-    written = tx.append(names.OUTBOX, delivery.fetch_pushes(fetches, merged.versions, audience))
+        fetches = pushes.fetches_at(affected, merged.merged_at)
+    written = tx.append(names.OUTBOX, pushes.fetch_pushes(fetches, merged.versions, audience))
     stamped = fanout.mark_triggered(affected)
-    moved = delivery.advance_cursors(stamped, written.result(), keep_others=True)
+    moved = pushes.advance_cursors(stamped, written.result(), keep_others=True)
     tx.upsert(names.USER_SUBSCRIPTIONS, moved, ["id"])
     return affected
 
@@ -122,7 +122,11 @@ def _stored_alerts(tx: Transaction) -> DataFrame:
     return tx.read(names.ALERTS)
 
 
-def _with_ids(tx: Transaction, changes: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Give new alerts ids that neither a live nor an archived alert has."""
+def _apply(
+    tx: Transaction, alerts: DataFrame, changes: DataFrame, merged_at: datetime | None = None
+) -> Merged:
+    """Give new alerts ids that no live or archived one has, log the changes and upsert them."""
     taken = alerts.unionByName(tx.read(names.ALERT_ARCHIVE)) if tx.has(names.ALERT_ARCHIVE) else alerts
-    return fill_ids(changes, ALERT_KEY, taken)
+    logged = tx.append(names.ALERT_CHANGES, fill_ids(changes, ALERT_KEY, taken)).result()
+    tx.upsert(names.ALERTS, merge.changed_alerts(logged), ALERT_KEY)
+    return Merged(alerts, logged, merged_at)

@@ -17,7 +17,7 @@ from skyherald.session import side_by_side
 from skyherald.sources.delivered_files import FILE_ORDER, LAYOUTS, Layout, read_lines
 from skyherald.sources.scratch import materialize, observed
 from skyherald.sources.store import Store, Transaction
-from skyherald.sources.tables import Tables
+from skyherald.sources.tables import Tables, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,14 @@ log = logging.getLogger(__name__)
 HOME_COUNTRY = "United States"
 AIRPORT_COUNT = 30
 
+_STARTS_EMPTY = (
+    names.SUBSCRIPTIONS,
+    names.USER_SUBSCRIPTIONS,
+    names.PREFERENCES,
+    names.ALERTS,
+    names.STAGING,
+)
+
 
 def bootstrap(
     spark: SparkSession,
@@ -47,14 +55,9 @@ def bootstrap(
             seed_conditions(tx, catalog.stock_templates(spark))
         else:
             install_rules(tx, rule_tables.read("conditions"), rule_tables.read("condition_templates"))
-        for name in (
-            names.SUBSCRIPTIONS,
-            names.USER_SUBSCRIPTIONS,
-            names.PREFERENCES,
-            names.ALERTS,
-            names.STAGING,
-        ):
-            tx.create(name, SCHEMAS[name])
+        for name in _STARTS_EMPTY:
+            if not tx.has(name):
+                tx.replace(name, literal_table(spark, [], SCHEMAS[name]))
         load_folder(tx, input_folder)
         provision_subscriptions(tx, tx.read("routes"), tx.read("airports"), country, airport_count)
         regenerate_flights(tx, tx.read("routes"), tx.read("airlines"), start_time)

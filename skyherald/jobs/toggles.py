@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame
 
 from skyherald.jobs import names
 from skyherald.jobs.ingest import stored_audience
-from skyherald.operators import delivery, notifications, preferences
+from skyherald.operators import notifications, preferences, pushes
 from skyherald.operators.fanout import Audience
 from skyherald.operators.merge import current_versions
 from skyherald.sources.store import Transaction
 
 
 def apply_requests(tx: Transaction, requests: DataFrame) -> DataFrame:
-    """Update the switches, announce each real change on the toggle channel and return the events."""
-    stored = tx.read(names.PREFERENCES)
-    tx.append(names.quarantine("requests"), preferences.rejected_requests(requests, stored))
+    """Update the switches, announce each real change on the toggle channel and return the events.
+
+    A request that was applied or set aside before is passed over, so a log can be offered again.
+    """
+    stored, quarantine = tx.read(names.PREFERENCES), names.quarantine("requests")
+    rejected = preferences.rejected_requests(requests, stored)
+    if tx.has(quarantine):
+        rejected = rejected.join(tx.read(quarantine), "seq", "left_anti")
+    tx.append(quarantine, rejected)
     events = preferences.preference_events(requests, stored)
     events = tx.append(names.PREFERENCE_EVENTS, events).result()
     tx.upsert(names.PREFERENCES, preferences.changed_preferences(events), ["id"])
@@ -27,7 +33,7 @@ def push_toggles(
     """Write the pushes for `toggles`, from the stored alerts unless their `versions` are given."""
     if versions is None:
         versions = current_versions(tx.read(names.ALERTS))
-    tx.append(names.OUTBOX, delivery.toggle_pushes(toggles, versions, audience))
+    tx.append(names.OUTBOX, pushes.toggle_pushes(toggles, versions, audience))
 
 
 def apply_and_push(tx: Transaction, requests: DataFrame) -> None:

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from skyherald.functions.literals import one_of
+from skyherald.operators.broadcasts import broadcast_if_small
 from skyherald.operators.ids import number_rows
-from skyherald.operators.joins import broadcast_if_small
 from skyherald.schemas import DESTINATION_AIRPORT, FLIGHT, SCHEMAS, SOURCE_AIRPORT
 from skyherald.sources.tables import Tables, literal_table
 

@@ -5,14 +5,14 @@ preference for the alert's condition. Both sides are reduced to (subscription, c
 only the last join multiplies rows, and callers that merely count never need that join.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.functions.literals import instant
-from skyherald.operators.joins import SHARD, shard_crowds
+from skyherald.operators.shards import SHARD, shard_evenly
 from skyherald.schemas import TARGET
 
 TOPIC = ["subscription_id", "condition_id"]
@@ -58,11 +58,10 @@ class Audience:
 
 def fan_out(alerts: DataFrame, audience: Audience) -> DataFrame:
     """One row per alert and user subscription that it reaches, muted or not."""
-    crowds = audience.followers()
-    followers, watched = shard_crowds(
-        crowds, audience.watched(alerts), ["subscription_id"], "user_subscription_id"
+    followers, watched = shard_evenly(
+        audience.followers(), audience.watched(alerts), audience.targets, "user_subscription_id"
     )
-    switches = Audience(audience.targets, followers, audience.preferences).switches()
+    switches = replace(audience, user_subscriptions=followers).switches()
     return watched.join(switches, [*TOPIC, SHARD]).selectExpr(
         "alert_id",
         "condition_id",
@@ -78,21 +77,6 @@ def fan_out(alerts: DataFrame, audience: Audience) -> DataFrame:
     )
 
 
-def pending_alerts(alerts: DataFrame, audience: Audience) -> DataFrame:
-    """The unmuted alerts, cleared ones too, that changed after each user subscription's cursor."""
-    pending = fan_out(alerts, audience).where(f"usc_is_on AND updated_at > {CURSOR}")
-    return pending.selectExpr(
-        "user_subscription_id",
-        "alert_id",
-        "condition_id",
-        "target_id",
-        "target_type",
-        "is_on",
-        "payload",
-        "updated_at",
-    )
-
-
 def affected_listeners(
     changes: DataFrame, audience: Audience, events: DataFrame | None = None
 ) -> DataFrame:

@@ -29,12 +29,13 @@ def nearest_origins(origins: DataFrame, step: Callable[[DataFrame], DataFrame])
     frontier = origins.selectExpr("node", "node AS origin")
     for steps in count():
         level, found = observed(frontier.selectExpr("*", f"{steps} AS steps"), nodes="count(*)")
-        write_folder(level, folder, append=True)
-        reached = spark.read.schema(level.schema).parquet(folder)
+        write_folder(level, f"{folder}/{steps}")
+        reader = spark.read.schema(level.schema).option("recursiveFileLookup", True)
+        reached = reader.parquet(folder)
         if found.get["nodes"] == 0:
             return reached
         frontier = (
-            step(reached.where(f"steps = {steps}").drop("steps"))
+            step(reader.parquet(f"{folder}/{steps}").drop("steps"))
             .groupBy("node")
             .agg(F.expr("min(origin) AS origin"))
             .join(reached, "node", "left_anti")

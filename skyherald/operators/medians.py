@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyherald.operators.joins import pin_if_few
+from skyherald.operators.broadcasts import pin_if_few
 from skyherald.operators.sequences import Sequences, total
 
 # The sketch errs by one rank in _ACCURACY at most; the bracket allows for five times that.

@@ -8,7 +8,6 @@ its id and target type for good, and its first payload unless `refresh_payload`
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyherald.functions.literals import instant
 from skyherald.schemas import ALERT_KEY, columns_of
@@ -62,22 +61,29 @@ def changes_of(judged: DataFrame) -> DataFrame:
     return judged.where("change_type IS NOT NULL").selectExpr("id", *CHANGE_COLUMNS)
 
 
-def last_changes(changes: DataFrame) -> DataFrame:
-    """Each key's final change."""
-    following = f"lead(batch_ts) OVER ({KEY_HISTORY}) AS next_ts"
-    return changes.selectExpr("*", following).where("next_ts IS NULL").drop("next_ts")
+def linked(changes: DataFrame) -> DataFrame:
+    """Add whether each change `is_first` for its key, and when it is `superseded_at`, if ever."""
+    return changes.selectExpr(
+        "*",
+        f"lag(batch_ts) OVER ({KEY_HISTORY}) IS NULL AS is_first",
+        f"lead(batch_ts) OVER ({KEY_HISTORY}) AS superseded_at",
+    )
 
 
-def as_alerts(changes: DataFrame, *more_columns: str) -> DataFrame:
-    """The alerts rows that `changes` write."""
-    columns = ["batch_ts AS updated_at" if c == "updated_at" else c for c in columns_of("alerts")]
-    return changes.selectExpr(*columns, *more_columns)
+def linked_burst(changes: DataFrame) -> DataFrame:
+    """`linked` for the changes of a single batch, which needs no sorting."""
+    return changes.selectExpr("*", "true AS is_first", "timestamp(NULL) AS superseded_at")
+
+
+def changed_alerts(changes: DataFrame) -> DataFrame:
+    """The rows of the alerts table that `linked` changes leave behind."""
+    return _as_alerts(changes.where("superseded_at IS NULL"))
 
 
 def state_after(alerts: DataFrame, changes: DataFrame) -> DataFrame:
     """The whole alerts table once `changes` are applied."""
     columns = columns_of("alerts")
-    changed = as_alerts(last_changes(changes)).selectExpr(*ALERT_KEY, "struct(*) AS changed")
+    changed = changed_alerts(linked(changes)).selectExpr(*ALERT_KEY, "struct(*) AS changed")
     merged = alerts.join(changed, ALERT_KEY, "full")
     return merged.selectExpr(*(f"nvl(changed.{column}, {column}) AS {column}" for column in columns))
 
@@ -87,25 +93,22 @@ def current_versions(alerts: DataFrame) -> DataFrame:
     return alerts.selectExpr("*", "timestamp(NULL) AS valid_from", "timestamp(NULL) AS valid_to")
 
 
-def versions_after_burst(alerts: DataFrame, changes: DataFrame) -> DataFrame:
-    """The alerts after one batch, as versions. `valid_from` is set on those that it changed."""
-    changed = as_alerts(changes, "batch_ts AS valid_from", "timestamp(NULL) AS valid_to")
-    return changed.unionByName(current_versions(alerts.join(changes, ALERT_KEY, "left_anti")))
-
-
-def versions_across_batches(alerts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every state that `alerts` pass through under `changes`.
+def versions_under(alerts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state that `alerts` pass through under `linked` changes.
 
     A version holds from the batch `valid_from` until the batch `valid_to`; null is unbounded.
     """
-    first_changes = changes.groupBy(*ALERT_KEY).agg(F.expr("min(batch_ts) AS valid_to"))
+    first_changes = changes.where("is_first").selectExpr(*ALERT_KEY, "batch_ts AS valid_to")
     stored = alerts.selectExpr("*", "timestamp(NULL) AS valid_from")
-    changed = as_alerts(
-        changes, "batch_ts AS valid_from", f"lead(batch_ts) OVER ({KEY_HISTORY}) AS valid_to"
-    )
+    changed = _as_alerts(changes, "batch_ts AS valid_from", "superseded_at AS valid_to")
     return changed.unionByName(stored.join(first_changes, ALERT_KEY, "left"))
 
 
+def _as_alerts(changes: DataFrame, *more_columns: str) -> DataFrame:
+    columns = ["batch_ts AS updated_at" if c == "updated_at" else c for c in columns_of("alerts")]
+    return changes.selectExpr(*columns, *more_columns)
+
+
 def _with_stored(winners: DataFrame, alerts: DataFrame) -> DataFrame:
     stored = alerts.selectExpr(
         *ALERT_KEY,

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from skyherald.functions.json_text import json_array, json_object
 from skyherald.functions.literals import instant
-from skyherald.functions.times import seconds_between
 from skyherald.operators.fanout import CURSOR, TOPIC, Audience
 from skyherald.operators.ids import number_rows
-from skyherald.operators.joins import SHARD, shard_count, shard_crowds
 from skyherald.operators.sequences import Sequences, latest
+from skyherald.operators.shards import SHARD, shard_by_lag, shard_evenly
 from skyherald.session import shuffle_partitions
 
 # The keys of an alert in a push, in order.
@@ -27,10 +26,6 @@ TOGGLE_KEYS = (*(key for key in PUSH_KEYS if key != "is_on"), "switched_on AS is
 _SENT_IN_ORDER = "sort_array(collect_list(struct(alert_id, json))) AS sent"
 _PUSH_CONTENT = ("sent.alert_id AS alert_ids", f"{json_array('sent.json')} AS alerts_json")
 
-# Fetches fall into tiers by their lag: under 8 seconds, under 64, and so on up to three days or more.
-_TIER_STEP = 8
-_TIERS = 7
-
 _IS_PENDING = """array_contains(conditions, condition_id) AND updated_at > cursor
     AND nvl(valid_from <= push_ts, true) AND nvl(valid_to > push_ts, true)"""
 
@@ -76,17 +71,23 @@ def fetches_on_request(requests: DataFrame, listeners: DataFrame) -> DataFrame:
     )
 
 
+def pending_alerts(fetches: DataFrame, versions: DataFrame, audience: Audience) -> DataFrame:
+    """One row per fetch and unmuted alert, cleared or not, that changed after its cursor."""
+    dealt, copied = shard_by_lag(fetches, audience.watched(versions), audience.targets)
+    pending = dealt.join(copied, ["subscription_id", SHARD]).where(_IS_PENDING)
+    return pending.selectExpr("user_subscription_id", *PUSH_KEYS)
+
+
 def fetch_pushes(
     fetches: DataFrame, versions: DataFrame, audience: Audience, *, up_to_fetch: bool = False
 ) -> DataFrame:
-    """The non-empty pushes: for each fetch, the unmuted alerts that changed after its cursor.
+    """The non-empty pushes: each fetch's `pending_alerts` as one outbox row.
 
-    Cleared alerts are sent too. `up_to_fetch` holds back alerts stamped later than the fetch.
+    `up_to_fetch` holds back alerts stamped later than the fetch.
     """
-    recipients = fetches.selectExpr(
-        "subscription_id", "user_subscription_id", "push_ts", "cursor", "conditions"
-    )
-    pairs = _pair_in_place(*_shard_by_lag(recipients, audience.watched(versions)), ["subscription_id"])
+    dealt, copied = shard_by_lag(fetches, audience.watched(versions), audience.targets)
+    rendered = copied.selectExpr("*", f"{json_object(PUSH_KEYS)} AS json")
+    pairs = _pair_in_place(dealt, rendered, ["subscription_id"])
     pending = pairs.where(_IS_PENDING + (" AND updated_at <= push_ts" if up_to_fetch else ""))
     return _fold(
         pending,
@@ -98,7 +99,7 @@ def fetch_pushes(
 
 
 def paged_pushes(pending: DataFrame, page_size: int) -> DataFrame:
-    """Pack `fanout.pending_alerts` into JSON arrays of `page_size` alerts at most, by ascending id.
+    """Pack `pending_alerts` into JSON arrays of `page_size` alerts at most, by ascending id.
 
     Unlike a whole push, a page is bounded however far behind its user subscription is.
     """
@@ -115,9 +116,7 @@ def paged_pushes(pending: DataFrame, page_size: int) -> DataFrame:
 
 def toggled_alerts(toggles: DataFrame, alerts: DataFrame, audience: Audience) -> DataFrame:
     """One row per toggle and alert that it retracts or replays, with the toggle's `is_on`."""
-    recipients, raised = shard_crowds(
-        _addressed(toggles, audience), audience.watched(alerts.where("is_on")), TOPIC, "seq"
-    )
+    recipients, raised = _shard_toggles(toggles, alerts, audience)
     return recipients.join(raised, [*TOPIC, SHARD]).selectExpr(
         "seq", "preference_id", "user_subscription_id", *TOGGLE_KEYS
     )
@@ -129,9 +128,8 @@ def toggle_pushes(toggles: DataFrame, versions: DataFrame, audience: Audience) -
     Each lists the alerts that are on for its preference: as off after a mute, so that the client
     drops them, and as on after an unmute. Cursors play no part.
     """
-    raised = audience.watched(versions.where("is_on"))
     sent = (
-        _pair_in_place(*shard_crowds(_addressed(toggles, audience), raised, TOPIC, "seq"), TOPIC)
+        _pair_in_place(*_shard_toggles(toggles, versions, audience), TOPIC)
         .where(_IS_SEEN_BY_TOGGLE)
         .selectExpr("*", f"{json_object(TOGGLE_KEYS)} AS json")
     )
@@ -171,42 +169,13 @@ def with_empty_pushes(pushes: DataFrame, requests: DataFrame, keys: Sequence[str
     return pushes.unionByName(empty, allowMissingColumns=True)
 
 
-def _addressed(toggles: DataFrame, audience: Audience) -> DataFrame:
-    """The toggles of known preferences, with the subscription and condition that they concern."""
+def _shard_toggles(toggles: DataFrame, alerts: DataFrame, audience: Audience) -> tuple[DataFrame, DataFrame]:
+    """The toggles of known preferences and the raised alerts, both with their topic and shard."""
     topics = audience.switches().selectExpr("preference_id", *TOPIC)
-    return toggles.selectExpr(
-        "seq",
-        "preference_id",
-        "user_subscription_id",
-        "is_on AS switched_on",
-        "changed_at AS push_ts",
+    addressed = toggles.selectExpr(
+        "seq", "preference_id", "user_subscription_id", "is_on AS switched_on", "changed_at AS push_ts"
     ).join(topics, "preference_id")
-
-
-def _shard_by_lag(fetches: DataFrame, alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Shard each subscription's fetches, and give a shard just the alerts newer than its cursors.
-
-    A crowded subscription is first split into tiers by how far behind each fetch is. One follower
-    who has been away for a year then does not make a million others sift through a year of alerts.
-    """
-    lag = f"greatest({seconds_between('cursor', 'push_ts')}, 1)"
-    tiered = fetches.selectExpr("*", f"least(floor(log({_TIER_STEP}, {lag})), {_TIERS - 1}) AS tier")
-    cursors = ", ".join(f"min(IF(tier = {tier}, cursor, NULL))" for tier in range(_TIERS))
-    crowds = tiered.groupBy("subscription_id").agg(
-        shard_count(fetches).alias("shards"), F.expr(f"array({cursors}) AS oldest")
-    )
-    own_shard = "tier * shards + pmod(xxhash64(user_subscription_id, push_ts), shards)"
-    dealt = tiered.join(crowds.where("shards > 1"), "subscription_id", "left").selectExpr(
-        *fetches.columns, f"nvl({own_shard}, 0) AS {SHARD}"
-    )
-    in_need = f"filter(sequence(0, {_TIERS} * shards - 1), n -> updated_at > oldest[n DIV shards])"
-    copied = (
-        alerts.join(crowds, "subscription_id")
-        .where("updated_at > array_min(oldest)")
-        .selectExpr("*", f"{json_object(PUSH_KEYS)} AS json")
-        .selectExpr("*", f"explode(IF(shards > 1, {in_need}, array(0L))) AS {SHARD}")
-    )
-    return dealt, copied
+    return shard_evenly(addressed, audience.watched(alerts.where("is_on")), audience.targets, "seq")
 
 
 def _pair_in_place(recipients: DataFrame, alerts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skyherald.functions.literals import instant
 from skyherald.jobs import delivery, ingest, names, setup
-from skyherald.operators import fanout, notifications
-from skyherald.operators.delivery import paged_pushes, with_empty_pushes
+from skyherald.operators import fanout, notifications, pushes
+from skyherald.operators.merge import current_versions
 from skyherald.plans.common import (
     FEEDS_END_AT,
     SNAPSHOT_AT,
@@ -32,14 +32,15 @@ def fan_out_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAP
 def pending_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_AT) -> DataFrame:
     """List undelivered alerts as flat rows, for backlogs too wide for one JSON array."""
     tables = TableFolder(spark, data_dir)
-    return fanout.pending_alerts(tables.read(names.ALERTS), audience_of(tables, as_of))
+    audience, versions = audience_of(tables, as_of), current_versions(tables.read(names.ALERTS))
+    return pushes.pending_alerts(pushes.fetches_at(audience.listeners(), as_of), versions, audience)
 
 
 def page_pending_pushes(
     spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_AT, page_size: int = 50
 ) -> DataFrame:
     """Pack undelivered alerts into numbered JSON pages, for transports that limit a message's size."""
-    return paged_pushes(pending_alerts(spark, data_dir, as_of=as_of), page_size)
+    return pushes.paged_pushes(pending_alerts(spark, data_dir, as_of=as_of), page_size)
 
 
 def fetch_pending_pushes(
@@ -49,7 +50,7 @@ def fetch_pending_pushes(
     store = open_copy(TableFolder(spark, data_dir), out_dir)
     store.run(lambda tx: delivery.push_pending(tx, audience_of(tx, now), now), Step.at("fetch", now))
     everyone = store.read(names.USER_SUBSCRIPTIONS).withColumnRenamed("id", "user_subscription_id")
-    return with_empty_pushes(_pushes_at(store, now), everyone, ["user_subscription_id"]).selectExpr(
+    return pushes.with_empty_pushes(_pushes_at(store, now), everyone, ["user_subscription_id"]).selectExpr(
         "user_subscription_id", "alert_ids", "alerts_json", "nvl(push_ts, pushed_at) AS pushed_at"
     )
 
@@ -93,7 +94,7 @@ def burst_to_pushes(
 
     store = open_copy(TableFolder(spark, data_dir), out_dir, only=[*STORED_TABLES, names.STAGING])
     served = store.run(merge_and_push).selectExpr("user_subscription_id")
-    return with_empty_pushes(_pushes_at(store, now), served, served.columns).selectExpr(
+    return pushes.with_empty_pushes(_pushes_at(store, now), served, served.columns).selectExpr(
         "user_subscription_id", "alert_count", "on_count", "changed_count", "alerts_json"
     )
 

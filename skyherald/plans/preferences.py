@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from skyherald.jobs import names, toggles
 from skyherald.operators import notifications
-from skyherald.operators.delivery import toggled_alerts
+from skyherald.operators.pushes import toggled_alerts
 from skyherald.plans.common import SNAPSHOT_AT, audience_of, events_of, open_copy, saved
-from skyherald.sources.store import Step, Store
+from skyherald.sources.store import Store
 from skyherald.sources.tables import TableFolder
 
 
@@ -57,5 +57,5 @@ def parse_toggle_notifications(
 def _with_requests_applied(tables: TableFolder, out_dir: str | None) -> Store:
     requests = tables.read("preference_updates")
     store = open_copy(tables, out_dir)
-    store.run(lambda tx: toggles.apply_requests(tx, requests), Step(f"requests {tables.folder}"))
+    store.run(lambda tx: toggles.apply_requests(tx, requests))
     return store

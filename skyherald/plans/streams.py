@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from skyherald.analytics import sensors
 from skyherald.jobs import names, setup
 from skyherald.jobs.delivery import FETCH_LOG
-from skyherald.operators.delivery import with_empty_pushes
 from skyherald.operators.merge import CHANGE_COLUMNS
 from skyherald.operators.preferences import clock_follows_seq
+from skyherald.operators.pushes import with_empty_pushes
 from skyherald.plans.common import FEEDS_END_AT, SNAPSHOT_AT, open_copy, open_store
 from skyherald.plans.ingest import merge_staged_alerts
 from skyherald.sources.store import Store

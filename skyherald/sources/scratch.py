@@ -22,10 +22,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/skyherald/{label}-{uuid.uuid4().hex}"
 
 
-def write_folder(rows: DataFrame, folder: str, *partition_by: str, append: bool = False) -> None:
-    """Write Parquet files to a folder that nobody reads until the caller says so."""
+def write_folder(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write Parquet files to a new folder that nobody reads until the caller says so."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(folder, "append" if append else "error", list(partition_by) or None)
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

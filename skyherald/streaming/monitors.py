@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyherald.analytics import history, sensors
 from skyherald.functions.times import micros, shifted, window_start
-from skyherald.jobs import ingest, names, toggles
+from skyherald.jobs import ingest, toggles
 from skyherald.operators.fanout import TOPIC
 from skyherald.session import side_by_side
 from skyherald.sources.scratch import materialize
@@ -61,9 +61,8 @@ def track_open_alerts(reports: DataFrame, store: Store) -> DataStreamWriter:
     """Merge reports and log, after every batch, how many alerts of each condition are on."""
 
     def step(tx: Transaction, rows: DataFrame) -> None:
-        before = tx.read(names.ALERTS)
-        changes = ingest.merge_batches(tx, rows).changes
-        counts = history.open_alert_counts(rows, changes, before, tx.read("conditions"))
+        merged = ingest.merge_batches(tx, rows)
+        counts = history.open_alert_counts(rows, merged.changes, merged.before, tx.read("conditions"))
         tx.append(OPEN_ALERT_COUNTS, counts)
 
     return transactional(reports, store, "track_open_alerts", step)

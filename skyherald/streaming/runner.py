@@ -13,7 +13,7 @@ from skyherald.sources.inbox import Inbox
 from skyherald.sources.store import Step, Store, Transaction
 
 # Into how many deliveries a replay cuts its feeds. Results do not depend on it.
-DELIVERIES = 3
+DELIVERIES = 2
 
 
 def transactional(

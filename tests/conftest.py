@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from skyherald.operators import joins, sequences
+from skyherald.operators import sequences, shards
 from skyherald.session import start_session
 from skyherald.sources.store import Store
 from tests.awkward_tables import awkward_tables
@@ -47,4 +47,4 @@ def every_key_is_hot(monkeypatch):
     """Take, on a few rows, the paths that are meant for hot keys and crowded subscriptions."""
     monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 0)
     monkeypatch.setattr(sequences, "HOT_KEY_SHARES", 0)
-    monkeypatch.setattr(joins, "RECIPIENTS_PER_SHARD", 2)
+    monkeypatch.setattr(shards, "RECIPIENTS_PER_SHARD", 2)

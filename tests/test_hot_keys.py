@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from skyherald.operators import holds, joins
+from skyherald.operators import broadcasts, holds, shards
 from skyherald.operators.ids import fill_ids, number_rows
 from skyherald.operators.medians import lower_medians
 from skyherald.operators.sequences import SLICE, Sequences, latest, lowest, total
@@ -54,16 +54,33 @@ def test_new_ids_are_unique_stable_and_above_the_taken_ones(spark):
     assert fill_ids(rows.repartition(5), ["key"], taken).subtract(ids).isEmpty()
 
 
-def test_sharding_spreads_a_crowd_without_changing_the_join(spark):
-    recipients = spark.range(9_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 100) AS topic")
-    items = spark.range(300).selectExpr("id AS item", "id % 60 - 1 AS topic")
+def test_sharding_spreads_many_followers_and_many_targets_without_changing_the_join(spark):
+    recipients = spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 100) AS subscription_id")
+    alerts = spark.range(300).selectExpr("id AS alert_id", "id % 60 - 1 AS subscription_id")
+    targets = spark.range(100_000).selectExpr("IF(id < 1000, id % 200 - 1, 7) AS subscription_id")
 
-    dealt, copied = joins.shard_crowds(recipients, items, ["topic"], "id")
+    dealt, copied = shards.shard_evenly(recipients, alerts, targets, "id")
 
-    pairs = dealt.join(copied, ["topic", joins.SHARD])
-    assert tuples(pairs, "id", "item") == tuples(recipients.join(items, "topic"), "id", "item")
-    sizes = tuples(dealt.groupBy("topic", joins.SHARD).count(), "count")
-    assert max(sizes) < (2 * joins.RECIPIENTS_PER_SHARD,)
+    pairs = dealt.join(copied, ["subscription_id", shards.SHARD])
+    plain = recipients.join(alerts, "subscription_id")
+    assert tuples(pairs, "id", "alert_id") == tuples(plain, "id", "alert_id")
+    assert set(tuples(dealt.where(f"{shards.SHARD} > 2"), "subscription_id")) == {(-1,), (7,)}
+
+
+def test_one_stale_follower_does_not_burden_the_others(spark):
+    fetches = spark.range(2_000).selectExpr(
+        "1L AS subscription_id",
+        "id AS user_subscription_id",
+        "timestamp_seconds(1000000) AS push_ts",
+        "timestamp_seconds(IF(id = 0, 0, 999995)) AS cursor",
+    )
+    alerts = spark.range(1, 1001).selectExpr(
+        "1L AS subscription_id", "timestamp_seconds(1000 * id) AS updated_at"
+    )
+
+    dealt, copied = shards.shard_by_lag(fetches, alerts, alerts)
+
+    assert dealt.join(copied, ["subscription_id", shards.SHARD]).count() == 1_000 + 1_999
 
 
 def test_only_small_tables_are_broadcast(spark):
@@ -71,9 +88,9 @@ def test_only_small_tables_are_broadcast(spark):
         return "broadcast" in rows._jdf.queryExecution().analyzed().toString()
 
     small, large = spark.range(10), spark.range(10**8)
-    assert is_hinted(joins.broadcast_if_small(small, small)) and is_hinted(joins.pin_if_few(small))
-    assert not is_hinted(joins.broadcast_if_small(small, large))
-    assert not is_hinted(joins.pin_if_few(large))
+    assert is_hinted(broadcasts.broadcast_if_small(small, small)) and is_hinted(broadcasts.pin_if_few(small))
+    assert not is_hinted(broadcasts.broadcast_if_small(small, large))
+    assert not is_hinted(broadcasts.pin_if_few(large))
 
 
 def test_medians_are_exact_for_groups_of_any_size(spark):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from skyherald.operators import delivery, merge
+from skyherald.operators import merge, pushes
 from skyherald.plans.common import SNAPSHOT_AT, audience_of
 from skyherald.plans.registry import PLANS
 from skyherald.sources.tables import TableFolder
@@ -59,8 +59,8 @@ def test_the_catalog_is_broadcast_even_so(spark, sample_dir, explain):
 def test_the_fan_out_of_a_fetch_is_never_shuffled(spark, sample_dir, explain):
     tables = TableFolder(spark, sample_dir)
     audience = audience_of(tables, SNAPSHOT_AT)
-    fetches = delivery.fetches_at(audience.listeners(), SNAPSHOT_AT)
-    plan = explain(delivery.fetch_pushes(fetches, merge.current_versions(tables.read("alerts")), audience))
+    fetches = pushes.fetches_at(audience.listeners(), SNAPSHOT_AT)
+    plan = explain(pushes.fetch_pushes(fetches, merge.current_versions(tables.read("alerts")), audience))
     assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
 
 
