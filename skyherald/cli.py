@@ -61,7 +61,7 @@ def switch(args: argparse.Namespace) -> None:
     """Apply a Parquet input of switch requests, and push the retractions and replays."""
 
     def work(tx: Transaction) -> None:
-        requests = tx.spark.read.schema(FEEDS["preference_updates"]).parquet(args.source)
+        requests = tx.spark.read.schema(FEEDS[names.REQUESTS]).parquet(args.source)
         toggles.apply_and_push(tx, requests)
 
     _store(args).run(work)
@@ -73,12 +73,12 @@ def recover(args: argparse.Namespace) -> None:
 
 
 def live(args: argparse.Namespace) -> None:
-    """Merge and push what arrives in the store's report inbox, until SIGINT or SIGTERM."""
+    """Handle the reports and switch requests that arrive in the store's inboxes, until SIGINT or SIGTERM."""
     with IngestService(_store(args), targets_as_of=args.at) as service:
         stopping = threading.Event()
         for number in (signal.SIGINT, signal.SIGTERM):
             signal.signal(number, lambda *_: stopping.set())
-        print(f"watching {service.inbox.folder}", flush=True)
+        print(f"watching {service.reports.folder} and {service.requests.folder}", flush=True)
         while service.is_running and not stopping.wait(1):
             pass
 

@@ -34,10 +34,10 @@ def serve_alert_messages(tx: Transaction, messages: DataFrame) -> None:
     named = notifications.fetch_requests(decoded).selectExpr(
         f"{shifted('window_start', notifications.FLUSH_INTERVAL)} AS push_ts", "user_subscription_id"
     )
-    requests = tx.append(FETCH_LOG, named)
     tx.append(names.quarantine("messages"), notifications.malformed_messages(decoded))
-    audience = stored_audience(tx)
-    fetches = pushes.fetches_on_request(requests.result(), audience.listeners())
+    requests = tx.append(FETCH_LOG, named).result()
+    audience = stored_audience(tx).around_requests(requests)
+    fetches = pushes.fetches_on_request(requests, audience.listeners())
     _push(tx, fetches, audience, up_to_fetch=True)
 
 

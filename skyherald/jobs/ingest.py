@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from skyherald.jobs import names
 from skyherald.operators import fanout, merge, notifications, pushes
+from skyherald.operators.broadcasts import narrowed
 from skyherald.operators.catalog import read_catalog
 from skyherald.operators.fanout import Audience
 from skyherald.operators.ids import fill_ids
@@ -58,24 +59,17 @@ def merge_burst(
     tx: Transaction, reports: DataFrame, now: datetime, *, refresh_payload: bool = False
 ) -> Merged:
     """Merge `reports` as one batch at `now`, quarantining those that cannot be used."""
-    alerts, catalog = _stored_alerts(tx), read_catalog(tx)
-    winners = winning_reports(reports, catalog, per_batch=False)
-    judged = merge.judge_burst(winners, alerts, now, refresh_payload=refresh_payload)
-    tx.append(names.quarantine("reports"), rejected_reports(reports, catalog))
+    winners, alerts = _screen(tx, reports, per_batch=False), _stored_alerts(tx)
+    concerned = narrowed(alerts, reports, ALERT_KEY)
+    judged = merge.judge_burst(winners, concerned, now, refresh_payload=refresh_payload)
     return _apply(tx, alerts, merge.linked_burst(merge.changes_of(judged)), now)
 
 
 def merge_batches(tx: Transaction, reports: DataFrame, *, refresh_payload: bool = False) -> Merged:
     """Merge `reports` as one batch per `batch_ts`, in time order, yet all in a single pass."""
-    catalog = read_catalog(tx)
-    tx.append(names.quarantine("reports"), rejected_reports(reports, catalog))
-    return merge_winners(tx, winning_reports(reports, catalog), refresh_payload=refresh_payload)
-
-
-def merge_winners(tx: Transaction, winners: DataFrame, *, refresh_payload: bool = False) -> Merged:
-    """`merge_batches` for reports that are already reduced to one per key and batch."""
-    alerts = _stored_alerts(tx)
-    judged = merge.judge_batches(winners, alerts, refresh_payload=refresh_payload)
+    winners, alerts = _screen(tx, reports, per_batch=True), _stored_alerts(tx)
+    concerned = narrowed(alerts, reports, ALERT_KEY)
+    judged = merge.judge_batches(winners, concerned, refresh_payload=refresh_payload)
     return _apply(tx, alerts, merge.linked(merge.changes_of(judged)))
 
 
@@ -91,7 +85,8 @@ def notify(tx: Transaction, affected: DataFrame) -> None:
 
 def announce(tx: Transaction, merged: Merged) -> None:
     """Stamp and notify those whom a merge affects, leaving the pushes to a listener."""
-    affected = materialize(fanout.affected_listeners(merged.changes, stored_audience(tx)), "affected")
+    audience = stored_audience(tx).around_changes(merged.changes)
+    affected = materialize(fanout.affected_listeners(merged.changes, audience), "affected")
     stamp(tx, affected)
     notify(tx, affected)
 
@@ -104,6 +99,7 @@ def announce_and_push(
     Merge, push and cursor are committed together, so no change can land behind a cursor unseen.
     `events` are switch changes that take effect between the batches of `merged`.
     """
+    audience = audience.around_changes(merged.changes)
     affected = materialize(fanout.affected_listeners(merged.changes, audience, events), "affected")
     notify(tx, affected)
     if merged.merged_at is None:
@@ -117,6 +113,13 @@ def announce_and_push(
     return affected
 
 
+def _screen(tx: Transaction, reports: DataFrame, *, per_batch: bool) -> DataFrame:
+    """Quarantine the unusable reports, and return the winners among the rest."""
+    catalog = read_catalog(tx)
+    tx.append(names.quarantine("reports"), rejected_reports(reports, catalog))
+    return winning_reports(reports, catalog, per_batch=per_batch)
+
+
 def _stored_alerts(tx: Transaction) -> DataFrame:
     tx.create(names.ALERTS, SCHEMAS[names.ALERTS])
     return tx.read(names.ALERTS)

@@ -1,16 +1,23 @@
-"""The names under which jobs keep tables and logs in a store."""
+"""The names of the tables that jobs keep, the feeds that they read and the logs that they write."""
 
 ALERTS = "alerts"
 ALERT_ARCHIVE = "alert_archive"
 CATALOG = "condition_catalog"
+CONDITIONS = "conditions"
 FLIGHTS = "flights"
 PREFERENCES = "user_subscription_conditions"
 STAGING = "alerts_staging"
 SUBSCRIPTIONS = "subscriptions"
 TARGETS = "subscription_targets"
+TEMPLATES = "condition_templates"
 USERS = "users"
 USER_SUBSCRIPTIONS = "user_subscriptions"
 
+IMPORT_LINES = "import_lines"
+NOTIFICATIONS = "notifications"
+READINGS = "readings"
+REQUESTS = "preference_updates"
+
 ALERT_CHANGES = "alert_changes"
 ALERT_MESSAGES = "alert_messages"
 OUTBOX = "outbox"

@@ -54,7 +54,7 @@ def bootstrap(
         if rule_tables is None:
             seed_conditions(tx, catalog.stock_templates(spark))
         else:
-            install_rules(tx, rule_tables.read("conditions"), rule_tables.read("condition_templates"))
+            install_rules(tx, rule_tables.read(names.CONDITIONS), rule_tables.read(names.TEMPLATES))
         for name in _STARTS_EMPTY:
             if not tx.has(name):
                 tx.replace(name, literal_table(spark, [], SCHEMAS[name]))
@@ -137,8 +137,8 @@ def regenerate_flights(
 
 def install_rules(tx: Transaction, conditions: DataFrame, templates: DataFrame) -> None:
     """Replace the conditions, their templates and the catalog that joins them."""
-    tx.replace("conditions", conditions)
-    tx.replace("condition_templates", templates)
+    tx.replace(names.CONDITIONS, conditions)
+    tx.replace(names.TEMPLATES, templates)
     tx.replace(names.CATALOG, catalog.condition_catalog(conditions, templates))
 
 
@@ -185,7 +185,7 @@ def enroll_subscribers(tx: Transaction, user_subscriptions: DataFrame, now: date
         absent = rows.join(tx.read(name), "id", "left_anti") if tx.has(name) else rows
         tx.upsert(name, absent, ["id"])
     missing = subscribers.missing_preferences(
-        tx.read(names.USER_SUBSCRIPTIONS), tx.read("conditions"), tx.read(names.PREFERENCES), now
+        tx.read(names.USER_SUBSCRIPTIONS), tx.read(names.CONDITIONS), tx.read(names.PREFERENCES), now
     )
     tx.upsert(names.PREFERENCES, missing, ["id"])
 

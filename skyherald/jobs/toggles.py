@@ -33,7 +33,7 @@ def push_toggles(
     """Write the pushes for `toggles`, from the stored alerts unless their `versions` are given."""
     if versions is None:
         versions = current_versions(tx.read(names.ALERTS))
-    tx.append(names.OUTBOX, pushes.toggle_pushes(toggles, versions, audience))
+    tx.append(names.OUTBOX, pushes.toggle_pushes(toggles, versions, audience.around_toggles(toggles)))
 
 
 def apply_and_push(tx: Transaction, requests: DataFrame) -> None:

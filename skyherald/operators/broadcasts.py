@@ -1,4 +1,6 @@
-"""Broadcasting lookup tables, but only after checking their size."""
+"""Broadcasting lookup tables and small batches, but only after checking their size."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,9 @@ from skyherald.session import estimated_bytes
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_PINNED_ROWS = 10_000
 
+# Tables up to this size are quicker to join whole than to narrow down first.
+LARGE_TABLE_BYTES = 32 * 1024 * 1024
+
 
 def broadcast_if_small(rows: DataFrame, *sources: DataFrame) -> DataFrame:
     """Broadcast a lookup table if the `sources` that bound its size are small; else let it shuffle.
@@ -25,3 +30,18 @@ def pin_if_few(rows: DataFrame) -> DataFrame:
     if head.num_rows > MAX_PINNED_ROWS:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def is_dwarfed(batch: DataFrame, *tables: DataFrame) -> bool:
+    """Whether `tables` are large while `batch` is small enough to broadcast."""
+    is_large = sum(map(estimated_bytes, tables)) > LARGE_TABLE_BYTES
+    return is_large and estimated_bytes(batch) <= MAX_BROADCAST_BYTES
+
+
+def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least those rows of `table` that match `batch`, for use in an outer or anti join.
+
+    Such a join cannot broadcast the batch, and would shuffle the whole table to serve a few rows.
+    """
+    keys = batch.selectExpr(*on)
+    return table.join(F.broadcast(keys), list(on), "left_semi") if is_dwarfed(keys, table) else table

@@ -7,13 +7,16 @@ only the last join multiplies rows, and callers that merely count never need tha
 
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.functions.literals import instant
+from skyherald.operators.broadcasts import is_dwarfed
 from skyherald.operators.shards import SHARD, shard_evenly
 from skyherald.schemas import TARGET
+from skyherald.sources.scratch import materialize
 
 TOPIC = ["subscription_id", "condition_id"]
 
@@ -55,6 +58,42 @@ class Audience:
         listeners = self.followers().join(enabled, "user_subscription_id", "left")
         return listeners.selectExpr("* EXCEPT (enabled)", "nvl(enabled, array()) AS conditions")
 
+    def around_changes(self, changes: DataFrame) -> Self:
+        """The part of a large audience that a few `changes` concern; otherwise the whole.
+
+        The part is cut out by scans and stored, so that its size is known and the joins that follow
+        need not shuffle any large table.
+        """
+        if not self._dwarfs(changes):
+            return self
+        watching = _part_of(self.targets, changes.selectExpr(*TARGET))
+        return self._with_followers(watching.selectExpr("subscription_id"))
+
+    def around_toggles(self, toggles: DataFrame) -> Self:
+        """`around_changes` for rows that name a `preference_id`."""
+        if not self._dwarfs(toggles):
+            return self
+        toggled = _part_of(self.preferences, toggles.selectExpr("preference_id AS id"))
+        return self._with_followers(toggled.selectExpr("user_subscription_id AS id"))
+
+    def around_requests(self, requests: DataFrame) -> Self:
+        """`around_changes` for rows that name a `user_subscription_id`."""
+        if not self._dwarfs(requests):
+            return self
+        return self._with_followers(requests.selectExpr("user_subscription_id AS id"))
+
+    def _dwarfs(self, batch: DataFrame) -> bool:
+        return is_dwarfed(batch, self.targets, self.user_subscriptions, self.preferences)
+
+    def _with_followers(self, keys: DataFrame) -> Self:
+        followers = _part_of(self.user_subscriptions, keys)
+        return replace(
+            self,
+            targets=_part_of(self.targets, followers.selectExpr("subscription_id")),
+            user_subscriptions=followers,
+            preferences=_part_of(self.preferences, followers.selectExpr("id AS user_subscription_id")),
+        )
+
 
 def fan_out(alerts: DataFrame, audience: Audience) -> DataFrame:
     """One row per alert and user subscription that it reaches, muted or not."""
@@ -104,6 +143,10 @@ def mark_triggered(affected: DataFrame) -> DataFrame:
     return rows.agg(F.expr("max(batch_ts) AS alerts_triggered_at"))
 
 
+def _part_of(table: DataFrame, keys: DataFrame) -> DataFrame:
+    return materialize(table.join(keys, keys.columns, "left_semi"), "audience")
+
+
 def _after_events(candidates: DataFrame, events: DataFrame) -> DataFrame:
     moment = ["user_subscription_id", "batch_ts"]
     overrides = (

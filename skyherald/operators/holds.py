@@ -64,7 +64,7 @@ def apply_holds(
 
     sequences = Sequences.of(rows, ALERT_KEY, order, slices, distinct=state is None)
     if sequences.is_sliced:
-        rows = _inheriting(sequences.rows, _settle_runs(sequences, hold), "left")
+        rows = _inheriting(sequences.placed(), _settle_runs(sequences, hold), "left")
     else:
         rows = sequences.rows.selectExpr("*", f"0 AS {SLICE}")
     return _scan(rows, order, hold).selectExpr(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.functions.literals import one_of
+from skyherald.operators.broadcasts import narrowed
 from skyherald.operators.sequences import Sequences, latest, slices_needed, total
 
 _IS_KNOWN_REQUEST = one_of("request", ("on", "off", "flip"))
@@ -62,7 +63,7 @@ def rejected_requests(requests: DataFrame, preferences: DataFrame) -> DataFrame:
     malformed = requests.where(f"NOT nvl({_IS_WELL_FORMED}, false)").selectExpr(
         "*", "IF(preference_id IS NULL, 'null_preference', 'unknown_request') AS reason"
     )
-    known = preferences.selectExpr("id AS preference_id")
+    known = narrowed(preferences.selectExpr("id AS preference_id"), requests, ["preference_id"])
     strays = requests.where(_IS_WELL_FORMED).join(known, "preference_id", "left_anti")
     return malformed.unionByName(strays.selectExpr("*", "'unknown_preference' AS reason"))
 

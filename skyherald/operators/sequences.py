@@ -70,6 +70,8 @@ class Sequences:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    slices: int = 1
+    is_placed: bool = True
 
     @classmethod
     def of(
@@ -90,11 +92,15 @@ class Sequences:
             return cls(rows.repartition(*keys).distinct() if distinct else rows, keys, order)
         ranges = (rows.distinct() if distinct else rows).repartitionByRange(slices, *keys, *order)
         sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
-        return cls(sliced.repartitionById(slices, SLICE), keys, order)
+        return cls(sliced, keys, order, slices, is_placed=False)
 
     @property
     def is_sliced(self) -> bool:
-        return SLICE in self.rows.columns
+        return self.slices > 1
+
+    def placed(self) -> DataFrame:
+        """The rows with each slice in a task of its own, where hashing would let some collide."""
+        return self.rows if self.is_placed else self.rows.repartitionById(self.slices, SLICE)
 
     def look_back(self, **folds: Fold) -> Self:
         """Add one column per fold, over the rows before each row; null if there are none."""
@@ -104,7 +110,7 @@ class Sequences:
             f"{fold.running.format(value=fold.value)} {before} AS {name}"
             for name, fold in folds.items()
         ]
-        rows = self.rows.selectExpr("*", *running)
+        rows = self.placed().selectExpr("*", *running)
         if self.is_sliced:
             joined = [
                 f"{fold.joined.format(old=f'_old_{name}', new=name)} AS {name}"
@@ -112,7 +118,7 @@ class Sequences:
             ]
             rows = rows.join(F.broadcast(self._carries(folds)), parts, "left")
             rows = rows.selectExpr(*self.rows.columns, *joined)
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, is_placed=True)
 
     def result(self) -> DataFrame:
         return self.rows.drop(SLICE) if self.is_sliced else self.rows

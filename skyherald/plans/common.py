@@ -49,7 +49,7 @@ def saved(name: str, rows: DataFrame, out_dir: str | None, *, by_batch: bool = F
 
 def parsed_tables(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[DataFrame]:
     """The rows that loading each of the given delivered files would store."""
-    lines = TableFolder(spark, data_dir).read("import_lines")
+    lines = TableFolder(spark, data_dir).read(names.IMPORT_LINES)
     return [each.table() for each in setup.parse_files(lines, *layouts)]
 
 
@@ -81,4 +81,4 @@ def changes_of(tables: Tables) -> DataFrame:
 
 
 def events_of(tables: Tables) -> DataFrame:
-    return preference_events(tables.read("preference_updates"), tables.read(names.PREFERENCES))
+    return preference_events(tables.read(names.REQUESTS), tables.read(names.PREFERENCES))

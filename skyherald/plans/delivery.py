@@ -104,7 +104,7 @@ def mark_triggered_subscriptions(
 ) -> DataFrame:
     """Stamp each follower with the last staged batch whose changes affect it."""
     tables = TableFolder(spark, data_dir)
-    affected = materialize(_affected(tables, as_of).drop("conditions"), "affected")
+    affected = materialize(_affected(tables, as_of).drop(names.CONDITIONS), "affected")
     store = open_copy(tables, out_dir)
     store.run(lambda tx: ingest.stamp(tx, affected))
     batches = affected.groupBy(F.expr("user_subscription_id AS id")).agg(F.expr("count(*) AS n"))
@@ -127,7 +127,7 @@ def parse_alert_notifications(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Decode the alert channel into one row per named follower; quarantine malformed messages."""
-    decoded = notifications.decode_alert_messages(TableFolder(spark, data_dir).read("notifications"))
+    decoded = notifications.decode_alert_messages(TableFolder(spark, data_dir).read(names.NOTIFICATIONS))
     saved(names.quarantine("alert_channel"), notifications.malformed_messages(decoded), out_dir)
     return notifications.mentions(decoded)
 

@@ -39,7 +39,7 @@ def approx_threshold_calibration(
 ) -> DataFrame:
     """Suggest for each condition the threshold at which `firing_share` of its readings would fire."""
     tables = TableFolder(spark, data_dir)
-    evaluated = evaluate_thresholds(tables.read("readings"), read_catalog(tables))
+    evaluated = evaluate_thresholds(tables.read(names.READINGS), read_catalog(tables))
     return sketches.calibrated_thresholds(evaluated, firing_share)
 
 
@@ -54,7 +54,7 @@ def predict_next_breach(
 ) -> DataFrame:
     """Learn to warn one reading ahead that a sensor within its threshold will cross it."""
     tables = TableFolder(spark, data_dir)
-    return models.next_breach(tables.read("readings"), read_catalog(tables), split_at)
+    return models.next_breach(tables.read(names.READINGS), read_catalog(tables), split_at)
 
 
 def predict_muted_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def predict_flight_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the alerts on a flight and its airports how likely it is to be disrupted."""
     tables = TableFolder(spark, data_dir)
     flights, alerts = tables.read(names.FLIGHTS), tables.read(names.ALERTS)
-    return models.flight_disruption(flights, alerts, tables.read("conditions"))
+    return models.flight_disruption(flights, alerts, tables.read(names.CONDITIONS))
 
 
 def cluster_airport_profiles(

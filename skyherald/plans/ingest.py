@@ -31,7 +31,7 @@ def evaluate_thresholds(
 ) -> DataFrame:
     """Turn readings into on/off reports by threshold and direction; quarantine the unusable ones."""
     tables = TableFolder(spark, data_dir)
-    readings, catalog = tables.read("readings"), read_catalog(tables)
+    readings, catalog = tables.read(names.READINGS), read_catalog(tables)
     saved(names.quarantine("readings"), thresholds.rejected_readings(readings, catalog), out_dir)
     return thresholds.evaluate_thresholds(readings, catalog).selectExpr(
         "seq", "condition_id", "target_id", "target_type", "value", "is_on", "payload", "received_at"
@@ -43,7 +43,7 @@ def hold_alerts(
 ) -> DataFrame:
     """Suppress flapping: once a reading fires, keep its key on for `hold`, in measurement order."""
     tables = TableFolder(spark, data_dir)
-    flagged = thresholds.flag_readings(tables.read("readings"), read_catalog(tables))
+    flagged = thresholds.flag_readings(tables.read(names.READINGS), read_catalog(tables))
     return holds.apply_holds(flagged, hold).selectExpr(
         "* EXCEPT (held_until)", f"{shifted('held_until', -hold)} AS held_since"
     )

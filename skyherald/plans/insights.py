@@ -66,7 +66,7 @@ def changes_with_last_reading(
 ) -> DataFrame:
     """Give each change its latest measurement as context, since an alert's payload stays stale."""
     tables = TableFolder(spark, data_dir)
-    return history.with_last_reading(changes_of(tables), tables.read("readings"), max_age)
+    return history.with_last_reading(changes_of(tables), tables.read(names.READINGS), max_age)
 
 
 def batch_metrics(
@@ -119,14 +119,14 @@ def user_alert_digest(
 ) -> DataFrame:
     """Give each user one digest of the raised alerts across all their subscriptions."""
     tables = TableFolder(spark, data_dir)
-    alerts, conditions = tables.read(names.ALERTS), tables.read("conditions")
+    alerts, conditions = tables.read(names.ALERTS), tables.read(names.CONDITIONS)
     return audience.user_digests(alerts, audience_of(tables, as_of), conditions, top)
 
 
 def condition_mute_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure alert fatigue: how many mute each condition, before and after the switch requests."""
     tables = TableFolder(spark, data_dir)
-    preferences, conditions = tables.read(names.PREFERENCES), tables.read("conditions")
+    preferences, conditions = tables.read(names.PREFERENCES), tables.read(names.CONDITIONS)
     return audience.mute_rates(preferences, events_of(tables), conditions)
 
 
@@ -135,13 +135,13 @@ def threshold_what_if(
 ) -> DataFrame:
     """Back-test looser and stricter thresholds on the recorded readings."""
     tables = TableFolder(spark, data_dir)
-    return sensors.threshold_trials(tables.read("readings"), read_catalog(tables), percents)
+    return sensors.threshold_trials(tables.read(names.READINGS), read_catalog(tables), percents)
 
 
 def sensor_outliers(spark: SparkSession, data_dir: str, *, deviations: float = 8) -> DataFrame:
     """Flag implausible readings, likely sensor faults, before they raise false alerts."""
     tables = TableFolder(spark, data_dir)
-    return sensors.outliers(tables.read("readings"), read_catalog(tables), deviations)
+    return sensors.outliers(tables.read(names.READINGS), read_catalog(tables), deviations)
 
 
 def flight_alert_board(
@@ -150,7 +150,7 @@ def flight_alert_board(
     """Show for every active flight the raised alerts on it and its airports, and the worst one."""
     tables = TableFolder(spark, data_dir)
     active = active_flights(tables.read(names.FLIGHTS), as_of)
-    return operations.alert_board(active, tables.read(names.ALERTS), tables.read("conditions"))
+    return operations.alert_board(active, tables.read(names.ALERTS), tables.read(names.CONDITIONS))
 
 
 def flight_alert_exposure(
@@ -158,7 +158,7 @@ def flight_alert_exposure(
 ) -> DataFrame:
     """Find the flights that took off, flew or landed while an alert that concerns them was on."""
     tables = TableFolder(spark, data_dir)
-    flights, conditions = tables.read(names.FLIGHTS), tables.read("conditions")
+    flights, conditions = tables.read(names.FLIGHTS), tables.read(names.CONDITIONS)
     return operations.alert_exposure(flights, _episodes(tables), conditions, open_until)
 
 
@@ -172,7 +172,7 @@ def disruption_hops(
 ) -> DataFrame:
     """Count the active flight legs from the nearest airport with a severe alert to each airport."""
     tables = TableFolder(spark, data_dir)
-    alerts, conditions = tables.read(names.ALERTS), tables.read("conditions")
+    alerts, conditions = tables.read(names.ALERTS), tables.read(names.CONDITIONS)
     active = active_flights(tables.read(names.FLIGHTS), as_of)
     return network.disruption_hops(alerts, conditions, active, least_severity)
 

@@ -128,7 +128,7 @@ def bootstrap_alert_service(
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).read("import_lines")
+    return TableFolder(spark, data_dir).read(names.IMPORT_LINES)
 
 
 def _laid_out(spark: SparkSession, data_dir: str) -> str:

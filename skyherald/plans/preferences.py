@@ -9,6 +9,7 @@ from skyherald.jobs import names, toggles
 from skyherald.operators import notifications
 from skyherald.operators.pushes import toggled_alerts
 from skyherald.plans.common import SNAPSHOT_AT, audience_of, events_of, open_copy, saved
+from skyherald.sources.scratch import materialize
 from skyherald.sources.store import Store
 from skyherald.sources.tables import TableFolder
 
@@ -34,14 +35,15 @@ def preference_changes(
 def toggle_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_AT) -> DataFrame:
     """List, as flat rows, the alerts that each mute retracts and each unmute replays."""
     tables = TableFolder(spark, data_dir)
-    return toggled_alerts(events_of(tables), tables.read(names.ALERTS), audience_of(tables, as_of))
+    events = materialize(events_of(tables), "events")
+    return toggled_alerts(events, tables.read(names.ALERTS), audience_of(tables, as_of))
 
 
 def parse_toggle_notifications(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Decode the toggle channel into typed events; quarantine malformed messages."""
-    messages = TableFolder(spark, data_dir).read("notifications")
+    messages = TableFolder(spark, data_dir).read(names.NOTIFICATIONS)
     decoded = notifications.decode_toggle_messages(messages)
     saved(names.quarantine("toggle_channel"), notifications.malformed_messages(decoded), out_dir)
     return decoded.selectExpr(
@@ -55,7 +57,7 @@ def parse_toggle_notifications(
 
 
 def _with_requests_applied(tables: TableFolder, out_dir: str | None) -> Store:
-    requests = tables.read("preference_updates")
+    requests = tables.read(names.REQUESTS)
     store = open_copy(tables, out_dir)
     store.run(lambda tx: toggles.apply_requests(tx, requests))
     return store

@@ -25,10 +25,10 @@ from skyherald.streaming.service import IngestService
 
 # The order in which each feed was recorded.
 _ARRIVAL_ORDER = {
-    "alerts_staging": "unix_micros(batch_ts)",
-    "readings": "seq",
-    "preference_updates": "seq",
-    "notifications": "unix_micros(sent_at)",
+    names.STAGING: "unix_micros(batch_ts)",
+    names.READINGS: "seq",
+    names.REQUESTS: "seq",
+    names.NOTIFICATIONS: "unix_micros(sent_at)",
 }
 _TOGGLE_PUSH = ["seq", "preference_id", "user_subscription_id", "is_on", "alert_ids", "alerts_json"]
 
@@ -55,7 +55,7 @@ def stream_alert_changes(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, out_dir: str | None = None
 ) -> DataFrame:
     """Detect each key's state changes on the report stream, starting with no alerts at all."""
-    rules_only = ["conditions", "condition_templates"]
+    rules_only = [names.CONDITIONS, names.TEMPLATES]
     store = open_copy(TableFolder(spark, data_dir), out_dir, only=rules_only)
     reports = _recording(store, data_dir, names.STAGING)
     Replay([reports], deliveries).play(ingest.merge_reports(reports.stream(), store))
@@ -106,7 +106,7 @@ def stream_alerts_with_toggles(
     """Run report ingest and switch requests together, so that each sees what the other has done."""
     store = _store_with_targets(spark, data_dir, as_of, out_dir)
     reports = _recording(store, data_dir, names.STAGING)
-    requests = _recording(store, data_dir, "preference_updates", "unix_micros(changed_at)")
+    requests = _recording(store, data_dir, names.REQUESTS, "unix_micros(changed_at)")
     # Requests apply in seq order but take effect in time order, so a cut must respect both.
     if not clock_follows_seq(requests.rows):
         deliveries = 1
@@ -122,7 +122,7 @@ def stream_readings_to_alerts(
 ) -> DataFrame:
     """From raw measurements to a maintained alerts table, merged every five minutes of readings."""
     store = open_copy(TableFolder(spark, data_dir), out_dir)
-    readings = _recording(store, data_dir, "readings", "unix_micros(received_at)")
+    readings = _recording(store, data_dir, names.READINGS, "unix_micros(received_at)")
     Replay([readings], deliveries).play(ingest.merge_readings(readings.stream(), store))
     store.run(ingest.close_reading_window)
     return store.read(names.ALERTS)
@@ -133,7 +133,7 @@ def stream_hold_alerts(
 ) -> DataFrame:
     """Apply the three-minute hold to readings as they arrive, without waiting for late ones."""
     store = open_copy(TableFolder(spark, data_dir), out_dir)
-    readings = _recording(store, data_dir, "readings")
+    readings = _recording(store, data_dir, names.READINGS)
     Replay([readings], deliveries).play(ingest.hold_readings(readings.stream(), store))
     return store.read(ingest.HELD_REPORTS)
 
@@ -165,7 +165,7 @@ def serve_alert_notifications(
 ) -> DataFrame:
     """The alert listener: fetch and push for each named follower, once per 100 milliseconds."""
     store = _store_with_targets(spark, data_dir, as_of, out_dir)
-    messages = _recording(store, data_dir, "notifications")
+    messages = _recording(store, data_dir, names.NOTIFICATIONS)
     Replay([messages], deliveries).play(listeners.listen_for_alerts(messages.stream(), store))
     fetches = store.read(FETCH_LOG).distinct()
     return with_empty_pushes(store.read(names.OUTBOX), fetches, fetches.columns).selectExpr(
@@ -200,7 +200,7 @@ def serve_toggle_notifications(
 ) -> DataFrame:
     """The toggle listener: retract or replay the raised alerts for each mute or unmute message."""
     store = _store_with_targets(spark, data_dir, as_of, out_dir)
-    messages = _recording(store, data_dir, "notifications")
+    messages = _recording(store, data_dir, names.NOTIFICATIONS)
     Replay([messages], deliveries).play(listeners.listen_for_toggles(messages.stream(), store))
     return store.read(names.OUTBOX).selectExpr(*_TOGGLE_PUSH)
 
@@ -215,7 +215,7 @@ def stream_toggle_pushes(
 ) -> DataFrame:
     """From switch requests to pushes: apply each, and retract or replay on every real change."""
     store = _store_with_targets(spark, data_dir, as_of, out_dir)
-    requests = _recording(store, data_dir, "preference_updates")
+    requests = _recording(store, data_dir, names.REQUESTS)
     Replay([requests], deliveries).play(listeners.apply_and_push_toggles(requests.stream(), store))
     return store.read(names.OUTBOX).selectExpr(*_TOGGLE_PUSH)
 
@@ -225,7 +225,7 @@ def stream_coalesce_notifications(
 ) -> DataFrame:
     """Collapse bursts of notifications into one fetch request per follower and 100 milliseconds."""
     store = open_store(spark, out_dir)
-    messages = _recording(store, data_dir, "notifications", "seq")
+    messages = _recording(store, data_dir, names.NOTIFICATIONS, "seq")
     Replay([messages], deliveries).play(listeners.coalesce_notifications(messages.stream(), store))
     return listeners.coalesced_requests(store)
 
@@ -261,7 +261,7 @@ def stream_silent_feeds(
 ) -> DataFrame:
     """Detect sensors that are silent for over `max_gap`, whose alerts would freeze unnoticed."""
     store = open_store(spark, out_dir)
-    readings = _recording(store, data_dir, "readings")
+    readings = _recording(store, data_dir, names.READINGS)
     writer = monitors.track_sensor_activity(readings.stream(), store, max_gap)
     Replay([readings], deliveries).play(writer)
     return sensors.silences(store.read(monitors.SENSOR_ACTIVITY), max_gap, now)
@@ -278,7 +278,7 @@ def stream_mutes_after_alerts(
     """Match the report and switch streams to find the mutes that closely follow a raised alert."""
     store = _store_with_targets(spark, data_dir, as_of, out_dir)
     reports = _recording(store, data_dir, names.STAGING)
-    requests = _recording(store, data_dir, "preference_updates")
+    requests = _recording(store, data_dir, names.REQUESTS)
     writer = monitors.track_mutes_after_alerts(reports.stream(), requests.stream(), store)
     Replay([reports, requests], deliveries, in_step=False).play(writer)
     return monitors.mutes_after_alerts(store)

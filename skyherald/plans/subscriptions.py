@@ -32,7 +32,7 @@ def seed_conditions(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Bind threshold rules to the templates by name, giving a fresh installation's catalog."""
-    templates = TableFolder(spark, data_dir).read("condition_templates")
+    templates = TableFolder(spark, data_dir).read(names.TEMPLATES)
     store = open_store(spark, out_dir)
     store.run(lambda tx: setup.seed_conditions(tx, templates, rules))
     return store.read(names.CATALOG)
@@ -63,7 +63,7 @@ def enroll_subscribers(
 ) -> DataFrame:
     """Load users and their subscriptions, and switch on every preference that is missing."""
     tables = TableFolder(spark, data_dir)
-    store = open_copy(tables, out_dir, only=["conditions", names.PREFERENCES])
+    store = open_copy(tables, out_dir, only=[names.CONDITIONS, names.PREFERENCES])
     store.run(lambda tx: setup.enroll_subscribers(tx, tables.read(names.USER_SUBSCRIPTIONS), now))
     enrolled = store.read(names.PREFERENCES).drop("last_seq")
     return _marking_new(enrolled, tables.read(names.PREFERENCES))

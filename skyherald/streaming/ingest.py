@@ -100,11 +100,11 @@ def merge_readings(
             .selectExpr(*report_columns)
         )
         if tx.has(OPEN_WINDOW):
-            reports = reports.union(tx.read(OPEN_WINDOW).selectExpr(*report_columns))
-        winners = materialize(winning_reports(reports, catalog), "winners")
-        is_open = winners.batch_ts == winners.selectExpr("max(batch_ts)").scalar()
-        tx.replace(OPEN_WINDOW, winners.where(is_open))
-        ingest.merge_winners(tx, winners.where(~is_open))
+            reports = reports.union(tx.read(OPEN_WINDOW))
+        newest = reports.selectExpr("nvl(unix_micros(max(batch_ts)), 0)").first()[0]
+        is_open = f"unix_micros(batch_ts) = {newest}"
+        tx.replace(OPEN_WINDOW, winning_reports(reports.where(is_open), catalog).selectExpr(*report_columns))
+        ingest.merge_batches(tx, reports.where(f"NOT {is_open}"))
 
     return transactional(readings, store, "merge_readings", step)
 
@@ -112,7 +112,7 @@ def merge_readings(
 def close_reading_window(tx: Transaction) -> None:
     """Merge the window that `merge_readings` is still holding, once the feed has ended."""
     if tx.has(OPEN_WINDOW):
-        ingest.merge_winners(tx, tx.read(OPEN_WINDOW))
+        ingest.merge_batches(tx, tx.read(OPEN_WINDOW))
         tx.clear(OPEN_WINDOW)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyherald.analytics import history, sensors
 from skyherald.functions.times import micros, shifted, window_start
-from skyherald.jobs import ingest, toggles
+from skyherald.jobs import ingest, names, toggles
 from skyherald.operators.fanout import TOPIC
 from skyherald.session import side_by_side
 from skyherald.sources.scratch import materialize
@@ -62,7 +62,7 @@ def track_open_alerts(reports: DataFrame, store: Store) -> DataStreamWriter:
 
     def step(tx: Transaction, rows: DataFrame) -> None:
         merged = ingest.merge_batches(tx, rows)
-        counts = history.open_alert_counts(rows, merged.changes, merged.before, tx.read("conditions"))
+        counts = history.open_alert_counts(rows, merged.changes, merged.before, tx.read(names.CONDITIONS))
         tx.append(OPEN_ALERT_COUNTS, counts)
 
     return transactional(reports, store, "track_open_alerts", step)

@@ -14,6 +14,7 @@ from skyherald.functions.times import EPOCH, micros
 from skyherald.jobs import ingest, names, setup
 from skyherald.operators.scopes import Scope
 from skyherald.sources.store import Step, Store, Transaction
+from skyherald.streaming.listeners import apply_and_push_toggles
 from skyherald.streaming.runner import inbox_of, transactional
 
 log = logging.getLogger(__name__)
@@ -25,8 +26,9 @@ _CLOCK = "live_ingest_clock"
 class IngestService:
     """Merges whatever has arrived in the store's report inbox every `interval`, and pushes.
 
-    Each merge is one burst, stamped by `clock`; a report's own batch_ts is ignored. Any process may
-    deliver to `inbox`. Used as a context manager, the service starts, and on leaving drains and stops.
+    Each merge is one burst, stamped by `clock`; a report's own batch_ts is ignored. Switch requests
+    are applied between merges. Any process may deliver to the inboxes `reports` and `requests`. Used
+    as a context manager, the service starts, and on leaving drains and stops.
     """
 
     def __init__(
@@ -38,13 +40,14 @@ class IngestService:
         interval: timedelta = MERGE_INTERVAL,
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     ):
-        self.inbox = inbox_of(store, names.STAGING)
+        self.reports = inbox_of(store, names.STAGING)
+        self.requests = inbox_of(store, names.REQUESTS)
         self._store = store
         self._targets_as_of = targets_as_of
         self._scopes = scopes
         self._interval = interval
         self._clock = clock
-        self._query: StreamingQuery | None = None
+        self._queries: list[StreamingQuery] = []
 
     def __enter__(self) -> Self:
         self.start()
@@ -55,38 +58,37 @@ class IngestService:
 
     @property
     def is_running(self) -> bool:
-        return self._query is not None and self._query.isActive
+        return bool(self._queries) and all(query.isActive for query in self._queries)
 
     def start(self) -> None:
         """Rebuild the subscription targets and begin merging, from the stored progress if any."""
         as_of = self._targets_as_of or self._clock()
         self._store.run(lambda tx: setup.rebuild_targets(tx, as_of, self._scopes))
-
-        def step(tx: Transaction, reports: DataFrame) -> None:
-            started, now = time.monotonic(), self._next_instant(tx)
-            merged = ingest.merge_burst(tx, reports, now)
-            ingest.announce_and_push(tx, merged, ingest.stored_audience(tx))
-            log.info("merged and pushed the burst of %s in %.2f s", now, time.monotonic() - started)
-
-        writer = transactional(self.inbox.stream(), self._store, "live_ingest", step)
-        self._query = writer.trigger(processingTime=f"{micros(self._interval)} microseconds").start()
+        trigger = f"{micros(self._interval)} microseconds"
+        writers = [
+            transactional(self.reports.stream(), self._store, "live_ingest", self._merge),
+            apply_and_push_toggles(self.requests.stream(), self._store),
+        ]
+        self._queries = [writer.trigger(processingTime=trigger).start() for writer in writers]
 
     def end_burst(self) -> None:
         """Return once all that was delivered so far is merged and pushed."""
-        self._query.processAllAvailable()
+        for query in self._queries:
+            query.processAllAvailable()
 
     def stop(self, *, drain: bool = True) -> None:
-        """Stop merging. Without `drain`, what is left in the inbox waits for the next start."""
+        """Stop merging. Without `drain`, what is left in the inboxes waits for the next start."""
         try:
             if drain:
                 self.end_burst()
         finally:
-            self._query.stop()
+            for query in self._queries:
+                query.stop()
 
     def merges(self) -> DataFrame:
         """One row per merge that changed an alert: what it changed and what it sent."""
         changed = self._store.read(names.ALERT_CHANGES).groupBy(F.expr("batch_ts AS merged_at"))
-        sent = self._store.read(names.OUTBOX).groupBy(F.expr("push_ts AS merged_at"))
+        sent = self._store.read(names.OUTBOX).where("kind = 'batch'").groupBy(F.expr("push_ts AS merged_at"))
         changes = changed.agg(
             F.expr("count_if(change_type = 'insert') AS inserts"),
             F.expr("count_if(change_type = 'flip') AS flips"),
@@ -94,6 +96,11 @@ class IngestService:
         pushes = sent.agg(F.expr("count(*) AS pushes"), F.expr("sum(alert_count) AS alerts_sent"))
         return changes.join(pushes, "merged_at", "left").fillna(0)
 
+    def _merge(self, tx: Transaction, reports: DataFrame) -> None:
+        started, now = time.monotonic(), self._next_instant(tx)
+        ingest.announce_and_push(tx, ingest.merge_burst(tx, reports, now), ingest.stored_audience(tx))
+        log.info("merged and pushed the burst of %s in %.2f s", now, time.monotonic() - started)
+
     def _next_instant(self, tx: Transaction) -> datetime:
         """The clock's time, but later than every earlier merge, since cursors compare strictly."""
         ticks = max(micros(self._clock() - EPOCH), (tx.last_step(_CLOCK) or 0) + 1)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from skyherald.operators import sequences, shards
+from skyherald.operators import broadcasts, sequences, shards
 from skyherald.session import start_session
 from skyherald.sources.store import Store
 from tests.awkward_tables import awkward_tables
@@ -43,8 +43,9 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def every_key_is_hot(monkeypatch):
-    """Take, on a few rows, the paths that are meant for hot keys and crowded subscriptions."""
+def as_if_at_scale(monkeypatch):
+    """Take, on a few rows, the paths that are meant for hot keys, crowds and large tables."""
     monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 0)
     monkeypatch.setattr(sequences, "HOT_KEY_SHARES", 0)
     monkeypatch.setattr(shards, "RECIPIENTS_PER_SHARD", 2)
+    monkeypatch.setattr(broadcasts, "LARGE_TABLE_BYTES", 0)

@@ -28,7 +28,7 @@ def test_a_service_is_set_up_fed_and_muted(spark, store, tmp_path, capsys):
     main(["enroll", store.root, followers])
     main(["merge", store.root, reports, "--at", "2026-02-03T13:05+01:00"])
     [(fog_switch,)] = tuples(store.read(names.PREFERENCES).where("condition_id = 4"), "id")
-    table(spark, "preference_updates", [(1, fog_switch, "flip", at(6))]).write.parquet(requests)
+    table(spark, names.REQUESTS, [(1, fog_switch, "flip", at(6))]).write.parquet(requests)
     main(["switch", store.root, requests])
     main(["recover", store.root])
     main(["show", store.root, names.USERS])

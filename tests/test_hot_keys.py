@@ -36,7 +36,7 @@ def test_even_keys_are_not_sliced(spark):
     assert SLICE not in Sequences.of(rows, ["key"], ["turn"]).rows.columns
 
 
-@pytest.mark.usefixtures("every_key_is_hot")
+@pytest.mark.usefixtures("as_if_at_scale")
 def test_rows_are_numbered_without_gaps(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "-7 * id AS turn")
     numbered = tuples(number_rows(rows, ["key"], ["turn"], "place"))
@@ -113,7 +113,7 @@ def test_a_hold_is_not_extended(spark):
     assert held_flags(spark, reports, timedelta(minutes=3)) == [None, at(3), at(3), at(3), None]
 
 
-@pytest.mark.usefixtures("every_key_is_hot")
+@pytest.mark.usefixtures("as_if_at_scale")
 @pytest.mark.parametrize(("on_share", "seconds"), [(1, 7), (0.05, 40), (0.5, 700)])
 def test_holds_carry_across_the_runs_of_one_key(spark, on_share, seconds):
     generator, hold = random.Random(seconds), timedelta(seconds=seconds)

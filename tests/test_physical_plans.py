@@ -5,9 +5,14 @@ import re
 import pytest
 
 from skyherald.operators import merge, pushes
+from skyherald.operators.broadcasts import narrowed
+from skyherald.operators.fanout import fan_out
 from skyherald.plans.common import SNAPSHOT_AT, audience_of
 from skyherald.plans.registry import PLANS
+from skyherald.schemas import ALERT_KEY
+from skyherald.sources.scratch import materialize
 from skyherald.sources.tables import TableFolder
+from tests.support import tuples
 
 
 @pytest.fixture(autouse=True)
@@ -73,3 +78,18 @@ def test_the_schedule_is_filtered_and_pruned_in_the_scan(spark, sample_dir, expl
 def test_filter_scopes_share_one_scan(spark, sample_dir, explain):
     plan = explain(PLANS["custom_scope_targets"](spark, sample_dir), "formatted")
     assert plan.count("flights.parquet") == 1
+
+
+@pytest.mark.usefixtures("as_if_at_scale")
+def test_one_change_narrows_large_tables_to_its_own_subscription(spark, sample_dir, explain):
+    tables = TableFolder(spark, sample_dir)
+    alerts, audience = tables.read("alerts"), audience_of(tables, SNAPSHOT_AT)
+    reached = fan_out(alerts, audience).where("target_type = 'flight'")
+    change = materialize(reached.orderBy("alert_id").limit(1), "change")
+
+    concerned = narrowed(alerts, change, ALERT_KEY)
+    part = audience.around_changes(change)
+
+    assert concerned.count() == 1 and "hashpartitioning" not in explain(concerned)
+    assert part.targets.select("subscription_id").distinct().count() == 1
+    assert tuples(fan_out(concerned, part)) == tuples(fan_out(concerned, audience))

@@ -22,9 +22,9 @@ def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_spec(PLANS[name](spark, sample_dir), name, sample_dir)
 
 
-@pytest.mark.usefixtures("every_key_is_hot")
+@pytest.mark.usefixtures("as_if_at_scale")
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, name):
+def test_on_awkward_tables_as_if_at_scale(spark, awkward_dir, name):
     assert_matches_spec(PLANS[name](spark, awkward_dir), name, awkward_dir)
 
 

@@ -82,7 +82,18 @@ def test_a_commit_that_was_cut_short_is_completed_on_opening(spark, store, words
     assert tuples(Store(spark, store.root).read("log")) == [(1, "x")]
 
 
-def test_the_slower_of_two_writers_is_refused(spark, store, words):
+def test_the_slower_of_two_writers_starts_over(spark, store, words):
+    def slow(tx):
+        is_first_attempt = not tx.has("words")
+        tx.upsert("words", words((1, "slow")), ["id"])
+        if is_first_attempt:
+            Store(spark, store.root).run(lambda other: other.replace("words", words((2, "fast"))))
+
+    store.run(slow)
+    assert tuples(store.read("words")) == [(1, "slow"), (2, "fast")]
+
+
+def test_a_writer_that_always_loses_gives_up_without_a_trace(spark, store, words):
     def slow(tx):
         tx.replace("words", words((1, "slow")))
         Store(spark, store.root).run(lambda other: other.replace("words", words((1, "fast"))))
