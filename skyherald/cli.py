@@ -15,7 +15,7 @@ from skyherald.jobs import delivery, ingest, names, setup, toggles
 from skyherald.plans.registry import PLANS
 from skyherald.schemas import FEEDS
 from skyherald.session import start_session
-from skyherald.sources.store import Store, Transaction
+from skyherald.sources.store import Store, Transaction, UnknownTableError
 from skyherald.streaming.service import IngestService
 
 
@@ -92,7 +92,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyherald").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.command(args)
+    try:
+        args.command(args)
+    except UnknownTableError as error:
+        raise SystemExit(f"skyherald: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

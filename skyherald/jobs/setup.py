@@ -178,10 +178,9 @@ def publish_scope_views(provisioned: DataFrame, schedule: DataFrame, as_of: date
 
 def enroll_subscribers(tx: Transaction, user_subscriptions: DataFrame, now: datetime) -> None:
     """Add the users and user subscriptions that are new, and switch on every missing preference."""
-    for name, rows in (
-        (names.USERS, subscribers.users_of(user_subscriptions, now)),
-        (names.USER_SUBSCRIPTIONS, subscribers.with_default_cursors(user_subscriptions)),
-    ):
+    followers = subscribers.with_default_cursors(user_subscriptions)
+    arrivals = {names.USERS: subscribers.users_of(followers, now), names.USER_SUBSCRIPTIONS: followers}
+    for name, rows in arrivals.items():
         absent = rows.join(tx.read(name), "id", "left_anti") if tx.has(name) else rows
         tx.upsert(name, absent, ["id"])
     missing = subscribers.missing_preferences(

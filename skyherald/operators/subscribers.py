@@ -3,10 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from skyherald.functions.literals import instant
 from skyherald.operators.catalog import for_each_condition
 from skyherald.operators.ids import fill_ids
+from skyherald.schemas import SCHEMAS
 
 PREFERENCE_KEY = ["user_subscription_id", "condition_id"]
 
@@ -28,12 +30,11 @@ def users_of(user_subscriptions: DataFrame, created_at: datetime) -> DataFrame:
 
 
 def with_default_cursors(user_subscriptions: DataFrame) -> DataFrame:
-    """Whole user_subscriptions rows; a time column that is absent is null."""
-    times = [
-        column if column in user_subscriptions.columns else f"timestamp(NULL) AS {column}"
-        for column in ("pushed_at", "alerts_triggered_at")
-    ]
-    return user_subscriptions.selectExpr("id", "user_id", "subscription_id", *times)
+    """Whole user_subscriptions rows with the declared types; a time column that is absent is null."""
+    missing = {"id", "user_id", "subscription_id"} - set(user_subscriptions.columns)
+    if missing:
+        raise ValueError(f"user subscriptions lack {', '.join(sorted(missing))}")
+    return user_subscriptions.to(StructType.fromDDL(SCHEMAS["user_subscriptions"]))
 
 
 def missing_preferences(

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -8,6 +9,8 @@ from skyherald.sources.store import Store
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +19,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -49,3 +53,21 @@ def as_if_at_scale(monkeypatch):
     monkeypatch.setattr(sequences, "HOT_KEY_SHARES", 0)
     monkeypatch.setattr(shards, "RECIPIENTS_PER_SHARD", 2)
     monkeypatch.setattr(broadcasts, "LARGE_TABLE_BYTES", 0)
+
+
+@pytest.fixture
+def with_siblings(request):
+    """Run a check for all selected cases of a parametrized test at once, and report this case's outcome.
+
+    Small Spark jobs mostly wait, so running cases side by side shortens the suite considerably.
+    """
+
+    def run(check):
+        if OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(5) as pool:
+                for item in request.session.items:
+                    if item.function is request.function:
+                        item.stash[OUTCOME] = pool.submit(check, **item.callspec.params)
+        request.node.stash[OUTCOME].result()
+
+    return run

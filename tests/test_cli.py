@@ -20,7 +20,7 @@ def test_a_service_is_set_up_fed_and_muted(spark, store, tmp_path, capsys):
     for name, content in FILES.items():
         (tmp_path / name).write_text(content)
     followers, reports, requests = (str(tmp_path / name) for name in ("followers", "reports", "requests"))
-    schema = "id bigint, user_id bigint, subscription_id bigint"
+    schema = "id int, user_id int, subscription_id int"
     literal_table(spark, [(1, 42, 7)], schema).write.parquet(followers)
     table(spark, names.STAGING, [(1, at(), 4, 7, True, "thick fog", at())]).write.parquet(reports)
 
@@ -38,6 +38,11 @@ def test_a_service_is_set_up_fed_and_muted(spark, store, tmp_path, capsys):
     assert "User 42" in capsys.readouterr().out
 
 
+def test_a_wrong_store_is_reported_plainly(store):
+    with pytest.raises(SystemExit, match="no 'outbox'; it holds nothing yet"):
+        main(["show", store.root, "outbox"])
+
+
 def test_plan_settings_are_read_as_their_types(spark, awkward_dir, tmp_path):
     saved = str(tmp_path / "result")
     main(["run", "flapping_alerts", awkward_dir, "span=600", "least_flips=2", "--save", saved])

@@ -17,18 +17,25 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_spec(PLANS[name](spark, sample_dir), name, sample_dir)
+def test_on_sample_tables(spark, sample_dir, with_siblings, name):
+    with_siblings(lambda name: assert_matches_spec(PLANS[name](spark, sample_dir), name, sample_dir))
 
 
 @pytest.mark.usefixtures("as_if_at_scale")
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_tables_as_if_at_scale(spark, awkward_dir, name):
-    assert_matches_spec(PLANS[name](spark, awkward_dir), name, awkward_dir)
+def test_on_awkward_tables_as_if_at_scale(spark, awkward_dir, with_siblings, name):
+    with_siblings(lambda name: assert_matches_spec(PLANS[name](spark, awkward_dir), name, awkward_dir))
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_on_empty_tables(spark, tmp_path, name):
-    result = PLANS[name](spark, write_tables(tmp_path, {}))
-    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_on_empty_tables(spark, empty_dir, with_siblings, name):
+    def check(name):
+        assert len(PLANS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+
+    with_siblings(check)

@@ -1,9 +1,14 @@
 """Plans can be run again on their own output, and streams can be cut anywhere."""
 
+import threading
+from functools import partial
+
 import pytest
 
 from skyherald.jobs import names
+from skyherald.operators.merge import CHANGE_COLUMNS
 from skyherald.plans import streams
+from skyherald.plans.common import FEEDS_END_AT, open_store
 from skyherald.plans.registry import PLANS
 from skyherald.streaming import runner
 from tests.support import assert_matches_spec, assert_same_rows, records
@@ -23,13 +28,17 @@ from tests.support import assert_matches_spec, assert_same_rows, records
         ("stream_toggle_pushes", [names.OUTBOX, names.PREFERENCES]),
     ],
 )
-def test_a_second_run_changes_nothing(spark, awkward_dir, store, name, tables):
-    PLANS[name](spark, awkward_dir, out_dir=store.root)
-    first = {table: records(store.read(table)) for table in tables}
-    PLANS[name](spark, awkward_dir, out_dir=store.root)
-    for table, rows in first.items():
-        assert rows
-        assert_same_rows(records(store.read(table)), rows)
+def test_a_second_run_changes_nothing(spark, awkward_dir, with_siblings, name, tables):
+    def check(name, tables):
+        store = open_store(spark, out_dir=None)
+        PLANS[name](spark, awkward_dir, out_dir=store.root)
+        first = {table: records(store.read(table)) for table in tables}
+        PLANS[name](spark, awkward_dir, out_dir=store.root)
+        for table, rows in first.items():
+            assert rows
+            assert_same_rows(records(store.read(table)), rows)
+
+    with_siblings(check)
 
 
 @pytest.mark.parametrize(
@@ -46,26 +55,36 @@ def test_a_second_run_changes_nothing(spark, awkward_dir, store, name, tables):
     ],
 )
 def test_a_replay_that_is_cut_differently_and_interrupted_ends_the_same(
-    spark, awkward_dir, store, monkeypatch, name
+    spark, awkward_dir, tmp_path, monkeypatch, with_siblings, name
 ):
-    drains = iter([runner.drain])
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(runner, "drain", lambda writer: next(drains)(writer))
-        PLANS[name](spark, awkward_dir, deliveries=4, out_dir=store.root)
+    own, drain = threading.local(), runner.drain
+
+    def drain_and_maybe_die(writer):
+        drain(writer)
+        if own.is_doomed:
+            raise InterruptedError
+
+    def check(name):
+        run = partial(PLANS[name], spark, awkward_dir, deliveries=4, out_dir=str(tmp_path / name))
+        own.is_doomed = True
+        with pytest.raises(InterruptedError):
+            run()
+        own.is_doomed = False
+        assert_matches_spec(run(), name, awkward_dir)
 
-    result = PLANS[name](spark, awkward_dir, deliveries=4, out_dir=store.root)
-    assert_matches_spec(result, name, awkward_dir)
+    monkeypatch.setattr(runner, "drain", drain_and_maybe_die)
+    with_siblings(check)
 
 
 def test_a_resumed_ingest_logs_each_change_once_under_a_lasting_id(spark, awkward_dir, store):
     alerts = streams.resume_alert_ingest(spark, awkward_dir, out_dir=store.root)
 
     changes = store.read(names.ALERT_CHANGES)
-    assert_matches_spec(changes.drop("id"), "replay_alert_changes", awkward_dir)
+    assert_matches_spec(changes.select(*CHANGE_COLUMNS), "replay_alert_changes", awkward_dir)
     assert changes.join(alerts, ["id", "condition_id", "target_id"], "left_anti").isEmpty()
 
 
 def test_expiring_targets_equals_rebuilding_them_later(spark, awkward_dir, store):
     PLANS["expire_subscription_targets"](spark, awkward_dir, out_dir=store.root)
-    rebuilt = PLANS["rebuild_subscription_targets"](spark, awkward_dir, as_of=streams.FEEDS_END_AT)
+    rebuilt = PLANS["rebuild_subscription_targets"](spark, awkward_dir, as_of=FEEDS_END_AT)
     assert_same_rows(records(store.read(names.TARGETS)), records(rebuilt))
