@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyherald.operators.fanout import CURSOR, TOPIC, Audience
 from skyherald.operators.sequences import Sequences, lowest, total
-from skyherald.operators.shards import SHARD, shard_evenly
+from skyherald.operators.shards import pair, shard_evenly
 from skyherald.sources.scratch import materialize
 
 
@@ -113,9 +113,8 @@ def user_digests(
     listed = leading.union(raised.where("is_shared").selectExpr("*", "1"))
 
     listening = audience.switches().where("is_listening")
-    dealt, copied = shard_evenly(listening, listed, audience.targets, "user_id")
     heard = materialize(
-        dealt.join(copied, [*TOPIC, SHARD])
+        pair(*shard_evenly(listening, listed, audience.targets, "user_id"), TOPIC)
         .selectExpr("user_id", "alert_id", "severity", "updated_at", "stands_for")
         .distinct(),
         "heard",

@@ -13,7 +13,12 @@ from skyherald.functions.literals import instant
 from skyherald.functions.times import micros, seconds_between, shifted
 from skyherald.operators.catalog import for_each_condition
 from skyherald.operators.merge import KEY_HISTORY, judge_batches
-from skyherald.operators.reports import IS_COMPLETE, winning_reports, with_target_type
+from skyherald.operators.reports import (
+    IS_COMPLETE,
+    winning_reports,
+    with_target_type,
+    without_payloads,
+)
 from skyherald.operators.sequences import Sequences, latest, slices_needed
 from skyherald.operators.thresholds import HAS_FINITE_VALUE
 from skyherald.schemas import ALERT_KEY, FLIGHT, TARGET
@@ -65,7 +70,7 @@ def flapping(changes: DataFrame, span: timedelta, least_flips: int) -> DataFrame
 def swallowed_alarms(reports: DataFrame, catalog: DataFrame, alerts: DataFrame) -> DataFrame:
     """The batches in which a key that was not on was reported on, yet an off-report won."""
     winners = winning_reports(
-        reports,
+        without_payloads(reports),
         catalog,
         on_reports="count(DISTINCT IF(is_on, seq, NULL))",
         first_on_at="min(IF(is_on, received_at, NULL))",
@@ -107,7 +112,7 @@ def late_flips(judged: DataFrame) -> DataFrame:
 
 def suppression_rollup(reports: DataFrame, catalog: DataFrame, alerts: DataFrame) -> DataFrame:
     """Usable reports, winners and changes per template, per target type and in total."""
-    judged = judge_batches(winning_reports(reports, catalog, reports="count(*)"), alerts)
+    judged = judge_batches(winning_reports(without_payloads(reports), catalog, reports="count(*)"), alerts)
     levels = "stack(3, 'template', name, 'target_type', target_type, 'total', 'all')"
     counts = ["reports", "winners", "changes"]
     return (

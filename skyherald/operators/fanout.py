@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyherald.functions.literals import instant
 from skyherald.operators.broadcasts import is_dwarfed
-from skyherald.operators.shards import SHARD, shard_evenly
+from skyherald.operators.shards import pair, shard_evenly
 from skyherald.schemas import TARGET
 from skyherald.sources.scratch import materialize
 
@@ -101,7 +101,7 @@ def fan_out(alerts: DataFrame, audience: Audience) -> DataFrame:
         audience.followers(), audience.watched(alerts), audience.targets, "user_subscription_id"
     )
     switches = replace(audience, user_subscriptions=followers).switches()
-    return watched.join(switches, [*TOPIC, SHARD]).selectExpr(
+    return pair(switches, watched, TOPIC).selectExpr(
         "alert_id",
         "condition_id",
         "target_id",

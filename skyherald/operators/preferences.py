@@ -49,6 +49,22 @@ def preference_events(requests: DataFrame, preferences: DataFrame) -> DataFrame:
     )
 
 
+def switches_changed_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Events for a preferences table that is edited elsewhere, from two snapshots of it.
+
+    Only a changed `is_on` gives an event; an added or removed row gives none.
+    """
+    compared = after.join(before.selectExpr("id", "is_on AS was_on"), "id")
+    return compared.where("is_on != was_on").selectExpr(
+        "id AS seq",
+        "id AS preference_id",
+        "user_subscription_id",
+        "condition_id",
+        "is_on",
+        "last_changed_at AS changed_at",
+    )
+
+
 def changed_preferences(events: DataFrame) -> DataFrame:
     """The rows of the preferences table that `events` alter, as the last event leaves them."""
     return events.groupBy(F.expr("preference_id AS id"), "user_subscription_id", "condition_id").agg(

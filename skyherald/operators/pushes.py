@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from skyherald.functions.json_text import json_array, json_object
 from skyherald.functions.literals import instant
 from skyherald.operators.fanout import CURSOR, TOPIC, Audience
-from skyherald.operators.ids import number_rows
 from skyherald.operators.sequences import Sequences, latest
-from skyherald.operators.shards import SHARD, shard_by_lag, shard_evenly
-from skyherald.session import shuffle_partitions
+from skyherald.operators.shards import SHARD, pair, pair_in_place, shard_by_lag, shard_evenly
 
 # The keys of an alert in a push, in order.
 PUSH_KEYS = ("alert_id", "condition_id", "target_id", "target_type", "is_on", "payload", "updated_at")
 TOGGLE_KEYS = (*(key for key in PUSH_KEYS if key != "is_on"), "switched_on AS is_on")
 
+_FETCH = ["user_subscription_id", "push_ts", "subscription_id", SHARD]
 _SENT_IN_ORDER = "sort_array(collect_list(struct(alert_id, json))) AS sent"
 _PUSH_CONTENT = ("sent.alert_id AS alert_ids", f"{json_array('sent.json')} AS alerts_json")
 
@@ -74,7 +73,7 @@ def fetches_on_request(requests: DataFrame, listeners: DataFrame) -> DataFrame:
 def pending_alerts(fetches: DataFrame, versions: DataFrame, audience: Audience) -> DataFrame:
     """One row per fetch and unmuted alert, cleared or not, that changed after its cursor."""
     dealt, copied = shard_by_lag(fetches, audience.watched(versions), audience.targets)
-    pending = dealt.join(copied, ["subscription_id", SHARD]).where(_IS_PENDING)
+    pending = pair(dealt, copied, ["subscription_id"]).where(_IS_PENDING)
     return pending.selectExpr("user_subscription_id", *PUSH_KEYS)
 
 
@@ -85,30 +84,28 @@ def fetch_pushes(
 
     `up_to_fetch` holds back alerts stamped later than the fetch.
     """
-    dealt, copied = shard_by_lag(fetches, audience.watched(versions), audience.targets)
-    rendered = copied.selectExpr("*", f"{json_object(PUSH_KEYS)} AS json")
-    pairs = _pair_in_place(dealt, rendered, ["subscription_id"])
-    pending = pairs.where(_IS_PENDING + (" AND updated_at <= push_ts" if up_to_fetch else ""))
+    pending = _pending_in_place(fetches, versions, audience)
     return _fold(
-        pending,
-        ["user_subscription_id", "push_ts", "subscription_id", SHARD],
+        pending.where("updated_at <= push_ts") if up_to_fetch else pending,
+        _FETCH,
         sent_as_on="is_on",
         cause=["'batch' AS kind", "0L AS seq", "bigint(NULL) AS preference_id"],
         switch="boolean(NULL)",
     )
 
 
-def paged_pushes(pending: DataFrame, page_size: int) -> DataFrame:
-    """Pack `pending_alerts` into JSON arrays of `page_size` alerts at most, by ascending id.
+def paged_pushes(fetches: DataFrame, versions: DataFrame, audience: Audience, page_size: int) -> DataFrame:
+    """Each fetch's `pending_alerts` in JSON arrays of `page_size` alerts at most, by ascending id.
 
     Unlike a whole push, a page is bounded however far behind its user subscription is.
     """
     if page_size < 1:
         raise ValueError("a page must hold at least one alert")
-    elements = pending.selectExpr("user_subscription_id", "alert_id", f"{json_object(PUSH_KEYS)} AS json")
+    place = f"row_number() OVER (PARTITION BY {', '.join(_FETCH)} ORDER BY alert_id)"
     return (
-        number_rows(elements, ["user_subscription_id"], ["alert_id"], "place", start=0)
-        .groupBy("user_subscription_id", F.expr(f"place DIV {page_size} + 1 AS page"))
+        _pending_in_place(fetches, versions, audience)
+        .selectExpr("*", f"({place} - 1) DIV {page_size} + 1 AS page")
+        .groupBy(*_FETCH, "page")
         .agg(F.expr(_SENT_IN_ORDER))
         .selectExpr("user_subscription_id", "page", *_PUSH_CONTENT)
     )
@@ -116,10 +113,8 @@ def paged_pushes(pending: DataFrame, page_size: int) -> DataFrame:
 
 def toggled_alerts(toggles: DataFrame, alerts: DataFrame, audience: Audience) -> DataFrame:
     """One row per toggle and alert that it retracts or replays, with the toggle's `is_on`."""
-    recipients, raised = _shard_toggles(toggles, alerts, audience)
-    return recipients.join(raised, [*TOPIC, SHARD]).selectExpr(
-        "seq", "preference_id", "user_subscription_id", *TOGGLE_KEYS
-    )
+    pairs = pair(*_shard_toggles(toggles, alerts, audience), TOPIC)
+    return pairs.selectExpr("seq", "preference_id", "user_subscription_id", *TOGGLE_KEYS)
 
 
 def toggle_pushes(toggles: DataFrame, versions: DataFrame, audience: Audience) -> DataFrame:
@@ -129,7 +124,7 @@ def toggle_pushes(toggles: DataFrame, versions: DataFrame, audience: Audience) -
     drops them, and as on after an unmute. Cursors play no part.
     """
     sent = (
-        _pair_in_place(*_shard_toggles(toggles, versions, audience), TOPIC)
+        pair_in_place(*_shard_toggles(toggles, versions, audience), TOPIC)
         .where(_IS_SEEN_BY_TOGGLE)
         .selectExpr("*", f"{json_object(TOGGLE_KEYS)} AS json")
     )
@@ -178,12 +173,11 @@ def _shard_toggles(toggles: DataFrame, alerts: DataFrame, audience: Audience) ->
     return shard_evenly(addressed, audience.watched(alerts.where("is_on")), audience.targets, "seq")
 
 
-def _pair_in_place(recipients: DataFrame, alerts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join sharded sides so that all pairs of a recipient arise in one task, ready to be grouped."""
-    place = [*keys, SHARD]
-    tasks = shuffle_partitions(recipients.sparkSession)
-    placed = recipients.repartition(tasks, *place).hint("merge")
-    return placed.join(alerts.repartition(tasks, *place), place)
+def _pending_in_place(fetches: DataFrame, versions: DataFrame, audience: Audience) -> DataFrame:
+    """The pending pairs, ready to be grouped by `_FETCH`. An alert's `json` is made before it is paired."""
+    dealt, copied = shard_by_lag(fetches, audience.watched(versions), audience.targets)
+    rendered = copied.selectExpr("*", f"{json_object(PUSH_KEYS)} AS json")
+    return pair_in_place(dealt, rendered, ["subscription_id"]).where(_IS_PENDING)
 
 
 def _fold(

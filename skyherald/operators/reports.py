@@ -38,18 +38,21 @@ def winning_reports(
     """The newest usable report per key and batch; ties go to the highest seq.
 
     `totals` are further aggregates over each group's reports. Being an aggregate and not a window,
-    this leaves one row per task of even the busiest key before anything is shuffled. The payload is
-    picked on its own, so that it is not even read when the caller drops it.
+    this leaves one row per task of even the busiest key before anything is shuffled.
     """
     groups = [*ALERT_KEY, "batch_ts"] if per_batch else ALERT_KEY
     winners = (
         reports.where(IS_COMPLETE)
         .groupBy(*groups)
         .agg(
-            F.expr("max(struct(received_at, seq, is_on)) AS newest"),
-            F.expr("max_by(payload, struct(received_at, seq)) AS payload"),
+            F.expr("max(struct(received_at, seq, is_on, payload)) AS newest"),
             *(F.expr(f"{total} AS {name}") for name, total in totals.items()),
         )
-        .selectExpr(*groups, "newest.*", "payload", *totals)
+        .selectExpr(*groups, "newest.*", *totals)
     )
     return with_target_type(winners, catalog)
+
+
+def without_payloads(reports: DataFrame) -> DataFrame:
+    """The complete reports with empty payloads, for work that would only sort and shuffle them."""
+    return reports.where(IS_COMPLETE).selectExpr("* EXCEPT (payload)", "'' AS payload")

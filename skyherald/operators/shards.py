@@ -5,6 +5,8 @@ the product of two modest sides. Here its recipients are dealt into shards and i
 each. Joining on the subscription and `SHARD` gives exactly the rows of the plain join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,58 +19,75 @@ SHARD = "shard"
 RECIPIENTS_PER_SHARD = 256
 PAIRS_PER_SHARD = 250_000
 
-# Fetches fall into tiers by their lag: under 8 seconds, under 64, and so on up to three days or more.
-_TIER_STEP = 8
-_TIERS = 7
+# Within a cohort of fetches, the lags of the cursors differ by this factor at most.
+_LAG_FACTOR = 8
+_MAX_TIERS = 16
+
+# A cohort's shards are numbered from its own number times this.
+_MAX_SHARDS = 2**20
 
 
 def shard_evenly(
     recipients: DataFrame, alerts: DataFrame, targets: DataFrame, recipient_id: str
 ) -> tuple[DataFrame, DataFrame]:
     """`recipients` with their `SHARD`, and `alerts` once per shard of their subscription."""
-    crowds = _crowds(recipients.selectExpr("subscription_id"), targets)
-    copied = alerts.join(crowds, "subscription_id").selectExpr(
-        *alerts.columns, f"explode(sequence(0, shards - 1)) AS {SHARD}"
-    )
-    return _deal(recipients, crowds, f"pmod(xxhash64({recipient_id}), shards)"), copied
+    return _shard(recipients.selectExpr("*", "0L AS cohort"), alerts, targets, recipient_id)
 
 
 def shard_by_lag(fetches: DataFrame, alerts: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`shard_evenly` for fetches, giving a shard only the alerts newer than one of its cursors.
+    """`shard_evenly` for fetches and alert versions, within cohorts that cover similar stretches of time.
 
-    A crowded subscription is first split into tiers by how far behind each fetch is. One follower
-    who has been away for a year then does not make a million others sift through a year of alerts.
+    A cohort is given only the alerts of its stretch. One follower who has been away for a year then
+    does not make a million others sift through a year of alerts, nor one batch through another's.
     """
-    lag = f"greatest({seconds_between('cursor', 'push_ts')}, 1)"
-    tier = f"least(floor(log({_TIER_STEP}, {lag})), {_TIERS - 1})"
-    cursors = ", ".join(f"min(IF(tier = {number}, cursor, NULL))" for number in range(_TIERS))
-    tiered = fetches.selectExpr("subscription_id", "cursor", f"{tier} AS tier")
-    crowds = _crowds(tiered, targets, f"array({cursors}) AS oldest")
-
-    in_need = f"filter(sequence(0, {_TIERS} * shards - 1), n -> updated_at > oldest[n DIV shards])"
-    copied = (
-        alerts.join(crowds, "subscription_id")
-        .where("updated_at > array_min(oldest)")
-        .selectExpr(*alerts.columns, f"explode(IF(shards > 1, {in_need}, array(0L))) AS {SHARD}")
-    )
-    own_shard = f"{tier} * shards + pmod(xxhash64(user_subscription_id, push_ts), shards)"
-    return _deal(fetches, crowds, own_shard), copied
-
-
-def _crowds(recipients: DataFrame, targets: DataFrame, *totals: str) -> DataFrame:
-    """For each subscription that has recipients: its number of `shards`, and further `totals`."""
-    people, watched = "count(*) - count(is_target)", "count(is_target)"
-    wanted = f"ceil(({people}) * greatest(1 / {RECIPIENTS_PER_SHARD}, {watched} / {PAIRS_PER_SHARD}))"
-    shards = f"least({wanted}, {people}, {4 * shuffle_partitions(recipients.sparkSession)}) AS shards"
-    weights = targets.selectExpr("subscription_id", "true AS is_target")
-    return (
-        recipients.unionByName(weights, allowMissingColumns=True)
-        .groupBy("subscription_id")
-        .agg(*map(F.expr, [shards, *totals]))
-        .where("shards > 0")
+    tier = f"floor(log({_LAG_FACTOR}, greatest({seconds_between('cursor', 'push_ts')}, 1)))"
+    period = f"unix_seconds(push_ts) DIV bigint(pow({_LAG_FACTOR}, {tier} + 1))"
+    return _shard(
+        fetches.selectExpr("*", f"{period} * {_MAX_TIERS} + {tier} AS cohort"),
+        alerts,
+        targets,
+        "user_subscription_id, push_ts",
+        totals=["min(cursor) AS oldest_cursor", "max(push_ts) AS last_push_ts"],
+        is_needed="updated_at > oldest_cursor AND nvl(valid_from <= last_push_ts, true)",
     )
 
 
-def _deal(recipients: DataFrame, crowds: DataFrame, own_shard: str) -> DataFrame:
-    dealt = recipients.join(crowds.where("shards > 1"), "subscription_id", "left")
-    return dealt.selectExpr(*recipients.columns, f"nvl({own_shard}, 0) AS {SHARD}")
+def pair(recipients: DataFrame, alerts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join sharded sides. Broadcasting one would leave the product to the few tasks that read the other."""
+    return recipients.hint("merge").join(alerts, [*keys, SHARD])
+
+
+def pair_in_place(recipients: DataFrame, alerts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`pair` in a fixed layout, so that each recipient's pairs can be grouped without a shuffle."""
+    tasks = shuffle_partitions(recipients.sparkSession)
+    return pair(*(side.repartition(tasks, *keys, SHARD) for side in (recipients, alerts)), keys)
+
+
+def _shard(
+    recipients: DataFrame,
+    alerts: DataFrame,
+    targets: DataFrame,
+    recipient_id: str,
+    totals: Sequence[str] = (),
+    is_needed: str = "true",
+) -> tuple[DataFrame, DataFrame]:
+    """Shard each `cohort` of a subscription. `is_needed` tests an alert against the cohort's `totals`."""
+    keys = ["subscription_id", "cohort"]
+    wanted = f"ceil(members * greatest(1 / {RECIPIENTS_PER_SHARD}, watched / {PAIRS_PER_SHARD}))"
+    most = min(_MAX_SHARDS, 4 * shuffle_partitions(recipients.sparkSession))
+    cohorts = (
+        recipients.groupBy(*keys)
+        .agg(*map(F.expr, ["count(*) AS members", *totals]))
+        .join(targets.groupBy("subscription_id").agg(F.expr("count(*) AS watched")), "subscription_id")
+        .selectExpr("*", f"least({wanted}, members, {most}) AS shards")
+    )
+    first = f"cohort * {_MAX_SHARDS}"
+    dealt = recipients.join(cohorts.where("shards > 1"), keys, "left").selectExpr(
+        *recipients.columns, f"{first} + nvl(pmod(xxhash64({recipient_id}), shards), 0) AS {SHARD}"
+    )
+    copied = (
+        alerts.join(cohorts, "subscription_id")
+        .where(is_needed)
+        .selectExpr(*alerts.columns, f"explode(sequence({first}, {first} + shards - 1)) AS {SHARD}")
+    )
+    return dealt, copied

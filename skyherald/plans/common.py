@@ -10,7 +10,7 @@ from skyherald.operators import merge, scopes
 from skyherald.operators.catalog import read_catalog
 from skyherald.operators.fanout import Audience
 from skyherald.operators.preferences import preference_events
-from skyherald.operators.reports import winning_reports
+from skyherald.operators.reports import winning_reports, without_payloads
 from skyherald.schemas import SCHEMAS, STORED_TABLES
 from skyherald.sources.delivered_files import Layout
 from skyherald.sources.scratch import scratch_folder
@@ -70,14 +70,16 @@ def audience_of(tables: Tables, as_of: datetime) -> Audience:
     )
 
 
-def judged_batches_of(tables: Tables) -> DataFrame:
+def judged_batches_of(tables: Tables, *, with_payloads: bool = False) -> DataFrame:
     """The winners of all staged batches, judged on top of the stored alerts."""
-    winners = winning_reports(tables.read(names.STAGING), read_catalog(tables))
+    staged = tables.read(names.STAGING)
+    winners = winning_reports(staged if with_payloads else without_payloads(staged), read_catalog(tables))
     return merge.judge_batches(winners, tables.read(names.ALERTS))
 
 
 def changes_of(tables: Tables) -> DataFrame:
-    return merge.changes_of(judged_batches_of(tables))
+    """The changes of all staged batches, without their payloads."""
+    return merge.changes_of(judged_batches_of(tables)).drop("payload")
 
 
 def events_of(tables: Tables) -> DataFrame:

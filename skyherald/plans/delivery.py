@@ -31,16 +31,14 @@ def fan_out_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAP
 
 def pending_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_AT) -> DataFrame:
     """List undelivered alerts as flat rows, for backlogs too wide for one JSON array."""
-    tables = TableFolder(spark, data_dir)
-    audience, versions = audience_of(tables, as_of), current_versions(tables.read(names.ALERTS))
-    return pushes.pending_alerts(pushes.fetches_at(audience.listeners(), as_of), versions, audience)
+    return pushes.pending_alerts(*_fetch_for_everyone(TableFolder(spark, data_dir), as_of))
 
 
 def page_pending_pushes(
     spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_AT, page_size: int = 50
 ) -> DataFrame:
     """Pack undelivered alerts into numbered JSON pages, for transports that limit a message's size."""
-    return pushes.paged_pushes(pending_alerts(spark, data_dir, as_of=as_of), page_size)
+    return pushes.paged_pushes(*_fetch_for_everyone(TableFolder(spark, data_dir), as_of), page_size)
 
 
 def fetch_pending_pushes(
@@ -136,5 +134,10 @@ def _affected(tables: TableFolder, as_of: datetime) -> DataFrame:
     return fanout.affected_listeners(changes_of(tables), audience_of(tables, as_of))
 
 
+def _fetch_for_everyone(tables: TableFolder, now: datetime) -> tuple[DataFrame, DataFrame, fanout.Audience]:
+    audience = audience_of(tables, now)
+    return pushes.fetches_at(audience.listeners(), now), current_versions(tables.read(names.ALERTS)), audience
+
+
 def _pushes_at(store: Store, now: datetime) -> DataFrame:
     return store.read(names.OUTBOX).where(f"kind = 'batch' AND push_ts = {instant(now)}")

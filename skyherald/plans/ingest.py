@@ -15,7 +15,7 @@ from skyherald.operators.constraints import Constraint
 from skyherald.plans.common import (
     FEEDS_END_AT,
     SNAPSHOT_AT,
-    changes_of,
+    judged_batches_of,
     open_copy,
     open_store,
     saved,
@@ -133,8 +133,8 @@ def replay_alert_changes(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Backfill the change log of all staged batches in one pass, as if merged one by one."""
-    changes = changes_of(TableFolder(spark, data_dir)).drop("id")
-    return saved("replayed_changes", changes, out_dir, by_batch=True)
+    judged = judged_batches_of(TableFolder(spark, data_dir), with_payloads=True)
+    return saved("replayed_changes", merge.changes_of(judged).drop("id"), out_dir, by_batch=True)
 
 
 def alerts_as_of(

@@ -74,7 +74,7 @@ def batch_metrics(
 ) -> DataFrame:
     """Report per batch how much was staged, how much changed and how many followers were served."""
     tables = TableFolder(spark, data_dir)
-    changes = materialize(changes_of(tables).drop("payload"), "changes")
+    changes = materialize(changes_of(tables), "changes")
     affected = affected_listeners(changes, audience_of(tables, as_of))
     staged = tables.read(names.STAGING)
     metrics = history.batch_metrics(staged, read_catalog(tables), changes, affected)

@@ -75,7 +75,7 @@ def test_one_stale_follower_does_not_burden_the_others(spark):
         "timestamp_seconds(IF(id = 0, 0, 999995)) AS cursor",
     )
     alerts = spark.range(1, 1001).selectExpr(
-        "1L AS subscription_id", "timestamp_seconds(1000 * id) AS updated_at"
+        "1L AS subscription_id", "timestamp_seconds(1000 * id) AS updated_at", "timestamp(NULL) AS valid_from"
     )
 
     dealt, copied = shards.shard_by_lag(fetches, alerts, alerts)
@@ -83,6 +83,20 @@ def test_one_stale_follower_does_not_burden_the_others(spark):
     assert dealt.join(copied, ["subscription_id", shards.SHARD]).count() == 1_000 + 1_999
 
 
+def test_the_work_for_a_backlog_of_batches_grows_linearly(spark):
+    batches = spark.range(1, 501).selectExpr(
+        "1L AS subscription_id",
+        "1L AS user_subscription_id",
+        "timestamp_seconds(300 * id) AS push_ts",
+        "timestamp_seconds(300 * id - 300) AS cursor",
+    )
+    changes = batches.selectExpr("subscription_id", "push_ts AS updated_at", "push_ts AS valid_from")
+
+    dealt, copied = shards.shard_by_lag(batches, changes, changes)
+
+    assert 500 <= dealt.join(copied, ["subscription_id", shards.SHARD]).count() <= 2 * 500
+
+
 def test_only_small_tables_are_broadcast(spark):
     def is_hinted(rows):
         return "broadcast" in rows._jdf.queryExecution().analyzed().toString()
