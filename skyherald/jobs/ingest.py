@@ -15,20 +15,23 @@ from skyherald.operators.ids import fill_ids
 from skyherald.operators.reports import rejected_reports, winning_reports
 from skyherald.schemas import ALERT_KEY, SCHEMAS
 from skyherald.sources.scratch import materialize
-from skyherald.sources.store import Transaction
+from skyherald.sources.store import Step, Transaction
 from skyherald.sources.tables import Tables
 
+_BATCH_CLOCK = "merged_batches"
+
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did: the alerts `before` it, and its `merge.linked` changes.
+    """What a merge did: the `reports` that it took, the alerts `before` it, and its `merge.linked` changes.
 
     `merged_at` is the time of a single burst, or None if each change brings its batch's time.
     """
 
+    reports: DataFrame
     before: DataFrame
     changes: DataFrame
-    merged_at: datetime | None
+    merged_at: datetime | None = None
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -62,15 +65,19 @@ def merge_burst(
     winners, alerts = _screen(tx, reports, per_batch=False), _stored_alerts(tx)
     concerned = narrowed(alerts, reports, ALERT_KEY)
     judged = merge.judge_burst(winners, concerned, now, refresh_payload=refresh_payload)
-    return _apply(tx, alerts, merge.linked_burst(merge.changes_of(judged)), now)
+    return Merged(reports, alerts, _apply(tx, alerts, merge.linked_burst(merge.changes_of(judged))), now)
 
 
 def merge_batches(tx: Transaction, reports: DataFrame, *, refresh_payload: bool = False) -> Merged:
-    """Merge `reports` as one batch per `batch_ts`, in time order, yet all in a single pass."""
+    """Merge `reports` as one batch per `batch_ts`, in time order, yet all in a single pass.
+
+    A batch that is offered again, or after a later one, would undo newer state and is quarantined.
+    """
+    reports = _not_yet_merged(tx, reports)
     winners, alerts = _screen(tx, reports, per_batch=True), _stored_alerts(tx)
     concerned = narrowed(alerts, reports, ALERT_KEY)
     judged = merge.judge_batches(winners, concerned, refresh_payload=refresh_payload)
-    return _apply(tx, alerts, merge.linked(merge.changes_of(judged)))
+    return Merged(reports, alerts, _apply(tx, alerts, merge.linked(merge.changes_of(judged))))
 
 
 def stamp(tx: Transaction, affected: DataFrame) -> None:
@@ -113,6 +120,22 @@ def announce_and_push(
     return affected
 
 
+def _not_yet_merged(tx: Transaction, reports: DataFrame) -> DataFrame:
+    """The reports of batches later than all that were merged; the rest go to quarantine."""
+    first, last = reports.selectExpr("unix_micros(min(batch_ts))", "unix_micros(max(batch_ts))").first()
+    if first is None:
+        return reports
+    merged_up_to = tx.last_step(_BATCH_CLOCK)
+    if merged_up_to is None or first > merged_up_to:
+        tx.mark_done(Step(_BATCH_CLOCK, last))
+        return reports
+    tx.mark_done(Step(_BATCH_CLOCK, max(last, merged_up_to)))
+    is_new = f"unix_micros(batch_ts) > {merged_up_to}"
+    repeated = reports.where(f"NOT {is_new}").selectExpr("*", "'batch_already_merged' AS reason")
+    tx.append(names.quarantine("reports"), repeated)
+    return reports.where(is_new)
+
+
 def _screen(tx: Transaction, reports: DataFrame, *, per_batch: bool) -> DataFrame:
     """Quarantine the unusable reports, and return the winners among the rest."""
     catalog = read_catalog(tx)
@@ -125,11 +148,9 @@ def _stored_alerts(tx: Transaction) -> DataFrame:
     return tx.read(names.ALERTS)
 
 
-def _apply(
-    tx: Transaction, alerts: DataFrame, changes: DataFrame, merged_at: datetime | None = None
-) -> Merged:
+def _apply(tx: Transaction, alerts: DataFrame, changes: DataFrame) -> DataFrame:
     """Give new alerts ids that no live or archived one has, log the changes and upsert them."""
     taken = alerts.unionByName(tx.read(names.ALERT_ARCHIVE)) if tx.has(names.ALERT_ARCHIVE) else alerts
     logged = tx.append(names.ALERT_CHANGES, fill_ids(changes, ALERT_KEY, taken)).result()
     tx.upsert(names.ALERTS, merge.changed_alerts(logged), ALERT_KEY)
-    return Merged(alerts, logged, merged_at)
+    return logged

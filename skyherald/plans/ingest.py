@@ -22,7 +22,7 @@ from skyherald.plans.common import (
     targets_of,
 )
 from skyherald.schemas import STORED_TABLES
-from skyherald.sources.store import Step, Transaction
+from skyherald.sources.store import Transaction
 from skyherald.sources.tables import TableFolder
 
 
@@ -159,7 +159,7 @@ def backfill_alerts_fresh_payload(
         tx.compact(names.ALERTS)
 
     store = open_copy(tables, out_dir)
-    store.run(backfill, Step(f"backfill {data_dir}"))
+    store.run(backfill)
     return store.read(names.ALERTS)
 
 

@@ -20,6 +20,7 @@ from skyherald.plans.ingest import merge_staged_alerts
 from skyherald.sources.store import Store
 from skyherald.sources.tables import TableFolder
 from skyherald.streaming import ingest, listeners, monitors
+from skyherald.streaming.escalation import ESCALATIONS, escalate_overdue
 from skyherald.streaming.runner import DELIVERIES, Recording, Replay, channel_of, drain, inbox_of
 from skyherald.streaming.service import IngestService
 
@@ -284,6 +285,24 @@ def stream_mutes_after_alerts(
     return monitors.mutes_after_alerts(store)
 
 
+def stream_overdue_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patience: timedelta = timedelta(minutes=30),
+    least_severity: int = 3,
+    deliveries: int = DELIVERIES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Follow the merge's change log and escalate severe alerts that are not cleared within `patience`."""
+    store = open_copy(TableFolder(spark, data_dir), out_dir)
+    reports = _recording(store, data_dir, names.STAGING)
+    for _ in Replay([reports], deliveries).turns():
+        drain(ingest.merge_reports(reports.stream(), store))
+        drain(escalate_overdue(store.follow(names.ALERT_CHANGES), store, patience, least_severity))
+    return store.read(ESCALATIONS)
+
+
 def _recording(store: Store, data_dir: str, feed: str, position: str | None = None) -> Recording:
     rows = TableFolder(store.spark, data_dir).read(feed)
     return Recording(inbox_of(store, feed), rows, position or _ARRIVAL_ORDER[feed])

@@ -62,7 +62,8 @@ def track_open_alerts(reports: DataFrame, store: Store) -> DataStreamWriter:
 
     def step(tx: Transaction, rows: DataFrame) -> None:
         merged = ingest.merge_batches(tx, rows)
-        counts = history.open_alert_counts(rows, merged.changes, merged.before, tx.read(names.CONDITIONS))
+        conditions = tx.read(names.CONDITIONS)
+        counts = history.open_alert_counts(merged.reports, merged.changes, merged.before, conditions)
         tx.append(OPEN_ALERT_COUNTS, counts)
 
     return transactional(reports, store, "track_open_alerts", step)

@@ -49,6 +49,7 @@ def test_a_second_run_changes_nothing(spark, awkward_dir, with_siblings, name, t
         "stream_hold_alerts",
         "stream_mutes_after_alerts",
         "stream_open_alert_counts",
+        "stream_overdue_alerts",
         "stream_readings_to_alerts",
         "stream_silent_feeds",
         "stream_stage_observations",
@@ -72,7 +73,8 @@ def test_a_replay_that_is_cut_differently_and_interrupted_ends_the_same(
         own.is_doomed = False
         assert_matches_spec(run(), name, awkward_dir)
 
-    monkeypatch.setattr(runner, "drain", drain_and_maybe_die)
+    for module in (runner, streams):
+        monkeypatch.setattr(module, "drain", drain_and_maybe_die)
     with_siblings(check)
 
 
