@@ -114,9 +114,7 @@ def announce_and_push(
     else:
         fetches = pushes.fetches_at(affected, merged.merged_at)
     written = tx.append(names.OUTBOX, pushes.fetch_pushes(fetches, merged.versions, audience))
-    stamped = fanout.mark_triggered(affected)
-    moved = pushes.advance_cursors(stamped, written.result(), keep_others=True)
-    tx.upsert(names.USER_SUBSCRIPTIONS, moved, ["id"])
+    tx.upsert(names.USER_SUBSCRIPTIONS, pushes.mark_served(affected, written.result()), ["id"])
     return affected
 
 

@@ -44,4 +44,6 @@ def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame
     Such a join cannot broadcast the batch, and would shuffle the whole table to serve a few rows.
     """
     keys = batch.selectExpr(*on)
-    return table.join(F.broadcast(keys), list(on), "left_semi") if is_dwarfed(keys, table) else table
+    if not is_dwarfed(keys, table):
+        return table
+    return table.join(F.broadcast(keys.distinct()), list(on), "left_semi")

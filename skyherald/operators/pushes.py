@@ -137,19 +137,25 @@ def toggle_pushes(toggles: DataFrame, versions: DataFrame, audience: Audience) -
     )
 
 
-def advance_cursors(
-    user_subscriptions: DataFrame, pushes: DataFrame, *, keep_others: bool = False
-) -> DataFrame:
+def advance_cursors(user_subscriptions: DataFrame, pushes: DataFrame) -> DataFrame:
     """The user subscriptions that were pushed to, with `pushed_at` moved to their last push."""
-    last_pushes = pushes.groupBy(F.expr("user_subscription_id AS id")).agg(
-        F.expr("max(push_ts) AS push_ts")
+    last_pushes = pushes.groupBy(F.expr("user_subscription_id AS id")).agg(F.expr("max(push_ts) AS push_ts"))
+    return user_subscriptions.join(last_pushes, "id").selectExpr(
+        "id", "user_id", "subscription_id", "push_ts AS pushed_at", "alerts_triggered_at"
     )
-    return user_subscriptions.join(last_pushes, "id", "left" if keep_others else "inner").selectExpr(
-        "id",
-        "user_id",
-        "subscription_id",
-        "nvl(push_ts, pushed_at) AS pushed_at",
-        "alerts_triggered_at",
+
+
+def mark_served(affected: DataFrame, pushes: DataFrame) -> DataFrame:
+    """`fanout.mark_triggered` and `advance_cursors` in one shuffle, for pushes to the `affected`."""
+    return (
+        affected.unionByName(pushes.selectExpr("user_subscription_id", "push_ts"), allowMissingColumns=True)
+        .groupBy(F.expr("user_subscription_id AS id"))
+        .agg(
+            F.expr("max(user_id) AS user_id"),
+            F.expr("max(subscription_id) AS subscription_id"),
+            F.expr("nvl(max(push_ts), max(pushed_at)) AS pushed_at"),
+            F.expr("max(batch_ts) AS alerts_triggered_at"),
+        )
     )
 
 

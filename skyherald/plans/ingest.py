@@ -32,7 +32,7 @@ def evaluate_thresholds(
     """Turn readings into on/off reports by threshold and direction; quarantine the unusable ones."""
     tables = TableFolder(spark, data_dir)
     readings, catalog = tables.read(names.READINGS), read_catalog(tables)
-    saved(names.quarantine("readings"), thresholds.rejected_readings(readings, catalog), out_dir)
+    saved(names.quarantine("recorded_readings"), thresholds.rejected_readings(readings, catalog), out_dir)
     return thresholds.evaluate_thresholds(readings, catalog).selectExpr(
         "seq", "condition_id", "target_id", "target_type", "value", "is_on", "payload", "received_at"
     )
@@ -58,12 +58,12 @@ def validate_observations(
 
     def split(tx: Transaction) -> None:
         tx.replace("valid_reports", reports.usable_reports(staged, catalog).select(*staged.columns))
-        tx.replace(names.quarantine("reports"), reports.rejected_reports(staged, catalog))
+        tx.replace(names.quarantine("staged_reports"), reports.rejected_reports(staged, catalog))
 
     store = open_store(spark, out_dir)
     store.run(split)
     return (
-        store.read(names.quarantine("reports"))
+        store.read(names.quarantine("staged_reports"))
         .groupBy("seq", "batch_ts", "condition_id", "target_id", "reason")
         .agg(F.expr("count(*) AS copies"))
     )

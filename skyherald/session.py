@@ -28,6 +28,8 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,7 +38,11 @@ def start_session(
     builder = SparkSession.builder.appName("skyherald").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    context = spark.sparkContext
+    if is_local(context.master) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def is_local(master: str) -> bool:
@@ -51,7 +57,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -86,7 +86,8 @@ def merge_readings(
     """Test readings against their thresholds and merge each `window` of them as one batch.
 
     The newest window may still grow, so its winners wait until a later one begins or until
-    `close_reading_window` is called. How the stream is cut therefore does not matter.
+    `close_reading_window` is called. How the stream is cut therefore does not matter, but its order
+    does: a reading for a window that is already merged goes to quarantine.
     """
     report_columns = columns_of(names.STAGING)
 
@@ -126,7 +127,9 @@ def hold_readings(
 
     def step(tx: Transaction, rows: DataFrame) -> None:
         tx.create(HOLDS, holds.STATE_SCHEMA)
-        reports = thresholds.flag_readings(rows, read_catalog(tx))
+        catalog = read_catalog(tx)
+        tx.append(names.quarantine("readings"), thresholds.rejected_readings(rows, catalog))
+        reports = thresholds.flag_readings(rows, catalog)
         held = holds.apply_holds(reports, hold, holds.IN_ARRIVAL_ORDER, tx.read(HOLDS))
         held = tx.append(HELD_REPORTS, held).result()
         tx.upsert(HOLDS, holds.state_after(held), ALERT_KEY)

@@ -53,6 +53,7 @@ def as_if_at_scale(monkeypatch):
     monkeypatch.setattr(sequences, "HOT_KEY_SHARES", 0)
     monkeypatch.setattr(shards, "RECIPIENTS_PER_SHARD", 2)
     monkeypatch.setattr(broadcasts, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr("skyherald.sources.store.SMALL_TABLE_BYTES", 0)
 
 
 @pytest.fixture

@@ -90,6 +90,7 @@ def test_one_change_narrows_large_tables_to_its_own_subscription(spark, sample_d
     concerned = narrowed(alerts, change, ALERT_KEY)
     part = audience.around_changes(change)
 
-    assert concerned.count() == 1 and "hashpartitioning" not in explain(concerned)
+    above_alerts_scan = explain(concerned).partition("FileScan")[0]
+    assert concerned.count() == 1 and "Exchange" not in above_alerts_scan
     assert part.targets.select("subscription_id").distinct().count() == 1
     assert tuples(fan_out(concerned, part)) == tuples(fan_out(concerned, audience))

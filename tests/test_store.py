@@ -28,7 +28,15 @@ def test_upserts_overlay_a_copy_and_leave_the_original_alone(spark, store, words
     assert tuples(spark.read.parquet(original)) == [(1, "a"), (2, "b")]
 
 
-def test_patches_are_folded_in_and_the_old_folders_reported(store, words):
+def test_a_small_table_keeps_one_patch_at_most(store, words):
+    for turn in range(4):
+        store.run(lambda tx, n=turn: tx.upsert("words", words((n, "x")), ["id"]))
+    assert store.read("words").count() == 4
+    assert len({Path(file).parent for file in store.read("words").inputFiles()}) == 2
+
+
+def test_patches_are_folded_in_and_the_old_folders_reported(store, words, monkeypatch):
+    monkeypatch.setattr("skyherald.sources.store.SMALL_TABLE_BYTES", 0)
     for turn in range(MAX_PATCHES + 3):
         store.run(lambda tx, n=turn: tx.upsert("words", words((0, str(n)), (n + 1, "x")), ["id"]))
 
