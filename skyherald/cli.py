@@ -67,6 +67,16 @@ def switch(args: argparse.Namespace) -> None:
     _store(args).run(work)
 
 
+def refresh_targets(args: argparse.Namespace) -> None:
+    """Rebuild what each subscription watches, so that landed flights stop fanning out."""
+    _store(args).run(lambda tx: setup.rebuild_targets(tx, args.at))
+
+
+def fetch(args: argparse.Namespace) -> None:
+    """Push the undelivered alerts of every user subscription, or of those that pass a filter."""
+    _store(args).run(lambda tx: delivery.push_pending(tx, ingest.stored_audience(tx), args.at, args.where))
+
+
 def recover(args: argparse.Namespace) -> None:
     """Push to the user subscriptions whose notification was lost."""
     _store(args).run(lambda tx: delivery.recover_missed(tx, ingest.stored_audience(tx), args.at))
@@ -125,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     add("enroll", enroll, "store", "source", timed=True)
     add("merge", merge, "store", "source", timed=True)
     add("switch", switch, "store", "source")
+    add("targets", refresh_targets, "store", timed=True)
+    add("fetch", fetch, "store", timed=True).add_argument("--where", default="true", help="a SQL filter")
     add("recover", recover, "store", timed=True)
     add("live", live, "store", timed=True)
     add("show", show, "store", "table").add_argument("--where", default="true", help="a SQL filter")

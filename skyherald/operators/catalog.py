@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from skyherald.functions.literals import one_of
-from skyherald.operators.broadcasts import broadcast_if_small
+from skyherald.operators.broadcasts import MAX_BROADCAST_BYTES, broadcast_if_small
 from skyherald.operators.ids import number_rows
 from skyherald.schemas import DESTINATION_AIRPORT, FLIGHT, SCHEMAS, SOURCE_AIRPORT
+from skyherald.session import estimated_bytes
 from skyherald.sources.tables import Tables, literal_table
 
 
@@ -106,10 +107,16 @@ def read_catalog(tables: Tables) -> DataFrame:
 
 
 def for_each_condition(rows: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Repeat each row once per condition, as `condition_id`, where the row already lies.
+    """Repeat each row once per condition, as `condition_id`.
 
-    The conditions are the service's configuration, so their number does not grow with the data.
+    The conditions are the service's configuration, so their ids normally fit into one small array and
+    no row has to move. Beyond that size they are joined in blocks.
     """
+    blocks = estimated_bytes(conditions) // MAX_BROADCAST_BYTES + 1
+    if blocks > 1:
+        spread = rows.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+        in_blocks = conditions.selectExpr("id AS condition_id", f"pmod(hash(id), {blocks}) AS block")
+        return spread.join(in_blocks, "block").drop("block")
     condition_ids = conditions.selectExpr("collect_list(id)").scalar()
     listed = rows.withColumn("condition_ids", condition_ids)
     return listed.selectExpr(*rows.columns, "explode(condition_ids) AS condition_id")

@@ -10,13 +10,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyherald.sources.scratch import (
-    materialize,
-    materialize_with_totals,
-    observed,
-    scratch_folder,
-    write_folder,
-)
+from skyherald.sources.scratch import materialize, materialize_with_totals
+
+# A search folds its levels into one table this often, so that a deep one does not slow down as it goes.
+_LEVELS_PER_REWRITE = 8
 
 
 def nearest_origins(origins: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -24,18 +21,17 @@ def nearest_origins(origins: DataFrame, step: Callable[[DataFrame], DataFrame])
 
     `step` maps a frontier (node, origin) to the nodes one link further, with their origins.
     """
-    spark = origins.sparkSession
-    folder = scratch_folder(spark, "search")
-    frontier = origins.selectExpr("node", "node AS origin")
+    frontier, reached = origins.selectExpr("node", "node AS origin"), None
     for steps in count():
-        level, found = observed(frontier.selectExpr("*", f"{steps} AS steps"), nodes="count(*)")
-        write_folder(level, f"{folder}/{steps}")
-        reader = spark.read.schema(level.schema).option("recursiveFileLookup", True)
-        reached = reader.parquet(folder)
-        if found.get["nodes"] == 0:
+        numbered = frontier.selectExpr("*", f"{steps} AS steps")
+        level, found = materialize_with_totals(numbered, "search", nodes="count(*)")
+        reached = level if reached is None else reached.union(level)
+        if found["nodes"] == 0:
             return reached
+        if (steps + 1) % _LEVELS_PER_REWRITE == 0:
+            reached = materialize(reached.hint("rebalance", "node"), "search")
         frontier = (
-            step(reader.parquet(f"{folder}/{steps}").drop("steps"))
+            step(level.drop("steps"))
             .groupBy("node")
             .agg(F.expr("min(origin) AS origin"))
             .join(reached, "node", "left_anti")

@@ -37,6 +37,14 @@ def test_a_service_is_set_up_fed_and_muted(spark, store, tmp_path, capsys):
     assert sent == [(at(5), "batch", 1, 1), (at(6), "toggle", 1, 0)]
     assert "User 42" in capsys.readouterr().out
 
+    latecomers = str(tmp_path / "latecomers")
+    literal_table(spark, [(2, 43, 7), (3, 44, 7)], schema).write.parquet(latecomers)
+    main(["enroll", store.root, latecomers])
+    main(["fetch", store.root, "--where", "user_id = 43"])
+    main(["targets", store.root, "--at", "2026-02-04"])
+    main(["fetch", store.root])
+    assert tuples(store.read(names.OUTBOX), "user_subscription_id") == [(1,), (1,), (2,)]
+
 
 def test_a_wrong_store_is_reported_plainly(store):
     with pytest.raises(SystemExit, match="no 'outbox'; it holds nothing yet"):

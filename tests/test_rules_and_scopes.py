@@ -44,6 +44,13 @@ def test_seeding_keeps_the_rules_that_name_a_template(spark, awkward_dir):
     assert tuples(seeded, "condition_id", "threshold") == [(1, 9), (2, 50), (3, 20)]
 
 
+@pytest.mark.parametrize("byte_limit", [16, 10**6])
+def test_rows_meet_every_condition_whatever_the_catalog_size(spark, monkeypatch, byte_limit):
+    monkeypatch.setattr(catalog, "MAX_BROADCAST_BYTES", byte_limit)
+    repeated = catalog.for_each_condition(spark.range(2).toDF("follower"), spark.range(9))
+    assert tuples(repeated) == [(follower, condition) for follower in range(2) for condition in range(9)]
+
+
 def test_every_reading_is_evaluated_strictly_or_rejected_with_a_reason(spark, stock_catalog):
     fog, wind = 4, 5
     outcomes = [
