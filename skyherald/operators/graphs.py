@@ -94,7 +94,8 @@ def _lowest_parents(forest: DataFrame) -> DataFrame:
 
 
 def _large_star(forest: DataFrame) -> DataFrame:
-    grandparents = _lowest_parents(forest).withColumnRenamed("node", "parent")
+    """The aggregate is written first: adaptive execution only splits a hub's join if it is a plain one."""
+    grandparents = materialize(_lowest_parents(forest), "components").withColumnRenamed("node", "parent")
     lifted = forest.join(grandparents, "parent", "left")
     return lifted.selectExpr("node", "nvl(lowest, parent) AS parent")
 
