@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BLOCK_SIZE = 2_000_000
+BLOCK_SIZE = 1_000_000
+
+_BLOCKS_PER_SORT = 8
 
 
 def column(name: str) -> Column:
@@ -54,18 +56,25 @@ def annotate(
     """Add the columns of `schema`, which `work` returns by name for each block of texts.
 
     Only the text is sent to Python and nothing is shuffled. A worker's memory follows the larger of
-    `block_size` and the longest text, not the size of a partition.
+    `block_size` and the longest text, not the size of a partition. Nearby texts of like length share
+    a block, so that code which steps through all of them at once wastes few steps.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
+    def of_block(texts: pa.Array) -> pa.Array:
+        found = work(texts.to_pylist())
+        arrays = [pa.array(found[field.name], field.type) for field in fields]
+        return pa.StructArray.from_arrays(arrays, fields=fields)
+
     @F.arrow_udf(struct)
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for block in blocks(pc.binary_length(batch).to_numpy(), block_size):
-                found = work(batch[block].to_pylist())
-                arrays = [pa.array(found[field.name], field.type) for field in fields]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
+            sizes = pc.binary_length(batch).to_numpy()
+            for stretch in blocks(sizes, _BLOCKS_PER_SORT * block_size):
+                order = stretch.start + np.argsort(sizes[stretch], kind="stable")
+                found = [of_block(batch.take(order[block])) for block in blocks(sizes[order], block_size)]
+                yield pa.concat_arrays(found).take(np.argsort(order))
 
     packed = f"_{uuid.uuid4().hex}"
     annotated = docs.withColumn(packed, by_block(whole_text(text_col)))

@@ -95,9 +95,9 @@ def score_quality(
 
 def fit_nbsvm(texts: Sequence[np.ndarray], labels: np.ndarray, cost: float) -> NbSvm:
     """Fit to each text's distinct n-gram numbers and its 0/1 label."""
-    counts = np.zeros((2, 2**FEATURE_BITS), np.float32)
+    counts = np.zeros((2, 2**FEATURE_BITS), np.int32)
     for ngrams, label in zip(texts, labels, strict=True):
-        counts[label, ngrams] += 1
+        counts[label][ngrams] += 1
     is_used = counts.sum(axis=0) >= _MIN_TEXTS_PER_NGRAM
     smoothed = counts[:, is_used] + 1
     bad, good = smoothed / smoothed.sum(axis=1, keepdims=True)
@@ -140,8 +140,8 @@ def _ngrams(texts: list[str]) -> pa.ListArray:
     shapes = tokens.shapes() * np.uint64(2) + (words == previous)
     pairs = combine(shapes, tokens.shifted(shapes, -1))
     hashes = (words, combine(words, previous), pairs, combine(pairs, tokens.shifted(shapes, -2)))
-    numbers = np.stack([buckets(of_order, FEATURE_BITS) for of_order in hashes], axis=1)
-    found = [np.sort(part, axis=None) for part in np.split(numbers, tokens.offsets[1:-1])]
+    numbers = np.stack([buckets(of_order, FEATURE_BITS) for of_order in hashes], dtype=np.int32)
+    found = [np.sort(part, axis=None) for part in np.split(numbers, tokens.offsets[1:-1], axis=1)]
     return pa.array([ngrams[np.diff(ngrams, prepend=-1) > 0] for ngrams in found], pa.list_(pa.int32()))
 
 

@@ -24,7 +24,8 @@ class Tokens:
     """
 
     def __init__(self, texts: Sequence[str]):
-        self.chars = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.int32)
+        joined = "\n".join(["", *texts, ""])
+        self.chars = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.intp)
         self._alphabet = np.flatnonzero(np.bincount(self.chars))
         kinds = self._per_char(_kind_of, np.uint8)
         cuts = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == SIGN)) + 1
@@ -123,7 +124,7 @@ def combine(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
 
 def buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
     """Feature numbers below 2 ** `bits`."""
-    return (hashes >> np.uint64(64 - bits)).astype(np.int32)
+    return (hashes >> np.uint64(64 - bits)).view(np.int64)
 
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
