@@ -11,8 +11,7 @@ import numpy as np
 
 from skyherald.llm.blocks import offsets_of, places_within
 
-# A token has many features but one transition, which must move faster to keep up with their sum.
-_TRANSITION_PACE = 5
+_IMPOSSIBLE = -1e9
 
 
 class Chains:
@@ -55,10 +54,6 @@ class Features:
     owners: np.ndarray
     items: np.ndarray
 
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        """Per token and label, the sum of its features' weights."""
-        return _sum_rows(weights, self.numbers, self.owners).take(self.items, axis=0)
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -71,36 +66,45 @@ class Batch:
 
 @dataclass(frozen=True)
 class Crf:
-    """A weight per feature and label, and one per pair of neighbouring labels."""
+    """A weight per feature and label, one per pair of neighbouring labels, and a `head_start` for label 0."""
 
     weights: np.ndarray
     transitions: np.ndarray
+    head_start: float = 0.0
+
+    def item_scores(self, features: Features) -> np.ndarray:
+        scores = _sum_rows(self.weights, features.numbers, features.owners)
+        scores[:, 0] += self.head_start
+        return scores
 
-    def marginals(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def marginals(self, features: Features, offsets: np.ndarray) -> np.ndarray:
         """Each token's probability of each label given its whole sequence, by forward-backward."""
         chains = Chains(offsets)
-        _, forward, backward = self._sweep(chains.pack(scores), chains)
+        _, forward, backward = self._sweep(features, chains)
         forward *= backward
         return chains.unpack(_normalised(forward))
 
-    def best_labels(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The likeliest labelling of each sequence, by Viterbi; ties go to the lower label."""
-        chains = Chains(offsets)
-        best = np.ascontiguousarray(chains.pack(scores).T)
-        moves = self.transitions[:, :, None]
-        for before, here in chains.steps():
-            reached = np.maximum.reduce(best[:, None, before] + moves)
-            reached -= reached[0].copy()
-            best[:, here] += reached
-        labels = best.argmax(axis=0)
-        for before, here in chains.steps(backwards=True):
-            labels[before] = (best[:, before] + self.transitions.take(labels[here], axis=1)).argmax(axis=0)
-        return chains.unpack(labels)
+    def best_labels(self, features: Features, offsets: np.ndarray) -> np.ndarray:
+        """The likeliest labelling of each sequence, by Viterbi.
+
+        Where label 0 leads by more than any two transitions could make up, every best path takes it.
+        Such tokens cut a sequence into independent stretches, so long plain texts take few steps.
+        """
+        scores, moves = self.item_scores(features), self.transitions
+        gains = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
+        is_settled = (scores[:, :1] >= scores + gains).all(axis=1)
+        scores[is_settled, 1:] = _IMPOSSIBLE
+        is_open = np.pad(~is_settled[features.items], 1)
+        tokens = np.flatnonzero(is_open[:-2] | is_open[1:-1] | is_open[2:])
+        cuts = np.flatnonzero((np.diff(tokens, prepend=-2) > 1) | np.isin(tokens, offsets))
+        chains, labels = Chains(np.append(cuts, len(tokens))), np.zeros(len(features.items), int)
+        labels[tokens] = chains.unpack(self._viterbi(scores[chains.pack(features.items[tokens])], chains))
+        return labels
 
     def gradients(self, batch: Batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the negative log-likelihood: the features in use, their slopes, and the transitions' slopes."""
         features, chains = batch.features, Chains(batch.offsets)
-        evidence, forward, backward = self._sweep(chains.pack(features.scores(self.weights)), chains)
+        evidence, forward, backward = self._sweep(features, chains)
         truth = np.eye(len(self.transitions), dtype=np.float32)[chains.pack(batch.labels)]
         errors = chains.unpack(_normalised(forward * backward) - truth)
         used, compact = np.unique(features.numbers, return_inverse=True)
@@ -111,9 +115,20 @@ class Crf:
         move_errors = moves * (forward[before].T @ onward) - truth[before].T @ truth[here]
         return used, _sum_rows(per_item, features.owners, compact), move_errors
 
-    def _sweep(self, scores: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _viterbi(self, best: np.ndarray, chains: Chains) -> np.ndarray:
+        for before, here in chains.steps():
+            reached = (best[before, :, None] + self.transitions).max(axis=1)
+            best[here] += reached - reached[:, :1]
+        labels = best.argmax(axis=1)
+        for before, here in chains.steps(backwards=True):
+            labels[before] = (best[before] + self.transitions.T[labels[here]]).argmax(axis=1)
+        return labels
+
+    def _sweep(self, features: Features, chains: Chains) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's own evidence and both messages, rescaled at each step so that none underflows."""
-        evidence = _normalised(np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -40)))
+        scores = self.item_scores(features)
+        of_items = _normalised(np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -40)))
+        evidence = of_items.take(chains.pack(features.items), axis=0)
         moves, ones = np.exp(self.transitions), np.ones_like(self.transitions)
         forward, backward = evidence.copy(), np.ones_like(evidence)
         for before, here in chains.steps():
@@ -127,10 +142,22 @@ class Crf:
 
 
 def fit_crf(
-    batches: Sequence[Batch], n_features: int, n_labels: int, *, epochs: int, rate: float, decay: float
+    batches: Sequence[Batch],
+    n_features: int,
+    n_labels: int,
+    *,
+    epochs: int,
+    rate: float,
+    transition_rate: float,
+    decay: float,
+    head_start: float = 0.0,
 ) -> Crf:
-    """Maximise the conditional likelihood by AdaGrad, with an L2 `decay` on the weights in use."""
-    crf = Crf(np.zeros((n_features, n_labels), np.float32), np.zeros((n_labels, n_labels), np.float32))
+    """Maximise the conditional likelihood by AdaGrad, with an L2 `decay` on the weights in use.
+
+    With a `head_start`, tokens unlike any in the batches get label 0.
+    """
+    weights, transitions = (np.zeros((rows, n_labels), np.float32) for rows in (n_features, n_labels))
+    crf = Crf(weights, transitions, head_start)
     weight_squares, move_squares = np.ones_like(crf.weights), np.ones_like(crf.transitions)
     for batch in [batch for batch in batches if len(batch.labels)] * epochs:
         used, slopes, move_slopes = crf.gradients(batch)
@@ -138,7 +165,7 @@ def fit_crf(
         weight_squares[used] += slopes**2
         move_squares += move_slopes**2
         crf.weights[used] -= rate * slopes / np.sqrt(weight_squares[used])
-        crf.transitions[:] -= _TRANSITION_PACE * rate * move_slopes / np.sqrt(move_squares)
+        crf.transitions[:] -= transition_rate * move_slopes / np.sqrt(move_squares)
     return crf
 
 
@@ -149,6 +176,5 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
 
 def _sum_rows(table: np.ndarray, rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Add up `table[rows]` by `groups`, a column at a time so that it is never built whole."""
-    rows, groups = rows.astype(np.intp), groups.astype(np.intp)
     sums = [np.bincount(groups, values[rows]) for values in table.T]
-    return np.stack(sums, axis=1).astype(np.float32)
+    return np.stack(sums, axis=1, dtype=np.float32)

@@ -42,8 +42,7 @@ class LanguageModel:
         tokens = Tokens(texts)
         words = np.flatnonzero(tokens.has_letter() & bool(self.languages))
         offsets, owners = np.searchsorted(words, tokens.offsets), tokens.owners[words]
-        scores = _features(tokens, words, self.lexicon).scores(self.crf.weights)
-        chances = self.crf.marginals(scores, offsets)
+        chances = self.crf.marginals(_features(tokens, words, self.lexicon), offsets)
         expected = np.stack([np.bincount(owners, chance, len(texts)) for chance in chances.T], axis=1)
         names, counts = pa.array([*self.languages, UNDETERMINED]), np.diff(offsets)
         likeliest = chances.argmax(axis=1)
@@ -79,7 +78,9 @@ def fit_language_model(
     parts = list(blocks([len(run) for run in runs], min(_BATCH_CHARS, sum(map(len, runs)) // 16 + 1)))
     lexicon = _lexicon([(runs[part], run_labels[part]) for part in parts], len(languages))
     batches = [_spliced(runs[part], run_labels[part], lexicon) for part in parts]
-    crf = fit_crf(batches, 2**_FEATURE_BITS, max(len(languages), 1), epochs=epochs, rate=0.1, decay=0.01)
+    crf = fit_crf(
+        batches, 2**_FEATURE_BITS, max(len(languages), 1), epochs=epochs, rate=0.1, transition_rate=0.5, decay=0.01
+    )
     return LanguageModel(languages, lexicon, crf)
 
 
@@ -90,7 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
     ties go to the first language by name. A text that is null or has no letter gets `und`, score zero
     and no spans, as do all texts under a model that had nothing to learn from.
     """
-    block_size = BLOCK_SIZE * 8 // max(len(model.languages), 8)
+    block_size = BLOCK_SIZE * 16 // max(len(model.languages), 8)
     return annotate(docs, text_col, model.label, _SCHEMA, block_size)
 
 
@@ -98,7 +99,7 @@ def _features(tokens: Tokens, words: np.ndarray, lexicon: WordTable) -> Features
     """The features of the tokens numbered `words`, worked out once per distinct word."""
     samples, items = distinct(tokens.hashes[words])
     starts, ends = tokens.starts[words[samples]], tokens.ends[words[samples]]
-    everyone = np.arange(len(samples), dtype=np.int32)
+    everyone = np.arange(len(samples))
     found = [(combine(lexicon[tokens.hashes[words[samples]]], _LEXICON), everyone)]
     for length in _AFFIX_LENGTHS:
         prefixes = tokens.hash_spans(starts, np.minimum(starts + length, ends))

@@ -7,7 +7,7 @@ names, street addresses, identity numbers, local phone numbers and mistyped or r
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyherald.llm.blocks import annotate, blocks, column, whole_text
 from skyherald.llm.crf import Batch, Crf, Features, fit_crf
-from skyherald.llm.tokens import LETTER, Tokens, buckets, combine
+from skyherald.llm.tokens import LETTER, Tokens, WordTable, buckets, combine, distinct
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
@@ -28,7 +28,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _FEATURE_BITS = 17
-_BATCH_CHARS = 4_000
+_MIN_WORD_COUNT = 3
+_BATCH_CHARS = 8_000
+_TRAINING = {"rate": 0.3, "transition_rate": 0.15, "decay": 0.002, "head_start": 7.0}
 _SCHEMA = (
     "pii_spans array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>, masked string"
 )
@@ -46,15 +48,12 @@ class PiiTagger:
     """Label 0 is ordinary text; 2k + 1 begins a span of `kinds[k]`, and 2k + 2 continues it."""
 
     kinds: list[str]
-    known_words: np.ndarray
+    known_words: WordTable
     crf: Crf
 
     def tag(self, texts: list[str]) -> list[list[Span]]:
         tokens = Tokens(texts)
-        scores = np.zeros((len(tokens), len(self.crf.transitions)), np.float32)
-        for numbers in _feature_columns(tokens, self.known_words):
-            scores += self.crf.weights.take(numbers, axis=0)
-        labels = self.crf.best_labels(scores, tokens.offsets)
+        labels = self.crf.best_labels(_features(tokens, self.known_words), tokens.offsets)
         kinds = (labels + 1) // 2
         continues = (labels > 0) & (labels % 2 == 0) & (tokens.shifted(kinds, -1) == kinds)
         firsts = np.flatnonzero((labels > 0) & ~continues)
@@ -84,10 +83,11 @@ def fit_pii_tagger(
     kinds = sorted({span.kind for row in rows for span in row.spans or ()})
     tokens = Tokens([row.text for row in rows])
     words, counts = np.unique(tokens.hashes[tokens.kinds == LETTER], return_counts=True)
-    known_words = words[counts > 2]
+    common = words[counts >= _MIN_WORD_COUNT]
+    known_words = WordTable(common, np.arange(len(common)) + 1)
     parts = blocks([len(row.text) for row in rows], _BATCH_CHARS)
     batches = [_batch(rows[part], kinds, known_words) for part in parts]
-    crf = fit_crf(batches, 2**_FEATURE_BITS, 2 * len(kinds) + 1, epochs=epochs, rate=0.2, decay=0.002)
+    crf = fit_crf(batches, 2**_FEATURE_BITS, 2 * len(kinds) + 1, epochs=epochs, **_TRAINING)
     return PiiTagger(kinds, known_words, crf)
 
 
@@ -163,12 +163,13 @@ def _masked(text: str, spans: list[Span]) -> str | None:
     return "".join([*parts, text[done:]]) if spans else None
 
 
-def _feature_columns(tokens: Tokens, known_words: np.ndarray) -> Iterator[np.ndarray]:
-    """Per template, each token's feature: nearby shapes, runs of them, and nearby words of the examples."""
-    shapes = tokens.shapes()
-    words = np.where(np.isin(tokens.hashes, known_words), tokens.hashes, np.uint64(0))
+def _features(tokens: Tokens, known_words: WordTable) -> Features:
+    """Nearby shapes, runs of them and nearby words of the examples, once per distinct surroundings."""
+    shapes, words = tokens.shapes(), known_words[tokens.hashes]
     shape = {by: tokens.shifted(shapes, by) for by in range(-2, 4)}
     word = {by: tokens.shifted(words, by) for by in range(-2, 3)}
+    samples, items = distinct(combine(*shape.values(), *word.values()))
+    shape, word = ({by: values[samples] for by, values in nearby.items()} for nearby in (shape, word))
     templates = (
         (shape[0],),
         (shape[-1], shape[0]),
@@ -183,11 +184,11 @@ def _feature_columns(tokens: Tokens, known_words: np.ndarray) -> Iterator[np.nda
         (word[-2], shape[-1], shape[0]),
         (word[2], shape[1], shape[0]),
     )
-    for number, parts in enumerate(templates):
-        yield buckets(combine(*parts, number), _FEATURE_BITS)
+    hashes = np.concatenate([combine(*parts, number) for number, parts in enumerate(templates)])
+    return Features(buckets(hashes, _FEATURE_BITS), np.tile(np.arange(len(samples)), len(templates)), items)
 
 
-def _batch(rows: Sequence, kinds: list[str], known_words: np.ndarray) -> Batch:
+def _batch(rows: Sequence, kinds: list[str], known_words: WordTable) -> Batch:
     tokens = Tokens([row.text for row in rows])
     labels = np.zeros(len(tokens), int)
     for row, origin in zip(rows, tokens.origins):
@@ -195,5 +196,4 @@ def _batch(rows: Sequence, kinds: list[str], known_words: np.ndarray) -> Batch:
             bounds = origin + np.clip([span.start, span.end], 0, len(row.text))
             first, stop = np.searchsorted(tokens.starts, bounds)
             labels[first:stop] = 2 * kinds.index(span.kind) + 1 + (np.arange(first, stop) > first)
-    columns, everyone = list(_feature_columns(tokens, known_words)), np.arange(len(tokens))
-    return Batch(Features(np.concatenate(columns), np.tile(everyone, len(columns)), everyone), labels, tokens.offsets)
+    return Batch(_features(tokens, known_words), labels, tokens.offsets)

@@ -6,7 +6,7 @@ Add rows labelled from your own corpus for the forms that are common there.
 
 import re
 from random import Random
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,12 +44,13 @@ _HARMLESS = (
     "####-####", "###,###,###", "(####)", "% ~", "% *", "* *", "* * *", "the * *", "is * *", "by * *", "^^^",
     "^^ ^^-^^ #.#", "^^^^ ^^^^^", "^^^^^!!", "~$$$", "~ | ~", "~-~", "*: *", "(c) #### * *", "+#", "######",
     "https://~.com/~/####", "~=&", '~ = "&&"', "^^^^#^^##^^^#^", "ISBN ###-#-##-######-#", "*-*-*: ^^^-#.#",
+    "~.~", "*.~", "~.~.", "~.~ ~.~", "~,~", "~.com", "~_~", "*. * *", "*. * *.", "~. *. * * ~", "*: * *",
 )
 _COMMON_WORDS = ("the", "of", "and", "to", "a", "in", "is", "by", "at", "from", "my", "for", "de", "la")
 _SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
 
-def starter_examples(spark: SparkSession, rows: int = 2_000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, rows: int = 3_000, seed: int = 0) -> DataFrame:
     """Short texts with their `spans` of e-mail, ip, card, phone, name, address and id."""
     random = Random(seed)
     return literal_table(spark, [_example(random) for _ in range(rows)], _SCHEMA)
@@ -66,7 +67,7 @@ def _example(random: Random) -> tuple[str, list[dict]]:
             value = _fill(random.choice(_FORMS[kind]), random)
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
             text += value
-        text += random.choice((" ", " ", " ", " ", " ", ", ", ". ", ".\n", "\n", "!! ", "*** ", " | "))
+        text += _gap(random)
         text += _filler(random, text)
     return text, spans
 
@@ -74,22 +75,28 @@ def _example(random: Random) -> tuple[str, list[dict]]:
 def _filler(random: Random, after: str = "") -> str:
     text = after
     for _ in range(random.choice((0, 0, 1, 2, 4, 8))):
-        word = random.choice(_COMMON_WORDS) if random.random() < 0.3 else _fill("~", random)
+        word = random.choice(_COMMON_WORDS) if random.random() < 0.3 else _word(random, 1)
         starts_sentence = not text or text.endswith((". ", "\n"))
         text += word.capitalize() if starts_sentence else word
-        text += random.choice((" ", " ", " ", " ", ", ", ". ", ".\n"))
+        text += _gap(random)
     return text[len(after) :]
 
 
-def _fill(form: str, random: Random) -> str:
-    def word() -> str:
-        return "".join(random.choices(ascii_lowercase, k=random.randint(4, 9)))
+def _gap(random: Random) -> str:
+    clutter = random.choice(punctuation) * random.randint(1, 3) if random.random() < 0.1 else ""
+    return random.choice(("", "", "", "", ",", ".", ".")) + clutter + random.choice(" " * 6 + "\n")
+
+
+def _word(random: Random, shortest: int) -> str:
+    return "".join(random.choices(ascii_lowercase, k=random.randint(shortest, 9)))
 
+
+def _fill(form: str, random: Random) -> str:
     makers = {
         "#": lambda: random.choice(digits),
         "^": lambda: random.choice(ascii_uppercase),
-        "~": word,
-        "*": lambda: word().capitalize(),
+        "~": lambda: _word(random, 4),
+        "*": lambda: _word(random, 4).capitalize(),
         "%": lambda: str(random.randrange(random.choice((10, 100, 256, 256)))),
         "&": lambda: random.randbytes(9).hex(),
     }
