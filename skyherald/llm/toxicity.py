@@ -4,11 +4,12 @@ The grammar is fixed. Labels supply what differs between corpora: more insults a
 any language, and how much abuse makes a text toxic.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.llm.blocks import annotate, column
@@ -139,6 +140,7 @@ def mine_insults(labelled: DataFrame) -> DataFrame:
     counts, totals = materialize_with_totals(
         uses.groupBy("word").agg(F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean")),
         "words",
+        words="count(*)",
         toxic="nvl(sum(toxic), 0)",
         clean="nvl(sum(clean), 0)",
     )
@@ -153,20 +155,15 @@ def mine_insults(labelled: DataFrame) -> DataFrame:
         .where("2 * main_branch <= toxic")
     )
     base_odds = (totals["toxic"] + 1) / (totals["clean"] + 1)
-    least_share = MIN_LIFT * base_odds / (1 + MIN_LIFT * base_odds)
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share, lift = toxic / (toxic + clean), (toxic / base_odds + 1) / (clean + 1)
-    clean_evidence = F.when(clean > 0, clean * F.log((1 - share) / (1 - least_share))).otherwise(0)
+    lift = (F.col("toxic") / base_odds + 1) / (F.col("clean") + 1)
+    strength = F.least(F.log(float(_FULL_STRENGTH_LIFT), lift), F.lit(1.0))
+    is_no_fluke = _evidence_above(base_odds) > math.log(totals["words"] + 1)
     return (
         counts.withColumnRenamed("word", "entry")
         .union(stems.drop("main_branch"))
-        .where(share > least_share)
-        .select(
-            "entry",
-            F.least(F.log(float(_FULL_STRENGTH_LIFT), lift), F.lit(1.0)).alias("strength"),
-            (toxic * F.log(share / least_share) + clean_evidence).alias("evidence"),
-        )
-        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .withColumn("evidence", _evidence_above(MIN_LIFT * base_odds))
+        .where(is_no_fluke & (F.col("evidence") >= MIN_EVIDENCE))
+        .select("entry", strength.alias("strength"), "evidence")
     )
 
 
@@ -180,3 +177,11 @@ def score_toxicity(
     """
     scored = annotate(docs, text_col, model.score, _SCHEMA)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _evidence_above(odds: float) -> Column:
+    """The log-likelihood ratio by which `toxic` and `clean` uses show higher odds than these."""
+    toxic, clean, expected = F.col("toxic"), F.col("clean"), odds / (1 + odds)
+    share = toxic / (toxic + clean)
+    of_clean = F.when(clean > 0, clean * F.log((1 - share) / (1 - expected))).otherwise(0)
+    return F.when(share > expected, toxic * F.log(share / expected) + of_clean).otherwise(0)
