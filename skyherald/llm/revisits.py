@@ -11,7 +11,7 @@ number of captures is spread over many tasks. Bodies are shuffled once, to where
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyherald.llm.warc import canonical_url, header
+from skyherald.llm.warc import header, with_canonical_url
 from skyherald.operators.sequences import SLICE, Sequences, latest
 from skyherald.session import shuffle_partitions
 from skyherald.sources.scratch import materialize
@@ -58,14 +58,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_response, is_revisit = F.expr(_IS_FULL), F.expr(_IS_NOT_MODIFIED)
     identity = F.struct("record_id", F.xxhash64("target_uri", "captured_at", "headers", "body").alias("digest"))
     captures = records.where(is_response | is_revisit).select(
-        "record_id",
-        "target_uri",
-        canonical_url(F.col("target_uri")).alias("url"),
-        "captured_at",
-        "headers",
-        F.when(is_response, identity).alias("response"),
+        "record_id", "target_uri", "captured_at", "headers", F.when(is_response, identity).alias("response")
     )
-    paired = materialize(_with_originals(materialize(captures, "captures")), "revisits")
+    located = materialize(with_canonical_url(captures, "target_uri"), "captures")
+    paired = materialize(_with_originals(located), "revisits")
     is_resolved = F.col("outcome") == "resolved"
     bodies = records.where(is_response).select(identity.alias("response"), "body")
     restored = _with_bodies(paired.where(is_resolved), bodies)
@@ -133,9 +129,13 @@ def _merged(stored: Column, fresh: Column) -> Column:
     def name_of(field: Column) -> Column:
         return F.lower(field["name"])
 
+    def without(fields: Column, names: Column) -> Column:
+        """Binding `names` to a lambda variable computes them once, not once per field."""
+        return F.transform(
+            F.array(names), lambda bound: F.filter(fields, lambda field: ~F.array_contains(bound, name_of(field)))
+        )[0]
+
     stored, fresh = F.coalesce(stored, F.array()), F.coalesce(fresh, F.array())
     options = F.array_join(F.filter(fresh, lambda field: name_of(field) == "connection")["value"], ",")
-    barred = F.concat(F.lit(list(FIXED_HEADERS)), F.split(F.lower(options), r"\s*,\s*"))
-    updates = F.filter(fresh, lambda field: ~F.array_contains(barred, name_of(field)))
-    replaced = F.transform(updates, name_of)
-    return F.concat(F.filter(stored, lambda field: ~F.array_contains(replaced, name_of(field))), updates)
+    updates = without(fresh, F.concat(F.lit(list(FIXED_HEADERS)), F.split(F.lower(options), r"\s*,\s*")))
+    return F.transform(F.array(updates), lambda new: F.concat(without(stored, F.transform(new, name_of)), new))[0]

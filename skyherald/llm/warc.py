@@ -9,7 +9,8 @@ from skyherald.llm.blocks import column
 TRACKING_PARAMETERS = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 
 _BLANK_LINE = "\r\n\r\n"
-_URL = r"(?s)^\s*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#\s]+)([^?#]*?)(?:\?([^#]*?))?(?:#.*)?\s*$"
+_STATUS = r"(?<=^HTTP/[0-9.]{1,3} )[0-9]{3}"
+_URL = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?@]*+@)?(\[[^\]]+\]|[^/?:\s]*[^/?:\s.])\.?(:[0-9]+)?:?(?:/([^?]*+))?(?:\?(.*))?$"
 _UNRESERVED_ESCAPE = r"(?i)^%(4[1-9a-f]|5[0-9af]|6[1-9a-f]|7[0-9ae]|3[0-9]|2[de])"
 
 
@@ -21,29 +22,33 @@ def parse_records(rows: DataFrame, *, record_col: str = "record") -> DataFrame:
     be read is null, so a null or malformed record gives a row of nulls. A block that is shorter than
     its Content-Length counts as truncated.
     """
-    record, fields, block, head = map(F.col, ("record", "fields", "block", "head"))
-    declared = header(fields, "content-length").try_cast("int")
-    status = F.regexp_extract(head, r"^HTTP/[0-9.]+ +([0-9]{3})\b", 1).try_cast("int")
-    is_cut = header(fields, "warc-truncated").isNotNull() | (F.length(block) < declared)
-    return (
+    record, block, head, status = map(F.col, ("record", "block", "head", "status"))
+
+    def field(name: str) -> Column:
+        return F.regexp_extract("fields", rf"\n(?i:{name}):[ \t]*(\S*)", 1)
+
+    parts = (
         rows.select(column(record_col).cast("binary").alias("record"))
-        .select(record, _head_of(record).alias("head"))
-        .select(_after(record, head).alias("block"), _headers_of(head).alias("fields"))
-        .select(F.substring(block, 1, declared).alias("block"), fields)
+        .select(record, _head_of(record).alias("fields"))
+        .withColumn("declared", field("Content-Length").try_cast("int"))
+        .select("fields", "declared", F.substring(_after(record, F.col("fields")), 1, "declared").alias("block"))
         .withColumn("head", _head_of(block))
-        .withColumn("status", status)
-        .select(
-            header(fields, "warc-record-id").alias("record_id"),
-            F.lower(header(fields, "warc-type")).alias("record_type"),
-            F.btrim(header(fields, "warc-target-uri"), F.lit("<>")).alias("target_uri"),
-            header(fields, "warc-date").try_cast("timestamp").alias("captured_at"),
-            header(fields, "warc-profile").alias("profile"),
-            is_cut.alias("truncated"),
-            "status",
-            F.when(F.col("status").isNotNull(), _headers_of(head)).alias("headers"),
-            F.when(F.col("status").isNotNull(), _after(block, head)).alias("body"),
-        )
+        .withColumn("status", F.regexp_substr(head, F.lit(_STATUS)).cast("int"))
     )
+    parsed = F.struct(
+        field("WARC-Record-ID").alias("record_id"),
+        F.lower(field("WARC-Type")).alias("record_type"),
+        F.btrim(field("WARC-Target-URI"), F.lit("<>")).alias("target_uri"),
+        field("WARC-Date").try_cast("timestamp").alias("captured_at"),
+        field("WARC-Profile").alias("profile"),
+        ((field("WARC-Truncated") != "") | (F.length(block) < F.col("declared"))).alias("truncated"),
+        status,
+        F.when(status.isNotNull(), _headers_of(head)).alias("headers"),
+        F.when(status.isNotNull(), _after(block, head)).alias("body"),
+    )
+    # Filters cannot be pushed through a generator, where each would parse the record anew.
+    named = ("record_id", "record_type", "target_uri", "profile")
+    return parts.select(F.inline(F.array(parsed))).withColumns({c: F.nullif(c, F.lit("")) for c in named})
 
 
 def header(headers: Column, name: str) -> Column:
@@ -51,23 +56,18 @@ def header(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda field: F.lower(field["name"]) == name), 0)["value"]
 
 
-def canonical_url(url: Column) -> Column:
-    """One spelling for the URLs that name the same resource; null for what is no absolute URL.
+def with_canonical_url(rows: DataFrame, uri_col: str) -> DataFrame:
+    """Add the `url`: one spelling for all that name the same resource, or null for what is no URL.
 
     Scheme and host go to lower case. User, default port, fragment and tracking parameters are dropped,
     the other parameters are sorted, and needless percent escapes are undone.
     """
-    scheme, authority, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3, 4))
-    origin = F.lower(F.concat(scheme, F.lit("://"), F.regexp_replace(authority, r"\.?(:[0-9]+)?:?$", "$1")))
-    parameters = F.filter(
-        F.split(_plain_escapes(query), "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETERS)
-    )
-    located = F.concat(
-        F.regexp_replace(origin, r"^(http:.*):80$|^(https:.*):443$", "$1$2"),
-        F.coalesce(F.nullif(_plain_escapes(path), F.lit("")), F.lit("/")),
-    )
-    asked = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    return F.when(scheme != "", F.concat_ws("?", located, asked))
+    origin, path, query = (F.get("url", number) for number in range(3))
+    host = F.regexp_replace(F.lower(origin), r"^(http:.*):80$|^(https:.*):443$", "$1$2")
+    parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETERS))
+    whole = F.concat(host, F.lit("/"), path, F.lit("?"), F.array_join(F.sort_array(parameters), "&"))
+    parts = F.regexp_replace(_plain_escapes(F.substring_index(column(uri_col), "#", 1)), _URL, "$1$2$3#$4#$5")
+    return rows.withColumn("url", F.split(parts, "#")).withColumn("url", F.rtrim(whole, F.lit("?")))
 
 
 def _plain_escapes(text: Column) -> Column:
@@ -79,7 +79,7 @@ def _plain_escapes(text: Column) -> Column:
             .otherwise(part)
         )
 
-    return F.array_join(F.transform(F.split(text, "(?=%)"), plain), "")
+    return F.when(text.contains("%"), F.array_join(F.transform(F.split(text, "(?=%)"), plain), "")).otherwise(text)
 
 
 def _head_of(message: Column) -> Column:
