@@ -35,6 +35,7 @@ class Graph:
             stop = min(len(vectors), done + min(graph._batch_rows(beam), 1 + int(done * _GROWTH)))
             graph._insert(np.arange(done, stop), degree, beam)
             done = stop
+        graph._adopt_orphans(degree)
         return graph
 
     @classmethod
@@ -133,6 +134,15 @@ class Graph:
                 ordered = (np.take_along_axis(values, order, axis=1) for values in (nodes, nearness))
                 layer[batch] = self._diverse(*ordered, width)
 
+    def _adopt_orphans(self, beam: int) -> None:
+        """Pruning can cut the links to an outlier. Splice a node that cannot find itself in where it ends up."""
+        layer, found = self.layers[0], self.search(self.vectors, beam)
+        for orphan in np.flatnonzero((found != np.arange(len(layer))[:, None]).all(axis=1)):
+            host = found[orphan, 0]
+            if layer[host, -1] not in layer[orphan]:
+                layer[orphan, -1] = layer[host, -1]
+            layer[host, -1] = orphan
+
 
 def _shapes(n_nodes: int, degree: int) -> list[tuple[int, int]]:
     shapes = [(n_nodes, 2 * degree)]
