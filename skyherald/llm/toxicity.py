@@ -27,7 +27,7 @@ MIN_EVIDENCE = 3.0
 _FULL_STRENGTH_LIFT = 20
 
 # For the intercept, the heaviest clause and the abuse per word, until labels say otherwise.
-_UNCALIBRATED = (-5.0, 3.0, 1.5)
+_UNCALIBRATED = (-4.5, 3.0, 1.5)
 _CLASSES = ("word", *WORD_CLASSES)
 _SCHEMA = "score double, clauses array<struct<kind: string, start: bigint, end: bigint, weight: double>>"
 

@@ -32,6 +32,7 @@ WORD_CLASSES = {
 }
 
 AIMED = 2.0
+HEAPED = 1.25
 THREAT = 3.0
 DENIED = 0.05
 REPORTED = 0.15
@@ -39,7 +40,7 @@ REPORTED = 0.15
 # What the machine writes for the one insult or threat by which a clause is judged.
 MARKS = {"chosen insult": "insult", "chosen threat": "threat"}
 
-_ALPHABET = ("word", *WORD_CLASSES, "abuse", "menace", *MARKS)
+_ALPHABET = ("word", *WORD_CLASSES, "abuse", "heap", "menace", *MARKS)
 _ANY_OTHER = None
 
 
@@ -53,13 +54,13 @@ def grammar_stages() -> list[Transducer]:
 
 
 def _insults() -> Transducer:
-    """An insult is abuse in its own right, or qualifies one that follows: "you stupid idiot"."""
+    """An insult is abuse in its own right, or heaps on one that follows: "you stupid idiot"."""
     rules = [
         Rule("text", {"insult"}, "text", "abuse"),
-        Rule("text", {"insult"}, "piling", "link", 1.25),
+        Rule("text", {"insult"}, "piling", "link"),
         Rule("text", _ANY_OTHER, "text"),
         Rule("piling", {"link", "insult"}, "piling", "link"),
-        Rule("piling", {"insult"}, "text", "abuse"),
+        Rule("piling", {"insult"}, "text", "heap"),
     ]
     return Transducer.of(_ALPHABET, rules, {"text": 1.0})
 
@@ -82,10 +83,12 @@ def _targets() -> Transducer:
     rules = [
         Rule("before", _ALPHABET, "before"),
         Rule("before", {"abuse"}, "after", "chosen insult"),
+        Rule("before", {"heap"}, "after", "chosen insult", HEAPED),
         Rule("before", {"person"}, "addressed"),
         Rule("before", {"menace"}, "aiming", "chosen threat", THREAT),
         Rule("addressed", {"link", "negator", "pause"}, "addressed"),
         Rule("addressed", {"abuse"}, "after", "chosen insult", AIMED),
+        Rule("addressed", {"heap"}, "after", "chosen insult", AIMED * HEAPED),
         Rule("aiming", {"link"}, "aiming"),
         Rule("aiming", {"person"}, "after"),
         Rule("after", _ALPHABET, "after"),
@@ -98,7 +101,7 @@ def _negation() -> Transducer:
     rules = [
         Rule("stating", {"negator"}, "denying"),
         Rule("stating", _ANY_OTHER, "stating"),
-        Rule("denying", {"negator", "link", "abuse"}, "denying"),
+        Rule("denying", {"negator", "link", "abuse", "heap"}, "denying"),
         Rule("denying", MARKS, "stating", weight=DENIED),
         Rule("denying", _ANY_OTHER, "stating"),
     ]
