@@ -45,6 +45,7 @@ _HARMLESS = (
     "^^ ^^-^^ #.#", "^^^^ ^^^^^", "^^^^^!!", "~$$$", "~ | ~", "~-~", "*: *", "(c) #### * *", "+#", "######",
     "https://~.com/~/####", "~=&", '~ = "&&"', "^^^^#^^##^^^#^", "ISBN ###-#-##-######-#", "*-*-*: ^^^-#.#",
     "~.~", "*.~", "~.~.", "~.~ ~.~", "~,~", "~.com", "~_~", "*. * *", "*. * *.", "~. *. * * ~", "*: * *",
+    "% * *", "% * *", "#### * *", "## * ~", "# * * *",
 )
 _COMMON_WORDS = ("the", "of", "and", "to", "a", "in", "is", "by", "at", "from", "my", "for", "de", "la")
 _SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
@@ -73,11 +74,11 @@ def _example(random: Random) -> tuple[str, list[dict]]:
 
 
 def _filler(random: Random, after: str = "") -> str:
-    text = after
+    text, is_headline = after, random.random() < 0.15
     for _ in range(random.choice((0, 0, 1, 2, 4, 8))):
         word = random.choice(_COMMON_WORDS) if random.random() < 0.3 else _word(random, 1)
         starts_sentence = not text or text.endswith((". ", "\n"))
-        text += word.capitalize() if starts_sentence else word
+        text += word.capitalize() if starts_sentence or is_headline else word
         text += _gap(random)
     return text[len(after) :]
 
