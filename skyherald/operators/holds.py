@@ -1,23 +1,26 @@
 """Flap suppression: once a key fires, it stays on for a fixed time.
 
 A hold is not extended, so where it starts depends on where the last one ended. No window function
-expresses that; a short scan over sorted Arrow batches does, in constant memory.
+expresses that; `hold_chains` follows it through sorted Arrow batches, in constant memory.
 
 A hot key is cut into runs, one per slice, which are scanned side by side. All that a run inherits is
-one expiry time, so the runs are first settled on that alone: a run is scanned again until what it
-inherits stops changing, and is passed over if the inherited hold outlasts it.
+one expiry time. So one pass first tabulates what each run would pass on for whatever it may inherit,
+and the runs are settled from those tables.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.functions.times import micros
+from skyherald.operators.hold_chains import NO_HOLD, expiries_in_force, handovers
 from skyherald.operators.sequences import SLICE, Sequences, slices_needed
 from skyherald.schemas import ALERT_KEY
 from skyherald.sources.tables import literal_table
@@ -27,7 +30,9 @@ IN_TIME_ORDER = ("at", "seq")
 IN_ARRIVAL_ORDER = ("seq",)
 STATE_SCHEMA = "target_id bigint, condition_id bigint, last_seq bigint, held_until timestamp"
 
-_NO_HOLD = -(2**63) + 1
+# How many table entries one pass over the runs may return in all.
+MAX_HANDOVERS = 500_000
+
 _RUN = [*ALERT_KEY, SLICE]
 
 
@@ -53,13 +58,13 @@ def apply_holds(
     rows = reports.selectExpr(*ALERT_KEY, "seq", "unix_micros(received_at) AS at", "is_on")
     slices = slices_needed(rows, ALERT_KEY)
     if state is None:
-        rows = rows.selectExpr("*", f"{_NO_HOLD} AS expiry")
+        rows = rows.selectExpr("*", f"{NO_HOLD} AS expiry")
     else:
         rows = (
             rows.distinct()
             .join(state, ALERT_KEY, "left")
             .where("nvl(seq > last_seq, true)")
-            .selectExpr(*rows.columns, f"nvl(unix_micros(held_until), {_NO_HOLD}) AS expiry")
+            .selectExpr(*rows.columns, f"nvl(unix_micros(held_until), {NO_HOLD}) AS expiry")
         )
 
     sequences = Sequences.of(rows, ALERT_KEY, order, slices, distinct=state is None)
@@ -73,8 +78,8 @@ def apply_holds(
         "target_id",
         "timestamp_micros(at) AS received_at",
         "is_on AS raw_on",
-        f"expiry != {_NO_HOLD} AS is_on",
-        f"timestamp_micros(nullif(expiry, {_NO_HOLD})) AS held_until",
+        f"expiry != {NO_HOLD} AS is_on",
+        f"timestamp_micros(nullif(expiry, {NO_HOLD})) AS held_until",
     )
 
 
@@ -89,21 +94,16 @@ def _scan(rows: DataFrame, order: Sequence[str], hold: timedelta) -> DataFrame:
     length = micros(hold)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expiry = _NO_HOLD
+        carried = NO_HOLD
         for batch in batches:
-            expiries = []
-            columns = (
-                batch[name].to_numpy(zero_copy_only=False).tolist()
-                for name in ("starts_run", "expiry", "at", "is_on")
+            starts_run, inherited, at, is_on = (
+                batch[name].to_numpy(zero_copy_only=False) for name in ("starts_run", "expiry", "at", "is_on")
             )
-            for starts_run, inherited, at, is_on in zip(*columns):
-                if starts_run:
-                    expiry = inherited
-                if at >= expiry:
-                    expiry = at + length if is_on else _NO_HOLD
-                expiries.append(expiry)
-            place = batch.schema.get_field_index("expiry")
-            yield batch.set_column(place, batch.field(place), pa.array(expiries, pa.int64()))
+            firsts = np.union1d(np.flatnonzero(starts_run), [0])
+            opening = np.where(starts_run[firsts], inherited[firsts], carried)
+            expiries = expiries_in_force(at, is_on, length, firsts, opening)
+            carried, place = expiries[-1], batch.schema.get_field_index("expiry")
+            yield batch.set_column(place, batch.field(place), pa.array(expiries))
 
     turn = f"row_number() OVER (PARTITION BY {', '.join(_RUN)} ORDER BY {', '.join(order)})"
     marked = rows.selectExpr("*", f"{turn} = 1 AS starts_run")
@@ -120,26 +120,42 @@ def _settle_runs(sequences: Sequences, hold: timedelta) -> dict[_Run, int]:
         .collect()
     )
     split_keys = [list(group) for _, group in groupby(sorted(runs), key=lambda row: row[:2])]
-    inherited: dict[_Run, int] = {}
-    passed_on: dict[_Run, int] = {}
-    scanned_from: dict[_Run, int] = {}
-    while True:
+    unsettled = {_Run(*row[:3]): NO_HOLD for key_runs in split_keys for row in key_runs[:-1]}
+    inherited, tables = {}, {}
+    while unsettled:
+        tables |= _handover_tables(sequences, unsettled, hold)
         unsettled = {}
         for key_runs in split_keys:
             expiry = key_runs[0].opening
             for row in key_runs:
-                run = _Run(*row[:3])
-                inherited[run] = expiry
+                inherited[run := _Run(*row[:3])] = expiry
                 if row is not key_runs[-1] and expiry <= row.newest:
-                    if scanned_from.get(run) != expiry:
+                    limits, passed_on = tables[run]
+                    if expiry > limits[-1]:
                         unsettled[run] = expiry
-                    expiry = passed_on.get(run, _NO_HOLD)
-        if not unsettled:
-            return inherited
-        scanned = _scan(_inheriting(sequences.rows, unsettled, "inner"), sequences.order, hold)
-        last = F.expr(f"max_by(expiry, struct({', '.join(sequences.order)}))")
-        passed_on |= {_Run(*row[:3]): row[3] for row in scanned.groupBy(*_RUN).agg(last).collect()}
-        scanned_from |= unsettled
+                        break
+                    expiry = passed_on[bisect_left(limits, expiry)]
+    return inherited
+
+
+def _handover_tables(sequences: Sequences, least: dict[_Run, int], hold: timedelta) -> dict[_Run, tuple]:
+    """Each run's `handovers` from the `least` expiry that it can inherit, within an even share of the bound.
+
+    A run whose true inheritance lies beyond its share is tabulated again, from there.
+    """
+    length, share = micros(hold), max(1, MAX_HANDOVERS // len(least))
+    order = [(column, "ascending") for column in sequences.order]
+
+    def tabulate(run: pa.Table) -> pa.Table:
+        run = run.sort_by(order)
+        steps = handovers(run["at"].to_numpy(), run["is_on"].to_numpy(), length)
+        first = np.searchsorted(steps[0], run["expiry"][0].as_py())
+        limits, passed_on = (pa.array([values[first : first + share]]) for values in steps)
+        return run.select(_RUN)[:1].append_column("limits", limits).append_column("passed_on", passed_on)
+
+    schema = f"target_id bigint, condition_id bigint, {SLICE} int, limits array<bigint>, passed_on array<bigint>"
+    found = _inheriting(sequences.rows, least, "inner").groupBy(*_RUN).applyInArrow(tabulate, schema)
+    return {_Run(*row[:3]): row[3:] for row in found.collect()}
 
 
 def _inheriting(rows: DataFrame, expiries: dict[_Run, int], how: str) -> DataFrame:

@@ -141,3 +141,18 @@ def test_holds_carry_across_the_runs_of_one_key(spark, on_share, seconds):
             until = time + hold if is_on else None
         expected.append(until)
     assert held_flags(spark, reports, hold, holds.IN_ARRIVAL_ORDER) == expected
+
+
+@pytest.mark.usefixtures("as_if_at_scale")
+def test_an_always_on_key_is_settled_in_one_pass_however_many_slices_it_has(spark, monkeypatch):
+    reports, hold = [(at(seconds=n), True) for n in range(2_000)], timedelta(seconds=7)
+    passes, tabulate = [], holds._handover_tables
+    monkeypatch.setattr(holds, "_handover_tables", lambda *given: passes.append(len(given[1])) or tabulate(*given))
+    for slices in (4, 32):
+        monkeypatch.setattr(holds, "slices_needed", lambda *_, count=slices: count)
+        assert held_flags(spark, reports, hold) == [at(seconds=n // 7 * 7) + hold for n in range(2_000)]
+    assert passes == [3, 31]
+
+    monkeypatch.setattr(holds, "slices_needed", lambda *_: 4)
+    monkeypatch.setattr(holds, "MAX_HANDOVERS", 1)
+    assert held_flags(spark, reports, hold) == [at(seconds=n // 7 * 7) + hold for n in range(2_000)]
