@@ -92,8 +92,8 @@ def user_digests(
 ) -> DataFrame:
     """Per user: the distinct unmuted alerts that are on, and the `top` most urgent of them.
 
-    An alert that only one subscription watches cannot reach a user twice, so past a topic's `top`
-    such alerts are merely counted. Only the others are listed per user and made distinct.
+    A user meets only the `top` alerts of each topic and the topic's count. What several of a user's
+    subscriptions share is counted once per distinct set of subscriptions, however many users have it.
     """
     severities = conditions.selectExpr("id AS condition_id", "severity")
     watchers = audience.targets.groupBy("target_id", "target_type").count()
@@ -103,27 +103,18 @@ def user_digests(
         .selectExpr(*TOPIC, "alert_id", "severity", "updated_at", "count > 1 AS is_shared"),
         "raised",
     )
+    per_topic = raised.groupBy(*TOPIC).agg(F.expr("count(*) AS raised"), F.expr("bool_or(is_shared) AS shares"))
+    switches = audience.switches().where("is_listening").select(*TOPIC, "user_id", "user_subscription_id")
+    listening = materialize(switches.join(per_topic, TOPIC), "listening")
+
     urgency = "severity DESC, updated_at DESC, alert_id"
-    exclusive = raised.where("NOT is_shared")
-    leading = (
-        _ranked(exclusive, "subscription_id, condition_id", urgency, top)
-        .join(exclusive.groupBy(*TOPIC).count(), TOPIC)
-        .selectExpr(*raised.columns, f"IF(place = {top}, count - {top - 1}, 1) AS stands_for")
-    )
-    listed = leading.union(raised.where("is_shared").selectExpr("*", "1"))
-
-    listening = audience.switches().where("is_listening")
-    heard = materialize(
-        pair(*shard_evenly(listening, listed, audience.targets, "user_id"), TOPIC)
-        .selectExpr("user_id", "alert_id", "severity", "updated_at", "stands_for")
-        .distinct(),
-        "heard",
-    )
-    counts = heard.groupBy("user_id").agg(F.expr("sum(stands_for) AS alert_count"))
-    sources = (
-        listening.join(raised.select(*TOPIC).distinct(), TOPIC)
-        .groupBy("user_id")
-        .agg(F.expr("count(DISTINCT user_subscription_id) AS subscription_count"))
+    leading = _ranked(raised, "subscription_id, condition_id", urgency, top)
+    heard = listening.join(leading, TOPIC).select("user_id", "alert_id", "severity", "updated_at").distinct()
+    counts = (
+        listening.groupBy("user_id")
+        .agg(F.expr("sum(raised) AS raised"), F.expr("count(DISTINCT user_subscription_id) AS subscription_count"))
+        .join(_heard_again(listening.where("shares"), raised.where("is_shared"), audience), "user_id", "left")
+        .selectExpr("user_id", "raised - nvl(repeats, 0) AS alert_count", "subscription_count")
     )
     most_urgent = (
         _ranked(heard, "user_id", urgency, top)
@@ -133,7 +124,7 @@ def user_digests(
             F.expr("sort_array(collect_list(struct(place, alert_id))).alert_id AS top_alert_ids"),
         )
     )
-    return counts.join(sources, "user_id").join(most_urgent, "user_id")
+    return counts.join(most_urgent, "user_id")
 
 
 def mute_rates(preferences: DataFrame, events: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -154,6 +145,20 @@ def mute_rates(preferences: DataFrame, events: DataFrame, conditions: DataFrame)
     )
 
 
+def _heard_again(listening: DataFrame, shared: DataFrame, audience: Audience) -> DataFrame:
+    """Per user, the `repeats` among `shared` alerts. One user stands for all with the same subscriptions."""
+    interest, circle = ["user_id", "condition_id"], ["condition_id", "signature"]
+    signature = "struct(count(*) AS size, bit_xor(xxhash64(subscription_id)), sum(hash(subscription_id)))"
+    signed = listening.groupBy(interest).agg(F.expr(f"{signature} AS signature")).where("signature.size > 1")
+    deputies = signed.groupBy(circle).agg(F.expr("min(user_id) AS user_id")).join(listening, interest)
+    repeats = (
+        pair(*shard_evenly(deputies, shared, audience.targets, "user_id"), TOPIC)
+        .groupBy(circle)
+        .agg(F.expr("count(*) - count(DISTINCT alert_id) AS repeats"))
+    )
+    return signed.join(repeats, circle).groupBy("user_id").agg(F.expr("sum(repeats) AS repeats"))
+
+
 def _ranked(rows: DataFrame, keys: str, order: str, top: int) -> DataFrame:
     """The first `top` rows per key. Spark drops the others in each task, before the shuffle."""
     place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS place"

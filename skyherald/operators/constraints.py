@@ -38,11 +38,14 @@ class Constraint(ABC):
 
     @abstractmethod
     def is_broken(self) -> str:
-        """A test on a `value`, its `row_count`, and whether it `is_listed` in the parent table."""
+        """A test on a `value`, its `row_count`, whether its `rows_differ` and it `is_listed` in the parent."""
 
 
 @dataclass(frozen=True)
 class NotNull(Constraint):
+    def checked_value(self) -> str:
+        return f"IF({self.column} IS NULL, NULL, '')"
+
     def is_broken(self) -> str:
         return "value IS NULL"
 
@@ -82,6 +85,14 @@ class Unique(Constraint):
         return "value IS NOT NULL AND row_count > 1"
 
 
+@dataclass(frozen=True)
+class Identifies(Constraint):
+    """Rows that agree in the column are copies of one another."""
+
+    def is_broken(self) -> str:
+        return "value IS NOT NULL AND rows_differ"
+
+
 @dataclass(frozen=True)
 class References(Constraint):
     """Each value is an `id` of the table `parent`."""
@@ -103,9 +114,9 @@ class Audit:
             _checked_values(tables.read(table), [rule for rule in rules if rule.table == table])
             for table in dict.fromkeys(rule.table for rule in rules)
         ]
-        uses = [rows.selectExpr("rule", "value", "true AS is_use") for rows in self._checked]
+        uses = [rows.selectExpr("rule", "value", "true AS is_use", "digest") for rows in self._checked]
         listings = [
-            tables.read(rule.parent).selectExpr(text(rule.name), "string(id)", "false")
+            tables.read(rule.parent).selectExpr(text(rule.name), "string(id)", "false", "0L")
             for rule in rules
             if isinstance(rule, References)
         ]
@@ -113,7 +124,11 @@ class Audit:
         self._findings = materialize(
             reduce(DataFrame.union, uses + listings)
             .groupBy("value", "rule")
-            .agg(F.expr("count_if(is_use) AS row_count"), F.expr("bool_or(NOT is_use) AS is_listed"))
+            .agg(
+                F.expr("count_if(is_use) AS row_count"),
+                F.expr("bool_or(NOT is_use) AS is_listed"),
+                F.expr("min(digest) != max(digest) AS rows_differ"),
+            )
             .where("row_count > 0")
             .selectExpr("*", f"nvl(CASE rule {verdicts} END, false) AS is_bad")
             .groupBy(
@@ -160,4 +175,6 @@ def _checked_values(rows: DataFrame, rules: Sequence[Constraint]) -> DataFrame:
         f"IF({rule.where}, {text(rule.name)}, NULL), {rule.checked_value()}" for rule in rules
     )
     stacked = f"stack({len(rules)}, {checks}) AS (rule, value)"
-    return rows.selectExpr("struct(*) AS record", stacked).where("rule IS NOT NULL")
+    compares_rows = any(isinstance(rule, Identifies) for rule in rules)
+    digest = f"xxhash64({json_object(['*'])})" if compares_rows else "0L"
+    return rows.selectExpr("struct(*) AS record", f"{digest} AS digest", stacked).where("rule IS NOT NULL")

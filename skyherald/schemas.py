@@ -57,6 +57,15 @@ FEEDS = {
 
 SCHEMAS = STORED_TABLES | FEEDS
 
+# The columns that may be null. All others are required.
+OPTIONAL_COLUMNS = {
+    "user_subscriptions": ("pushed_at", "alerts_triggered_at"),
+    "user_subscription_conditions": ("last_changed_at", "last_seq"),
+    "alerts_staging": ("condition_id", "target_id", "payload"),
+    "readings": ("condition_id", "target_id", "value", "payload"),
+    "preference_updates": ("preference_id", "request"),
+}
+
 
 def columns_of(table: str) -> list[str]:
     """The column names of a declared table or feed, in order."""
