@@ -10,7 +10,11 @@ TRACKING_PARAMETERS = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 
 _BLANK_LINE = "\r\n\r\n"
 _STATUS = r"(?<=^HTTP/[0-9.]{1,3} )[0-9]{3}"
-_URL = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?@]*+@)?(\[[^\]]+\]|[^/?:\s]*[^/?:\s.])\.?(:[0-9]+)?:?(?:/([^?]*+))?(?:\?(.*))?$"
+_URL = (
+    r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?@]*+@)?"
+    r"(\[[^\]]+\]|[^/?:\s]*[^/?:\s.])\.?(:[0-9]+)?:?"
+    r"(?:/([^?]*+))?(?:\?(.*))?$"
+)
 _UNRESERVED_ESCAPE = r"(?i)^%(4[1-9a-f]|5[0-9af]|6[1-9a-f]|7[0-9ae]|3[0-9]|2[de])"
 
 

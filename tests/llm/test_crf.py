@@ -53,7 +53,8 @@ def test_gradients_match_finite_differences():
         return sum(np.logaddexp.reduce(list(paths.values())) - paths[tuple(truth)] for paths, truth in cases)
 
     used, slopes, move_slopes = crf.gradients(Batch(features, labels, OFFSETS))
-    for values, cell, slope in ((crf.weights, (used[2], 1), slopes[2, 1]), (crf.transitions, (0, 2), move_slopes[0, 2])):
+    probes = (crf.weights, (used[2], 1), slopes[2, 1]), (crf.transitions, (0, 2), move_slopes[0, 2])
+    for values, cell, slope in probes:
         values[cell] += 0.01
         above = loss()
         values[cell] -= 0.02

@@ -29,7 +29,8 @@ VERDICTS = {
 
 
 def test_clauses_decide_and_not_words(spark):
-    assert dict(in_order(score_toxicity(texts_table(spark, VERDICTS), ToxicityModel()), "text", "predicted")) == VERDICTS
+    scored = score_toxicity(texts_table(spark, VERDICTS), ToxicityModel())
+    assert dict(in_order(scored, "text", "predicted")) == VERDICTS
 
 
 def test_clauses_come_with_their_place_kind_and_weight():
@@ -56,7 +57,7 @@ def test_the_composed_grammar_equals_its_stages_run_in_turn():
                 for state, written, so_far in paths
                 for target, output, factor in machine.arcs.get((state, symbol), ())
             ]
-        return [(written, so_far * machine.finals[state]) for state, written, so_far in paths if state in machine.finals]
+        return [(written, so_far * machine.finals.get(state, 0)) for state, written, so_far in paths]
 
     random, composed, stages = Random(0), grammar.clause_grammar(), grammar.grammar_stages()
     for _ in range(3000):
