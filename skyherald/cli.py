@@ -11,7 +11,8 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from skyherald.jobs import delivery, ingest, names, setup, toggles
+from skyherald.jobs import delivery, followers, ingest, names, setup, toggles
+from skyherald.jobs.clock import wall_time
 from skyherald.plans.registry import PLANS
 from skyherald.schemas import FEEDS
 from skyherald.session import start_session
@@ -38,13 +39,30 @@ def run_plan(args: argparse.Namespace) -> None:
 
 def bootstrap(args: argparse.Namespace) -> None:
     """Set up a store from the five delivered CSV files and the stock rules."""
-    setup.bootstrap(_session(args), args.source, args.store, args.at, country=args.country)
+    setup.bootstrap(_session(args), args.source, args.store, args.at or wall_time(), country=args.country)
 
 
 def enroll(args: argparse.Namespace) -> None:
     """Add the user subscriptions (id, user_id, subscription_id) in a Parquet input."""
     store = _store(args)
-    store.run(lambda tx: setup.enroll_subscribers(tx, tx.spark.read.parquet(args.source), args.at))
+    store.run(lambda tx: followers.enroll(tx, tx.spark.read.parquet(args.source), args.at or wall_time()))
+
+
+def admit(args: argparse.Namespace) -> None:
+    """Enrol the requests (user_id, subscription_id) in a Parquet input under new ids."""
+    store = _store(args)
+    judged = store.run(lambda tx: followers.admit(tx, tx.spark.read.parquet(args.source), args.at or wall_time()))
+    judged.groupBy("outcome").count().show()
+
+
+def remove(args: argparse.Namespace) -> None:
+    """Unsubscribe the user subscriptions whose id is in a Parquet input."""
+    _store(args).run(lambda tx: followers.remove(tx, tx.spark.read.parquet(args.source)))
+
+
+def swap(args: argparse.Namespace) -> None:
+    """Replace the reference data, flights and targets from a new delivery of the five CSV files."""
+    _store(args).run(lambda tx: setup.swap_schedule(tx, args.source, args.at or wall_time()))
 
 
 def merge(args: argparse.Namespace) -> None:
@@ -69,12 +87,21 @@ def switch(args: argparse.Namespace) -> None:
 
 def refresh_targets(args: argparse.Namespace) -> None:
     """Rebuild what each subscription watches, so that landed flights stop fanning out."""
-    _store(args).run(lambda tx: setup.rebuild_targets(tx, args.at))
+    _store(args).run(lambda tx: setup.rebuild_targets(tx, args.at or wall_time()))
 
 
 def fetch(args: argparse.Namespace) -> None:
     """Push the undelivered alerts of every user subscription, or of those that pass a filter."""
-    _store(args).run(lambda tx: delivery.push_pending(tx, ingest.stored_audience(tx), args.at, args.where))
+
+    def work(tx: Transaction) -> None:
+        delivery.push_pending(tx, ingest.stored_audience(tx), args.at, args.where, args.page_size)
+
+    _store(args).run(work)
+
+
+def call(args: argparse.Namespace) -> None:
+    """Push to one user subscription, and print its JSON."""
+    print(_store(args).run(lambda tx: delivery.fetch_one(tx, args.id, args.at)))
 
 
 def recover(args: argparse.Namespace) -> None:
@@ -120,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
         for operand in operands:
             sub.add_argument(operand)
         if timed:
-            sub.add_argument("--at", type=_moment, default=datetime.now(UTC), help="default: now")
+            sub.add_argument("--at", type=_moment, help="default: when the step runs")
         return sub
 
     add("plans", list_plans)
@@ -133,10 +160,16 @@ def _parser() -> argparse.ArgumentParser:
         "--country", default=setup.HOME_COUNTRY
     )
     add("enroll", enroll, "store", "source", timed=True)
+    add("admit", admit, "store", "source", timed=True)
+    add("remove", remove, "store", "source")
+    add("swap", swap, "store", "source", timed=True)
     add("merge", merge, "store", "source", timed=True)
     add("switch", switch, "store", "source")
     add("targets", refresh_targets, "store", timed=True)
-    add("fetch", fetch, "store", timed=True).add_argument("--where", default="true", help="a SQL filter")
+    fetching = add("fetch", fetch, "store", timed=True)
+    fetching.add_argument("--where", help="a SQL filter")
+    fetching.add_argument("--page-size", type=int, help="write pages of so many alerts to outbox_pages")
+    add("call", call, "store", timed=True).add_argument("id", type=int)
     add("recover", recover, "store", timed=True)
     add("live", live, "store", timed=True)
     add("show", show, "store", "table").add_argument("--where", default="true", help="a SQL filter")

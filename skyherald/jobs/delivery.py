@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from skyherald.functions.times import shifted
-from skyherald.jobs import names
+from skyherald.jobs import clock, names
 from skyherald.jobs.ingest import stored_audience
 from skyherald.operators import notifications, pushes
 from skyherald.operators.fanout import CURSOR, Audience
@@ -18,12 +18,29 @@ IS_OWED_A_FETCH = f"alerts_triggered_at > {CURSOR}"
 FETCH_LOG = "fetches"
 
 
-def push_pending(tx: Transaction, audience: Audience, now: datetime, where: str = "true") -> None:
-    """Push the undelivered alerts of the user subscriptions that pass the SQL filter `where`."""
-    _push(tx, pushes.fetches_at(audience.listeners().where(where), now), audience)
+def push_pending(
+    tx: Transaction,
+    audience: Audience,
+    now: datetime | None = None,
+    where: str | None = None,
+    page_size: int | None = None,
+) -> DataFrame:
+    """Push the undelivered alerts of all followers, or of those that pass the SQL filter `where`.
 
+    With a `page_size`, each push is cut into pages and goes to the outbox of pages, so that no backlog
+    has to fit into one row. `now` defaults to the store's time. Returns the pushes, for use within `tx`.
+    """
+    audience = audience.around_filter(where) if where else audience
+    return _push(tx, pushes.fetches_at(audience.listeners(), clock.noted(tx, now)), audience, page_size=page_size)
 
-def recover_missed(tx: Transaction, audience: Audience, now: datetime) -> None:
+
+def fetch_one(tx: Transaction, user_subscription_id: int, now: datetime | None = None) -> str:
+    """Push to one follower and return the JSON array; `[]` if nothing is pending or the id is unknown."""
+    written = push_pending(tx, stored_audience(tx).around_follower(user_subscription_id), now)
+    return next((row.alerts_json for row in written.select("alerts_json").collect()), "[]")
+
+
+def recover_missed(tx: Transaction, audience: Audience, now: datetime | None = None) -> None:
     """Push to the user subscriptions whose notification was lost."""
     push_pending(tx, audience, now, IS_OWED_A_FETCH)
 
@@ -42,11 +59,19 @@ def serve_alert_messages(tx: Transaction, messages: DataFrame) -> None:
 
 
 def _push(
-    tx: Transaction, fetches: DataFrame, audience: Audience, *, up_to_fetch: bool = False
-) -> None:
+    tx: Transaction,
+    fetches: DataFrame,
+    audience: Audience,
+    *,
+    up_to_fetch: bool = False,
+    page_size: int | None = None,
+) -> DataFrame:
     """Write the pushes, then move the cursors by what was written."""
-    versions = current_versions(tx.read(names.ALERTS))
-    due = pushes.fetch_pushes(fetches, versions, audience, up_to_fetch=up_to_fetch)
-    written = tx.append(names.OUTBOX, due).result()
-    moved = pushes.advance_cursors(audience.user_subscriptions, written)
-    tx.upsert(names.USER_SUBSCRIPTIONS, moved, ["id"])
+    versions = current_versions(audience.past_oldest_cursor(tx.read(names.ALERTS)))
+    if page_size is None:
+        log, due = names.OUTBOX, pushes.fetch_pushes(fetches, versions, audience, up_to_fetch=up_to_fetch)
+    else:
+        log, due = names.OUTBOX_PAGES, pushes.paged_pushes(fetches, versions, audience, page_size)
+    written = tx.append(log, due).result()
+    tx.upsert(names.USER_SUBSCRIPTIONS, pushes.advance_cursors(audience.user_subscriptions, written), ["id"])
+    return written

@@ -5,20 +5,22 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyherald.jobs import names
+from skyherald.jobs import clock, names, receipts
 from skyherald.operators import fanout, merge, notifications, pushes
-from skyherald.operators.broadcasts import narrowed
+from skyherald.operators.broadcasts import is_large, narrowed
 from skyherald.operators.catalog import read_catalog
 from skyherald.operators.fanout import Audience
 from skyherald.operators.ids import fill_ids
-from skyherald.operators.reports import rejected_reports, winning_reports
+from skyherald.operators.reports import rejected_reports, usable_reports, winning_reports
 from skyherald.schemas import ALERT_KEY, SCHEMAS
 from skyherald.sources.scratch import materialize
 from skyherald.sources.store import Step, Transaction
-from skyherald.sources.tables import Tables
+from skyherald.sources.tables import Tables, literal_table
 
 _BATCH_CLOCK = "merged_batches"
+_HIGHEST_ID = "alert_ids"
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ def stage_reports(tx: Transaction, reports: DataFrame) -> None:
     tx.insert(names.STAGING, reports)
 
 
-def merge_staged(tx: Transaction, now: datetime, *, refresh_payload: bool = False) -> Merged:
+def merge_staged(tx: Transaction, now: datetime | None = None, *, refresh_payload: bool = False) -> Merged:
     """Merge all staged reports as one burst and empty the staging table."""
     staged = tx.read(names.STAGING)
     tx.clear(names.STAGING)
@@ -59,10 +61,12 @@ def merge_staged(tx: Transaction, now: datetime, *, refresh_payload: bool = Fals
 
 
 def merge_burst(
-    tx: Transaction, reports: DataFrame, now: datetime, *, refresh_payload: bool = False
+    tx: Transaction, reports: DataFrame, now: datetime | None = None, *, refresh_payload: bool = False
 ) -> Merged:
-    """Merge `reports` as one batch at `now`, quarantining those that cannot be used."""
-    winners, alerts = _screen(tx, reports, per_batch=False), _stored_alerts(tx)
+    """Merge `reports` as one batch at `now`, by default the store's time; quarantine the unusable ones."""
+    now, alerts, catalog = clock.noted(tx, now), _stored_alerts(tx), read_catalog(tx)
+    tx.append(names.quarantine("reports"), rejected_reports(reports, catalog))
+    winners = winning_reports(reports, catalog, per_batch=False)
     concerned = narrowed(alerts, reports, ALERT_KEY)
     judged = merge.judge_burst(winners, concerned, now, refresh_payload=refresh_payload)
     return Merged(reports, alerts, _apply(tx, alerts, merge.linked_burst(merge.changes_of(judged))), now)
@@ -71,15 +75,28 @@ def merge_burst(
 def merge_batches(tx: Transaction, reports: DataFrame, *, refresh_payload: bool = False) -> Merged:
     """Merge `reports` as one batch per `batch_ts`, in time order, yet all in a single pass.
 
-    A batch that is offered again, or after a later one, would undo newer state and is quarantined.
+    A report that was offered before would undo newer state, and is quarantined. New reports for a time
+    that is already merged are late: they form a batch just after it, ahead of the cursors it left.
     """
-    reports = _not_yet_merged(tx, reports)
-    winners, alerts = _screen(tx, reports, per_batch=True), _stored_alerts(tx)
+    alerts, catalog = _stored_alerts(tx), read_catalog(tx)
+    reports = receipts.unseen(tx, "reports", reports, quarantine_repeats=True)
+    tx.append(names.quarantine("reports"), rejected_reports(reports, catalog))
+    if (merged_up_to := last_batch(tx)) is not None:
+        reports = reports.withColumn("batch_ts", F.expr(f"greatest(batch_ts, timestamp_micros({merged_up_to + 1}))"))
+    newest = usable_reports(reports, catalog).selectExpr("unix_micros(max(batch_ts))").first()[0]
+    if newest is not None:
+        tx.mark_done(Step(_BATCH_CLOCK, newest))
+    winners = winning_reports(reports, catalog)
     concerned = narrowed(alerts, reports, ALERT_KEY)
     judged = merge.judge_batches(winners, concerned, refresh_payload=refresh_payload)
     return Merged(reports, alerts, _apply(tx, alerts, merge.linked(merge.changes_of(judged))))
 
 
+def last_batch(tx: Transaction) -> int | None:
+    """The time, in microseconds, of the last batch with a usable report that `merge_batches` took."""
+    return tx.last_step(_BATCH_CLOCK)
+
+
 def stamp(tx: Transaction, affected: DataFrame) -> None:
     """Set alerts_triggered_at on the affected user subscriptions, and on no others."""
     tx.upsert(names.USER_SUBSCRIPTIONS, fanout.mark_triggered(affected), ["id"])
@@ -103,52 +120,39 @@ def announce_and_push(
 ) -> DataFrame:
     """`announce`, write the pushes and then move the cursors. Returns the affected listeners.
 
-    Merge, push and cursor are committed together, so no change can land behind a cursor unseen.
+    Merge, push and cursor are committed together.
     `events` are switch changes that take effect between the batches of `merged`.
     """
     audience = audience.around_changes(merged.changes)
     affected = materialize(fanout.affected_listeners(merged.changes, audience, events), "affected")
     notify(tx, affected)
+    versions = merge.versions_under(audience.past_oldest_cursor(merged.before), merged.changes)
     if merged.merged_at is None:
-        fetches = pushes.fetches_after_batches(affected, merged.versions, audience)
+        fetches = pushes.fetches_after_batches(affected, versions, audience)
     else:
         fetches = pushes.fetches_at(affected, merged.merged_at)
-    written = tx.append(names.OUTBOX, pushes.fetch_pushes(fetches, merged.versions, audience))
+    written = tx.append(names.OUTBOX, pushes.fetch_pushes(fetches, versions, audience))
     tx.upsert(names.USER_SUBSCRIPTIONS, pushes.mark_served(affected, written.result()), ["id"])
     return affected
 
 
-def _not_yet_merged(tx: Transaction, reports: DataFrame) -> DataFrame:
-    """The reports of batches later than all that were merged; the rest go to quarantine."""
-    first, last = reports.selectExpr("unix_micros(min(batch_ts))", "unix_micros(max(batch_ts))").first()
-    if first is None:
-        return reports
-    merged_up_to = tx.last_step(_BATCH_CLOCK)
-    if merged_up_to is None or first > merged_up_to:
-        tx.mark_done(Step(_BATCH_CLOCK, last))
-        return reports
-    tx.mark_done(Step(_BATCH_CLOCK, max(last, merged_up_to)))
-    is_new = f"unix_micros(batch_ts) > {merged_up_to}"
-    repeated = reports.where(f"NOT {is_new}").selectExpr("*", "'batch_already_merged' AS reason")
-    tx.append(names.quarantine("reports"), repeated)
-    return reports.where(is_new)
-
-
-def _screen(tx: Transaction, reports: DataFrame, *, per_batch: bool) -> DataFrame:
-    """Quarantine the unusable reports, and return the winners among the rest."""
-    catalog = read_catalog(tx)
-    tx.append(names.quarantine("reports"), rejected_reports(reports, catalog))
-    return winning_reports(reports, catalog, per_batch=per_batch)
-
-
 def _stored_alerts(tx: Transaction) -> DataFrame:
     tx.create(names.ALERTS, SCHEMAS[names.ALERTS])
     return tx.read(names.ALERTS)
 
 
 def _apply(tx: Transaction, alerts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Give new alerts ids that no live or archived one has, log the changes and upsert them."""
-    taken = alerts.unionByName(tx.read(names.ALERT_ARCHIVE)) if tx.has(names.ALERT_ARCHIVE) else alerts
+    """Give new alerts ids that no live or archived one has, log the changes and upsert them.
+
+    Once the alerts are too many to search for their highest id each time, it is kept with the commit.
+    """
+    if (highest := tx.last_step(_HIGHEST_ID)) is not None:
+        taken = literal_table(tx.spark, [(highest,)], "id bigint")
+    else:
+        taken = alerts.unionByName(tx.read(names.ALERT_ARCHIVE)) if tx.has(names.ALERT_ARCHIVE) else alerts
     logged = tx.append(names.ALERT_CHANGES, fill_ids(changes, ALERT_KEY, taken)).result()
     tx.upsert(names.ALERTS, merge.changed_alerts(logged), ALERT_KEY)
+    if highest is not None or is_large(taken):
+        ids = taken.select("id").union(logged.select("id"))
+        tx.mark_done(Step(_HIGHEST_ID, ids.selectExpr("nvl(max(id), 0)").first()[0]))
     return logged

@@ -6,6 +6,7 @@ CATALOG = "condition_catalog"
 CONDITIONS = "conditions"
 FLIGHTS = "flights"
 PREFERENCES = "user_subscription_conditions"
+SCOPES = "scope_definitions"
 STAGING = "alerts_staging"
 SUBSCRIPTIONS = "subscriptions"
 TARGETS = "subscription_targets"
@@ -21,6 +22,7 @@ REQUESTS = "preference_updates"
 ALERT_CHANGES = "alert_changes"
 ALERT_MESSAGES = "alert_messages"
 OUTBOX = "outbox"
+OUTBOX_PAGES = "outbox_pages"
 PREFERENCE_EVENTS = "preference_events"
 TOGGLE_MESSAGES = "toggle_messages"
 
@@ -28,3 +30,13 @@ TOGGLE_MESSAGES = "toggle_messages"
 def quarantine(source: str) -> str:
     """Where the rejected rows of a feed or a delivered file are kept."""
     return f"quarantine/{source}"
+
+
+def receipts(feed: str) -> str:
+    """Where the seqs that were taken from a feed are kept."""
+    return f"receipts/{feed}"
+
+
+def removed(table: str) -> str:
+    """Where the rows that were deleted from a table are kept."""
+    return f"removed/{table}"

@@ -6,13 +6,16 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyherald.functions.literals import one_of
+from skyherald.functions.times import EPOCH
 from skyherald.jobs import names
 from skyherald.operators import catalog, flights, scopes, subscribers
 from skyherald.operators.ids import number_rows
 from skyherald.operators.imports import ParsedFile, parse_file
 from skyherald.operators.scopes import Scope
-from skyherald.schemas import SCHEMAS
+from skyherald.schemas import FLIGHT, SCHEMAS
 from skyherald.session import side_by_side
 from skyherald.sources.delivered_files import FILE_ORDER, LAYOUTS, Layout, read_lines
 from skyherald.sources.scratch import materialize, observed
@@ -79,9 +82,9 @@ def store_file(tx: Transaction, parsed: ParsedFile) -> None:
     tx.replace(names.quarantine(parsed.layout.table), parsed.rejected())
 
 
-def load_folder(tx: Transaction, folder: str, line_end: str = "\n") -> list[ParsedFile]:
+def load_folder(tx: Transaction, folder: str) -> list[ParsedFile]:
     """Load the five delivered files in `folder`. A bad line never stops the load."""
-    lines = read_lines(tx.spark, folder, line_end)
+    lines = read_lines(tx.spark, folder)
     numbered = number_rows(lines, ["file_name"], FILE_ORDER, "position")
     lines = numbered.selectExpr("position AS line_id", "file_name", "line", "position")
     files = parse_files(materialize(lines, "lines"), *LAYOUTS)
@@ -176,27 +179,58 @@ def publish_scope_views(provisioned: DataFrame, schedule: DataFrame, as_of: date
         inbound.where(f"destination_airport_id = {chosen.id}").createOrReplaceTempView(quoted_name)
 
 
-def enroll_subscribers(tx: Transaction, user_subscriptions: DataFrame, now: datetime) -> None:
-    """Add the users and user subscriptions that are new, and switch on every missing preference."""
-    followers = subscribers.with_default_cursors(user_subscriptions)
-    arrivals = {names.USERS: subscribers.users_of(followers, now), names.USER_SUBSCRIPTIONS: followers}
-    for name, rows in arrivals.items():
-        absent = rows.join(tx.read(name), "id", "left_anti") if tx.has(name) else rows
-        tx.upsert(name, absent, ["id"])
-    missing = subscribers.missing_preferences(
-        tx.read(names.USER_SUBSCRIPTIONS), tx.read(names.CONDITIONS), tx.read(names.PREFERENCES), now
-    )
-    tx.upsert(names.PREFERENCES, missing, ["id"])
+def define_scopes(tx: Transaction, definitions: Sequence[Scope]) -> None:
+    """Store scopes for `assign_scopes`, in place of any of the same name. Their views must have names."""
+    merged = {scope.name: scope for scope in (*stored_scopes(tx), *definitions)}
+    if scopes.STANDARD_SCOPE.name in merged or any(isinstance(each.view, DataFrame) for each in definitions):
+        raise ValueError("a stored scope cannot replace the standard one, or select from an unnamed DataFrame")
+    # Building the plan rejects a definition that would make every later rebuild fail.
+    scopes.assigned_scopes(tx.read(names.SUBSCRIPTIONS), tx.read(names.FLIGHTS), definitions, EPOCH)
+    rows = [(scope.name, scope.where, list(scope.watchers), scope.view) for scope in merged.values()]
+    schema = "name string, filter string, watchers array<string>, view string"
+    tx.replace(names.SCOPES, literal_table(tx.spark, rows, schema))
+
+
+def stored_scopes(tx: Transaction | Store) -> list[Scope]:
+    """What `define_scopes` was given."""
+    return [Scope(*row) for row in tx.read(names.SCOPES).collect()] if tx.has(names.SCOPES) else []
+
+
+def assign_scopes(tx: Transaction, assignments: DataFrame) -> None:
+    """Make each `scope_name` the view_name of its `subscription_id`, for the next `rebuild_targets`.
+
+    An undefined scope, or two for one subscription, is an error. Unknown subscriptions are ignored.
+    """
+    is_defined = one_of("scope_name", [scope.name for scope in (scopes.STANDARD_SCOPE, *stored_scopes(tx))])
+    is_valid = f"bool_and(nvl({is_defined}, false)) AND min(scope_name) = max(scope_name) AS is_valid"
+    per_subscription = assignments.groupBy(F.expr("bigint(subscription_id) AS id"))
+    chosen = materialize(per_subscription.agg(F.expr("max(scope_name) AS view_name"), F.expr(is_valid)), "scopes")
+    if wrong := chosen.where("NOT is_valid").first():
+        raise ValueError(f"subscription {wrong.id} is assigned an undefined scope, or more than one")
+    renamed = tx.read(names.SUBSCRIPTIONS).drop("view_name").join(chosen.drop("is_valid"), "id")
+    tx.upsert(names.SUBSCRIPTIONS, renamed, ["id"])
 
 
-def rebuild_targets(tx: Transaction, as_of: datetime, definitions: Sequence[Scope] = ()) -> None:
+def rebuild_targets(tx: Transaction, as_of: datetime) -> None:
     """Replace the snapshot of what each subscription watches. Ingest uses it until the next call.
 
-    A subscription watches its inbound active flights, unless there are scope `definitions`.
+    A subscription watches the stored scope that its view_name names, or else its inbound active flights.
     """
     subscriptions, schedule = tx.read(names.SUBSCRIPTIONS), tx.read(names.FLIGHTS)
-    if definitions:
-        selected = scopes.custom_scopes(subscriptions, schedule, definitions)
-    else:
-        selected = scopes.inbound_scopes(subscriptions, schedule, as_of)
+    selected = scopes.assigned_scopes(subscriptions, schedule, stored_scopes(tx), as_of)
     tx.replace(names.TARGETS, scopes.subscription_targets(selected))
+
+
+def swap_schedule(tx: Transaction, folder: str, as_of: datetime) -> None:
+    """Take a new delivery of files into a running service: reference tables, flights and targets.
+
+    The new flights' ids lie above all that a flight or a flight's alert has, so no alert passes on.
+    """
+    taken = [tx.read(names.FLIGHTS).select("id")]
+    for name in filter(tx.has, (names.ALERTS, names.ALERT_ARCHIVE)):
+        taken.append(tx.read(name).where(f"target_type = '{FLIGHT}'").select("target_id"))
+    highest = reduce(DataFrame.union, taken).selectExpr("greatest(max(id), 0)").first()[0]
+    load_folder(tx, folder)
+    schedule = flights.derive_flights(tx.read("routes"), tx.read("airlines"), as_of)
+    tx.replace(names.FLIGHTS, schedule.withColumn("id", F.col("id") + highest))
+    rebuild_targets(tx, as_of)

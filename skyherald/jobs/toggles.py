@@ -1,25 +1,26 @@
 """Muting and unmuting: apply switch requests, then retract or replay the alerts concerned."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyherald.jobs import names
+from skyherald.jobs import names, receipts
 from skyherald.jobs.ingest import stored_audience
 from skyherald.operators import notifications, preferences, pushes
 from skyherald.operators.fanout import Audience
 from skyherald.operators.merge import current_versions
 from skyherald.sources.store import Transaction
 
+WAITING_EVENTS = "waiting_events"
+SWITCHES_IN_EFFECT = "switches_in_effect"
+
 
 def apply_requests(tx: Transaction, requests: DataFrame) -> DataFrame:
     """Update the switches, announce each real change on the toggle channel and return the events.
 
     A request that was applied or set aside before is passed over, so a log can be offered again.
     """
-    stored, quarantine = tx.read(names.PREFERENCES), names.quarantine("requests")
-    rejected = preferences.rejected_requests(requests, stored)
-    if tx.has(quarantine):
-        rejected = rejected.join(tx.read(quarantine), "seq", "left_anti")
-    tx.append(quarantine, rejected)
+    stored, requests = tx.read(names.PREFERENCES), receipts.unseen(tx, "requests", requests)
+    tx.append(names.quarantine("requests"), preferences.rejected_requests(requests, stored))
     events = preferences.preference_events(requests, stored)
     events = tx.append(names.PREFERENCE_EVENTS, events).result()
     tx.upsert(names.PREFERENCES, preferences.changed_preferences(events), ["id"])
@@ -27,6 +28,28 @@ def apply_requests(tx: Transaction, requests: DataFrame) -> DataFrame:
     return events
 
 
+def events_due(tx: Transaction, requests: DataFrame, up_to: int) -> tuple[DataFrame, DataFrame]:
+    """`apply_requests`, but let each event wait until `up_to`, in microseconds, reaches its time.
+
+    Returns the preferences in effect so far and the events that are now due. The stored preferences
+    follow the requests at once, so the few switches on which the two disagree are kept beside them.
+    """
+    tx.create(SWITCHES_IN_EFFECT, "id bigint, is_on boolean")
+    exceptions = tx.read(SWITCHES_IN_EFFECT)
+    in_effect = preferences.overridden(tx.read(names.PREFERENCES), exceptions)
+    events = apply_requests(tx, requests)
+    if tx.has(WAITING_EVENTS):
+        events = events.union(tx.read(WAITING_EVENTS))
+    tx.replace(WAITING_EVENTS, events.where(f"unix_micros(changed_at) > {up_to}"))
+    due = events.where(f"unix_micros(changed_at) <= {up_to}")
+    last_value = F.expr("max_by(is_on, struct(changed_at, seq)) AS is_on")
+    touched = in_effect.join(exceptions.select("id").union(events.select("preference_id")), "id", "left_semi")
+    afterwards = preferences.overridden(touched, due.groupBy(F.expr("preference_id AS id")).agg(last_value))
+    switch = ["id", "is_on"]
+    tx.replace(SWITCHES_IN_EFFECT, afterwards.select(switch).join(tx.read(names.PREFERENCES), switch, "left_anti"))
+    return in_effect, due
+
+
 def push_toggles(
     tx: Transaction, toggles: DataFrame, audience: Audience, versions: DataFrame | None = None
 ) -> None:

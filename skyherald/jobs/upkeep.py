@@ -5,10 +5,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from skyherald.jobs import names
+from skyherald.jobs import names, setup
 from skyherald.operators import scopes
-from skyherald.operators.constraints import Audit, Constraint, NotNull, OneOf, References, Unique
-from skyherald.schemas import FLIGHT, FLIGHT_STATUSES, STORED_TABLES, TARGET_TYPES
+from skyherald.operators.constraints import Audit, Constraint, Identifies, NotNull, OneOf, References, Unique
+from skyherald.schemas import (
+    FLIGHT,
+    FLIGHT_STATUSES,
+    OPTIONAL_COLUMNS,
+    SCHEMAS,
+    STORED_TABLES,
+    TARGET_TYPES,
+    columns_of,
+)
 from skyherald.sources.store import Transaction
 from skyherald.sources.tables import Tables
 
@@ -36,16 +44,26 @@ KEYS = (
     Unique("alerts", "condition_id", ["target_id"]),
     Unique("user_subscriptions", "user_id", ["subscription_id"]),
     Unique("user_subscription_conditions", "user_subscription_id", ["condition_id"]),
-    *(Unique(feed, "seq") for feed in ("alerts_staging", "readings", "preference_updates")),
-    NotNull("alerts_staging", "target_id"),
-    NotNull("readings", "target_id"),
-    NotNull("preference_updates", "preference_id"),
+    Unique("import_lines", "line_id"),
+    Unique("notifications", "seq"),
+    *(Identifies(feed, "seq") for feed in ("alerts_staging", "readings", "preference_updates")),
+    *(
+        NotNull(table, column, label=f"{table}.{column} required")
+        for table in SCHEMAS
+        for column in columns_of(table)
+        if column not in OPTIONAL_COLUMNS.get(table, ())
+    ),
 )
 
 
 def expire_targets(tx: Transaction, built_at: datetime, now: datetime) -> None:
-    """Remove from the snapshot of `built_at` the targets whose flights have all landed by `now`."""
-    inbound = scopes.inbound_scopes(tx.read(names.SUBSCRIPTIONS), tx.read(names.FLIGHTS), built_at)
+    """Remove from the snapshot of `built_at` the targets whose flights have all landed by `now`.
+
+    Subscriptions with a scope of their own keep their targets until the next rebuild.
+    """
+    chosen = scopes.chosen_scopes(tx.read(names.SUBSCRIPTIONS), setup.stored_scopes(tx))
+    standard = chosen.where(chosen.scope_name == scopes.STANDARD_SCOPE.name).selectExpr("subscription_id AS id")
+    inbound = scopes.inbound_scopes(standard, tx.read(names.FLIGHTS), built_at)
     expired = tx.replace(EXPIRED_TARGETS, scopes.expired_targets(inbound, now)).result()
     tx.replace(names.TARGETS, tx.read(names.TARGETS).join(expired, scopes.WATCH, "left_anti"))
 

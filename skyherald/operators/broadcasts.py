@@ -9,6 +9,7 @@ from skyherald.session import estimated_bytes
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_PINNED_ROWS = 10_000
+MAX_PUSHED_KEYS = 200
 
 # Tables up to this size are quicker to join whole than to narrow down first.
 LARGE_TABLE_BYTES = 32 * 1024 * 1024
@@ -32,18 +33,25 @@ def pin_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def is_large(*tables: DataFrame) -> bool:
+    return sum(map(estimated_bytes, tables)) > LARGE_TABLE_BYTES
+
+
 def is_dwarfed(batch: DataFrame, *tables: DataFrame) -> bool:
     """Whether `tables` are large while `batch` is small enough to broadcast."""
-    is_large = sum(map(estimated_bytes, tables)) > LARGE_TABLE_BYTES
-    return is_large and estimated_bytes(batch) <= MAX_BROADCAST_BYTES
+    return is_large(*tables) and estimated_bytes(batch) <= MAX_BROADCAST_BYTES
 
 
 def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least those rows of `table` that match `batch`, for use in an outer or anti join.
 
-    Such a join cannot broadcast the batch, and would shuffle the whole table to serve a few rows.
+    Such a join cannot broadcast the batch, and would shuffle the whole table to serve a few rows. If
+    the batch has few values in the first key, these are pushed into the scan as well.
     """
     keys = batch.selectExpr(*on)
     if not is_dwarfed(keys, table):
         return table
+    leading = [value for (value,) in keys.select(on[0]).dropna().distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(leading) <= MAX_PUSHED_KEYS:
+        table = table.where(F.col(on[0]).isin(leading))
     return table.join(F.broadcast(keys.distinct()), list(on), "left_semi")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.functions.literals import instant
-from skyherald.operators.broadcasts import is_dwarfed
+from skyherald.operators.broadcasts import is_dwarfed, is_large
+from skyherald.operators.sequences import Sequences, latest, slices_needed
 from skyherald.operators.shards import pair, shard_evenly
 from skyherald.schemas import TARGET
 from skyherald.sources.scratch import materialize
@@ -58,6 +59,13 @@ class Audience:
         listeners = self.followers().join(enabled, "user_subscription_id", "left")
         return listeners.selectExpr("* EXCEPT (enabled)", "nvl(enabled, array()) AS conditions")
 
+    def past_oldest_cursor(self, alerts: DataFrame) -> DataFrame:
+        """At least the `alerts` that anyone still awaits. The scan of a large table skips the others."""
+        if not is_large(alerts):
+            return alerts
+        oldest = self.user_subscriptions.selectExpr(f"nvl(unix_micros(min({CURSOR})), 0)").first()[0]
+        return alerts.where(f"updated_at > timestamp_micros({oldest})")
+
     def around_changes(self, changes: DataFrame) -> Self:
         """The part of a large audience that a few `changes` concern; otherwise the whole.
 
@@ -82,6 +90,21 @@ class Audience:
             return self
         return self._with_followers(requests.selectExpr("user_subscription_id AS id"))
 
+    def around_follower(self, user_subscription_id: int) -> Self:
+        """The part that concerns one follower, as filters that reach the scans."""
+        follower = self.user_subscriptions.where(F.col("id") == user_subscription_id)
+        followed = [row.subscription_id for row in follower.select("subscription_id").take(1)]
+        return replace(
+            self,
+            targets=self.targets.where(F.col("subscription_id").isin(followed)),
+            user_subscriptions=follower,
+            preferences=self.preferences.where(F.col("user_subscription_id") == user_subscription_id),
+        )
+
+    def around_filter(self, where: str) -> Self:
+        """The part that concerns the followers that pass the SQL filter `where`."""
+        return self._with_followers(self.followers().where(where).selectExpr("user_subscription_id AS id"))
+
     def _dwarfs(self, batch: DataFrame) -> bool:
         return is_dwarfed(batch, self.targets, self.user_subscriptions, self.preferences)
 
@@ -148,17 +171,21 @@ def _part_of(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _after_events(candidates: DataFrame, events: DataFrame) -> DataFrame:
-    moment = ["user_subscription_id", "batch_ts"]
+    """Each batch looks back to the last event of each switch that has any, and meets no other."""
+    moment, switch = ["user_subscription_id", "batch_ts"], ["user_subscription_id", "condition_id"]
+    questions = candidates.select(*moment).join(events.select(switch).distinct(), "user_subscription_id")
+    timeline = events.selectExpr(*switch, "changed_at AS batch_ts", "false AS is_batch", "seq", "is_on").union(
+        questions.selectExpr(*switch, "batch_ts", "true", "0L", "NULL")
+    )
     overrides = (
-        candidates.select(*moment)
-        .join(events, "user_subscription_id")
-        .where("changed_at <= batch_ts")
-        .groupBy(*moment, "condition_id")
-        .agg(F.expr("max_by(is_on, struct(changed_at, seq)) AS is_on"))
+        Sequences.of(timeline, switch, ["batch_ts", "is_batch", "seq"], slices_needed(events, switch))
+        .look_back(was_on=latest("is_on"))
+        .result()
+        .where("is_batch")
         .groupBy(*moment)
         .agg(
-            F.expr("collect_list(condition_id) FILTER (WHERE is_on) AS unmuted"),
-            F.expr("collect_list(condition_id) FILTER (WHERE NOT is_on) AS muted"),
+            F.expr("collect_list(condition_id) FILTER (WHERE was_on) AS unmuted"),
+            F.expr("collect_list(condition_id) FILTER (WHERE NOT was_on) AS muted"),
         )
     )
     return candidates.join(overrides, moment, "left").selectExpr(

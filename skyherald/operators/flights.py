@@ -15,9 +15,10 @@ STATUS_BY_DIVISOR = {15: "cancelled", 7: "delayed", 5: "departed"}
 UNKNOWN_CARRIER_CODE = "XX"
 
 
-def is_active(as_of: datetime) -> str:
-    """Whether a flight is still to land after `as_of`. Its departure time does not matter."""
-    return f"({one_of('status', ACTIVE_STATUSES)} AND arrival_time > {instant(as_of)})"
+def is_active(as_of: datetime | str) -> str:
+    """Whether a flight is still to land after `as_of`, a time or a column. Its departure does not matter."""
+    moment = instant(as_of) if isinstance(as_of, datetime) else as_of
+    return f"({one_of('status', ACTIVE_STATUSES)} AND arrival_time > {moment})"
 
 
 def active_flights(flights: DataFrame, as_of: datetime) -> DataFrame:

@@ -16,7 +16,7 @@ def preference_events(requests: DataFrame, preferences: DataFrame) -> DataFrame:
 
     No request needs the outcome of the one before. A switch is what the last on or off made it,
     negated by each flip since, so two running totals give its value before every request. Requests
-    up to a preference's `last_seq` have been applied already and are passed over.
+    up to a preference's `last_seq` can no longer take their turn, and are among `rejected_requests`.
     """
     usable = requests.where(_IS_WELL_FORMED)
     stored = preferences.selectExpr(
@@ -79,13 +79,17 @@ def rejected_requests(requests: DataFrame, preferences: DataFrame) -> DataFrame:
     malformed = requests.where(f"NOT nvl({_IS_WELL_FORMED}, false)").selectExpr(
         "*", "IF(preference_id IS NULL, 'null_preference', 'unknown_request') AS reason"
     )
-    known = narrowed(preferences.selectExpr("id AS preference_id"), requests, ["preference_id"])
-    strays = requests.where(_IS_WELL_FORMED).join(known, "preference_id", "left_anti")
-    return malformed.unionByName(strays.selectExpr("*", "'unknown_preference' AS reason"))
+    stored = preferences.selectExpr("id AS preference_id", "last_seq", "true AS is_known")
+    reason = "CASE WHEN is_known IS NULL THEN 'unknown_preference' WHEN seq <= last_seq THEN 'out_of_order' END"
+    judged = (
+        requests.where(_IS_WELL_FORMED)
+        .join(narrowed(stored, requests, ["preference_id"]), "preference_id", "left")
+        .selectExpr(*requests.columns, f"{reason} AS reason")
+    )
+    return malformed.union(judged.where("reason IS NOT NULL"))
 
 
-def clock_follows_seq(requests: DataFrame) -> bool:
-    """Whether no preference has a request with an earlier time than the request before it."""
-    in_turn = Sequences.of(requests.where(_IS_WELL_FORMED), ["preference_id"], ["seq"], distinct=True)
-    compared = in_turn.look_back(previous_at=latest("changed_at")).result()
-    return compared.where("changed_at < previous_at").isEmpty()
+def overridden(preferences: DataFrame, switches: DataFrame) -> DataFrame:
+    """`preferences`, but with the `is_on` that `switches` (id, is_on) give some of them."""
+    joined = preferences.join(switches.selectExpr("id", "is_on AS instead"), "id", "left")
+    return joined.withColumn("is_on", F.nvl("instead", "is_on")).drop("instead")

@@ -107,7 +107,7 @@ def paged_pushes(fetches: DataFrame, versions: DataFrame, audience: Audience, pa
         .selectExpr("*", f"({place} - 1) DIV {page_size} + 1 AS page")
         .groupBy(*_FETCH, "page")
         .agg(F.expr(_SENT_IN_ORDER))
-        .selectExpr("user_subscription_id", "page", *_PUSH_CONTENT)
+        .selectExpr("push_ts", "user_subscription_id", "page", *_PUSH_CONTENT)
     )
 
 

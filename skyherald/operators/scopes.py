@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyherald.functions.literals import instant, text
+from skyherald.functions.literals import instant, one_of, text
+from skyherald.functions.times import shifted
 from skyherald.operators.flights import active_flights, is_active
 from skyherald.schemas import DESTINATION_AIRPORT, FLIGHT, SOURCE_AIRPORT, TARGET
 
@@ -32,6 +33,7 @@ class Scope:
     It takes the rows of `view`, a view's name or a DataFrame, that pass the SQL filter `where`.
     Without a view it takes the schedule. `watchers` are SQL expressions for the subscriptions that
     watch a row: an airport column, or a constant for a scope that belongs to one subscription.
+    Both may use `as_of`, the time for which targets are built.
     """
 
     name: str
@@ -40,15 +42,14 @@ class Scope:
     view: str | DataFrame | None = None
 
 
-def airport_desk_scopes(as_of: datetime) -> list[Scope]:
-    """The scopes that an airport's operations desk follows besides its inbound flights."""
-    either_end = ["source_airport_id", "destination_airport_id"]
-    within_the_hour = f"arrival_time <= {instant(as_of + timedelta(hours=1))}"
-    return [
-        Scope("departures", is_active(as_of), watchers=["source_airport_id"]),
-        Scope("disrupted", "status IN ('delayed', 'cancelled')", watchers=either_end),
-        Scope("landing_soon", f"{is_active(as_of)} AND {within_the_hour}"),
-    ]
+STANDARD_SCOPE = Scope("standard", is_active("as_of"))
+
+# What an airport's operations desk follows besides its inbound flights.
+AIRPORT_DESK_SCOPES = (
+    Scope("departures", is_active("as_of"), watchers=["source_airport_id"]),
+    Scope("disrupted", "status IN ('delayed', 'cancelled')", ["source_airport_id", "destination_airport_id"]),
+    Scope("landing_soon", f"{is_active('as_of')} AND arrival_time <= {shifted('as_of', timedelta(hours=1))}"),
+)
 
 
 def inbound_scopes(subscriptions: DataFrame, flights: DataFrame, as_of: datetime) -> DataFrame:
@@ -64,20 +65,27 @@ def inbound_scopes(subscriptions: DataFrame, flights: DataFrame, as_of: datetime
 
 
 def custom_scopes(
-    subscriptions: DataFrame, flights: DataFrame, scopes: Sequence[Scope]
+    subscriptions: DataFrame, flights: DataFrame, scopes: Sequence[Scope], as_of: datetime
 ) -> DataFrame:
     """The flights in each scope of each subscription. Filters on the schedule share one scan."""
+    return _subscribed(_selections(flights, scopes, as_of), subscriptions)
+
+
+def chosen_scopes(subscriptions: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
+    """Each subscription's `scope_name`: its view_name if that is one of `scopes`, and else the standard one."""
+    is_defined = one_of("view_name", [scope.name for scope in (STANDARD_SCOPE, *scopes)])
+    name = f"IF({is_defined}, view_name, {text(STANDARD_SCOPE.name)})"
+    return subscriptions.selectExpr("id AS subscription_id", f"{name} AS scope_name")
+
+
+def assigned_scopes(
+    subscriptions: DataFrame, flights: DataFrame, scopes: Sequence[Scope], as_of: datetime
+) -> DataFrame:
+    """The flights in the one scope that each subscription has among the `chosen_scopes`."""
     if not scopes:
-        raise ValueError("at least one scope is needed")
-    selections = []
-    if filters := [scope for scope in scopes if scope.view is None]:
-        selections.append(_select(flights.selectExpr("*", "id AS flight_id"), filters))
-    for scope in scopes:
-        if isinstance(scope.view, str):
-            selections.append(_select(flights.sparkSession.table(scope.view), [scope]))
-        elif scope.view is not None:
-            selections.append(_select(scope.view, [scope]))
-    return _subscribed(reduce(DataFrame.union, selections), subscriptions)
+        return inbound_scopes(subscriptions, flights, as_of)
+    chosen = chosen_scopes(subscriptions, scopes)
+    return _selections(flights, [STANDARD_SCOPE, *scopes], as_of).join(chosen, chosen.columns, "left_semi")
 
 
 def flight_targets(scopes: DataFrame) -> DataFrame:
@@ -126,6 +134,26 @@ def subscription_sizes(subscriptions: DataFrame, targets: DataFrame, catalog: Da
     return named.join(sizes, "subscription_id", "left").fillna(0)
 
 
+def target_changes(subscriptions: DataFrame, before: DataFrame, after: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per subscription: its flights in two snapshots of targets, and the sources and raised alerts that differ."""
+    raised = alerts.where("is_on").groupBy(*TARGET).agg(F.expr("count(*) AS raised"))
+    counts = (
+        before.selectExpr(*WATCH, "1L AS old")
+        .join(after.selectExpr(*WATCH, "1L AS new"), WATCH, "full")
+        .join(raised, TARGET, "left")
+        .groupBy("subscription_id")
+        .agg(
+            sum_for(FLIGHT, "old").alias("flights_before"),
+            sum_for(FLIGHT, "new").alias("flights_after"),
+            sum_for(SOURCE_AIRPORT, "nvl2(old, 0, 1)").alias("sources_gained"),
+            sum_for(SOURCE_AIRPORT, "nvl2(new, 0, 1)").alias("sources_lost"),
+            F.expr("sum(nvl2(old, 0, raised)) AS alerts_gained"),
+            F.expr("sum(nvl2(new, 0, raised)) AS alerts_lost"),
+        )
+    )
+    return subscriptions.selectExpr("id AS subscription_id").join(counts, "subscription_id", "left").fillna(0)
+
+
 def sum_for(target_type: str, column: str) -> Column:
     """The sum of `column` over the rows of one target type; 0 if there are none."""
     return F.expr(f"nvl(sum({column}) FILTER (WHERE target_type = '{target_type}'), 0)")
@@ -149,7 +177,21 @@ def _subscribed(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return rows.join(known, "subscription_id", "left_semi")
 
 
-def _select(view: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
+def _selections(flights: DataFrame, scopes: Sequence[Scope], as_of: datetime) -> DataFrame:
+    if not scopes:
+        raise ValueError("at least one scope is needed")
+    selections = []
+    if filters := [scope for scope in scopes if scope.view is None]:
+        selections.append(_select(flights.selectExpr("*", "id AS flight_id"), filters, as_of))
+    for scope in scopes:
+        if isinstance(scope.view, str):
+            selections.append(_select(flights.sparkSession.table(scope.view), [scope], as_of))
+        elif scope.view is not None:
+            selections.append(_select(scope.view, [scope], as_of))
+    return reduce(DataFrame.union, selections)
+
+
+def _select(view: DataFrame, scopes: Sequence[Scope], as_of: datetime) -> DataFrame:
     missing = [column for column in TARGET_COLUMNS.values() if column not in view.columns]
     if missing:
         raise ValueError(f"scope {scopes[0].name!r} lacks {', '.join(missing)}")
@@ -159,7 +201,8 @@ def _select(view: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
         for watcher in scope.watchers
     ]
     return (
-        view.where(" OR ".join(f"({scope.where})" for scope in scopes))
+        view.withColumn("as_of", F.expr(instant(as_of)))
+        .where(" OR ".join(f"({scope.where})" for scope in scopes))
         .selectExpr(
             f"stack({len(choices)}, {', '.join(choices)}) AS (subscription_id, scope_name)",
             *(f"bigint({column}) AS {column}" for column in TARGET_COLUMNS.values()),

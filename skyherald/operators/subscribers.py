@@ -3,13 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyherald.functions.literals import instant
 from skyherald.operators.catalog import for_each_condition
-from skyherald.operators.ids import fill_ids
 from skyherald.schemas import SCHEMAS
 
+FOLLOWER_KEY = ["user_id", "subscription_id"]
 PREFERENCE_KEY = ["user_subscription_id", "condition_id"]
 
 
@@ -40,14 +41,60 @@ def with_default_cursors(user_subscriptions: DataFrame) -> DataFrame:
 def missing_preferences(
     user_subscriptions: DataFrame, conditions: DataFrame, preferences: DataFrame, now: datetime
 ) -> DataFrame:
-    """A preference, switched on, for each condition that a user subscription has none for."""
+    """A preference, switched on and with a null id, for each condition that a user subscription has none for."""
     enrolled = user_subscriptions.selectExpr("id AS user_subscription_id")
     missing = for_each_condition(enrolled, conditions).join(preferences, PREFERENCE_KEY, "left_anti")
-    defaults = missing.selectExpr(
+    return missing.selectExpr(
         "bigint(NULL) AS id",
         *PREFERENCE_KEY,
         "true AS is_on",
         f"{instant(now)} AS last_changed_at",
         "bigint(NULL) AS last_seq",
     )
-    return fill_ids(defaults, PREFERENCE_KEY, taken=preferences)
+
+
+def judge_requests(requests: DataFrame, stored: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each distinct (user_id, subscription_id) with its number of `requests` and their `outcome`."""
+    pairs = requests.selectExpr(*(f"bigint({column}) AS {column}" for column in FOLLOWER_KEY))
+    judged = _with_objection(pairs.groupBy(FOLLOWER_KEY).agg(F.expr("count(*) AS requests")), stored, subscriptions)
+    return judged.selectExpr(*FOLLOWER_KEY, "requests", "nvl(reason, 'enrolled') AS outcome")
+
+
+def judge_followers(offered: DataFrame, stored: DataFrame, subscriptions: DataFrame | None) -> DataFrame:
+    """The `offered` user subscriptions that are not stored, each once, with a `reason` if it breaks a key.
+
+    Of rows that share an id or a pair, the first stands. Without `subscriptions`, any may be followed.
+    """
+    identity = ["id", *FOLLOWER_KEY]
+    cursors = [F.max(column).alias(column) for column in ("pushed_at", "alerts_triggered_at")]
+    new = offered.groupBy(identity).agg(*cursors).join(stored, identity, "left_anti")
+    judged = _with_objection(new, stored, subscriptions).join(stored.selectExpr("id", "true AS is_taken"), "id", "left")
+    is_later = "row_number() OVER (PARTITION BY {} ORDER BY reason, id, user_id, subscription_id) > 1"
+    for test, reason in (
+        ("id IS NULL", "null_id"),
+        (f"is_taken OR {is_later.format('id')}", "id_taken"),
+        (is_later.format("user_id, subscription_id"), "already_following"),
+    ):
+        judged = judged.withColumn("reason", F.expr(f"nvl(reason, IF({test}, '{reason}', NULL))"))
+    return judged.drop("is_taken")
+
+
+def dormant_followers(user_subscriptions: DataFrame, preferences: DataFrame, since: datetime) -> DataFrame:
+    """Those that have no condition on, or were last pushed to strictly before `since`."""
+    listening = preferences.where("is_on").selectExpr("user_subscription_id AS id", "true AS listens").distinct()
+    judged = user_subscriptions.join(listening, "id", "left")
+    return judged.where(f"listens IS NULL OR pushed_at < {instant(since)}").drop("listens")
+
+
+def _with_objection(pairs: DataFrame, stored: DataFrame, subscriptions: DataFrame | None) -> DataFrame:
+    judged = pairs.join(stored.selectExpr(*FOLLOWER_KEY, "true AS follows"), FOLLOWER_KEY, "left")
+    if subscriptions is None:
+        judged = judged.selectExpr("*", "true AS is_known")
+    else:
+        known = subscriptions.selectExpr("id AS subscription_id", "true AS is_known")
+        judged = judged.join(known, "subscription_id", "left")
+    reason = """CASE
+        WHEN user_id IS NULL OR subscription_id IS NULL THEN 'null_id'
+        WHEN is_known IS NULL THEN 'unknown_subscription'
+        WHEN follows THEN 'already_following' END"""
+    return judged.selectExpr(*pairs.columns, f"{reason} AS reason")

@@ -1,6 +1,9 @@
 """From alert state to the people who follow it: fan-out, notifications and pushes, in batch."""
 
+import json
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from skyherald.plans.common import (
 from skyherald.schemas import STORED_TABLES
 from skyherald.sources.scratch import materialize
 from skyherald.sources.store import Step, Store, Transaction
-from skyherald.sources.tables import TableFolder
+from skyherald.sources.tables import TableFolder, literal_table
 
 
 def fan_out_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_AT) -> DataFrame:
@@ -35,10 +38,37 @@ def pending_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAP
 
 
 def page_pending_pushes(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_AT, page_size: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = SNAPSHOT_AT,
+    page_size: int = 50,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Push undelivered alerts in numbered JSON pages, for transports that limit a message's size."""
+    store = open_copy(TableFolder(spark, data_dir), out_dir)
+    store.run(lambda tx: delivery.push_pending(tx, audience_of(tx, now), now, page_size=page_size))
+    return store.read(names.OUTBOX_PAGES).where(f"push_ts = {instant(now)}").drop("push_ts")
+
+
+def answer_follower_calls(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    calls: Sequence[tuple[int, int, datetime | None]] = (),
+    as_of: datetime = SNAPSHOT_AT,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Pack undelivered alerts into numbered JSON pages, for transports that limit a message's size."""
-    return pushes.paged_pushes(*_fetch_for_everyone(TableFolder(spark, data_dir), as_of), page_size)
+    """Answer `calls` (number, user subscription, time) in turn with their JSON and the cursor they leave."""
+    store, answers = open_copy(TableFolder(spark, data_dir), out_dir), []
+    store.run(lambda tx: setup.rebuild_targets(tx, as_of))
+    for number, caller, now in calls:
+        sent = store.run(partial(delivery.fetch_one, user_subscription_id=caller, now=now))
+        follower = store.read(names.USER_SUBSCRIPTIONS).where(F.col("id") == caller)
+        cursor = next(iter(follower.toArrow()["pushed_at"].to_pylist()), None)
+        answers.append((number, caller, [alert["alert_id"] for alert in json.loads(sent)], sent, cursor))
+    push = "alert_ids array<bigint>, alerts_json string"
+    return literal_table(spark, answers, f"call_no int, user_subscription_id bigint, {push}, pushed_at timestamp")
 
 
 def fetch_pending_pushes(

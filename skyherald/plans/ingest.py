@@ -190,5 +190,5 @@ def audit_table_constraints(
 
 
 def audit_table_keys(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Check the unique keys that joins and upserts rely on, and the repeats and gaps in the feeds."""
+    """Check the unique keys and required columns of all tables, and that rows of equal seq are copies."""
     return audit_table_constraints(spark, data_dir, rules=upkeep.KEYS, out_dir=out_dir)

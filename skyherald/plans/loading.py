@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyherald.jobs import names, setup
 from skyherald.operators import flights, scopes
 from skyherald.operators.imports import ParsedFile, parse_file
-from skyherald.plans.common import SNAPSHOT_AT, open_store, parsed_tables
+from skyherald.plans.common import SNAPSHOT_AT, open_copy, open_store, parsed_tables, targets_of
 from skyherald.sources import delivered_files as files
 from skyherald.sources.scratch import scratch_folder
 from skyherald.sources.store import Transaction
@@ -127,13 +127,30 @@ def bootstrap_alert_service(
     )
 
 
+def swap_live_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = SNAPSHOT_AT,
+    line_end: str = "\r\n",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Replace a running service's schedule from newly delivered files, and report who gains and loses what."""
+    tables, delivered = TableFolder(spark, data_dir), _laid_out(spark, data_dir, line_end)
+    store = open_copy(tables, out_dir)
+    store.run(lambda tx: setup.swap_schedule(tx, delivered, as_of))
+    return scopes.target_changes(
+        store.read(names.SUBSCRIPTIONS), targets_of(tables, as_of), store.read(names.TARGETS), store.read(names.ALERTS)
+    )
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).read(names.IMPORT_LINES)
 
 
-def _laid_out(spark: SparkSession, data_dir: str) -> str:
+def _laid_out(spark: SparkSession, data_dir: str, line_end: str = "\n") -> str:
     folder = scratch_folder(spark, "delivered")
-    files.write_files(_lines(spark, data_dir), folder)
+    files.write_files(_lines(spark, data_dir), folder, line_end)
     return folder
 
 

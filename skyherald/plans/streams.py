@@ -9,18 +9,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyherald.analytics import sensors
+from skyherald.analytics import ledger, sensors
 from skyherald.jobs import names, setup
 from skyherald.jobs.delivery import FETCH_LOG
 from skyherald.operators.merge import CHANGE_COLUMNS
-from skyherald.operators.preferences import clock_follows_seq
 from skyherald.operators.pushes import with_empty_pushes
-from skyherald.plans.common import FEEDS_END_AT, SNAPSHOT_AT, open_copy, open_store
+from skyherald.plans.common import FEEDS_END_AT, SNAPSHOT_AT, open_copy, open_store, saved
 from skyherald.plans.ingest import merge_staged_alerts
 from skyherald.sources.store import Store
 from skyherald.sources.tables import TableFolder
 from skyherald.streaming import ingest, listeners, monitors
-from skyherald.streaming.escalation import ESCALATIONS, escalate_overdue
+from skyherald.streaming.escalation import ESCALATIONS, merge_and_escalate
 from skyherald.streaming.runner import DELIVERIES, Recording, Replay, channel_of, drain, inbox_of
 from skyherald.streaming.service import IngestService
 
@@ -58,7 +57,7 @@ def stream_alert_changes(
     """Detect each key's state changes on the report stream, starting with no alerts at all."""
     rules_only = [names.CONDITIONS, names.TEMPLATES]
     store = open_copy(TableFolder(spark, data_dir), out_dir, only=rules_only)
-    reports = _recording(store, data_dir, names.STAGING)
+    reports = _recording(store, data_dir, names.STAGING, batched=True)
     Replay([reports], deliveries).play(ingest.merge_reports(reports.stream(), store))
     return store.read(names.ALERT_CHANGES).selectExpr(*CHANGE_COLUMNS)
 
@@ -66,9 +65,9 @@ def stream_alert_changes(
 def resume_alert_ingest(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, out_dir: str | None = None
 ) -> DataFrame:
-    """Stop the streaming merge with input unread, restart it from storage, and return the alerts."""
+    """Stop the streaming merge inside a batch, restart it from storage, and return the alerts."""
     store = open_copy(TableFolder(spark, data_dir), out_dir)
-    reports = _recording(store, data_dir, names.STAGING)
+    reports = _recording(store, data_dir, names.STAGING, batched=True)
     replay = Replay([reports], deliveries)
     replay.deliver_next()
     drain(ingest.merge_reports(reports.stream(), store))
@@ -89,7 +88,7 @@ def stream_alert_pushes(
 ) -> DataFrame:
     """The whole live job: merge each batch, push to whom it affects and move their cursors."""
     store = _store_with_targets(spark, data_dir, as_of, out_dir)
-    reports = _recording(store, data_dir, names.STAGING)
+    reports = _recording(store, data_dir, names.STAGING, batched=True)
     Replay([reports], deliveries).play(ingest.merge_and_push(reports.stream(), store))
     return store.read(names.OUTBOX).selectExpr(
         "push_ts AS batch_ts", "user_subscription_id", "alert_count", "on_count", "oldest_updated_at"
@@ -106,11 +105,8 @@ def stream_alerts_with_toggles(
 ) -> DataFrame:
     """Run report ingest and switch requests together, so that each sees what the other has done."""
     store = _store_with_targets(spark, data_dir, as_of, out_dir)
-    reports = _recording(store, data_dir, names.STAGING)
-    requests = _recording(store, data_dir, names.REQUESTS, "unix_micros(changed_at)")
-    # Requests apply in seq order but take effect in time order, so a cut must respect both.
-    if not clock_follows_seq(requests.rows):
-        deliveries = 1
+    reports = _recording(store, data_dir, names.STAGING, batched=True)
+    requests = _recording(store, data_dir, names.REQUESTS, "unix_micros(changed_at)", in_seq_order=True)
     writer = ingest.merge_and_push_with_toggles(reports.stream(), requests.stream(), store)
     Replay([reports, requests], deliveries).play(writer)
     return store.read(names.OUTBOX).selectExpr(
@@ -118,14 +114,24 @@ def stream_alerts_with_toggles(
     )
 
 
+def delivery_ledger(
+    spark: SparkSession, data_dir: str, *, outbox: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Record who was told what and when, from a written `outbox` or from that of a run over both feeds."""
+    if outbox is None:
+        store = open_store(spark, out_dir)
+        stream_alerts_with_toggles(spark, data_dir, out_dir=store.root)
+        outbox = store.folder_of(names.OUTBOX)
+    return saved("delivery_ledger", ledger.delivery_ledger(spark.read.parquet(outbox)), out_dir)
+
+
 def stream_readings_to_alerts(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, out_dir: str | None = None
 ) -> DataFrame:
     """From raw measurements to a maintained alerts table, merged every five minutes of readings."""
     store = open_copy(TableFolder(spark, data_dir), out_dir)
-    readings = _recording(store, data_dir, names.READINGS, "unix_micros(received_at)")
+    readings = _recording(store, data_dir, names.READINGS, "unix_micros(received_at)", batched=True)
     Replay([readings], deliveries).play(ingest.merge_readings(readings.stream(), store))
-    store.run(ingest.close_reading_window)
     return store.read(names.ALERTS)
 
 
@@ -236,7 +242,7 @@ def stream_condition_rates(
 ) -> DataFrame:
     """Track each condition's share of on-reports in ten-minute windows that slide by five."""
     store = open_store(spark, out_dir)
-    reports = _recording(store, data_dir, names.STAGING)
+    reports = _recording(store, data_dir, names.STAGING, batched=True)
     Replay([reports], deliveries).play(monitors.track_condition_rates(reports.stream(), store))
     return store.read(monitors.CONDITION_RATES)
 
@@ -246,7 +252,7 @@ def stream_open_alert_counts(
 ) -> DataFrame:
     """Keep a dashboard of how many alerts of each condition are on after every batch."""
     store = open_copy(TableFolder(spark, data_dir), out_dir)
-    reports = _recording(store, data_dir, names.STAGING)
+    reports = _recording(store, data_dir, names.STAGING, batched=True)
     Replay([reports], deliveries).play(monitors.track_open_alerts(reports.stream(), store))
     return store.read(monitors.OPEN_ALERT_COUNTS)
 
@@ -265,7 +271,7 @@ def stream_silent_feeds(
     readings = _recording(store, data_dir, names.READINGS)
     writer = monitors.track_sensor_activity(readings.stream(), store, max_gap)
     Replay([readings], deliveries).play(writer)
-    return sensors.silences(store.read(monitors.SENSOR_ACTIVITY), max_gap, now)
+    return sensors.silences(monitors.sensor_spans(store.read(monitors.SENSOR_ACTIVITY)), max_gap, now)
 
 
 def stream_mutes_after_alerts(
@@ -278,7 +284,7 @@ def stream_mutes_after_alerts(
 ) -> DataFrame:
     """Match the report and switch streams to find the mutes that closely follow a raised alert."""
     store = _store_with_targets(spark, data_dir, as_of, out_dir)
-    reports = _recording(store, data_dir, names.STAGING)
+    reports = _recording(store, data_dir, names.STAGING, batched=True)
     requests = _recording(store, data_dir, names.REQUESTS)
     writer = monitors.track_mutes_after_alerts(reports.stream(), requests.stream(), store)
     Replay([reports, requests], deliveries, in_step=False).play(writer)
@@ -294,18 +300,16 @@ def stream_overdue_alerts(
     deliveries: int = DELIVERIES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Follow the merge's change log and escalate severe alerts that are not cleared within `patience`."""
+    """Merge the reports and escalate severe alerts that are not cleared within `patience`."""
     store = open_copy(TableFolder(spark, data_dir), out_dir)
-    reports = _recording(store, data_dir, names.STAGING)
-    for _ in Replay([reports], deliveries).turns():
-        drain(ingest.merge_reports(reports.stream(), store))
-        drain(escalate_overdue(store.follow(names.ALERT_CHANGES), store, patience, least_severity))
+    reports = _recording(store, data_dir, names.STAGING, batched=True)
+    Replay([reports], deliveries).play(merge_and_escalate(reports.stream(), store, patience, least_severity))
     return store.read(ESCALATIONS)
 
 
-def _recording(store: Store, data_dir: str, feed: str, position: str | None = None) -> Recording:
+def _recording(store: Store, data_dir: str, feed: str, position: str | None = None, **how: bool) -> Recording:
     rows = TableFolder(store.spark, data_dir).read(feed)
-    return Recording(inbox_of(store, feed), rows, position or _ARRIVAL_ORDER[feed])
+    return Recording(inbox_of(store, feed), rows, position or _ARRIVAL_ORDER[feed], **how)
 
 
 def _store_with_targets(

@@ -1,14 +1,16 @@
 """Rules, subscriptions, their followers and the targets that they watch."""
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyherald.jobs import names, setup, upkeep
-from skyherald.operators import flights, scopes
+from skyherald.jobs import followers, names, setup, upkeep
+from skyherald.operators import flights, pushes, scopes, subscribers
 from skyherald.operators.catalog import STOCK_RULES, Rule, read_catalog
+from skyherald.operators.fanout import Audience
+from skyherald.operators.merge import current_versions
 from skyherald.operators.scopes import Scope
 from skyherald.plans.common import (
     FEEDS_END_AT,
@@ -17,11 +19,13 @@ from skyherald.plans.common import (
     open_store,
     parsed_tables,
     scopes_of,
+    targets_of,
 )
 from skyherald.schemas import TARGET
-from skyherald.sources.delivered_files import AIRLINES, AIRPORTS, ROUTES
-from skyherald.sources.store import Transaction
-from skyherald.sources.tables import TableFolder
+from skyherald.sources.delivered_files import AIRPORTS, ROUTES
+from skyherald.sources.scratch import materialize
+from skyherald.sources.store import Store, Transaction
+from skyherald.sources.tables import TableFolder, Tables
 
 
 def seed_conditions(
@@ -49,12 +53,12 @@ def provision_subscriptions(
 ) -> DataFrame:
     """Subscribe to a country's busiest destinations and publish a view of each one's flights."""
     tables = TableFolder(spark, data_dir)
-    routes, airports, airlines = parsed_tables(spark, data_dir, ROUTES, AIRPORTS, AIRLINES)
+    routes, airports = parsed_tables(spark, data_dir, ROUTES, AIRPORTS)
     store = open_copy(tables, out_dir)
     chosen = store.run(
         lambda tx: setup.provision_subscriptions(tx, routes, airports, country, airport_count)
     )
-    setup.publish_scope_views(chosen, flights.derive_flights(routes, airlines, as_of), as_of)
+    setup.publish_scope_views(chosen, tables.read(names.FLIGHTS), as_of)
     return _marking_new(store.read(names.SUBSCRIPTIONS), tables.read(names.SUBSCRIPTIONS))
 
 
@@ -64,7 +68,7 @@ def enroll_subscribers(
     """Load users and their subscriptions, and switch on every preference that is missing."""
     tables = TableFolder(spark, data_dir)
     store = open_copy(tables, out_dir, only=[names.CONDITIONS, names.PREFERENCES])
-    store.run(lambda tx: setup.enroll_subscribers(tx, tables.read(names.USER_SUBSCRIPTIONS), now))
+    store.run(lambda tx: followers.enroll(tx, tables.read(names.USER_SUBSCRIPTIONS), now))
     enrolled = store.read(names.PREFERENCES).drop("last_seq")
     return _marking_new(enrolled, tables.read(names.PREFERENCES))
 
@@ -127,19 +131,111 @@ def custom_scope_targets(
     spark: SparkSession,
     data_dir: str,
     *,
-    definitions: Sequence[Scope] | None = None,
+    definitions: Sequence[Scope] = scopes.AIRPORT_DESK_SCOPES,
     as_of: datetime = SNAPSHOT_AT,
 ) -> DataFrame:
     """Resolve user-defined scopes, by default an airport desk's, into every subscription's targets."""
     tables = TableFolder(spark, data_dir)
     selected = scopes.custom_scopes(
-        tables.read(names.SUBSCRIPTIONS),
-        tables.read(names.FLIGHTS),
-        definitions or scopes.airport_desk_scopes(as_of),
+        tables.read(names.SUBSCRIPTIONS), tables.read(names.FLIGHTS), definitions, as_of
     )
     return scopes.subscription_targets(selected, "scope_name")
 
 
+def reassign_subscription_scopes(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_AT, out_dir: str | None = None
+) -> DataFrame:
+    """Let airports with mostly departures watch those, and airports with cancellations their disruptions."""
+    tables = TableFolder(spark, data_dir)
+    root, schedule = open_copy(tables, out_dir).root, tables.read(names.FLIGHTS)
+    ends = schedule.selectExpr("stack(2, source_airport_id, 1, destination_airport_id, -1) AS (id, leaves)")
+    by_traffic = (
+        tables.read(names.SUBSCRIPTIONS)
+        .join(ends.groupBy("id").agg(F.expr("sum(leaves) AS surplus")), "id", "left")
+        .selectExpr("id", "IF(surplus > 0, 'departures', 'standard')")
+    )
+    by_cancellations = schedule.where("status = 'cancelled'").selectExpr("destination_airport_id", "'disrupted'")
+
+    def assign(tx: Transaction, choices: DataFrame) -> None:
+        setup.define_scopes(tx, scopes.AIRPORT_DESK_SCOPES)
+        setup.assign_scopes(tx, choices.toDF("subscription_id", "scope_name"))
+
+    Store(spark, root).run(lambda tx: assign(tx, by_traffic))
+    Store(spark, root).run(lambda tx: assign(tx, by_cancellations))
+    store = Store(spark, root)
+    store.run(lambda tx: setup.rebuild_targets(tx, as_of))
+    chosen = scopes.chosen_scopes(store.read(names.SUBSCRIPTIONS), setup.stored_scopes(store))
+    return chosen.join(store.read(names.TARGETS), "subscription_id")
+
+
+def admit_follow_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DataFrame | str = "user_subscriptions",
+    now: datetime = SNAPSHOT_AT,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Enrol the (user_id, subscription_id) `requests` of a DataFrame or named table that break no key."""
+    tables = TableFolder(spark, data_dir)
+    offered = spark.read.parquet(tables.path(requests)) if isinstance(requests, str) else requests
+    store = open_copy(tables, out_dir)
+    judged = store.run(lambda tx: followers.admit(tx, offered, now))
+    enrolled = store.read(names.USER_SUBSCRIPTIONS).join(judged, "id", "left_semi")
+    return judged.join(_holdings(store, enrolled, now), "id", "left").selectExpr(
+        *subscribers.FOLLOWER_KEY,
+        "requests",
+        "outcome",
+        "id AS user_subscription_id",
+        "nvl(preferences, 0) AS preferences_added",
+        "nvl(pending, 0) AS backlog",
+    )
+
+
+def remove_followers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = SNAPSHOT_AT,
+    idle: timedelta = timedelta(days=1),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Unsubscribe followers that muted everything or got no push for over `idle`; report what they leave."""
+
+    def remove(tx: Transaction) -> DataFrame:
+        stored = tx.read(names.USER_SUBSCRIPTIONS), tx.read(names.PREFERENCES)
+        dormant = materialize(subscribers.dormant_followers(*stored, now - idle), "dormant")
+        holdings = _holdings(tx, dormant, now)
+        followers.remove(tx, dormant)
+        return dormant.join(holdings, "id", "left")
+
+    store = open_copy(TableFolder(spark, data_dir), out_dir)
+    leavers = store.run(remove)
+    staying = store.read(names.USER_SUBSCRIPTIONS).groupBy("user_id").count()
+    return leavers.join(staying, "user_id", "left").selectExpr(
+        "id AS user_subscription_id",
+        *subscribers.FOLLOWER_KEY,
+        "nvl(preferences, 0) AS preferences_removed",
+        "nvl(pending, 0) AS undelivered",
+        "nvl(count, 0) AS subscriptions_left",
+    )
+
+
+def _holdings(tables: Tables, user_subscriptions: DataFrame, now: datetime) -> DataFrame:
+    """How many `preferences` and `pending` alerts each `id` of `user_subscriptions` has, if it has any."""
+    owners = user_subscriptions.selectExpr("id AS user_subscription_id")
+    preferences = tables.read(names.PREFERENCES).join(owners, "user_subscription_id", "left_semi")
+    audience = Audience(targets_of(tables, now), user_subscriptions, preferences)
+    fetches = pushes.fetches_at(audience.listeners(), now)
+    pending = pushes.pending_alerts(fetches, current_versions(tables.read(names.ALERTS)), audience)
+    return (
+        preferences.selectExpr("user_subscription_id AS id", "false AS is_alert")
+        .union(pending.selectExpr("user_subscription_id", "true"))
+        .groupBy("id")
+        .agg(F.expr("count_if(NOT is_alert) AS preferences"), F.expr("count_if(is_alert) AS pending"))
+    )
+
+
 def _marking_new(after: DataFrame, before: DataFrame) -> DataFrame:
     compared = after.join(before.selectExpr("id", "true AS was_there"), "id", "left")
     return compared.selectExpr(*after.columns, "was_there IS NULL AS is_new")

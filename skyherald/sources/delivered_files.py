@@ -72,15 +72,16 @@ LAYOUTS = (COUNTRIES, AIRLINES, AIRPORTS, PLANES, ROUTES)
 FILE_ORDER = ["part_path", "split_start", "split_row"]
 
 
-def read_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the five files, blank ones too, with `file_name` and the `FILE_ORDER` columns.
 
-    Each input is a file or a folder of parts in name order, and is read by many tasks.
+    Each input is a file or a folder of parts in name order, and is read by many tasks. A line may end
+    in LF or CRLF.
     """
     inputs = (
-        spark.read.text(f"{folder}/{layout.file_name}", lineSep=line_end).selectExpr(
+        spark.read.text(f"{folder}/{layout.file_name}", lineSep="\n").selectExpr(
             f"{text(layout.file_name)} AS file_name",
-            "value AS line",
+            "IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line",
             "_metadata.file_path AS part_path",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS split_row",
@@ -90,7 +91,7 @@ def read_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFr
     return reduce(DataFrame.union, inputs)
 
 
-def write_files(lines: DataFrame, folder: str) -> None:
+def write_files(lines: DataFrame, folder: str, line_end: str = "\n") -> None:
     """Lay a table of lines out in a new `folder` as the five inputs, each in `line_id` order."""
     names = [layout.file_name for layout in LAYOUTS]
     (
@@ -99,7 +100,7 @@ def write_files(lines: DataFrame, folder: str) -> None:
         .sortWithinPartitions("file_name", "line_id")
         .select("file_name", "line")
         .write.partitionBy("file_name")
-        .text(folder)
+        .text(folder, lineSep=line_end)
     )
     files = Files(lines.sparkSession, folder)
     for name in names:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from skyherald.schemas import FEEDS
 from skyherald.sources.files import Files
 from skyherald.sources.scratch import write_folder
+from skyherald.sources.tables import literal_table
 
 
 class Inbox:
     """A folder that one of the declared feeds arrives in.
 
     A delivery is a subfolder with any number of Parquet files. It is written out of sight and then
-    renamed into place, so a micro-batch holds whole deliveries and never a part of one. That matters
-    because the result of a merge depends on which reports share a batch.
+    renamed into place, so a micro-batch holds whole deliveries and never a part of one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed: str):
@@ -36,15 +36,19 @@ class Inbox:
         write_folder(rows, parcel)
         self.release(parcel)
 
+    def mark_end(self) -> None:
+        """Say that all batches delivered so far are complete, so that no job waits for more of them."""
+        self.deliver(with_end_marker(literal_table(self._spark, [], FEEDS[self.feed])))
+
     def pack(self, name: str, rows: DataFrame, position: str, cuts: Sequence[int]) -> list[str]:
-        """Prepare one parcel per range of `position`, each up to and including a cut.
+        """Prepare one parcel per range of `position`, each up to and including a cut; null goes last.
 
         This happens in one pass, and once per `name`, so that an interrupted caller can go on.
         """
         packed, draft = f"{self.folder}/_packed/{name}", self._draft_folder()
         if not self._files.exists(packed):
             if cuts:
-                number = " + ".join(f"int({position} > {cut})" for cut in cuts)
+                number = " + ".join(f"int(nvl({position} > {cut}, true))" for cut in cuts)
                 write_folder(rows.selectExpr("*", f"{number} AS parcel"), draft, "parcel")
             else:
                 write_folder(rows, f"{draft}/parcel=0")
@@ -58,3 +62,14 @@ class Inbox:
 
     def _draft_folder(self) -> str:
         return f"{self.folder}/_drafts/{uuid.uuid4().hex}"
+
+
+def with_end_marker(rows: DataFrame) -> DataFrame:
+    """A feed's `rows` followed by the end marker, a row of nulls."""
+    return rows.union(rows.sparkSession.range(0, 1, 1, 1).selectExpr(*["NULL"] * len(rows.columns)))
+
+
+def without_end_marker(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """A feed's real rows, and whether an end marker was among them."""
+    is_marker = " AND ".join(f"{column} IS NULL" for column in rows.columns)
+    return rows.where(f"NOT ({is_marker})"), rows.where(is_marker).count() > 0

@@ -3,68 +3,45 @@
 The merge is silent about an alert that does not change, so nothing else would ever mention it again.
 """
 
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from skyherald.functions.times import micros
+from skyherald.functions.times import shifted
+from skyherald.jobs import ingest
 from skyherald.operators.catalog import read_catalog
-from skyherald.schemas import ALERT_KEY
-from skyherald.sources.store import Store
+from skyherald.sources.store import Step, Store, Transaction
+from skyherald.streaming.batches import closed_batches
 from skyherald.streaming.runner import transactional
 
 ESCALATIONS = "escalations"
 
+_JUDGED_UP_TO = "escalated_up_to"
 
-def escalate_overdue(
-    changes: DataFrame, store: Store, patience: timedelta, least_severity: int
+
+def merge_and_escalate(
+    reports: DataFrame, store: Store, patience: timedelta, least_severity: int
 ) -> DataStreamWriter:
-    """Follow the change log and note, once, each raise that is not cleared within `patience`.
+    """Merge reports and note, once, each raise that is not cleared within `patience`.
 
-    Only alerts that are on and not yet overdue have state. A timer on the log's own clock fires for
-    those that never change again. A key has one change per batch at most, so its group is small.
+    Alerts that were on before the stream began are watched too. Time moves with every merged batch,
+    whether or not it changes anything, and the alerts table is all the state there is.
     """
-    wait = micros(patience)
-
-    def watch(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        raised = state.get[0] if state.exists else None
-        overdue = [raised] if state.hasTimedOut else []
-        for at, is_on in sorted(row for chunk in chunks for row in zip(chunk["at"], chunk["is_on"])):
-            if raised is not None and at > raised + wait:
-                overdue.append(raised)
-            raised = at if is_on else None
-        if state.hasTimedOut or raised is None:
-            state.remove()
-        else:
-            state.update((raised,))
-            state.setTimeoutTimestamp(max((raised + wait) // 1000, state.getCurrentWatermarkMs()))
-        if overdue:
-            yield pd.DataFrame({"target_id": key[0], "condition_id": key[1], "raised": overdue})
 
-    severe = read_catalog(store).where(f"severity >= {least_severity}")
-    escalations = (
-        changes.withWatermark("batch_ts", "0 seconds")
-        .join(severe, "condition_id")
-        .selectExpr(*ALERT_KEY, "batch_ts", "unix_micros(batch_ts) AS at", "is_on")
-        .groupBy(*ALERT_KEY)
-        .applyInPandasWithState(
-            watch,
-            outputStructType="target_id bigint, condition_id bigint, raised bigint",
-            stateStructType="raised bigint",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-        .selectExpr(
-            "condition_id",
-            "target_id",
-            "timestamp_micros(raised) AS raised_at",
-            f"timestamp_micros(raised + {wait}) AS due_at",
+    def step(tx: Transaction, rows: DataFrame) -> None:
+        merged = ingest.merge_batches(tx, closed_batches(tx, rows).reports)
+        judged_up_to, now = tx.last_step(_JUDGED_UP_TO), ingest.last_batch(tx)
+        severe = read_catalog(tx).where(f"severity >= {least_severity}")
+        raises = merged.versions.where("is_on").join(severe, "condition_id", "left_semi")
+        overdue = raises.selectExpr("*", f"{shifted('updated_at', patience)} AS due_at").where(
+            "false" if now is None else f"nvl(valid_to, timestamp_micros({now})) > due_at"
         )
-    )
-    return transactional(
-        escalations, store, "escalate_overdue", lambda tx, rows: tx.append(ESCALATIONS, rows)
-    )
+        if judged_up_to is not None:
+            overdue = overdue.where(f"unix_micros(due_at) >= {judged_up_to}")
+        if now is not None:
+            tx.mark_done(Step(_JUDGED_UP_TO, now))
+        columns = ("condition_id", "target_id", "updated_at AS raised_at", "due_at")
+        tx.append(ESCALATIONS, overdue.selectExpr(*columns))
+
+    return transactional(reports, store, "merge_and_escalate", step)

@@ -1,23 +1,29 @@
-"""Streams of on/off reports and of raw readings, kept merged into the alerts."""
+"""Streams of on/off reports and of raw readings, kept merged into the alerts.
 
+A batch is merged once a later one begins or the feed marks its end, so streams may be cut anywhere.
+"""
+
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyherald.functions.times import window_end
-from skyherald.jobs import ingest, names, toggles
+from skyherald.jobs import ingest, names, receipts, toggles
 from skyherald.operators import holds, thresholds
+from skyherald.operators.broadcasts import narrowed
 from skyherald.operators.catalog import read_catalog
-from skyherald.operators.reports import IS_COMPLETE, MISSING_PART, winning_reports
+from skyherald.operators.reports import IS_COMPLETE, MISSING_PART
 from skyherald.schemas import ALERT_KEY, FEEDS, columns_of
 from skyherald.session import side_by_side
+from skyherald.sources.inbox import without_end_marker
 from skyherald.sources.scratch import materialize
 from skyherald.sources.store import Store, Transaction
+from skyherald.streaming.batches import close_batches, closed_batches
 from skyherald.streaming.runner import checkpointed, combined, part_of, transactional
 
 LANDED_REPORTS = "landed_reports"
-OPEN_WINDOW = "open_reading_window"
 HELD_REPORTS = "held_reports"
 HOLDS = "holds"
 
@@ -44,14 +50,18 @@ def landed_reports(store: Store) -> DataFrame:
 
 def merge_reports(reports: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the alerts merged and log their changes. State never expires and late rows apply."""
-    return transactional(reports, store, "merge_reports", ingest.merge_batches)
+
+    def step(tx: Transaction, rows: DataFrame) -> None:
+        ingest.merge_batches(tx, closed_batches(tx, rows).reports)
+
+    return transactional(reports, store, "merge_reports", step)
 
 
 def merge_and_push(reports: DataFrame, store: Store) -> DataStreamWriter:
     """Merge each batch of reports, then stamp, notify and push to those whom it affects."""
 
     def step(tx: Transaction, rows: DataFrame) -> None:
-        merged = ingest.merge_batches(tx, rows)
+        merged = ingest.merge_batches(tx, closed_batches(tx, rows).reports)
         ingest.announce_and_push(tx, merged, ingest.stored_audience(tx))
 
     return transactional(reports, store, "merge_and_push", step)
@@ -62,17 +72,20 @@ def merge_and_push_with_toggles(
 ) -> DataStreamWriter:
     """`merge_and_push` together with switch requests, on shared alerts and preferences.
 
-    Within a micro-batch, report batches and switch changes take effect in time order: a toggle sends
-    the alerts that are on at its moment, and a batch uses the switches as they then stand.
+    Requests become events in seq order as they arrive. Each event then waits until the reports have
+    reached its time, so batches and events take effect in time order: a toggle sends the alerts that
+    are on at its moment, and a batch uses the switches as they then stand. An event that arrives after
+    the reports have passed its time takes effect at once.
     """
 
     def step(tx: Transaction, rows: DataFrame) -> None:
-        audience = ingest.stored_audience(tx)
-        merged, events = side_by_side(
+        closed, stored = closed_batches(tx, part_of(rows, "report")), ingest.stored_audience(tx)
+        merged, (switches, events) = side_by_side(
             tx.spark,
-            lambda: ingest.merge_batches(tx, part_of(rows, "report")),
-            lambda: toggles.apply_requests(tx, materialize(part_of(rows, "request"), "requests")),
+            lambda: ingest.merge_batches(tx, closed.reports),
+            lambda: toggles.events_due(tx, materialize(part_of(rows, "request"), "requests"), closed.frontier),
         )
+        audience = replace(stored, preferences=switches)
         toggles.push_toggles(tx, events, audience, merged.versions)
         ingest.announce_and_push(tx, merged, audience, events)
 
@@ -85,52 +98,40 @@ def merge_readings(
 ) -> DataStreamWriter:
     """Test readings against their thresholds and merge each `window` of them as one batch.
 
-    The newest window may still grow, so its winners wait until a later one begins or until
-    `close_reading_window` is called. How the stream is cut therefore does not matter, but its order
-    does: a reading for a window that is already merged goes to quarantine.
+    A reading for a window that is already merged is applied late, just after that window.
     """
-    report_columns = columns_of(names.STAGING)
 
     def step(tx: Transaction, rows: DataFrame) -> None:
-        catalog = read_catalog(tx)
+        (rows, has_ended), catalog = without_end_marker(rows), read_catalog(tx)
         rejected = thresholds.rejected_readings(rows, catalog, need_payload=True)
         tx.append(names.quarantine("readings"), rejected)
         reports = (
-            thresholds.flag_readings(rows, catalog)
+            thresholds.flag_readings(rows.where("payload IS NOT NULL"), catalog)
             .selectExpr("*", f"{window_end('received_at', window)} AS batch_ts")
-            .selectExpr(*report_columns)
+            .selectExpr(*columns_of(names.STAGING))
         )
-        if tx.has(OPEN_WINDOW):
-            reports = reports.union(tx.read(OPEN_WINDOW))
-        newest = reports.selectExpr("nvl(unix_micros(max(batch_ts)), 0)").first()[0]
-        is_open = f"unix_micros(batch_ts) = {newest}"
-        tx.replace(OPEN_WINDOW, winning_reports(reports.where(is_open), catalog).selectExpr(*report_columns))
-        ingest.merge_batches(tx, reports.where(f"NOT {is_open}"))
+        ingest.merge_batches(tx, close_batches(tx, reports, has_ended).reports)
 
     return transactional(readings, store, "merge_readings", step)
 
 
-def close_reading_window(tx: Transaction) -> None:
-    """Merge the window that `merge_readings` is still holding, once the feed has ended."""
-    if tx.has(OPEN_WINDOW):
-        ingest.merge_batches(tx, tx.read(OPEN_WINDOW))
-        tx.clear(OPEN_WINDOW)
-
-
 def hold_readings(
     readings: DataFrame, store: Store, hold: timedelta = holds.DEFAULT_HOLD
 ) -> DataStreamWriter:
     """Apply holds to readings in the order of their arrival, without waiting for late ones.
 
-    Each key's last seq is kept beside its hold, so a reading that is sent again is passed over.
+    A reading that is sent again is passed over. A new one that comes after a higher seq of its key can
+    no longer take its turn, and is quarantined.
     """
 
     def step(tx: Transaction, rows: DataFrame) -> None:
         tx.create(HOLDS, holds.STATE_SCHEMA)
-        catalog = read_catalog(tx)
-        tx.append(names.quarantine("readings"), thresholds.rejected_readings(rows, catalog))
-        reports = thresholds.flag_readings(rows, catalog)
-        held = holds.apply_holds(reports, hold, holds.IN_ARRIVAL_ORDER, tx.read(HOLDS))
+        rows, catalog = receipts.unseen(tx, "readings", rows), read_catalog(tx)
+        reports, state = thresholds.flag_readings(rows, catalog), narrowed(tx.read(HOLDS), rows, ALERT_KEY)
+        overtaken = reports.join(state, ALERT_KEY).where("seq <= last_seq")
+        rejected = overtaken.selectExpr(*rows.columns, "'out_of_order' AS reason")
+        tx.append(names.quarantine("readings"), thresholds.rejected_readings(rows, catalog).union(rejected))
+        held = holds.apply_holds(reports, hold, holds.IN_ARRIVAL_ORDER, state)
         held = tx.append(HELD_REPORTS, held).result()
         tx.upsert(HOLDS, holds.state_after(held), ALERT_KEY)
 

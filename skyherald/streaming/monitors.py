@@ -8,11 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyherald.analytics import history, sensors
 from skyherald.functions.times import micros, shifted, window_start
-from skyherald.jobs import ingest, names, toggles
+from skyherald.jobs import ingest, names, receipts, toggles
 from skyherald.operators.fanout import TOPIC
+from skyherald.schemas import ALERT_KEY
 from skyherald.session import side_by_side
 from skyherald.sources.scratch import materialize
 from skyherald.sources.store import Store, Transaction
+from skyherald.streaming.batches import closed_batches
 from skyherald.streaming.runner import combined, part_of, transactional
 
 CONDITION_RATES = "condition_rates"
@@ -32,36 +34,35 @@ def track_condition_rates(
 ) -> DataStreamWriter:
     """Keep each condition's share of on-reports, in sliding windows of the sender's time.
 
-    A report is too late if it is more than `allowance` older than its batch. The watermark follows
-    the batch time, not the sender's, so that one sender with a fast clock cannot push others out.
+    A report is too late if it is more than `allowance` older than its own batch, so that one sender
+    with a fast clock cannot push others out. The counts live in the table; the stream keeps no state.
     """
-    duration, step, delay = (f"{micros(span)} microseconds" for span in (length, slide, allowance))
-    rates = (
-        reports.where(f"condition_id IS NOT NULL AND received_at >= {shifted('batch_ts', -allowance)}")
-        .withWatermark("batch_ts", delay)
-        .dropDuplicates(["seq", "batch_ts"])
-        .groupBy(F.window("received_at", duration, step), "condition_id")
-        .agg(F.expr("count(*) AS reports"), F.expr("count_if(is_on) AS on_reports"))
-        .selectExpr(
-            "window.start AS window_start",
-            "condition_id",
-            "reports",
-            "on_reports",
-            "on_reports / reports AS on_share",
-        )
-    )
+    windows = F.window("received_at", *(f"{micros(span)} microseconds" for span in (length, slide)))
+    is_counted = f"condition_id IS NOT NULL AND received_at >= {shifted('batch_ts', -allowance)}"
+    cell = ["window_start", "condition_id"]
 
-    def save(tx: Transaction, rows: DataFrame) -> None:
-        tx.upsert(CONDITION_RATES, rows, ["window_start", "condition_id"])
+    def step(tx: Transaction, rows: DataFrame) -> None:
+        counted = rows.where(is_counted).select("seq", "condition_id", "received_at", "is_on")
+        counts = (
+            receipts.unseen(tx, "rated_reports", counted)
+            .distinct()
+            .groupBy(windows["start"].alias("window_start"), "condition_id")
+            .agg(F.expr("count(*) AS reports"), F.expr("count_if(is_on) AS on_reports"))
+        )
+        if tx.has(CONDITION_RATES):
+            earlier = tx.read(CONDITION_RATES).join(counts, cell, "left_semi").select(counts.columns)
+            sums = [F.sum(name).alias(name) for name in ("reports", "on_reports")]
+            counts = counts.union(earlier).groupBy(cell).agg(*sums)
+        tx.upsert(CONDITION_RATES, counts.selectExpr("*", "on_reports / reports AS on_share"), cell)
 
-    return transactional(rates, store, "track_condition_rates", save).outputMode("update")
+    return transactional(reports, store, "track_condition_rates", step)
 
 
 def track_open_alerts(reports: DataFrame, store: Store) -> DataStreamWriter:
     """Merge reports and log, after every batch, how many alerts of each condition are on."""
 
     def step(tx: Transaction, rows: DataFrame) -> None:
-        merged = ingest.merge_batches(tx, rows)
+        merged = ingest.merge_batches(tx, closed_batches(tx, rows).reports)
         conditions = tx.read(names.CONDITIONS)
         counts = history.open_alert_counts(merged.reports, merged.changes, merged.before, conditions)
         tx.append(OPEN_ALERT_COUNTS, counts)
@@ -72,26 +73,32 @@ def track_open_alerts(reports: DataFrame, store: Store) -> DataStreamWriter:
 def track_sensor_activity(readings: DataFrame, store: Store, max_gap: timedelta) -> DataStreamWriter:
     """Keep each sensor's unbroken stretches of activity; `sensors.silences` reads the gaps.
 
-    The state has one row per stretch, not per reading. A reading of any age still shortens, splits
-    or removes the silence that it falls into.
+    A sensor's row lists its `spans`, and only the rows of sensors that report are written. A reading of
+    any age still shortens, splits or removes the silence that it falls into.
     """
 
     def step(tx: Transaction, rows: DataFrame) -> None:
         spans = sensors.activity_spans(rows, max_gap)
         if tx.has(SENSOR_ACTIVITY):
-            spans = spans.unionByName(tx.read(SENSOR_ACTIVITY))
-        tx.replace(SENSOR_ACTIVITY, sensors.join_spans(spans, max_gap))
+            spans = spans.unionByName(sensor_spans(tx.read(SENSOR_ACTIVITY).join(spans, ALERT_KEY, "left_semi")))
+        listed = F.expr("sort_array(collect_list(struct(first_seen_at, last_seen_at))) AS spans")
+        tx.upsert(SENSOR_ACTIVITY, sensors.join_spans(spans, max_gap).groupBy(*ALERT_KEY).agg(listed), ALERT_KEY)
 
     return transactional(readings, store, "track_sensor_activity", step)
 
 
+def sensor_spans(activity: DataFrame) -> DataFrame:
+    """One row per stretch in the table that `track_sensor_activity` keeps."""
+    return activity.selectExpr(*ALERT_KEY, "inline(spans)")
+
+
 def track_mutes_after_alerts(
     reports: DataFrame, requests: DataFrame, store: Store, within: timedelta = timedelta(minutes=10)
 ) -> DataStreamWriter:
     """Match each mute with the alerts that were raised for it at most `within` before.
 
     New mutes meet all raises, and new raises the earlier mutes, so each pair meets exactly once,
-    whichever stream runs ahead and by however much.
+    whichever stream runs ahead and by however much. Only the time slots that can match are read.
     """
 
     def step(tx: Transaction, rows: DataFrame) -> None:
@@ -99,21 +106,22 @@ def track_mutes_after_alerts(
         earlier = [tx.read(name) for name in (RAISES, MUTES) if tx.has(name)]
 
         def log_raises() -> DataFrame:
-            changes = ingest.merge_batches(tx, part_of(rows, "report")).changes
+            changes = ingest.merge_batches(tx, closed_batches(tx, part_of(rows, "report")).reports).changes
             per_topic = audience.watched(changes.where("is_on")).groupBy(*TOPIC, "batch_ts")
-            return tx.append(RAISES, per_topic.agg(F.expr("count(*) AS raises"))).result()
+            raises = per_topic.agg(F.expr("count(*) AS raises"))
+            return tx.append(RAISES, raises.selectExpr("*", _slot("batch_ts", within))).result()
 
         def log_mutes() -> DataFrame:
             events = toggles.apply_requests(tx, materialize(part_of(rows, "request"), "requests"))
             followers = audience.followers().select("user_subscription_id", "subscription_id")
             mutes = events.where("NOT is_on").join(followers, "user_subscription_id", "left")
-            return tx.append(MUTES, mutes).result()
+            return tx.append(MUTES, mutes.selectExpr("*", _slot("changed_at", within))).result()
 
         raises, mutes = side_by_side(tx.spark, log_raises, log_mutes)
         if earlier:
             old_raises, old_mutes = earlier
-            tx.append(MUTE_MATCHES, _matches(old_mutes, raises, within))
-            raises = raises.union(old_raises)
+            tx.append(MUTE_MATCHES, _matches(_near(old_mutes, raises), raises, within))
+            raises = raises.union(_near(old_raises, mutes))
         tx.append(MUTE_MATCHES, _matches(mutes, raises, within))
 
     both = combined(report=reports, request=requests)
@@ -139,15 +147,20 @@ def mutes_after_alerts(store: Store) -> DataFrame:
     )
 
 
+def _slot(column: str, width: timedelta) -> str:
+    return f"unix_micros({window_start(column, width)}) DIV {micros(width)} AS slot"
+
+
+def _near(log: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a log within one slot of any of `rows`, as a range that the scan can prune by."""
+    first, last = rows.selectExpr("min(slot) - 1", "max(slot) + 1").first()
+    return log.where("false" if first is None else f"slot BETWEEN {first} AND {last}")
+
+
 def _matches(mutes: DataFrame, raises: DataFrame, within: timedelta) -> DataFrame:
     """Join on topic and time slot; a raise can only match in its own slot and the next."""
-    slot = window_start("batch_ts", within)
     return (
-        mutes.selectExpr("*", f"{window_start('changed_at', within)} AS slot")
-        .join(
-            raises.selectExpr("*", f"explode(array({slot}, {shifted(slot, within)})) AS slot"),
-            [*TOPIC, "slot"],
-        )
+        mutes.join(raises.withColumn("slot", F.expr("explode(array(slot, slot + 1))")), [*TOPIC, "slot"])
         .where(f"changed_at BETWEEN batch_ts AND {shifted('batch_ts', within)}")
         .selectExpr("seq", "batch_ts", "raises")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyherald.session import side_by_side
-from skyherald.sources.inbox import Inbox
+from skyherald.sources.inbox import Inbox, with_end_marker
 from skyherald.sources.store import Step, Store, Transaction
 
 # Into how many deliveries a replay cuts its feeds. Results do not depend on it.
@@ -67,25 +67,46 @@ def part_of(rows: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Recording:
-    """The recorded `rows` of a feed, which arrived in the order of the bigint expression `position`."""
+    """The recorded `rows` of a feed, which arrived in the order of the bigint expression `position`.
+
+    Rows at one position stay together, unless the recording is `batched`. Then each cut falls among
+    the rows of a position, as a stop of a live feed would, and an end marker follows the last row.
+    With `in_seq_order`, no row is delivered after one of a higher seq, whatever their positions.
+    """
 
     inbox: Inbox
     rows: DataFrame
     position: str
+    batched: bool = False
+    in_seq_order: bool = False
 
     def stream(self) -> DataFrame:
         return self.inbox.stream()
 
     def cuts(self, deliveries: int) -> list[int]:
-        """The positions that part the recording into stretches of equal length."""
+        """The positions that part the recording into stretches of about equal length."""
         first, last = self.rows.selectExpr(f"min({self.position})", f"max({self.position})").first()
-        if first is None:
+        if first is None or deliveries < 2:
             return []
-        return [first + (last - first) * part // deliveries for part in range(1, deliveries)]
+        cuts = [first + (last - first) * part // deliveries for part in range(1, deliveries)]
+        return self._highest(self.position, cuts) if self.batched else cuts
+
+    def pack(self, cuts: Sequence[int]) -> list[str]:
+        """Prepare the deliveries that end at `cuts`, and the one after them."""
+        if self.batched:
+            return self.inbox.pack("replay", with_end_marker(self.rows), f"{self.position} + (seq & 1)", cuts)
+        if self.in_seq_order and cuts:
+            return self.inbox.pack("replay", self.rows, "seq", self._highest("seq", cuts))
+        return self.inbox.pack("replay", self.rows, self.position, cuts)
+
+    def _highest(self, value: str, cuts: Sequence[int]) -> list[int]:
+        """For each cut, the highest `value` among the rows up to it."""
+        highest = (f"nvl(max({value}) FILTER (WHERE {self.position} <= {cut}), {-(2**63)})" for cut in cuts)
+        return list(self.rows.selectExpr(*highest).first())
 
 
 class Replay:
-    """Hands recordings to their inboxes in several deliveries. Rows at one position stay together.
+    """Hands recordings to their inboxes in several deliveries.
 
     Recordings `in_step` are all cut where the first one is; otherwise each goes at its own pace. An
     inbox takes one replay: making it again goes on with the deliveries that are still due.
@@ -97,8 +118,7 @@ class Replay:
         shared_cuts = recordings[0].cuts(deliveries) if in_step else None
 
         def pack(recording: Recording) -> list[Callable[[], bool]]:
-            cuts = shared_cuts if in_step else recording.cuts(deliveries)
-            parcels = recording.inbox.pack("replay", recording.rows, recording.position, cuts)
+            parcels = recording.pack(shared_cuts if in_step else recording.cuts(deliveries))
             return [partial(recording.inbox.release, parcel) for parcel in parcels]
 
         spark = recordings[0].rows.sparkSession

@@ -2,25 +2,24 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyherald.functions.times import EPOCH, micros
+from skyherald.functions.times import micros
 from skyherald.jobs import ingest, names, setup
-from skyherald.operators.scopes import Scope
-from skyherald.sources.store import Step, Store, Transaction
+from skyherald.jobs.clock import next_instant, wall_time
+from skyherald.sources.store import Store, Transaction
 from skyherald.streaming.listeners import apply_and_push_toggles
 from skyherald.streaming.runner import inbox_of, transactional
 
 log = logging.getLogger(__name__)
 
 MERGE_INTERVAL = timedelta(milliseconds=500)
-_CLOCK = "live_ingest_clock"
 
 
 class IngestService:
@@ -36,15 +35,13 @@ class IngestService:
         store: Store,
         *,
         targets_as_of: datetime | None = None,
-        scopes: Sequence[Scope] = (),
         interval: timedelta = MERGE_INTERVAL,
-        clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+        clock: Callable[[], datetime] = wall_time,
     ):
         self.reports = inbox_of(store, names.STAGING)
         self.requests = inbox_of(store, names.REQUESTS)
         self._store = store
         self._targets_as_of = targets_as_of
-        self._scopes = scopes
         self._interval = interval
         self._clock = clock
         self._queries: list[StreamingQuery] = []
@@ -63,7 +60,7 @@ class IngestService:
     def start(self) -> None:
         """Rebuild the subscription targets and begin merging, from the stored progress if any."""
         as_of = self._targets_as_of or self._clock()
-        self._store.run(lambda tx: setup.rebuild_targets(tx, as_of, self._scopes))
+        self._store.run(lambda tx: setup.rebuild_targets(tx, as_of))
         trigger = f"{micros(self._interval)} microseconds"
         writers = [
             transactional(self.reports.stream(), self._store, "live_ingest", self._merge),
@@ -97,12 +94,6 @@ class IngestService:
         return changes.join(pushes, "merged_at", "left").fillna(0)
 
     def _merge(self, tx: Transaction, reports: DataFrame) -> None:
-        started, now = time.monotonic(), self._next_instant(tx)
+        started, now = time.monotonic(), next_instant(tx, self._clock)
         ingest.announce_and_push(tx, ingest.merge_burst(tx, reports, now), ingest.stored_audience(tx))
         log.info("merged and pushed the burst of %s in %.2f s", now, time.monotonic() - started)
-
-    def _next_instant(self, tx: Transaction) -> datetime:
-        """The clock's time, but later than every earlier merge, since cursors compare strictly."""
-        ticks = max(micros(self._clock() - EPOCH), (tx.last_step(_CLOCK) or 0) + 1)
-        tx.mark_done(Step(_CLOCK, ticks))
-        return EPOCH + timedelta(microseconds=ticks)

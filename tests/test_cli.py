@@ -41,11 +41,26 @@ def test_a_service_is_set_up_fed_and_muted(spark, store, tmp_path, capsys):
     literal_table(spark, [(2, 43, 7), (3, 44, 7)], schema).write.parquet(latecomers)
     main(["enroll", store.root, latecomers])
     main(["fetch", store.root, "--where", "user_id = 43"])
+    main(["call", store.root, "2"])
+    assert capsys.readouterr().out == "[]\n"
     main(["targets", store.root, "--at", "2026-02-04"])
     main(["fetch", store.root])
     assert tuples(store.read(names.OUTBOX), "user_subscription_id") == [(1,), (1,), (2,)]
 
 
+def test_files_with_either_line_end_load_alike_and_replace_the_schedule(spark, store, tmp_path):
+    loaded = []
+    for command, line_end in (("bootstrap", "\r\n"), ("swap", "\n")):
+        folder = tmp_path / command
+        folder.mkdir()
+        for name, content in FILES.items():
+            (folder / name).write_text(content, newline=line_end)
+        main([command, store.root, str(folder)])
+        loaded.append([tuples(store.read(name)) for name in ("countries", "airlines", "airports", "routes")])
+    assert loaded[0] == loaded[1] and all(loaded[0])
+    assert tuples(store.read(names.FLIGHTS), "id", "route_id") == [(2, 1)]
+
+
 def test_a_wrong_store_is_reported_plainly(store):
     with pytest.raises(SystemExit, match="no 'outbox'; it holds nothing yet"):
         main(["show", store.root, "outbox"])

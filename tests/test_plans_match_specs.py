@@ -11,7 +11,7 @@ SPECIFIED = [name for name in spec_names() if name in PLANS]
 # The plans that report on nothing with rows of zeros.
 ROWS_WITHOUT_DATA = {
     "audit_table_constraints": 12,
-    "audit_table_keys": 17,
+    "audit_table_keys": 66,
     "load_reference_data": 6,
     "route_diagnostics": 1,
 }

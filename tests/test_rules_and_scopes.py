@@ -77,6 +77,7 @@ def test_a_named_view_can_be_a_scope_and_its_null_ids_are_skipped(spark):
         table(spark, names.SUBSCRIPTIONS, [(5, "Five", "charters")]),
         table(spark, names.FLIGHTS, []),
         [scopes.Scope("it's chartered", view="charters", watchers=["5", "6"])],
+        at(),
     )
     assert tuples(scopes.subscription_targets(selected, "scope_name")) == [
         (5, "it's chartered", "destination_airport", 7),
@@ -89,7 +90,7 @@ def test_a_scope_without_the_three_ids_is_refused(spark):
     view = literal_table(spark, [], SCOPE_SCHEMA).drop("source_airport_id")
     known, flights = table(spark, names.SUBSCRIPTIONS, []), table(spark, names.FLIGHTS, [])
     with pytest.raises(ValueError, match="'partial' lacks source_airport_id"):
-        scopes.custom_scopes(known, flights, [scopes.Scope("partial", view=view)])
+        scopes.custom_scopes(known, flights, [scopes.Scope("partial", view=view)], at())
 
 
 def test_provisioning_publishes_a_view_per_chosen_airport(spark, awkward_dir):
