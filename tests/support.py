@@ -60,6 +60,20 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def collect_counting_reads(rows: DataFrame) -> tuple[list[tuple], int]:
+    """The rows, and how many rows their file scans had to read."""
+
+    def read_below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return read_below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(read_below(node.children().apply(n)) for n in range(node.children().size()))
+
+    found = list(map(tuple, rows.collect()))
+    return found, read_below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL on DuckDB over a folder of tables."""
     with duckdb.connect() as connection:

@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from skyherald.operators.broadcasts import narrowed
 from skyherald.sources.store import MAX_PATCHES, ConcurrentWriteError, Step, Store
 from skyherald.sources.tables import literal_table
-from tests.support import tuples
+from tests.support import collect_counting_reads, tuples
 
 SCHEMA = "id bigint, word string"
 
@@ -47,6 +48,21 @@ def test_patches_are_folded_in_and_the_old_folders_reported(store, words, monkey
     assert (len(in_use), len(unused), in_use & unused) == (3, MAX_PATCHES + 1, set())
 
 
+@pytest.mark.usefixtures("as_if_at_scale")
+def test_small_changes_neither_rewrite_nor_read_all_of_a_large_table(spark, store, words):
+    store.run(lambda tx: tx.replace("words", spark.range(400_000).selectExpr("id", "md5(string(id)) AS word")))
+    store.run(lambda tx: tx.upsert("words", words((0, "first")), ["id"]))
+    store.run(lambda tx: tx.compact("words"))
+    base = set(store.read("words").inputFiles())
+    for turn in range(MAX_PATCHES + 2):
+        store.run(lambda tx, n=turn: tx.upsert("words", words((7, str(n))), ["id"]))
+
+    files = store.read("words").inputFiles()
+    assert base < set(files) and len({Path(file).parent for file in files}) == 4
+    found, rows_read = collect_counting_reads(narrowed(store.read("words"), words((7, "")), ["id"]))
+    assert found == [(7, str(turn))] and rows_read < 60_000
+
+
 def test_a_reader_keeps_its_snapshot(store, words):
     store.run(lambda tx: tx.replace("words", words((1, "old"))))
     snapshot = store.read("words")
