@@ -199,6 +199,21 @@ def test_scores_do_not_depend_on_held_out_labels(spark, awkward_dir, tmp_path):
         assert after == pytest.approx(before, abs=1e-6)
 
 
+def test_breach_scores_use_nothing_later(spark, sample_dir, tmp_path):
+    is_later = "received_at >= TIMESTAMP '2026-02-03 13:40:00Z'"
+    readings = spark.read.parquet(f"{sample_dir}/readings.parquet")
+    altered = readings.selectExpr("* EXCEPT (value)", f"IF({is_later}, value + 1000, value) AS value")
+    altered.write.parquet(str(tmp_path / "readings.parquet"))
+    for name in ("conditions.parquet", "condition_templates.parquet"):
+        (tmp_path / name).symlink_to(f"{sample_dir}/{name}")
+    earlier = readings.where(f"NOT {is_later}")
+    before, after = (
+        dict(tuples(estimates.predict_next_breach(spark, folder).join(earlier, "seq", "left_semi"), "seq", "score"))
+        for folder in (sample_dir, str(tmp_path))
+    )
+    assert before and after == pytest.approx(before, abs=1e-6)
+
+
 def test_one_sided_training_scores_one_half(spark, tmp_path):
     preferences = [(n, n, 1, n % 5 != 0, None) for n in range(1, 11)]
     data_dir = write_tables(tmp_path, {"user_subscription_conditions": preferences})

@@ -75,6 +75,18 @@ def test_the_schedule_is_filtered_and_pruned_in_the_scan(spark, sample_dir, expl
     assert "flight_number" not in plan
 
 
+@pytest.mark.usefixtures("as_if_at_scale")
+def test_a_call_pushes_its_follower_and_cursor_into_the_scans(spark, sample_dir, explain):
+    tables = TableFolder(spark, sample_dir)
+    caller = tables.read("user_subscriptions").where("pushed_at IS NOT NULL").first()
+    audience = audience_of(tables, SNAPSHOT_AT).around_follower(caller.id)
+    versions = merge.current_versions(audience.past_oldest_cursor(tables.read("alerts")))
+    due = pushes.fetch_pushes(pushes.fetches_at(audience.listeners(), SNAPSHOT_AT), versions, audience)
+    narrow = rf"EqualTo\(\w*id,({caller.id}|{caller.subscription_id})\)|GreaterThan\(updated_at"
+    scans = re.findall(r"PushedFilters: .*", explain(due, "formatted"))
+    assert len(scans) >= 5 and all(re.search(narrow, scan) for scan in scans)
+
+
 def test_filter_scopes_share_one_scan(spark, sample_dir, explain):
     plan = explain(PLANS["custom_scope_targets"](spark, sample_dir), "formatted")
     assert plan.count("flights.parquet") == 1
