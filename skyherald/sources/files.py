@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import errno
+import os
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -38,6 +40,20 @@ class Files:
             return False
         raise OSError(f"could not move {source} to {destination}")
 
+    def claim(self, draft: str, path: str) -> bool:
+        """Make the file `draft` appear at `path` for exactly one of several rivals. False for the others.
+
+        A rename does that on HDFS, but would overwrite on a mounted file system, where a hard link does it.
+        """
+        if self.root.startswith("file:"):
+            try:
+                os.link(draft.removeprefix("file:"), path.removeprefix("file:"))
+                return True
+            except OSError as error:
+                if error.errno not in (errno.EEXIST, errno.EPERM, errno.ENOTSUP, errno.ENOSYS):
+                    raise
+        return self.move(draft, path)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

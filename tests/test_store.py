@@ -1,11 +1,13 @@
 """A store publishes a step's writes together, once, and never harms what readers see."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from skyherald.operators.broadcasts import narrowed
+from skyherald.sources.files import Files
 from skyherald.sources.store import MAX_PATCHES, ConcurrentWriteError, Step, Store
 from skyherald.sources.tables import literal_table
 from tests.support import collect_counting_reads, tuples
@@ -117,6 +119,15 @@ def test_the_slower_of_two_writers_starts_over(spark, store, words):
     assert tuples(store.read("words")) == [(1, "slow"), (2, "fast")]
 
 
+def test_of_rivals_for_one_commit_exactly_one_wins(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
+    for rival in range(8):
+        files.write_text(f"{files.root}/{rival}", str(rival))
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda rival: files.claim(f"{files.root}/{rival}", f"{files.root}/commit"), range(8)))
+    assert sum(won) == 1 and files.read_text(f"{files.root}/commit") == str(won.index(True))
+
+
 def test_a_writer_that_always_loses_gives_up_without_a_trace(spark, store, words):
     def slow(tx):
         tx.replace("words", words((1, "slow")))
