@@ -72,14 +72,16 @@ def merge_burst(
     return Merged(reports, alerts, _apply(tx, alerts, merge.linked_burst(merge.changes_of(judged))), now)
 
 
-def merge_batches(tx: Transaction, reports: DataFrame, *, refresh_payload: bool = False) -> Merged:
+def merge_batches(
+    tx: Transaction, reports: DataFrame, *, feed: str = "reports", refresh_payload: bool = False
+) -> Merged:
     """Merge `reports` as one batch per `batch_ts`, in time order, yet all in a single pass.
 
-    A report that was offered before would undo newer state, and is quarantined. New reports for a time
-    that is already merged are late: they form a batch just after it, ahead of the cursors it left.
+    A report that this `feed` offered before would undo newer state, and is quarantined. New reports for
+    a time that is already merged are late: they form a batch just after it, ahead of the cursors it left.
     """
     alerts, catalog = _stored_alerts(tx), read_catalog(tx)
-    reports = receipts.unseen(tx, "reports", reports, quarantine_repeats=True)
+    reports = receipts.unseen(tx, feed, reports, quarantine_repeats=True)
     tx.append(names.quarantine("reports"), rejected_reports(reports, catalog))
     if (merged_up_to := last_batch(tx)) is not None:
         reports = reports.withColumn("batch_ts", F.expr(f"greatest(batch_ts, timestamp_micros({merged_up_to + 1}))"))

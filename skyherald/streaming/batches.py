@@ -10,8 +10,6 @@ from skyherald.operators.reports import usable_reports
 from skyherald.sources.inbox import without_end_marker
 from skyherald.sources.store import Transaction
 
-OPEN_REPORTS = "open_reports"
-
 _NEVER, _FOREVER = -(2**62), 2**62
 
 
@@ -28,20 +26,20 @@ def closed_batches(tx: Transaction, rows: DataFrame) -> Closed:
     return close_batches(tx, *without_end_marker(rows))
 
 
-def close_batches(tx: Transaction, reports: DataFrame, has_ended: bool) -> Closed:
+def close_batches(tx: Transaction, reports: DataFrame, has_ended: bool, feed: str = "reports") -> Closed:
     """A batch is complete once the feed `has_ended` or has moved on to a later one.
 
     Where the feed stands is told by the usable report that arrived last. So a row that is stamped far
     ahead just waits for its time, and an unusable one moves nothing.
     """
-    merged_up_to = ingest.last_batch(tx)
+    waiting, merged_up_to = f"open_batches/{feed}", ingest.last_batch(tx)
     frontier = _NEVER if merged_up_to is None else merged_up_to + 1
     if has_ended:
         frontier = _FOREVER
     else:
         timely = usable_reports(reports, read_catalog(tx)).where(f"unix_micros(batch_ts) >= {frontier}")
         frontier = timely.selectExpr(f"nvl(max_by(unix_micros(batch_ts), seq), {frontier})").first()[0]
-    if tx.has(OPEN_REPORTS):
-        reports = reports.unionByName(tx.read(OPEN_REPORTS))
-    tx.replace(OPEN_REPORTS, reports.where(f"unix_micros(batch_ts) >= {frontier}"))
+    if tx.has(waiting):
+        reports = reports.unionByName(tx.read(waiting))
+    tx.replace(waiting, reports.where(f"unix_micros(batch_ts) >= {frontier}"))
     return Closed(reports.where(f"unix_micros(batch_ts) < {frontier}"), frontier)

@@ -29,6 +29,9 @@ HOLDS = "holds"
 
 READING_WINDOW = timedelta(minutes=5)
 
+# Reports made from readings are a feed of their own, since their seqs are those of the readings.
+_FLAGGED = "flagged_readings"
+
 
 def land_reports(reports: DataFrame, store: Store) -> DataStreamWriter:
     """Land every report unchanged: in the staging folder of its batch, or in quarantine."""
@@ -110,7 +113,7 @@ def merge_readings(
             .selectExpr("*", f"{window_end('received_at', window)} AS batch_ts")
             .selectExpr(*columns_of(names.STAGING))
         )
-        ingest.merge_batches(tx, close_batches(tx, reports, has_ended).reports)
+        ingest.merge_batches(tx, close_batches(tx, reports, has_ended, _FLAGGED).reports, feed=_FLAGGED)
 
     return transactional(readings, store, "merge_readings", step)
 

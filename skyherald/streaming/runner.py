@@ -1,6 +1,6 @@
 """Running jobs on streams exactly once, and replaying recorded feeds through them."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import zip_longest
@@ -136,14 +136,12 @@ class Replay:
         while self.deliver_next():
             pass
 
-    def turns(self) -> Iterator[None]:
-        """Pause after each delivery, and once at least, since an earlier run may have left one unread."""
+    def play(self, writer: DataStreamWriter) -> None:
+        """Run `writer` on each delivery in turn, stopping and restarting it in between.
+
+        It runs once at least, since an earlier run may have left a delivery unread.
+        """
         self.deliver_next()
-        yield
+        drain(writer)
         while self.deliver_next():
-            yield
-
-    def play(self, writer: DataStreamWriter) -> None:
-        """Run `writer` on each delivery in turn, stopping and restarting it in between."""
-        for _ in self.turns():
             drain(writer)
