@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyherald.session import estimated_bytes
+from skyherald.session import estimated_bytes, scanned_bytes
+from skyherald.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_PINNED_ROWS = 10_000
@@ -33,6 +34,11 @@ def pin_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def shared(rows: DataFrame, label: str) -> DataFrame:
+    """`rows` for several uses in one plan: computed once if they come from large tables."""
+    return materialize(rows, label) if scanned_bytes(rows) > LARGE_TABLE_BYTES else rows
+
+
 def is_large(*tables: DataFrame) -> bool:
     return sum(map(estimated_bytes, tables)) > LARGE_TABLE_BYTES
 

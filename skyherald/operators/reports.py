@@ -38,12 +38,13 @@ def winning_reports(
     """The newest usable report per key and batch; ties go to the highest seq.
 
     `totals` are further aggregates over each group's reports. Being an aggregate and not a window,
-    this leaves one row per task of even the busiest key before anything is shuffled.
+    this leaves one row per task of even the busiest key before anything is shuffled. The hash leads
+    the grouping because Spark's sort compares a fixed-width prefix before it looks at any row.
     """
     groups = [*ALERT_KEY, "batch_ts"] if per_batch else ALERT_KEY
     winners = (
         reports.where(IS_COMPLETE)
-        .groupBy(*groups)
+        .groupBy(F.xxhash64(*groups), *groups)
         .agg(
             F.expr("max(struct(received_at, seq, is_on, payload)) AS newest"),
             *(F.expr(f"{total} AS {name}") for name, total in totals.items()),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.functions.times import seconds_between
+from skyherald.operators.broadcasts import shared
 from skyherald.session import shuffle_partitions
 
 SHARD = "shard"
@@ -75,11 +76,12 @@ def _shard(
     keys = ["subscription_id", "cohort"]
     wanted = f"ceil(members * greatest(1 / {RECIPIENTS_PER_SHARD}, watched / {PAIRS_PER_SHARD}))"
     most = min(_MAX_SHARDS, 4 * shuffle_partitions(recipients.sparkSession))
-    cohorts = (
+    cohorts = shared(
         recipients.groupBy(*keys)
         .agg(*map(F.expr, ["count(*) AS members", *totals]))
         .join(targets.groupBy("subscription_id").agg(F.expr("count(*) AS watched")), "subscription_id")
-        .selectExpr("*", f"least({wanted}, members, {most}) AS shards")
+        .selectExpr("*", f"least({wanted}, members, {most}) AS shards"),
+        "cohorts",
     )
     first = f"cohort * {_MAX_SHARDS}"
     dealt = recipients.join(cohorts.where("shards > 1"), keys, "left").selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyherald.jobs import names, setup
 from skyherald.operators import merge, scopes
+from skyherald.operators.broadcasts import shared
 from skyherald.operators.catalog import read_catalog
 from skyherald.operators.fanout import Audience
 from skyherald.operators.preferences import preference_events
@@ -64,7 +65,7 @@ def targets_of(tables: Tables, as_of: datetime) -> DataFrame:
 def audience_of(tables: Tables, as_of: datetime) -> Audience:
     """The followers and switches of `tables`, with the targets that hold at `as_of`."""
     return Audience(
-        targets_of(tables, as_of),
+        shared(targets_of(tables, as_of), "targets"),
         tables.read(names.USER_SUBSCRIPTIONS),
         tables.read(names.PREFERENCES),
     )

@@ -26,6 +26,7 @@ DEFAULT_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.buffer.pageSize": "2m",
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -55,6 +56,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that computing `rows` reads."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get(_PARTITIONS))

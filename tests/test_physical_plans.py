@@ -83,8 +83,15 @@ def test_a_call_pushes_its_follower_and_cursor_into_the_scans(spark, sample_dir,
     versions = merge.current_versions(audience.past_oldest_cursor(tables.read("alerts")))
     due = pushes.fetch_pushes(pushes.fetches_at(audience.listeners(), SNAPSHOT_AT), versions, audience)
     narrow = rf"EqualTo\(\w*id,({caller.id}|{caller.subscription_id})\)|GreaterThan\(updated_at"
-    scans = re.findall(r"PushedFilters: .*", explain(due, "formatted"))
-    assert len(scans) >= 5 and all(re.search(narrow, scan) for scan in scans)
+    scans = re.findall(r"Location: (?!.*/cohorts-).*\n(.*)", explain(due, "formatted"))
+    assert len(scans) == 4 and all(re.search(narrow, scan) for scan in scans)
+
+
+@pytest.mark.usefixtures("as_if_at_scale")
+def test_a_large_fetch_scans_each_stored_table_once(spark, sample_dir, explain):
+    plan = explain(PLANS["pending_alerts"](spark, sample_dir), "formatted")
+    stored = re.findall(r"Location: .*/(\w+)\.parquet", plan)
+    assert sorted(stored) == ["alerts", "user_subscription_conditions", "user_subscriptions"]
 
 
 def test_filter_scopes_share_one_scan(spark, sample_dir, explain):
