@@ -56,7 +56,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Other records and other columns are ignored.
     """
     is_response, is_revisit = F.expr(_IS_FULL), F.expr(_IS_NOT_MODIFIED)
-    identity = F.struct("record_id", F.xxhash64("target_uri", "captured_at", "headers", "body").alias("digest"))
+    identity = F.expr("nvl(record_id, '') || ' ' || hex(xxhash64(target_uri, captured_at, headers, body))")
     captures = records.where(is_response | is_revisit).select(
         "record_id", "target_uri", "captured_at", "headers", F.when(is_response, identity).alias("response")
     )
@@ -73,7 +73,7 @@ def _with_originals(captures: DataFrame) -> DataFrame:
     is_usable = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
     slices = max(2, shuffle_partitions(captures.sparkSession))
     history = Sequences.of(captures.where(is_usable), ["url"], ["captured_at", "response", "record_id"], slices)
-    stored = latest(f"IF(response IS NULL, NULL, struct(response, captured_at, headers, {SLICE}))")
+    stored = latest(f"IF(response IS NULL, NULL, struct(response, record_id, captured_at, headers, {SLICE}))")
     revisits = (
         history.look_back(original=stored)
         .rows.unionByName(captures.where(~is_usable), allowMissingColumns=True)
@@ -90,7 +90,7 @@ def _with_originals(captures: DataFrame) -> DataFrame:
         "target_uri",
         "url",
         "captured_at",
-        original["response"]["record_id"].alias("original_id"),
+        original["record_id"].alias("original_id"),
         original["captured_at"].alias("original_at"),
         "outcome",
         F.when(F.col("outcome") == "resolved", _merged(original["headers"], F.col("headers"))).alias("headers"),
