@@ -38,16 +38,21 @@ def labelled_sample(
     sizes = literal_table(spark, totals.items(), f"label {label_type}, total bigint")
     drawn = (
         known.join(F.broadcast(sizes), "label")
-        .selectExpr("id", "label", "shiftrightunsigned(xxhash64(id), 11) / pow(2, 53) * total AS draw")
-        .groupBy("id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("other"), F.min("draw").alias("draw"))
-        .where(f"label = other AND draw <= {max_rows}")
+        .selectExpr("id", "shiftrightunsigned(xxhash64(id), 11) / pow(2, 53) * total AS draw")
+        .where(F.col("draw") <= max_rows)
+        .distinct()
         .orderBy("draw", "id")
         .limit(max_rows)
     )
+    agreed = (
+        known.join(F.broadcast(drawn), "id")
+        .groupBy("id", "draw")
+        .agg(F.min("label").alias("label"), F.max("label").alias("other"))
+        .where("label = other")
+    )
     candidates = materialize(
         docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-        .join(F.broadcast(drawn), "id")
+        .join(F.broadcast(agreed), "id")
         .groupBy(F.xxhash64("id", F.lit(1)).alias("place"), "label", "draw")
         .agg(F.min(whole_text("text")).alias("text")),
         "sample",
