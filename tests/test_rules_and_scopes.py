@@ -98,8 +98,8 @@ def test_provisioning_publishes_a_view_per_chosen_airport(spark, awkward_dir):
     chosen = f"""
         SELECT view_name, list(f.id ORDER BY f.id) AS flight_ids
         FROM ({spec_sql("provision_subscriptions")}) s
-        JOIN ({spec_sql("regenerate_flights")}) f ON f.destination_airport_id = s.id
-        WHERE status != 'cancelled' AND s.id IN (SELECT id FROM ({spec_sql("home_airports")}))
+        JOIN ({spec_sql("split_active_flights")}) f ON f.destination_airport_id = s.id
+        WHERE is_active AND s.id IN (SELECT id FROM ({spec_sql("home_airports")}))
         GROUP BY ALL"""
     views = query(awkward_dir, chosen).to_pylist()
     assert views
