@@ -75,6 +75,7 @@ def annotate(
                 order = stretch.start + np.argsort(sizes[stretch], kind="stable")
                 found = [of_block(batch.take(order[block])) for block in blocks(sizes[order], block_size)]
                 yield pa.concat_arrays(found).take(np.argsort(order))
+            pa.default_memory_pool().release_unused()
 
     packed = f"_{uuid.uuid4().hex}"
     annotated = docs.withColumn(packed, by_block(whole_text(text_col)))

@@ -8,6 +8,7 @@ longest token that is compatible with the last one, and steps back where there i
 
 import base64
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import cached_property, partial
 from itertools import pairwise
@@ -23,14 +24,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyherald.llm.blocks import BLOCK_SIZE, annotate, blocks, column, offsets_of
+from skyherald.llm.blocks import annotate, blocks, column, offsets_of
 
 # Contractions, words, numbers, signs and white space; no token crosses the end of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The memos of pieces and of token pairs start afresh when they have this many entries.
+# The memos of pieces and of compatible successors start afresh when they have this many entries.
 _MEMO_ENTRIES = 400_000
 _LONGEST_MEMOISED_PIECE = 32
+# Ids outweigh their text, so blocks are kept small.
+_BLOCK_SIZE = 125_000
 
 
 class Tokenizer:
@@ -42,11 +45,12 @@ class Tokenizer:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+        self._ranks = {sys.intern(token.decode("latin-1")): rank for token, rank in ranks.items() if token}
         self._pattern = regex.compile(pattern)
         self._width = max(map(len, ranks))
         self._pieces: dict[str, bytes] = {}
-        self._compatible: dict[tuple[str, str], bool] = {}
+        self._successors: dict[str, dict[str, str]] = defaultdict(dict)
+        self._successor_count = 0
         self._histories: dict[str, list] = {}
 
     def __reduce__(self) -> tuple:
@@ -84,28 +88,36 @@ class Tokenizer:
 
     def _backtrack(self, piece: str) -> list[str]:
         """Only one compatible row of tokens ends at each position, so none is entered twice."""
-        reach, longest, is_compatible = self._automaton.longest_prefix, self._longest, self._is_compatible
-        tokens, position, length = [], 0, reach(piece[: self._width])
-        while position < len(piece):
-            token = longest.get(piece[position : position + length])
-            if not token:
-                length = len(tokens.pop()) - 1
-                position -= length + 1
-            elif tokens and not is_compatible(tokens[-1], token):
-                length = len(token) - 1
-            else:
-                tokens.append(token)
+        reach, successors, width, size = self._automaton.longest_prefix, self._successors, self._width, len(piece)
+        tokens, last, position, path = [], "", 0, piece[: reach(piece[:width])]
+        while True:
+            token = successors[last].get(path)
+            if token is None:
+                token = self._successor(last, path)
+            if token:
+                tokens.append(last := token)
                 position += len(token)
-                length = reach(piece[position : position + self._width])
-        return tokens
-
-    def _is_compatible(self, first: str, second: str) -> bool:
-        verdict = self._compatible.get((first, second))
-        if verdict is None:
-            if len(self._compatible) >= _MEMO_ENTRIES:
-                self._compatible.clear()
-            verdict = self._compatible[first, second] = self._stay_apart(first, second)
-        return verdict
+                if position == size:
+                    return tokens
+                ahead = piece[position : position + width]
+                path = ahead[: reach(ahead)]
+            else:
+                position -= len(last)
+                path = tokens.pop()[:-1]
+                last = tokens[-1] if tokens else ""
+
+    def _successor(self, last: str, path: str) -> str:
+        """Memoise the longest token at the start of `path` that is compatible with `last`; empty if none."""
+        if not path or path in self._ranks and (not last or self._stay_apart(last, path)):
+            token = path
+        elif (token := self._successors[last].get(path[:-1])) is None:
+            token = self._successor(last, path[:-1])
+        if self._successor_count >= _MEMO_ENTRIES:
+            self._successors.clear()
+            self._successor_count = 0
+        self._successor_count += 1
+        token = self._successors[last][sys.intern(path)] = sys.intern(token)
+        return token
 
     def _stay_apart(self, first: str, second: str) -> bool:
         """Whether two tokens form side by side with no merge across their border getting its turn."""
@@ -145,15 +157,6 @@ class Tokenizer:
         automaton.make_automaton()
         return automaton
 
-    @cached_property
-    def _longest(self) -> dict[str, str]:
-        """For each path through the automaton, the longest token that it starts with."""
-        longest = {token: token for token in self._ranks}
-        for token in self._ranks:
-            for length in range(2, len(token)):
-                longest.setdefault(token[:length], longest[token[: length - 1]])
-        return longest
-
     @cached_property
     def _packed_ids(self) -> dict[str, bytes]:
         return {token: rank.to_bytes(4, sys.byteorder) for token, rank in self._ranks.items()}
@@ -179,7 +182,7 @@ def encode(
         return {"token_ids": ids, "decoded": tokenizer.decode(ids) if with_decoded else None}
 
     schema = "token_ids array<int>, decoded binary" if with_decoded else "token_ids array<int>"
-    return annotate(docs, text_col, work, schema)
+    return annotate(docs, text_col, work, schema, _BLOCK_SIZE)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids_col: str = "token_ids") -> DataFrame:
@@ -188,7 +191,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids_col: str = "token_ids")
     @F.arrow_udf("binary")
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for block in blocks(batch.value_lengths().fill_null(0).to_numpy(), BLOCK_SIZE):
+            for block in blocks(batch.value_lengths().fill_null(0).to_numpy(), _BLOCK_SIZE):
                 yield tokenizer.decode(batch[block])
 
     return rows.withColumn("decoded", to_bytes(column(ids_col)))

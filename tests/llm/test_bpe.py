@@ -4,6 +4,7 @@ import unicodedata
 from itertools import product
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 import tiktoken
@@ -49,13 +50,14 @@ def test_any_rank_order_gives_the_exact_merges(seed):
 
 
 def test_work_grows_in_proportion_to_an_endless_word(monkeypatch, tokenizer):
-    checks, check = [], tokenizer._is_compatible
-    monkeypatch.setattr(tokenizer, "_is_compatible", lambda *pair: checks.append(pair) or check(*pair))
+    checks, reach = [], tokenizer._automaton.longest_prefix
+    counting = SimpleNamespace(longest_prefix=lambda ahead: checks.append(ahead) or reach(ahead))
+    monkeypatch.setattr(tokenizer, "_automaton", counting)
     counts = []
     for repeats in (1_000, 10_000):
         checks.clear()
         tokenizer.encode(["thestation" * repeats])
-        counts.append(len(checks))
+        counts.append(sum(map(len, checks)))
     assert counts[1] <= 10.1 * counts[0]
 
 
@@ -63,7 +65,7 @@ def test_full_memos_start_afresh(monkeypatch, expected):
     monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 8)
     tokenizer, text = plans.standard_tokenizer(), prose(Random(0), 500)
     assert tokenizer.encode([text]).to_pylist() == [expected(text)]
-    assert max(len(tokenizer._pieces), len(tokenizer._compatible)) <= 8
+    assert max(len(tokenizer._pieces), sum(map(len, tokenizer._successors.values()))) <= 8
 
 
 def test_lists_that_cannot_be_decoded_give_null(spark):
