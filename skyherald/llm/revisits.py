@@ -64,7 +64,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     paired = materialize(_with_originals(located), "revisits")
     is_resolved = F.col("outcome") == "resolved"
     bodies = records.where(is_response).select(identity.alias("response"), "body")
-    restored = _with_bodies(paired.where(is_resolved), bodies)
+    repeats = located.where("response IS NOT NULL").groupBy("response").count().where("count > 1")
+    restored = _with_bodies(paired.where(is_resolved), bodies, are_distinct=repeats.isEmpty())
     return restored.unionByName(paired.where(~is_resolved), allowMissingColumns=True).drop("response", "salt")
 
 
@@ -99,16 +100,18 @@ def _with_originals(captures: DataFrame) -> DataFrame:
     )
 
 
-def _with_bodies(revisits: DataFrame, bodies: DataFrame) -> DataFrame:
+def _with_bodies(revisits: DataFrame, bodies: DataFrame, *, are_distinct: bool) -> DataFrame:
     """Send a body to each slice that holds revisits of it.
 
     Only one response's revisits can cross each boundary, so the broadcast has fewer rows than slices.
+    Bodies stream past the revisits, and are sorted only if repeats must be removed.
     """
     reach = revisits.where("salt > 0").groupBy("response").agg(F.max("salt").alias("reach"))
     salted = bodies.join(F.broadcast(reach), "response", "left").selectExpr(
         "response", "explode(sequence(0, nvl(reach, 0))) AS salt", "body"
     )
-    return revisits.join(salted.dropDuplicates(["response", "salt"]), ["response", "salt"])
+    keys = ["response", "salt"]
+    return revisits.hint("shuffle_hash").join(salted if are_distinct else salted.dropDuplicates(keys), keys)
 
 
 def _validation(stored: Column, fresh: Column) -> Column:

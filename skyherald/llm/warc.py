@@ -8,6 +8,20 @@ from skyherald.llm.blocks import column
 # Query parameters that only say where a visitor came from.
 TRACKING_PARAMETERS = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 
+# One pass over a record's head rewrites it as the values of these fields, with spaces between them.
+_FIELDS = (
+    "WARC-Record-ID",
+    "WARC-Type",
+    "WARC-Target-URI",
+    "WARC-Date",
+    "WARC-Profile",
+    "WARC-Truncated",
+    "Content-Length",
+)
+_ANY_FIELD = "|".join(rf"{name}:[ \t]*+(\S*+)" for name in _FIELDS)
+_FIELD_LINES = rf"(?id)^.*+(?:\n(?:{_ANY_FIELD})?.*+)*+"
+_FIELD_VALUES = " ".join(f"${number + 1}" for number in range(len(_FIELDS)))
+
 _BLANK_LINE = "\r\n\r\n"
 _STATUS = r"(?<=^HTTP/[0-9.]{1,3} )[0-9]{3}"
 _URL = (
@@ -29,13 +43,15 @@ def parse_records(rows: DataFrame, *, record_col: str = "record") -> DataFrame:
     record, block, head, status = map(F.col, ("record", "block", "head", "status"))
 
     def field(name: str) -> Column:
-        return F.regexp_extract("fields", rf"\n(?i:{name}):[ \t]*(\S*)", 1)
+        return F.get("fields", _FIELDS.index(name))
 
+    fields = F.split(F.regexp_replace(head, _FIELD_LINES, _FIELD_VALUES), " ")
     parts = (
         rows.select(column(record_col).cast("binary").alias("record"))
-        .select(record, _head_of(record).alias("fields"))
+        .withColumn("head", _head_of(record))
+        .select(record, head, fields.alias("fields"))
         .withColumn("declared", field("Content-Length").try_cast("int"))
-        .select("fields", "declared", F.substring(_after(record, F.col("fields")), 1, "declared").alias("block"))
+        .select("fields", "declared", F.substring(record, _past(head), "declared").alias("block"))
         .withColumn("head", _head_of(block))
         .withColumn("status", F.regexp_substr(head, F.lit(_STATUS)).cast("int"))
     )
@@ -48,7 +64,7 @@ def parse_records(rows: DataFrame, *, record_col: str = "record") -> DataFrame:
         ((field("WARC-Truncated") != "") | (F.length(block) < F.col("declared"))).alias("truncated"),
         status,
         F.when(status.isNotNull(), _headers_of(head)).alias("headers"),
-        F.when(status.isNotNull(), _after(block, head)).alias("body"),
+        F.when(status.isNotNull(), F.substr(block, _past(head))).alias("body"),
     )
     # Filters cannot be pushed through a generator, where each would parse the record anew.
     named = ("record_id", "record_type", "target_uri", "profile")
@@ -91,8 +107,8 @@ def _head_of(message: Column) -> Column:
     return F.substring_index(message.cast("string"), _BLANK_LINE, 1)
 
 
-def _after(message: Column, head: Column) -> Column:
-    return F.substr(message, F.octet_length(head) + len(_BLANK_LINE) + 1)
+def _past(head: Column) -> Column:
+    return F.octet_length(head) + len(_BLANK_LINE) + 1
 
 
 def _headers_of(head: Column) -> Column:
