@@ -54,7 +54,7 @@ class Tokenizer:
         self._histories: dict[str, list] = {}
 
     def __reduce__(self) -> tuple:
-        """Only the vocabulary is sent to a task, which builds its own automaton and memos."""
+        """Only the vocabulary is sent to a worker, which builds its own automaton and memos."""
         ranks = {token.encode("latin-1"): rank for token, rank in self._ranks.items()}
         return type(self), (ranks, self._pattern.pattern)
 
@@ -176,10 +176,13 @@ def encode(
     Time is linear even in a text that is one endless word. What counts as a letter or a number follows
     the Unicode version of the `regex` package.
     """
+    # A broadcast value outlives a task in its Python worker, and so keeps the automaton and memos warm.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def work(texts: list[str]) -> dict:
-        ids = tokenizer.encode(texts)
-        return {"token_ids": ids, "decoded": tokenizer.decode(ids) if with_decoded else None}
+        warm = per_worker.value.setdefault("tokenizer", tokenizer)
+        ids = warm.encode(texts)
+        return {"token_ids": ids, "decoded": warm.decode(ids) if with_decoded else None}
 
     schema = "token_ids array<int>, decoded binary" if with_decoded else "token_ids array<int>"
     return annotate(docs, text_col, work, schema, _BLOCK_SIZE)
