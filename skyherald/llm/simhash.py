@@ -80,14 +80,15 @@ def drop_near_duplicates(
         column(id_col).isNull().alias("is_unnamed"),
         column(id_col).alias("name"),
         F.unhex(F.md5(column(text_col))).alias("digest"),
-    ).alias("id")
-    texts = docs.select(identity, column(text_col).alias("text"))
+    )
+    texts = docs.select(identity.alias("id"), column(text_col).alias("text"))
     prints = materialize(with_fingerprints(texts, shingle_words=shingle_words).drop("text"), "prints")
     _, leaders = _groups(prints, max_distance)
     others = F.to_json(F.col("row").dropFields(f"`{text_col}`"))
-    rows = docs.select(identity, F.struct("*").alias("row"))
-    unique = rows.groupBy("id").agg(F.min_by("row", others).alias("row"))
-    return unique.join(leaders.selectExpr("leader AS id"), "id", "left_semi").select("row.*")
+    # The key is flat because a struct would be cast for the join, and so lose the grouping's partitioning.
+    rows = docs.select(F.to_json(identity).alias("key"), F.struct("*").alias("row"))
+    unique = rows.groupBy("key").agg(F.min_by("row", others).alias("row"))
+    return unique.join(leaders.select(F.to_json("leader").alias("key")), "key", "left_semi").select("row.*")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKET) -> DataFrame:

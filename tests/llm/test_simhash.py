@@ -65,6 +65,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept), key=repr) == sorted(staying, key=repr)
 
 
+def test_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = simhash.drop_near_duplicates(texts_table(session, ["a", "b"]))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning") == 2
+
+
 def test_votes_are_counted_over_the_whole_of_a_long_text(monkeypatch):
     monkeypatch.setattr(simhash, "_SHINGLES_PER_STEP", 7)
     text = prose(Random(2), 100)
