@@ -124,8 +124,9 @@ class Sequences:
         return self.rows.drop(SLICE) if self.is_sliced else self.rows
 
     def _carries(self, folds: dict[str, Fold]) -> DataFrame:
-        """What a key brings along into a slice. Only one key crosses each slice boundary."""
+        """What a key brings along into a slice. Only a slice's last key can go on in the next."""
         order = ", ".join(self.order)
+        last_keys = self.rows.groupBy(SLICE).agg(F.max(F.struct(*self.keys)).alias("key")).select("key.*")
         totals = [
             F.expr(f"{fold.of_slice.format(value=fold.value, order=order)} AS {name}")
             for name, fold in folds.items()
@@ -136,7 +137,8 @@ class Sequences:
             for name, fold in folds.items()
         ]
         return (
-            self.rows.groupBy(*self.keys, SLICE)
+            self.rows.join(F.broadcast(last_keys), list(self.keys), "left_semi")
+            .groupBy(*self.keys, SLICE)
             .agg(*totals)
             .selectExpr(*self.keys, SLICE, f"count(*) {before} AS _earlier_slices", *carried)
             .where("_earlier_slices > 0")
