@@ -8,10 +8,12 @@ The as-of join runs on rows without bodies, cut into even ranges of URL and time
 number of captures is spread over many tasks. Bodies are shuffled once, to where they are needed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyherald.llm.warc import header, with_canonical_url
+from skyherald.llm.warc import header, header_fields, with_canonical_url
 from skyherald.operators.sequences import SLICE, Sequences, latest
 from skyherald.session import shuffle_partitions
 from skyherald.sources.scratch import materialize
@@ -35,6 +37,7 @@ FIXED_HEADERS = (
     "content-type",
 )
 
+_RESULT = ("record_id", "target_uri", "url", "captured_at", "original_id", "original_at", "outcome", "headers", "body")
 _IS_FULL = "record_type = 'response' AND status = 200 AND truncated IS NOT TRUE AND body IS NOT NULL"
 _IS_NOT_MODIFIED = "record_type = 'revisit' AND nvl(endswith(profile, '/server-not-modified'), status = 304)"
 
@@ -56,9 +59,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Other records and other columns are ignored.
     """
     is_response, is_revisit = F.expr(_IS_FULL), F.expr(_IS_NOT_MODIFIED)
-    identity = F.expr("nvl(record_id, '') || ' ' || hex(xxhash64(target_uri, captured_at, headers, body))")
+    identity = F.expr("nvl(record_id, '') || ' ' || hex(xxhash64(target_uri, captured_at, http_head, body))")
+    head = F.col("http_head")
     captures = records.where(is_response | is_revisit).select(
-        "record_id", "target_uri", "captured_at", "headers", F.when(is_response, identity).alias("response")
+        "record_id",
+        "target_uri",
+        "captured_at",
+        head,
+        header(head, "ETag").alias("tag"),
+        header(head, "Last-Modified").alias("modified"),
+        F.when(is_response, identity).alias("response"),
     )
     located = materialize(with_canonical_url(captures, "target_uri"), "captures")
     paired = materialize(_with_originals(located), "revisits")
@@ -66,7 +76,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     bodies = records.where(is_response).select(identity.alias("response"), "body")
     repeats = located.where("response IS NOT NULL").groupBy("response").count().where("count > 1")
     restored = _with_bodies(paired.where(is_resolved), bodies, are_distinct=repeats.isEmpty())
-    return restored.unionByName(paired.where(~is_resolved), allowMissingColumns=True).drop("response", "salt")
+    fields = restored.withColumns({"stored": header_fields(F.col("stored_head")), "fresh": header_fields(head)})
+    merged = fields.withColumn("headers", _merged(F.col("stored"), F.col("fresh")))
+    return merged.unionByName(paired.where(~is_resolved), allowMissingColumns=True).select(*_RESULT)
 
 
 def _with_originals(captures: DataFrame) -> DataFrame:
@@ -74,7 +86,8 @@ def _with_originals(captures: DataFrame) -> DataFrame:
     is_usable = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
     slices = max(2, shuffle_partitions(captures.sparkSession))
     history = Sequences.of(captures.where(is_usable), ["url"], ["captured_at", "response", "record_id"], slices)
-    stored = latest(f"IF(response IS NULL, NULL, struct(response, record_id, captured_at, headers, {SLICE}))")
+    details = f"struct(response, record_id, captured_at, http_head, tag, modified, {SLICE})"
+    stored = latest(f"IF(response IS NULL, NULL, {details})")
     revisits = (
         history.look_back(original=stored)
         .rows.unionByName(captures.where(~is_usable), allowMissingColumns=True)
@@ -84,7 +97,7 @@ def _with_originals(captures: DataFrame) -> DataFrame:
     outcome = (
         F.when(~is_usable, "unusable")
         .when(original.isNull(), "no_original")
-        .otherwise(_validation(original["headers"], F.col("headers")))
+        .otherwise(_validation(original))
     )
     return revisits.withColumn("outcome", outcome).select(
         "record_id",
@@ -94,7 +107,8 @@ def _with_originals(captures: DataFrame) -> DataFrame:
         original["record_id"].alias("original_id"),
         original["captured_at"].alias("original_at"),
         "outcome",
-        F.when(F.col("outcome") == "resolved", _merged(original["headers"], F.col("headers"))).alias("headers"),
+        "http_head",
+        original["http_head"].alias("stored_head"),
         original["response"].alias("response"),
         (F.col(SLICE) - original[SLICE]).alias("salt"),
     )
@@ -114,10 +128,10 @@ def _with_bodies(revisits: DataFrame, bodies: DataFrame, *, are_distinct: bool)
     return revisits.hint("shuffle_hash").join(salted if are_distinct else salted.dropDuplicates(keys), keys)
 
 
-def _validation(stored: Column, fresh: Column) -> Column:
+def _validation(original: Column) -> Column:
     """A strong tag confirms only the same strong tag; a weak one also confirms its strong twin."""
-    old_tag, new_tag = header(stored, "etag"), header(fresh, "etag")
-    old_date, new_date = header(stored, "last-modified"), header(fresh, "last-modified")
+    old_tag, new_tag = original["tag"], F.col("tag")
+    old_date, new_date = original["modified"], F.col("modified")
     agree = F.coalesce(
         (new_tag == old_tag) | (new_tag == F.concat(F.lit("W/"), old_tag)),
         new_date == old_date,
@@ -132,13 +146,23 @@ def _merged(stored: Column, fresh: Column) -> Column:
     def name_of(field: Column) -> Column:
         return F.lower(field["name"])
 
-    def without(fields: Column, names: Column) -> Column:
-        """Binding `names` to a lambda variable computes them once, not once per field."""
-        return F.transform(
-            F.array(names), lambda bound: F.filter(fields, lambda field: ~F.array_contains(bound, name_of(field)))
-        )[0]
+    def permitted(options: Column) -> Column:
+        def is_fixed(name: Column) -> Column:
+            return name.isin(*FIXED_HEADERS) | (F.find_in_set(name, options) > 0)
+
+        return F.filter(fresh, lambda field: ~is_fixed(name_of(field)))
+
+    def updated(updates: Column) -> Column:
+        def others(names: Column) -> Column:
+            return F.filter(stored, lambda field: ~F.array_contains(names, name_of(field)))
+
+        return F.concat(_given(F.transform(updates, name_of), others), updates)
 
     stored, fresh = F.coalesce(stored, F.array()), F.coalesce(fresh, F.array())
-    options = F.array_join(F.filter(fresh, lambda field: name_of(field) == "connection")["value"], ",")
-    updates = without(fresh, F.concat(F.lit(list(FIXED_HEADERS)), F.split(F.lower(options), r"\s*,\s*")))
-    return F.transform(F.array(updates), lambda new: F.concat(without(stored, F.transform(new, name_of)), new))[0]
+    listed = F.array_join(F.filter(fresh, lambda field: name_of(field) == "connection")["value"], ",")
+    return _given(_given(F.lower(F.replace(listed, F.lit(" "))), permitted), updated)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a `value` that is computed once, and not for each element that a lambda in it visits."""
+    return F.transform(F.array(value), use)[0]

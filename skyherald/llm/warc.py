@@ -1,5 +1,7 @@
 """WARC records (ISO 28500) as columns, and the canonical URL under which captures are matched."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ TRACKING_PARAMETERS = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 # One pass over a record's head rewrites it as the values of these fields, with spaces between them.
 _FIELDS = (
     "WARC-Record-ID",
-    "WARC-Type",
     "WARC-Target-URI",
     "WARC-Date",
     "WARC-Profile",
@@ -23,12 +24,13 @@ _FIELD_LINES = rf"(?id)^.*+(?:\n(?:{_ANY_FIELD})?.*+)*+"
 _FIELD_VALUES = " ".join(f"${number + 1}" for number in range(len(_FIELDS)))
 
 _BLANK_LINE = "\r\n\r\n"
-_STATUS = r"(?<=^HTTP/[0-9.]{1,3} )[0-9]{3}"
+_STATUS = r"^HTTP/[0-9.]{1,3} ([0-9]{3})"
 _URL = (
     r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?@]*+@)?"
     r"(\[[^\]]+\]|[^/?:\s]*[^/?:\s.])\.?(:[0-9]+)?:?"
     r"(?:/([^?]*+))?(?:\?(.*))?$"
 )
+_PORT = r":[0-9]+$"
 _UNRESERVED_ESCAPE = r"(?i)^%(4[1-9a-f]|5[0-9af]|6[1-9a-f]|7[0-9ae]|3[0-9]|2[de])"
 
 
@@ -36,9 +38,10 @@ def parse_records(rows: DataFrame, *, record_col: str = "record") -> DataFrame:
     """The fields of one uncompressed WARC record per row.
 
     These are record_id, record_type, target_uri, captured_at, profile and truncated, and of the HTTP
-    message in the block its status, headers (name, value) and body. A field that is absent or cannot
-    be read is null, so a null or malformed record gives a row of nulls. A block that is shorter than
-    its Content-Length counts as truncated.
+    message in the block its status, body and headers (name, value). `http_head` is its status line and
+    one line per header as a single text, which is the cheaper form to store and shuffle. A field that is
+    absent or cannot be read is null, so a null or malformed record gives a row of nulls. A block that is
+    shorter than its Content-Length counts as truncated.
     """
     record, block, head, status = map(F.col, ("record", "block", "head", "status"))
 
@@ -49,31 +52,43 @@ def parse_records(rows: DataFrame, *, record_col: str = "record") -> DataFrame:
     parts = (
         rows.select(column(record_col).cast("binary").alias("record"))
         .withColumn("head", _head_of(record))
-        .select(record, head, fields.alias("fields"))
+        .select(record, head, fields.alias("fields"), F.lower(header(head, "WARC-Type")).alias("record_type"))
         .withColumn("declared", field("Content-Length").try_cast("int"))
-        .select("fields", "declared", F.substring(record, _past(head), "declared").alias("block"))
+        .withColumn("block", F.substring(record, _past(head), "declared"))
         .withColumn("head", _head_of(block))
-        .withColumn("status", F.regexp_substr(head, F.lit(_STATUS)).cast("int"))
+        .withColumn("status", _captured(head, _STATUS).cast("int"))
     )
     parsed = F.struct(
         field("WARC-Record-ID").alias("record_id"),
-        F.lower(field("WARC-Type")).alias("record_type"),
         F.btrim(field("WARC-Target-URI"), F.lit("<>")).alias("target_uri"),
         field("WARC-Date").try_cast("timestamp").alias("captured_at"),
         field("WARC-Profile").alias("profile"),
         ((field("WARC-Truncated") != "") | (F.length(block) < F.col("declared"))).alias("truncated"),
         status,
-        F.when(status.isNotNull(), _headers_of(head)).alias("headers"),
         F.when(status.isNotNull(), F.substr(block, _past(head))).alias("body"),
+        F.when(status.isNotNull(), _unfolded(head)).alias("http_head"),
     )
-    # Filters cannot be pushed through a generator, where each would parse the record anew.
-    named = ("record_id", "record_type", "target_uri", "profile")
-    return parts.select(F.inline(F.array(parsed))).withColumns({c: F.nullif(c, F.lit("")) for c in named})
+    # Filters cannot be pushed through a generator, where each would parse the record anew. The type
+    # stays outside it, so that records of unwanted types are skipped before they are parsed.
+    named = {name: F.nullif(name, F.lit("")) for name in ("record_id", "target_uri", "profile")}
+    records = parts.select("record_type", F.inline(F.array(parsed)))
+    return records.withColumns(named | {"headers": header_fields(F.col("http_head"))})
+
+
+def header(head: Column, name: str) -> Column:
+    """The first value that a head gives the field `name`, in any case; null if it gives none."""
+    return _captured(head, rf"(?is)^.*?\n{re.escape(name)}:[ \t]*+([^\r\n]*[^ \t\r\n])")
+
+
+def header_fields(http_head: Column) -> Column:
+    """The headers as an array of (name, value), in their order. Lines without a name are left out."""
 
+    def field(line: Column) -> Column:
+        name, value = F.substring_index(line, ":", 1), F.substr(line, F.instr(line, ":") + 1)
+        return F.struct(F.rtrim(name).alias("name"), F.trim(value).alias("value"))
 
-def header(headers: Column, name: str) -> Column:
-    """The first value of the header `name`, which is given in lower case; null if there is none."""
-    return F.get(F.filter(headers, lambda field: F.lower(field["name"]) == name), 0)["value"]
+    lines = F.filter(F.split(http_head, "\n"), lambda line, number: (number > 0) & (F.instr(line, ":") > 1))
+    return F.transform(lines, field)
 
 
 def with_canonical_url(rows: DataFrame, uri_col: str) -> DataFrame:
@@ -83,7 +98,8 @@ def with_canonical_url(rows: DataFrame, uri_col: str) -> DataFrame:
     the other parameters are sorted, and needless percent escapes are undone.
     """
     origin, path, query = (F.get("url", number) for number in range(3))
-    host = F.regexp_replace(F.lower(origin), r"^(http:.*):80$|^(https:.*):443$", "$1$2")
+    site = F.lower(origin)
+    host = F.when(site.like("http:%:80") | site.like("https:%:443"), F.regexp_replace(site, _PORT, "")).otherwise(site)
     parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETERS))
     whole = F.concat(host, F.lit("/"), path, F.lit("?"), F.array_join(F.sort_array(parameters), "&"))
     parts = F.regexp_replace(_plain_escapes(F.substring_index(column(uri_col), "#", 1)), _URL, "$1$2$3#$4#$5")
@@ -111,10 +127,14 @@ def _past(head: Column) -> Column:
     return F.octet_length(head) + len(_BLANK_LINE) + 1
 
 
-def _headers_of(head: Column) -> Column:
-    def field(line: Column) -> Column:
-        name, value = F.substring_index(line, ":", 1), F.substr(line, F.instr(line, ":") + 1)
-        return F.struct(name.alias("name"), F.btrim(value, F.lit(" \t")).alias("value"))
+def _unfolded(head: Column) -> Column:
+    """One line per header, ended by a bare line feed. A tab counts as a space."""
+    text = F.make_valid_utf8(head)
+    for old, new in (("\r", ""), ("\t", " "), ("\n ", " ")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
 
-    unfolded = F.regexp_replace(F.make_valid_utf8(head), r"\r\n[ \t]+", " ")
-    return F.transform(F.regexp_extract_all(unfolded, F.lit(r"\n([^:\s]+:[^\r\n]*)")), field)
+def _captured(text: Column, pattern: str) -> Column:
+    """The group of an anchored pattern, or null. `regexp_substr` would compute `text` twice in a filter."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
