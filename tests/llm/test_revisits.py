@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from skyherald.llm.revisits import resolve_revisits
 from skyherald.llm.warc import parse_records, with_canonical_url
+from skyherald.sources.scratch import materialize
 from tests.llm.support import table
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
@@ -94,6 +95,24 @@ def test_only_permitted_headers_are_merged_and_the_body_is_exact(spark):
     assert [": ".join(field) for field in row.headers] == [stored[0], *stored[3:], *fresh[:2], "Expires: at 12:00"]
 
 
+def test_sloppy_header_lines_change_nothing_that_is_fixed(spark):
+    uri = "http://example.org/"
+    stored = ("Content-Length: 4", "no colon", ": no name", 'ETag:\t"a" ', "X-One: stored", "X-Two: stored", "Empty:")
+    fresh = ('ETag:\r\n\t"a"', "Content-Length : 0", "X-One: 1", "connection: X-ONE", "Connection: x-two,", "X-Two: 2")
+    (row,) = resolved(spark, [response("full", uri, 1, *stored), revisit("again", uri, 2, *fresh)])
+    assert [": ".join(field) for field in row.headers] == [stored[0], *stored[4:6], "Empty: ", 'ETag: "a"']
+
+
+def test_records_of_other_types_are_skipped_before_they_are_parsed(spark, capsys):
+    uri = "http://example.org/"
+    rows = table(spark, zip([response("full", uri, 1, "A: b: c"), revisit("again", uri, 2), None]), "record binary")
+    responses = parse_records(materialize(rows, "records")).where("record_type = 'response'")
+    responses.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate inline") < plan.index("Filter ")
+    assert responses.select("record_id", "headers", "body").collect() == [("full", [("A", "b: c")], b"page")]
+
+
 def test_only_whole_responses_and_not_modified_revisits_take_part(spark):
     uri = "http://example.org/"
     records = [
