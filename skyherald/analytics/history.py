@@ -183,17 +183,30 @@ def batch_metrics(
     return staged.join(changed, "batch_ts", "left").join(served, "batch_ts", "left").fillna(0)
 
 
+def open_totals(alerts: DataFrame) -> DataFrame:
+    """Per condition that has any, the number of `alerts` that are on, as `opening`."""
+    return alerts.where("is_on").groupBy("condition_id").agg(F.expr("count(*) AS opening"))
+
+
+def open_totals_after(opening: DataFrame, changes: DataFrame) -> DataFrame:
+    """What `changes` make of the `open_totals`, without a look at the alerts."""
+    steps = changes.selectExpr("condition_id", "CASE WHEN is_on THEN 1 WHEN change_type = 'flip' THEN -1 ELSE 0 END")
+    return opening.union(steps).groupBy("condition_id").agg(F.expr("sum(opening) AS opening"))
+
+
 def open_alert_counts(
-    batches: DataFrame, changes: DataFrame, alerts: DataFrame, conditions: DataFrame
+    batches: DataFrame, changes: DataFrame, opening: DataFrame, conditions: DataFrame
 ) -> DataFrame:
-    """Per batch and condition: the alerts raised and cleared, and how many are on afterwards."""
+    """Per batch and condition: the alerts raised and cleared, and how many are on afterwards.
+
+    `opening` holds the `open_totals` before the first batch.
+    """
     cell = ["batch_ts", "condition_id"]
     grid = for_each_condition(batches.select("batch_ts").distinct(), conditions)
     movements = changes.groupBy(*cell).agg(
         F.expr("count_if(is_on) AS raised"),
         F.expr("count_if(NOT is_on AND change_type = 'flip') AS cleared"),
     )
-    opening = alerts.where("is_on").groupBy("condition_id").agg(F.expr("count(*) AS opening"))
     net = "sum(raised - cleared) OVER (PARTITION BY condition_id ORDER BY batch_ts)"
     return (
         grid.join(movements, cell, "left")

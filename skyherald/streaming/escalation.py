@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyherald.functions.times import shifted
+from skyherald.functions.times import micros, shifted
 from skyherald.jobs import ingest
 from skyherald.operators.catalog import read_catalog
 from skyherald.sources.store import Step, Store, Transaction
@@ -26,7 +26,8 @@ def merge_and_escalate(
     """Merge reports and note, once, each raise that is not cleared within `patience`.
 
     Alerts that were on before the stream began are watched too. Time moves with every merged batch,
-    whether or not it changes anything, and the alerts table is all the state there is.
+    whether or not it changes anything, and the alerts table is all the state there is. Its scan skips
+    what was already due in the step before.
     """
 
     def step(tx: Transaction, rows: DataFrame) -> None:
@@ -38,7 +39,7 @@ def merge_and_escalate(
             "false" if now is None else f"nvl(valid_to, timestamp_micros({now})) > due_at"
         )
         if judged_up_to is not None:
-            overdue = overdue.where(f"unix_micros(due_at) >= {judged_up_to}")
+            overdue = overdue.where(f"updated_at >= timestamp_micros({judged_up_to - micros(patience)})")
         if now is not None:
             tx.mark_done(Step(_JUDGED_UP_TO, now))
         columns = ("condition_id", "target_id", "updated_at AS raised_at", "due_at")

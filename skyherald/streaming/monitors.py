@@ -13,7 +13,7 @@ from skyherald.operators.fanout import TOPIC
 from skyherald.schemas import ALERT_KEY
 from skyherald.session import side_by_side
 from skyherald.sources.scratch import materialize
-from skyherald.sources.store import Store, Transaction
+from skyherald.sources.store import Step, Store, Transaction
 from skyherald.streaming.batches import closed_batches
 from skyherald.streaming.runner import combined, part_of, transactional
 
@@ -24,6 +24,8 @@ RAISES = "topic_raises"
 MUTES = "mutes"
 MUTE_MATCHES = "mute_matches"
 
+_OPEN_TOTALS = "open_alert_totals"
+
 
 def track_condition_rates(
     reports: DataFrame,
@@ -59,13 +61,20 @@ def track_condition_rates(
 
 
 def track_open_alerts(reports: DataFrame, store: Store) -> DataStreamWriter:
-    """Merge reports and log, after every batch, how many alerts of each condition are on."""
+    """Merge reports and log, after every batch, how many alerts of each condition are on.
+
+    The totals are carried from step to step. The alerts are counted only at the start, and again after
+    another job has written them.
+    """
 
     def step(tx: Transaction, rows: DataFrame) -> None:
+        is_carried = tx.last_step(_OPEN_TOTALS) == tx.last_written(names.ALERTS)
         merged = ingest.merge_batches(tx, closed_batches(tx, rows).reports)
+        opening = tx.read(_OPEN_TOTALS) if is_carried else materialize(history.open_totals(merged.before), "open")
         conditions = tx.read(names.CONDITIONS)
-        counts = history.open_alert_counts(merged.reports, merged.changes, merged.before, conditions)
-        tx.append(OPEN_ALERT_COUNTS, counts)
+        tx.append(OPEN_ALERT_COUNTS, history.open_alert_counts(merged.reports, merged.changes, opening, conditions))
+        tx.replace(_OPEN_TOTALS, history.open_totals_after(opening, merged.changes))
+        tx.mark_done(Step(_OPEN_TOTALS, tx.last_written(names.ALERTS)))
 
     return transactional(reports, store, "track_open_alerts", step)
 
