@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyherald.analytics.sensors import reading_sequences
 from skyherald.functions.literals import instant, one_of
 from skyherald.operators.broadcasts import pin_if_few
+from skyherald.operators.catalog import listed_values
 from skyherald.operators.reports import usable_reports
 from skyherald.operators.scopes import flight_targets, sum_for
 from skyherald.operators.sequences import latest, total
@@ -172,7 +173,7 @@ def airport_clusters(reports: DataFrame, catalog: DataFrame, most_clusters: int)
     A profile has one entry per condition, so the catalog and not the feed sets its length.
     """
     catalog = catalog.where(one_of("target_type", AIRPORT_ROLES))
-    condition_ids = sorted(row.condition_id for row in catalog.select("condition_id").collect())
+    condition_ids = listed_values(catalog, "condition_id")
     shares = [f"nvl(shares[{condition_id}L], 0D)" for condition_id in condition_ids] or ["0D"]
     profiles, seen = materialize_with_totals(
         usable_reports(reports, catalog)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.functions.literals import instant, one_of
+from skyherald.operators.catalog import listed_values
 from skyherald.operators.scopes import flight_targets, sum_for
 from skyherald.operators.sequences import Sequences, slices_needed, total
 from skyherald.schemas import AIRPORT_ROLES, DESTINATION_AIRPORT, FLIGHT, SOURCE_AIRPORT, TARGET
@@ -51,7 +52,7 @@ def alert_exposure(
         .where("started_at <= arrival_time AND ended_at > departure_time")
         .selectExpr("flight_id", "target_type", "1L AS episodes", "severity")
     )
-    severities = sorted(row.severity for row in conditions.select("severity").distinct().collect())
+    severities = listed_values(conditions, "severity")
     return (
         in_flight.union(_airport_exposure(flown, spans, severities or [0]))
         .groupBy("flight_id")

@@ -12,6 +12,8 @@ from skyherald.schemas import DESTINATION_AIRPORT, FLIGHT, SCHEMAS, SOURCE_AIRPO
 from skyherald.session import estimated_bytes
 from skyherald.sources.tables import Tables, literal_table
 
+MAX_LISTED_VALUES = 10_000
+
 
 class Rule(NamedTuple):
     """A threshold and a severity for the template called `name`."""
@@ -106,6 +108,14 @@ def read_catalog(tables: Tables) -> DataFrame:
     return broadcast_if_small(condition_catalog(*sources), *sources)
 
 
+def listed_values(conditions: DataFrame, column: str) -> list:
+    """The sorted distinct values of a column, for plans that need an expression for each."""
+    values = conditions.select(column).distinct().take(MAX_LISTED_VALUES + 1)
+    if len(values) > MAX_LISTED_VALUES:
+        raise ValueError(f"the conditions have more than {MAX_LISTED_VALUES} different values of {column}")
+    return sorted(value for (value,) in values)
+
+
 def for_each_condition(rows: DataFrame, conditions: DataFrame) -> DataFrame:
     """Repeat each row once per condition, as `condition_id`.
 

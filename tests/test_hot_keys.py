@@ -7,7 +7,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from skyherald.operators import broadcasts, holds, shards
+from skyherald.analytics import audience
+from skyherald.operators import broadcasts, catalog, holds, shards
+from skyherald.operators.fanout import Audience
 from skyherald.operators.ids import fill_ids, number_rows
 from skyherald.operators.medians import lower_medians
 from skyherald.operators.sequences import SLICE, Sequences, latest, lowest, total
@@ -97,6 +99,38 @@ def test_the_work_for_a_backlog_of_batches_grows_linearly(spark):
     assert 500 <= dealt.join(copied, ["subscription_id", shards.SHARD]).count() <= 2 * 500
 
 
+def test_a_digest_never_pairs_every_user_with_every_alert(spark, monkeypatch):
+    sizes = []
+
+    def measured(function):
+        return lambda rows, *more: sizes.append(rows.count()) or function(rows, *more)
+
+    for name in ("materialize", "_ranked"):
+        monkeypatch.setattr(audience, name, measured(getattr(audience, name)))
+    monkeypatch.setattr(audience, "pair", lambda *sides: measured(lambda rows: rows)(shards.pair(*sides)))
+    users, raised, flight = 300, 400, "'flight' AS target_type"
+    alerts = spark.range(raised).selectExpr(
+        "id", "1L AS condition_id", "id AS target_id", flight, "true AS is_on", "timestamp_seconds(id) AS updated_at"
+    )
+    on_two_equal_subscriptions = Audience(
+        spark.range(2 * raised).selectExpr("id % 2 AS subscription_id", "id DIV 2 AS target_id", flight),
+        spark.range(2 * users).selectExpr("id", "id DIV 2 AS user_id", "id % 2 AS subscription_id"),
+        spark.range(2 * users).selectExpr("id", "id AS user_subscription_id", "1L AS condition_id", "true AS is_on"),
+    )
+    conditions = literal_table(spark, [(1, 3)], "id bigint, severity int")
+
+    digests = audience.user_digests(alerts, on_two_equal_subscriptions, conditions, top=2)
+
+    assert tuples(digests, "alert_count", "top_alert_ids") == [(raised, [399, 398])] * users
+    assert max(sizes) <= 2 * raised
+
+
+def test_a_catalog_is_listed_only_up_to_a_bound(spark):
+    assert catalog.listed_values(spark.range(10**5).selectExpr("2 - id % 3 AS id"), "id") == [0, 1, 2]
+    with pytest.raises(ValueError, match="different values of id"):
+        catalog.listed_values(spark.range(10**5), "id")
+
+
 def test_only_small_tables_are_broadcast(spark):
     def is_hinted(rows):
         return "broadcast" in rows._jdf.queryExecution().analyzed().toString()
