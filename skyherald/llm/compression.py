@@ -3,10 +3,13 @@
 Prose compresses within a narrow band. Text below it repeats itself; text above it is noise, such as
 encoded binary data. The band moves with length, since a compressor learns as it goes. Fixed chunks
 are judged too, so that a repetitive part and a noisy one cannot average out.
+
+How low prose goes depends on its script and vocabulary, so no fixed floor is both safe and tight. Each
+band's floor is therefore raised to just below the corpus's own texts of like length and bytes per letter.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +28,7 @@ class Band(NamedTuple):
     highest: float
 
 
-# Wide enough for prose in scripts of one to three bytes a letter, at the level below.
+# Outer limits, wide enough for prose in scripts of one to three bytes a letter, at the level below.
 BANDS = (
     Band(0, 0.35, float("inf")),
     Band(256, 0.32, 0.90),
@@ -38,10 +41,21 @@ BANDS = (
 )
 COMPRESSION_LEVEL = 3
 
+# A floor lies below the median ratio of a text's peers by this many standard deviations, as estimated from
+# their quartiles, and by this share of the median at least. Fewer peers than this set no floor.
+FLOOR_DEVIATIONS = 3.5
+MIN_FLOOR_MARGIN = 0.07
+MIN_PEERS = 30
+
+# The lowest ratio by (bytes per letter in quarters, length in half doublings).
+type Floors = Mapping[tuple[int, int], float]
+
 _SYMBOLS = b"#*$%&|<>"
 _BLANKS = b" \t\n\v\f\r"
 _WINDOW_WORDS = 3
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes")
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
 
 
 def apply_quality_rules(
@@ -51,6 +65,7 @@ def apply_quality_rules(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     bands: Sequence[Band] = BANDS,
+    floors: Floors | None = None,
     chunk_bytes: int = 2048,
     max_odd_share: float = 0.3,
 ) -> DataFrame:
@@ -63,29 +78,41 @@ def apply_quality_rules(
     lies in the band for its length, limits included, and at most `max_odd_share` of its bytes lie in
     chunks whose `chunk_ratios` are outside theirs.
 
+    `floors` raise the lower limits of `bands` by length and `letter_bytes`, the bytes per code point. Unless
+    given, they are derived at once, in a first pass over all of `docs`; `{}` leaves the bands as they are.
+
     Null and empty texts have zero counts and a null ratio, and fail as too short.
     """
+    if floors is None:
+        floors = fit_floors(docs, text_col=text_col, bands=bands)
 
     def measure(texts: list[str]) -> dict:
-        compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, write_content_size=False)
-        rows = [(*_counts(text), *_ratios(text.encode(), compressor, chunk_bytes)) for text in texts]
-        return dict(zip((*_COUNTS, "ratio", "chunk_ratios"), zip(*rows), strict=True))
+        compressor = _compressor()
+        rows = [
+            (*_counts(text), *_ratios(data, compressor, chunk_bytes), _letter_bytes(text, data))
+            for text, data in zip(texts, map(str.encode, texts))
+        ]
+        return dict(zip((*_COUNTS, "ratio", "chunk_ratios", "letter_bytes"), zip(*rows), strict=True))
+
+    def limits(size: Column) -> tuple[Column, Column]:
+        band = _band_for(size, bands)
+        return F.greatest(band["lowest"], _floor_for(size, floors)), band["highest"]
 
     def odd_bytes(ratio: Column, number: Column) -> Column:
         size = F.least(F.col("n_bytes") - number.cast("long") * chunk_bytes, F.lit(chunk_bytes))
-        band = _band_for(size, bands)
-        return F.when(ratio.between(band["lowest"], band["highest"]), 0).otherwise(size)
+        return F.when(ratio.between(*limits(size)), 0).otherwise(size)
 
-    schema = ", ".join(f"{name} bigint" for name in _COUNTS) + ", ratio double, chunk_ratios array<double>"
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    schema = f"{counts}, ratio double, chunk_ratios array<double>, letter_bytes double"
     odd_total = F.aggregate(F.transform("chunk_ratios", odd_bytes), F.lit(0.0), lambda a, b: a + b)
     is_short = F.col("n_words") < min_words
     repeats_words = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    band = _band_for(F.col("n_bytes"), bands)
+    lowest, highest = limits(F.col("n_bytes"))
     reason = (
         F.when(is_short, "too_short")
         .when(repeats_words, "repeated_words")
-        .when(F.col("ratio") < band["lowest"], "repetitive")
-        .when(F.col("ratio") > band["highest"], "incompressible")
+        .when(F.col("ratio") < lowest, "repetitive")
+        .when(F.col("ratio") > highest, "incompressible")
         .when(F.col("odd_share") > max_odd_share, "odd_chunks")
     )
     return (
@@ -96,6 +123,45 @@ def apply_quality_rules(
     )
 
 
+def fit_floors(docs: DataFrame, *, text_col: str = "text", bands: Sequence[Band] = BANDS) -> Floors:
+    """The floors that all texts within `bands` set. A family of copies counts once, so it cannot set them alone."""
+
+    def measure(texts: list[str]) -> dict:
+        compressor = _compressor()
+        rows = [
+            (len(data), _ratio(data, compressor), _letter_bytes(text, data), _family(data))
+            for text, data in zip(texts, map(str.encode, texts))
+        ]
+        return dict(zip(("n_bytes", "ratio", "letter_bytes", "family"), zip(*rows), strict=True))
+
+    band = _band_for(F.col("n_bytes"), bands)
+    # A filter would have each text measured twice. Rounding bounds the values that a group holds.
+    ratio = F.when(F.col("ratio").between(band["lowest"], band["highest"]), F.round("ratio", 3))
+    families = (
+        annotate(docs, text_col, measure, "n_bytes bigint, ratio double, letter_bytes double, family bigint")
+        .groupBy(_peers(F.col("n_bytes")).alias("peers"), "family")
+        .agg(F.max(ratio).alias("ratio"))
+    )
+    groups = families.groupBy("peers").agg(F.count("ratio"), F.percentile("ratio", [0.25, 0.5, 0.75]))
+    floors = {}
+    for peers, count, quartiles in groups.collect():
+        if count >= MIN_PEERS:
+            lower, median, upper = quartiles
+            deviation = (upper - lower) / _DEVIATIONS_BETWEEN_QUARTILES
+            floors[tuple(peers)] = median - max(FLOOR_DEVIATIONS * deviation, MIN_FLOOR_MARGIN * median)
+    return floors
+
+
+def _peers(size: Column) -> Column:
+    return F.array(F.round(4 * F.col("letter_bytes")), F.floor(2 * F.log2(size))).cast("array<int>")
+
+
+def _floor_for(size: Column, floors: Floors) -> Column:
+    """The floor for this many bytes of a row's text; null if it has none."""
+    entries = [F.lit(part) for peers, floor in floors.items() for part in (list(peers), floor)]
+    return F.try_element_at(F.create_map(*entries).cast("map<array<int>, double>"), _peers(size))
+
+
 def _band_for(size: Column, bands: Sequence[Band]) -> Column:
     def limits(band: Band) -> Column:
         return F.struct(F.lit(band.lowest).alias("lowest"), F.lit(band.highest).alias("highest"))
@@ -123,13 +189,29 @@ def _repeats(words: list[bytes]) -> int:
     return np.count_nonzero(np.convolve(is_repeated, np.ones(_WINDOW_WORDS)))
 
 
+def _letter_bytes(text: str, data: bytes) -> float:
+    return len(data) / max(len(text), 1)
+
+
+def _family(data: bytes) -> int:
+    """The smallest hash of a text's 16-byte windows, which its copies and most of its near copies share."""
+    data = data.ljust(16)
+    halves = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    return int(((halves[:-8] * _HASH_FACTOR ^ halves[8:]) * _HASH_FACTOR).min()) >> 1
+
+
+def _compressor() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(COMPRESSION_LEVEL, write_content_size=False)
+
+
+def _ratio(data: bytes, compressor: zstandard.ZstdCompressor) -> float | None:
+    return len(compressor.compress(data)) / len(data) if data else None
+
+
 def _ratios(
     data: bytes, compressor: zstandard.ZstdCompressor, chunk_bytes: int
 ) -> tuple[float | None, list[float]]:
-    def ratio(part: bytes) -> float:
-        return len(compressor.compress(part)) / len(part)
-
-    of_chunks = [ratio(data[start : start + chunk_bytes]) for start in range(0, len(data), chunk_bytes)]
+    of_chunks = [_ratio(data[start : start + chunk_bytes], compressor) for start in range(0, len(data), chunk_bytes)]
     if len(of_chunks) > 1:
-        return ratio(data), of_chunks
+        return _ratio(data, compressor), of_chunks
     return next(iter(of_chunks), None), of_chunks

@@ -25,6 +25,12 @@ def noise(random, words):
     return " ".join(base64.b85encode(random.randbytes(24)).decode() for _ in range(words))
 
 
+def junk(random, words):
+    # Corrupted prose, made up for the test: a run of symbols or of pipes after each word.
+    kinds = (["#####", "*****"], ["|||||"])
+    return [" ".join(word + random.choice(runs) for word in prose(random, words).split()) for runs in kinds]
+
+
 def test_counts_match_their_definitions(spark):
     random = Random(0)
     pieces = ["a", "b", "A", "é#", "<>", " ", " ", "\n", "\t", "\r"]
@@ -52,6 +58,25 @@ def test_bands_reject_what_the_word_counts_miss(spark):
     assert in_order(judged, "reason", "kept") == [(reason, reason is None) for reason in cases.values()]
 
 
+def test_the_corpus_sets_floors_that_reject_junk_and_keep_long_texts_and_other_scripts(spark):
+    random = Random(3)
+    clean = [prose(random, random.randint(280, 1200)) for _ in range(400)]
+    clean += [prose(random, 60_000), prose(random, 300, "cc"), prose(random, 60_000, "cc")]
+    spoilt = [*junk(random, 500), *junk(random, 3000)]
+    docs = texts_table(spark, clean + spoilt)
+    assert in_order(apply_quality_rules(docs), "kept") == [True] * len(clean) + [False] * len(spoilt)
+    assert all(in_order(apply_quality_rules(docs, floors={}), "kept"))
+
+
+def test_neither_near_copies_nor_noise_set_the_floors(spark):
+    random = Random(4)
+    clean = [prose(random, random.randint(650, 850)) for _ in range(60)]
+    original = junk(random, 450)[0]
+    spoilt = [f"{original} {number}" for number in range(200)] + [noise(random, 160) for _ in range(200)]
+    judged = apply_quality_rules(texts_table(spark, clean + spoilt))
+    assert in_order(judged, "kept") == [True] * len(clean) + [False] * len(spoilt)
+
+
 def test_the_band_depends_on_length_and_includes_its_limits(spark):
     docs = texts_table(spark, [prose(Random(2), 100)])
     ((ratio, size),) = in_order(apply_quality_rules(docs), "ratio", "n_bytes")
