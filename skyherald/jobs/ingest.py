@@ -128,7 +128,8 @@ def announce_and_push(
     audience = audience.around_changes(merged.changes)
     affected = materialize(fanout.affected_listeners(merged.changes, audience, events), "affected")
     notify(tx, affected)
-    versions = merge.versions_under(audience.past_oldest_cursor(merged.before), merged.changes)
+    awaited = audience.past_oldest_cursor(merged.before, affected if merged.merged_at is None else None)
+    versions = merge.versions_under(awaited, merged.changes)
     if merged.merged_at is None:
         fetches = pushes.fetches_after_batches(affected, versions, audience)
     else:

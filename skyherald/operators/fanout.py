@@ -59,11 +59,17 @@ class Audience:
         listeners = self.followers().join(enabled, "user_subscription_id", "left")
         return listeners.selectExpr("* EXCEPT (enabled)", "nvl(enabled, array()) AS conditions")
 
-    def past_oldest_cursor(self, alerts: DataFrame) -> DataFrame:
-        """At least the `alerts` that anyone still awaits. The scan of a large table skips the others."""
+    def past_oldest_cursor(self, alerts: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+        """At least the `alerts` that anyone still awaits. The scan of a large table skips the others.
+
+        Where `batches` are pushed in turn, each `batch_ts` can become a cursor, even one before all stored ones.
+        """
         if not is_large(alerts):
             return alerts
-        oldest = self.user_subscriptions.selectExpr(f"nvl(unix_micros(min({CURSOR})), 0)").first()[0]
+        cursors = self.user_subscriptions.selectExpr(f"{CURSOR} AS cursor")
+        if batches is not None:
+            cursors = cursors.union(batches.select("batch_ts"))
+        oldest = cursors.selectExpr("nvl(unix_micros(min(cursor)), 0)").first()[0]
         return alerts.where(f"updated_at > timestamp_micros({oldest})")
 
     def around_changes(self, changes: DataFrame) -> Self:
