@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyherald.operators.sequences import Sequences, latest
+from skyherald.operators.sequences import Sequences, latest, slices_needed, total
 from skyherald.sources.scratch import materialize
 
 _SENT_ALERTS = "array<struct<condition_id: bigint, target_id: bigint, is_on: boolean>>"
 _RECIPIENT_AND_ALERT = ["user_subscription_id", "condition_id", "target_id"]
+_SENDING_ORDER = ["push_ts", "is_batch", "seq"]
 
 
 def delivery_ledger(outbox: DataFrame) -> DataFrame:
@@ -23,9 +24,13 @@ def delivery_ledger(outbox: DataFrame) -> DataFrame:
         "seq",
         f"inline(from_json(alerts_json, '{_SENT_ALERTS}'))",
     )
+    # A push holds an alert once, so only a follower with very many pushes can have a hot key.
+    if slices_needed(outbox, ["user_subscription_id"]) == 1:
+        histories = Sequences.of(sendings, _RECIPIENT_AND_ALERT, _SENDING_ORDER, slices=1)
+    else:
+        histories = Sequences.of(materialize(sendings, "sendings"), _RECIPIENT_AND_ALERT, _SENDING_ORDER)
     return (
-        Sequences.of(materialize(sendings, "sendings"), _RECIPIENT_AND_ALERT, ["push_ts", "is_batch", "seq"])
-        .look_back(was_on=latest("is_on"))
+        histories.look_back(was_on=latest("is_on"), sent_before=total("1L"))
         .result()
         .groupBy(_RECIPIENT_AND_ALERT)
         .agg(
@@ -34,6 +39,6 @@ def delivery_ledger(outbox: DataFrame) -> DataFrame:
             F.expr("count_if(is_on = was_on) AS repeats"),
             F.expr("min(push_ts) AS first_sent_at"),
             F.expr("max(push_ts) AS last_sent_at"),
-            F.expr("max_by(is_on, struct(push_ts, is_batch, seq)) AS shown_on"),
+            F.expr("max_by(is_on, nvl(sent_before, 0)) AS shown_on"),
         )
     )
