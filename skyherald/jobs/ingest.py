@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from skyherald.operators.catalog import read_catalog
 from skyherald.operators.fanout import Audience
 from skyherald.operators.ids import fill_ids
 from skyherald.operators.reports import rejected_reports, usable_reports, winning_reports
+from skyherald.operators.shards import crowded_subscriptions
 from skyherald.schemas import ALERT_KEY, SCHEMAS
 from skyherald.sources.scratch import materialize
 from skyherald.sources.store import Step, Transaction
@@ -23,6 +25,14 @@ _BATCH_CLOCK = "merged_batches"
 _HIGHEST_ID = "alert_ids"
 
 
+class Extent(NamedTuple):
+    """The range of some reports' seqs, and the time in microseconds of their last batch with a usable one."""
+
+    first_seq: int | None
+    last_seq: int | None
+    newest_batch: int | None
+
+
 @dataclass(frozen=True)
 class Merged:
     """What a merge did: the `reports` that it took, the alerts `before` it, and its `merge.linked` changes.
@@ -73,21 +83,32 @@ def merge_burst(
 
 
 def merge_batches(
-    tx: Transaction, reports: DataFrame, *, feed: str = "reports", refresh_payload: bool = False
+    tx: Transaction,
+    reports: DataFrame,
+    *,
+    feed: str = "reports",
+    refresh_payload: bool = False,
+    extent: Extent | None = None,
 ) -> Merged:
     """Merge `reports` as one batch per `batch_ts`, in time order, yet all in a single pass.
 
     A report that this `feed` offered before would undo newer state, and is quarantined. New reports for
     a time that is already merged are late: they form a batch just after it, ahead of the cursors it left.
+    Knowing the reports' `extent` spares two passes over them.
     """
-    alerts, catalog = _stored_alerts(tx), read_catalog(tx)
-    reports = receipts.unseen(tx, feed, reports, quarantine_repeats=True)
+    alerts, catalog, offered = _stored_alerts(tx), read_catalog(tx), reports
+    seq_range = (extent.first_seq, extent.last_seq) if extent else None
+    reports = receipts.unseen(tx, feed, offered, quarantine_repeats=True, seq_range=seq_range)
+    extent = extent if reports is offered else None
     tx.append(names.quarantine("reports"), rejected_reports(reports, catalog))
     if (merged_up_to := last_batch(tx)) is not None:
         reports = reports.withColumn("batch_ts", F.expr(f"greatest(batch_ts, timestamp_micros({merged_up_to + 1}))"))
-    newest = usable_reports(reports, catalog).selectExpr("unix_micros(max(batch_ts))").first()[0]
+    if extent:
+        newest = extent.newest_batch
+    else:
+        newest = usable_reports(reports, catalog).selectExpr("unix_micros(max(batch_ts))").first()[0]
     if newest is not None:
-        tx.mark_done(Step(_BATCH_CLOCK, newest))
+        tx.mark_done(Step(_BATCH_CLOCK, newest if merged_up_to is None else max(newest, merged_up_to + 1)))
     winners = winning_reports(reports, catalog)
     concerned = narrowed(alerts, reports, ALERT_KEY)
     judged = merge.judge_batches(winners, concerned, refresh_payload=refresh_payload)
@@ -126,17 +147,18 @@ def announce_and_push(
     `events` are switch changes that take effect between the batches of `merged`.
     """
     audience = audience.around_changes(merged.changes)
-    affected = materialize(fanout.affected_listeners(merged.changes, audience, events), "affected")
+    listeners = fanout.affected_listeners(merged.changes, audience, events)
+    affected = materialize(pushes.with_previous_batch(listeners) if merged.merged_at is None else listeners, "affected")
     notify(tx, affected)
     awaited = audience.past_oldest_cursor(merged.before, affected if merged.merged_at is None else None)
     versions = merge.versions_under(awaited, merged.changes)
     if merged.merged_at is None:
-        fetches = pushes.fetches_after_batches(affected, versions, audience)
+        fetches, crowded = pushes.fetches_after_batches(affected, versions, audience), crowded_subscriptions(affected)
     else:
-        fetches = pushes.fetches_at(affected, merged.merged_at)
-    written = tx.append(names.OUTBOX, pushes.fetch_pushes(fetches, versions, audience))
+        fetches, crowded = pushes.fetches_at(affected, merged.merged_at), None
+    written = tx.append(names.OUTBOX, pushes.fetch_pushes(fetches, versions, audience, crowded=crowded))
     tx.upsert(names.USER_SUBSCRIPTIONS, pushes.mark_served(affected, written.result()), ["id"])
-    return affected
+    return affected.select(*listeners.columns)
 
 
 def _stored_alerts(tx: Transaction) -> DataFrame:

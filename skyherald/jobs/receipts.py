@@ -7,13 +7,21 @@ from skyherald.sources.scratch import materialize
 from skyherald.sources.store import Step, Transaction
 
 
-def unseen(tx: Transaction, feed: str, rows: DataFrame, *, quarantine_repeats: bool = False) -> DataFrame:
+def unseen(
+    tx: Transaction,
+    feed: str,
+    rows: DataFrame,
+    *,
+    quarantine_repeats: bool = False,
+    seq_range: tuple[int | None, int | None] | None = None,
+) -> DataFrame:
     """The `rows` whose seq no earlier step has taken from `feed`, however low it is. They count as taken.
 
     A feed that only moves forward is never looked up; otherwise just the range of its seqs is read.
+    Pass that `seq_range` if it is known already.
     """
     log = names.receipts(feed)
-    first, last = rows.selectExpr("min(seq)", "max(seq)").first()
+    first, last = seq_range or rows.selectExpr("min(seq)", "max(seq)").first()
     if first is None:
         return rows
     highest = tx.last_step(log)

@@ -15,6 +15,10 @@ MAX_PUSHED_KEYS = 200
 # Tables up to this size are quicker to join whole than to narrow down first.
 LARGE_TABLE_BYTES = 32 * 1024 * 1024
 
+# A batch beyond this size and this share of some tables concerns too much of them to cut that part out.
+SPARSE_BATCH_BYTES = 256 * 1024
+SPARSE_BATCH_SHARE = 0.01
+
 
 def broadcast_if_small(rows: DataFrame, *sources: DataFrame) -> DataFrame:
     """Broadcast a lookup table if the `sources` that bound its size are small; else let it shuffle.
@@ -48,6 +52,16 @@ def is_dwarfed(batch: DataFrame, *tables: DataFrame) -> bool:
     return is_large(*tables) and estimated_bytes(batch) <= MAX_BROADCAST_BYTES
 
 
+def is_sparse(batch: DataFrame, *tables: DataFrame) -> bool:
+    """Whether `tables` dwarf `batch` by so much that it pays to store the part of them that it concerns.
+
+    They are sized by their files, since Spark takes a table that is joined with another for their product.
+    """
+    stored = sum(map(scanned_bytes, tables))
+    most = min(MAX_BROADCAST_BYTES, max(SPARSE_BATCH_BYTES, SPARSE_BATCH_SHARE * stored))
+    return stored > LARGE_TABLE_BYTES and estimated_bytes(batch) <= most
+
+
 def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least those rows of `table` that match `batch`, for use in an outer or anti join.
 

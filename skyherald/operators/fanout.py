@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.functions.literals import instant
-from skyherald.operators.broadcasts import is_dwarfed, is_large
+from skyherald.operators.broadcasts import is_large, is_sparse, pin_if_few
 from skyherald.operators.sequences import Sequences, latest, slices_needed
 from skyherald.operators.shards import pair, shard_evenly
 from skyherald.schemas import TARGET
@@ -25,6 +25,9 @@ TOPIC = ["subscription_id", "condition_id"]
 NEVER_PUSHED = datetime(2000, 1, 1, tzinfo=UTC)
 CURSOR = f"nvl(pushed_at, {instant(NEVER_PUSHED)})"
 
+# A follower takes up to so many preference events along to its batches, within its own row.
+MAX_CARRIED_EVENTS = 64
+
 
 @dataclass(frozen=True)
 class Audience:
@@ -49,6 +52,12 @@ class Audience:
         )
         return switches.join(self.followers(), "user_subscription_id")
 
+    def with_topic(self, rows: DataFrame) -> DataFrame:
+        """The `rows` that name a known `preference_id`, with its topic. No other preference meets its follower."""
+        switches = self.preferences.selectExpr("id AS preference_id", "user_subscription_id AS owner", "condition_id")
+        owners = self.user_subscriptions.selectExpr("id AS owner", "subscription_id")
+        return rows.join(switches, "preference_id").join(owners, "owner").select(*rows.columns, *TOPIC)
+
     def listeners(self) -> DataFrame:
         """Each follower with the array of `conditions` that it has switched on."""
         enabled = (
@@ -112,7 +121,7 @@ class Audience:
         return self._with_followers(self.followers().where(where).selectExpr("user_subscription_id AS id"))
 
     def _dwarfs(self, batch: DataFrame) -> bool:
-        return is_dwarfed(batch, self.targets, self.user_subscriptions, self.preferences)
+        return is_sparse(batch, self.targets, self.user_subscriptions, self.preferences)
 
     def _with_followers(self, keys: DataFrame) -> Self:
         followers = _part_of(self.user_subscriptions, keys)
@@ -157,9 +166,10 @@ def affected_listeners(
         .groupBy("subscription_id", "batch_ts")
         .agg(F.expr("collect_set(condition_id) AS changed_conditions"))
     )
-    candidates = audience.listeners().join(touched, "subscription_id")
-    if events is not None:
-        candidates = _after_events(candidates, events)
+    if events is None:
+        candidates = audience.listeners().join(touched, "subscription_id")
+    else:
+        candidates = _after_events(audience.listeners(), touched, events)
     affected = candidates.where("arrays_overlap(conditions, changed_conditions)")
     return affected.drop("changed_conditions")
 
@@ -176,7 +186,31 @@ def _part_of(table: DataFrame, keys: DataFrame) -> DataFrame:
     return materialize(table.join(keys, keys.columns, "left_semi"), "audience")
 
 
-def _after_events(candidates: DataFrame, events: DataFrame) -> DataFrame:
+def _after_events(listeners: DataFrame, batches: DataFrame, events: DataFrame) -> DataFrame:
+    """Each listener once per batch of its subscription, with the `conditions` that are on by then."""
+    events = events.where("condition_id IS NOT NULL AND is_on IS NOT NULL")
+    restless = pin_if_few(events.groupBy("user_subscription_id").count().where(f"count > {MAX_CARRIED_EVENTS}"))
+    if restless.isEmpty():
+        return _replay_events(listeners, batches, events)
+    few, many = (events.join(restless, "user_subscription_id", how) for how in ("left_anti", "left_semi"))
+    batches = materialize(batches, "touched")
+    return _look_back_to_events(_replay_events(listeners, batches, few), many)
+
+
+def _replay_events(listeners: DataFrame, batches: DataFrame, events: DataFrame) -> DataFrame:
+    """Each batch replays its follower's few events, so the pairs of the two need not be shuffled."""
+    carried = events.groupBy("user_subscription_id").agg(
+        F.expr("sort_array(collect_list(struct(changed_at, seq, condition_id, is_on))) AS events")
+    )
+    replayed = """aggregate(events, conditions, (enabled, event) -> CASE
+        WHEN event.changed_at > batch_ts THEN enabled
+        WHEN event.is_on THEN array_append(array_remove(enabled, event.condition_id), event.condition_id)
+        ELSE array_remove(enabled, event.condition_id) END)"""
+    candidates = listeners.join(carried, "user_subscription_id", "left").join(batches, "subscription_id")
+    return candidates.selectExpr("* EXCEPT (conditions, events)", f"coalesce({replayed}, conditions) AS conditions")
+
+
+def _look_back_to_events(candidates: DataFrame, events: DataFrame) -> DataFrame:
     """Each batch looks back to the last event of each switch that has any, and meets no other."""
     moment, switch = ["user_subscription_id", "batch_ts"], ["user_subscription_id", "condition_id"]
     questions = candidates.select(*moment).join(events.select(switch).distinct(), "user_subscription_id")
@@ -194,7 +228,7 @@ def _after_events(candidates: DataFrame, events: DataFrame) -> DataFrame:
             F.expr("collect_list(condition_id) FILTER (WHERE NOT was_on) AS muted"),
         )
     )
-    return candidates.join(overrides, moment, "left").selectExpr(
+    return candidates.join(pin_if_few(overrides), moment, "left").selectExpr(
         "* EXCEPT (conditions, muted, unmuted)",
         "nvl(array_union(array_except(conditions, muted), unmuted), conditions) AS conditions",
     )

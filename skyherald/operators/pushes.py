@@ -25,8 +25,8 @@ _FETCH = ["user_subscription_id", "push_ts", "subscription_id", SHARD]
 _SENT_IN_ORDER = "sort_array(collect_list(struct(alert_id, json))) AS sent"
 _PUSH_CONTENT = ("sent.alert_id AS alert_ids", f"{json_array('sent.json')} AS alerts_json")
 
-_IS_PENDING = """array_contains(conditions, condition_id) AND updated_at > cursor
-    AND nvl(valid_from <= push_ts, true) AND nvl(valid_to > push_ts, true)"""
+_IS_PENDING = """updated_at > cursor AND nvl(valid_from <= push_ts, true) AND nvl(valid_to > push_ts, true)
+    AND array_contains(conditions, condition_id)"""
 
 # A toggle takes effect before a batch with the same time.
 _IS_SEEN_BY_TOGGLE = "nvl(valid_from < push_ts, true) AND nvl(valid_to >= push_ts, true)"
@@ -37,6 +37,14 @@ def fetches_at(listeners: DataFrame, now: datetime) -> DataFrame:
     return listeners.selectExpr("*", f"{instant(now)} AS push_ts", f"{CURSOR} AS cursor")
 
 
+def with_previous_batch(affected: DataFrame) -> DataFrame:
+    """Add the `previous_ts` at which a batch last affected each listener, unless it is there already."""
+    if "previous_ts" in affected.columns:
+        return affected
+    in_turn = "PARTITION BY user_subscription_id ORDER BY batch_ts"
+    return affected.selectExpr("*", f"lag(batch_ts) OVER ({in_turn}) AS previous_ts")
+
+
 def fetches_after_batches(affected: DataFrame, versions: DataFrame, audience: Audience) -> DataFrame:
     """One fetch per listener and batch that affects it, each from the cursor the last one left.
 
@@ -44,18 +52,14 @@ def fetches_after_batches(affected: DataFrame, versions: DataFrame, audience: Au
     one, so their cursors are known beforehand. Only a fetch at or before the stored cursor, which
     takes a clock that ran ahead, has to be tried to learn whether it moves the cursor.
     """
-    fetches = affected.selectExpr("*", "batch_ts AS push_ts", f"{CURSOR} AS cursor")
-    moves_cursor = "push_ts > cursor"
+    fetches = with_previous_batch(affected).selectExpr("*", "batch_ts AS push_ts", f"{CURSOR} AS cursor")
+    has_moved = "previous_ts > cursor"
     early = fetches.where("push_ts <= cursor")
     if not early.isEmpty():
-        fetch = ["user_subscription_id", "push_ts"]
-        fruitful = fetch_pushes(early, versions, audience).selectExpr(*fetch, "true AS is_fruitful")
-        fetches = fetches.join(fruitful, fetch, "left")
-        moves_cursor += " OR is_fruitful"
-    earlier = """OVER (PARTITION BY user_subscription_id ORDER BY push_ts
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    cursor = f"IF(bool_or({moves_cursor}) {earlier}, max(push_ts) {earlier}, cursor)"
-    return fetches.withColumn("cursor", F.expr(cursor))
+        fruitful = fetch_pushes(early, versions, audience).groupBy("user_subscription_id")
+        fetches = fetches.join(fruitful.agg(F.expr("min(push_ts) AS moved_at")), "user_subscription_id", "left")
+        has_moved += " OR previous_ts >= moved_at"
+    return fetches.withColumn("cursor", F.expr(f"IF({has_moved}, previous_ts, cursor)"))
 
 
 def fetches_on_request(requests: DataFrame, listeners: DataFrame) -> DataFrame:
@@ -78,13 +82,18 @@ def pending_alerts(fetches: DataFrame, versions: DataFrame, audience: Audience)
 
 
 def fetch_pushes(
-    fetches: DataFrame, versions: DataFrame, audience: Audience, *, up_to_fetch: bool = False
+    fetches: DataFrame,
+    versions: DataFrame,
+    audience: Audience,
+    *,
+    up_to_fetch: bool = False,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """The non-empty pushes: each fetch's `pending_alerts` as one outbox row.
 
-    `up_to_fetch` holds back alerts stamped later than the fetch.
+    `up_to_fetch` holds back alerts stamped later than the fetch. For `crowded`, see `shard_by_lag`.
     """
-    pending = _pending_in_place(fetches, versions, audience)
+    pending = _pending_in_place(fetches, versions, audience, crowded)
     return _fold(
         pending.where("updated_at <= push_ts") if up_to_fetch else pending,
         _FETCH,
@@ -172,16 +181,19 @@ def with_empty_pushes(pushes: DataFrame, requests: DataFrame, keys: Sequence[str
 
 def _shard_toggles(toggles: DataFrame, alerts: DataFrame, audience: Audience) -> tuple[DataFrame, DataFrame]:
     """The toggles of known preferences and the raised alerts, both with their topic and shard."""
-    topics = audience.switches().selectExpr("preference_id", *TOPIC)
-    addressed = toggles.selectExpr(
-        "seq", "preference_id", "user_subscription_id", "is_on AS switched_on", "changed_at AS push_ts"
-    ).join(topics, "preference_id")
+    addressed = audience.with_topic(
+        toggles.selectExpr(
+            "seq", "preference_id", "user_subscription_id", "is_on AS switched_on", "changed_at AS push_ts"
+        )
+    )
     return shard_evenly(addressed, audience.watched(alerts.where("is_on")), audience.targets, "seq")
 
 
-def _pending_in_place(fetches: DataFrame, versions: DataFrame, audience: Audience) -> DataFrame:
+def _pending_in_place(
+    fetches: DataFrame, versions: DataFrame, audience: Audience, crowded: DataFrame | None = None
+) -> DataFrame:
     """The pending pairs, ready to be grouped by `_FETCH`. An alert's `json` is made before it is paired."""
-    dealt, copied = shard_by_lag(fetches, audience.watched(versions), audience.targets)
+    dealt, copied = shard_by_lag(fetches, audience.watched(versions), audience.targets, crowded)
     rendered = copied.selectExpr("*", f"{json_object(PUSH_KEYS)} AS json")
     return pair_in_place(dealt, rendered, ["subscription_id"]).where(_IS_PENDING)
 

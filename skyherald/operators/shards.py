@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyherald.functions.times import seconds_between
-from skyherald.operators.broadcasts import shared
+from skyherald.operators.broadcasts import pin_if_few, shared
 from skyherald.session import shuffle_partitions
+from skyherald.sources.scratch import materialize
 
 SHARD = "shard"
 
@@ -35,21 +36,36 @@ def shard_evenly(
     return _shard(recipients.selectExpr("*", "0L AS cohort"), alerts, targets, recipient_id)
 
 
-def shard_by_lag(fetches: DataFrame, alerts: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def crowded_subscriptions(recipients: DataFrame) -> DataFrame:
+    """The subscriptions with more `recipients` than one shard takes."""
+    counted = recipients.groupBy("subscription_id").count()
+    return pin_if_few(counted.where(f"count > {RECIPIENTS_PER_SHARD}").select("subscription_id"))
+
+
+def shard_by_lag(
+    fetches: DataFrame, alerts: DataFrame, targets: DataFrame, crowded: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """`shard_evenly` for fetches and alert versions, within cohorts that cover similar stretches of time.
 
     A cohort is given only the alerts of its stretch. One follower who has been away for a year then
     does not make a million others sift through a year of alerts, nor one batch through another's.
+    If the `crowded` subscriptions are given, each other one is a single cohort: letting its few fetches
+    sift through an alert costs less than a copy of it per stretch.
     """
     tier = f"floor(log({_LAG_FACTOR}, greatest({seconds_between('cursor', 'push_ts')}, 1)))"
     period = f"unix_seconds(push_ts) DIV bigint(pow({_LAG_FACTOR}, {tier} + 1))"
+    grouped = fetches.selectExpr("*", f"{period} * {_MAX_TIERS} + {tier} AS cohort")
+    if crowded is not None:
+        marked = grouped.join(crowded.selectExpr("subscription_id", "true AS is_crowded"), "subscription_id", "left")
+        grouped = marked.selectExpr(*fetches.columns, "IF(is_crowded, cohort, 0L) AS cohort")
     return _shard(
-        fetches.selectExpr("*", f"{period} * {_MAX_TIERS} + {tier} AS cohort"),
+        grouped,
         alerts,
         targets,
         "user_subscription_id, push_ts",
         totals=["min(cursor) AS oldest_cursor", "max(push_ts) AS last_push_ts"],
         is_needed="updated_at > oldest_cursor AND nvl(valid_from <= last_push_ts, true)",
+        store_cohorts=crowded is not None,
     )
 
 
@@ -71,20 +87,28 @@ def _shard(
     recipient_id: str,
     totals: Sequence[str] = (),
     is_needed: str = "true",
+    store_cohorts: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Shard each `cohort` of a subscription. `is_needed` tests an alert against the cohort's `totals`."""
+    """Shard each `cohort` of a subscription. `is_needed` tests an alert against the cohort's `totals`.
+
+    `store_cohorts` makes their size known, so that a few of them meet both sides without a shuffle.
+    """
     keys = ["subscription_id", "cohort"]
     wanted = f"ceil(members * greatest(1 / {RECIPIENTS_PER_SHARD}, watched / {PAIRS_PER_SHARD}))"
     most = min(_MAX_SHARDS, 4 * shuffle_partitions(recipients.sparkSession))
-    cohorts = shared(
+    counted = (
         recipients.groupBy(*keys)
         .agg(*map(F.expr, ["count(*) AS members", *totals]))
         .join(targets.groupBy("subscription_id").agg(F.expr("count(*) AS watched")), "subscription_id")
-        .selectExpr("*", f"least({wanted}, members, {most}) AS shards"),
-        "cohorts",
+        .selectExpr("*", f"least({wanted}, members, {most}) AS shards")
     )
+    cohorts = (materialize if store_cohorts else shared)(counted, "cohorts")
+    split = cohorts.where("shards > 1").select(*keys, "shards")
+    if cohorts is not counted:
+        # Spark sizes these like all stored cohorts, and would shuffle every recipient to meet them.
+        split = pin_if_few(split)
     first = f"cohort * {_MAX_SHARDS}"
-    dealt = recipients.join(cohorts.where("shards > 1"), keys, "left").selectExpr(
+    dealt = recipients.join(split, keys, "left").selectExpr(
         *recipients.columns, f"{first} + nvl(pmod(xxhash64({recipient_id}), shards), 0) AS {SHARD}"
     )
     copied = (

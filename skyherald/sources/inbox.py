@@ -69,7 +69,12 @@ def with_end_marker(rows: DataFrame) -> DataFrame:
     return rows.union(rows.sparkSession.range(0, 1, 1, 1).selectExpr(*["NULL"] * len(rows.columns)))
 
 
+def is_end_marker(rows: DataFrame) -> str:
+    """The SQL condition that tells the end marker from a feed's real `rows`."""
+    return " AND ".join(f"{column} IS NULL" for column in rows.columns)
+
+
 def without_end_marker(rows: DataFrame) -> tuple[DataFrame, bool]:
     """A feed's real rows, and whether an end marker was among them."""
-    is_marker = " AND ".join(f"{column} IS NULL" for column in rows.columns)
+    is_marker = is_end_marker(rows)
     return rows.where(f"NOT ({is_marker})"), rows.where(is_marker).count() > 0

@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyherald.jobs import ingest
 from skyherald.operators.catalog import read_catalog
-from skyherald.operators.reports import usable_reports
-from skyherald.sources.inbox import without_end_marker
+from skyherald.operators.reports import IS_COMPLETE
+from skyherald.sources.inbox import is_end_marker
+from skyherald.sources.scratch import materialize
 from skyherald.sources.store import Transaction
 
 _NEVER, _FOREVER = -(2**62), 2**62
@@ -19,27 +21,56 @@ class Closed:
 
     reports: DataFrame
     frontier: int
+    feed: str
+    extent: ingest.Extent
+
+    def merge(self, tx: Transaction) -> ingest.Merged:
+        return ingest.merge_batches(tx, self.reports, feed=self.feed, extent=self.extent)
 
 
 def closed_batches(tx: Transaction, rows: DataFrame) -> Closed:
     """Add a micro-batch of the report feed to the reports that wait, and take out the complete batches."""
-    return close_batches(tx, *without_end_marker(rows))
+    return close_batches(tx, rows, has_ended=False)
 
 
 def close_batches(tx: Transaction, reports: DataFrame, has_ended: bool, feed: str = "reports") -> Closed:
-    """A batch is complete once the feed `has_ended` or has moved on to a later one.
+    """A batch is complete once the feed `has_ended`, marks its end or has moved on to a later batch.
 
     Where the feed stands is told by the usable report that arrived last. So a row that is stamped far
     ahead just waits for its time, and an unusable one moves nothing.
     """
     waiting, merged_up_to = f"open_batches/{feed}", ingest.last_batch(tx)
     frontier = _NEVER if merged_up_to is None else merged_up_to + 1
-    if has_ended:
-        frontier = _FOREVER
-    else:
-        timely = usable_reports(reports, read_catalog(tx)).where(f"unix_micros(batch_ts) >= {frontier}")
-        frontier = timely.selectExpr(f"nvl(max_by(unix_micros(batch_ts), seq), {frontier})").first()[0]
+    rows = reports.selectExpr("*", "true AS is_new", f"{is_end_marker(reports)} AS is_marker")
     if tx.has(waiting):
-        reports = reports.unionByName(tx.read(waiting))
-    tx.replace(waiting, reports.where(f"unix_micros(batch_ts) >= {frontier}"))
-    return Closed(reports.where(f"unix_micros(batch_ts) < {frontier}"), frontier)
+        rows = rows.unionByName(tx.read(waiting), allowMissingColumns=True)
+    batches = materialize(_batch_totals(rows, read_catalog(tx)), "batches")
+    reached = f"nvl(max_by(batch, last_arrival) FILTER (WHERE batch >= {frontier}), {frontier})"
+    frontier, is_marked = batches.selectExpr(reached, "bool_or(has_marker)").first()
+    if has_ended or is_marked:
+        frontier = _FOREVER
+    *extent, open_count = batches.selectExpr(
+        f"min(first_seq) FILTER (WHERE batch < {frontier})",
+        f"max(last_seq) FILTER (WHERE batch < {frontier})",
+        f"max(batch) FILTER (WHERE batch < {frontier} AND has_usable)",
+        f"count_if(batch >= {frontier})",
+    ).first()
+    reports = rows.select(*reports.columns)
+    tx.replace(waiting, reports.where(f"unix_micros(batch_ts) >= {frontier}") if open_count else reports.limit(0))
+    return Closed(reports.where(f"unix_micros(batch_ts) < {frontier}"), frontier, feed, ingest.Extent(*extent))
+
+
+def _batch_totals(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All that a step must know beforehand, in one pass, since every pass reads a micro-batch whole."""
+    is_usable = f"{IS_COMPLETE} AND is_known"
+    return (
+        rows.join(catalog.selectExpr("condition_id", "true AS is_known"), "condition_id", "left")
+        .groupBy(F.expr("unix_micros(batch_ts) AS batch"))
+        .agg(
+            F.expr("min(seq) AS first_seq"),
+            F.expr("max(seq) AS last_seq"),
+            F.expr(f"max(seq) FILTER (WHERE is_new AND {is_usable}) AS last_arrival"),
+            F.expr(f"bool_or({is_usable}) AS has_usable"),
+            F.expr("bool_or(is_marker) AS has_marker"),
+        )
+    )

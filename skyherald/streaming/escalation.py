@@ -31,7 +31,7 @@ def merge_and_escalate(
     """
 
     def step(tx: Transaction, rows: DataFrame) -> None:
-        merged = ingest.merge_batches(tx, closed_batches(tx, rows).reports)
+        merged = closed_batches(tx, rows).merge(tx)
         judged_up_to, now = tx.last_step(_JUDGED_UP_TO), ingest.last_batch(tx)
         severe = read_catalog(tx).where(f"severity >= {least_severity}")
         raises = merged.versions.where("is_on").join(severe, "condition_id", "left_semi")

@@ -55,7 +55,7 @@ def merge_reports(reports: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the alerts merged and log their changes. State never expires and late rows apply."""
 
     def step(tx: Transaction, rows: DataFrame) -> None:
-        ingest.merge_batches(tx, closed_batches(tx, rows).reports)
+        closed_batches(tx, rows).merge(tx)
 
     return transactional(reports, store, "merge_reports", step)
 
@@ -64,7 +64,7 @@ def merge_and_push(reports: DataFrame, store: Store) -> DataStreamWriter:
     """Merge each batch of reports, then stamp, notify and push to those whom it affects."""
 
     def step(tx: Transaction, rows: DataFrame) -> None:
-        merged = ingest.merge_batches(tx, closed_batches(tx, rows).reports)
+        merged = closed_batches(tx, rows).merge(tx)
         ingest.announce_and_push(tx, merged, ingest.stored_audience(tx))
 
     return transactional(reports, store, "merge_and_push", step)
@@ -85,7 +85,7 @@ def merge_and_push_with_toggles(
         closed, stored = closed_batches(tx, part_of(rows, "report")), ingest.stored_audience(tx)
         merged, (switches, events) = side_by_side(
             tx.spark,
-            lambda: ingest.merge_batches(tx, closed.reports),
+            lambda: closed.merge(tx),
             lambda: toggles.events_due(tx, materialize(part_of(rows, "request"), "requests"), closed.frontier),
         )
         audience = replace(stored, preferences=switches)
@@ -113,7 +113,7 @@ def merge_readings(
             .selectExpr("*", f"{window_end('received_at', window)} AS batch_ts")
             .selectExpr(*columns_of(names.STAGING))
         )
-        ingest.merge_batches(tx, close_batches(tx, reports, has_ended, _FLAGGED).reports, feed=_FLAGGED)
+        close_batches(tx, reports, has_ended, _FLAGGED).merge(tx)
 
     return transactional(readings, store, "merge_readings", step)
 

@@ -69,7 +69,7 @@ def track_open_alerts(reports: DataFrame, store: Store) -> DataStreamWriter:
 
     def step(tx: Transaction, rows: DataFrame) -> None:
         is_carried = tx.last_step(_OPEN_TOTALS) == tx.last_written(names.ALERTS)
-        merged = ingest.merge_batches(tx, closed_batches(tx, rows).reports)
+        merged = closed_batches(tx, rows).merge(tx)
         opening = tx.read(_OPEN_TOTALS) if is_carried else materialize(history.open_totals(merged.before), "open")
         conditions = tx.read(names.CONDITIONS)
         tx.append(OPEN_ALERT_COUNTS, history.open_alert_counts(merged.reports, merged.changes, opening, conditions))
@@ -115,7 +115,7 @@ def track_mutes_after_alerts(
         earlier = [tx.read(name) for name in (RAISES, MUTES) if tx.has(name)]
 
         def log_raises() -> DataFrame:
-            changes = ingest.merge_batches(tx, closed_batches(tx, part_of(rows, "report")).reports).changes
+            changes = closed_batches(tx, part_of(rows, "report")).merge(tx).changes
             per_topic = audience.watched(changes.where("is_on")).groupBy(*TOPIC, "batch_ts")
             raises = per_topic.agg(F.expr("count(*) AS raises"))
             return tx.append(RAISES, raises.selectExpr("*", _slot("batch_ts", within))).result()

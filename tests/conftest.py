@@ -3,7 +3,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from skyherald.operators import broadcasts, sequences, shards
+from skyherald.operators import broadcasts, fanout, sequences, shards
 from skyherald.session import start_session
 from skyherald.sources.store import Store
 from tests.awkward_tables import awkward_tables
@@ -54,6 +54,7 @@ def as_if_at_scale(monkeypatch):
     monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 0)
     monkeypatch.setattr(sequences, "HOT_KEY_SHARES", 0)
     monkeypatch.setattr(shards, "RECIPIENTS_PER_SHARD", 2)
+    monkeypatch.setattr(fanout, "MAX_CARRIED_EVENTS", 2)
     monkeypatch.setattr(broadcasts, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr("skyherald.sources.store.SMALL_TABLE_BYTES", 0)
 
